@@ -14,7 +14,7 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
         raise MissingColumns(table, missing)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, its columns with their types, and which of them a delivery may lack."""
 
