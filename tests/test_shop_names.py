@@ -15,6 +15,8 @@ from tillwise.operators.similarity import best_matches
 from tillwise.queries import exports, member_sales, shop_names, tenants
 from tillwise.sources import schemas
 
+NAMES = "pool string, name string, is_candidate boolean, cutoff double"
+
 
 def nearest(name, candidates, cutoff):
     scored = ((SequenceMatcher(None, candidate, name, autojunk=False).ratio(), candidate) for candidate in candidates)
@@ -100,17 +102,17 @@ def test_the_similarity_join_finds_what_all_pairs_find(spark, alphabet, longest)
         for candidate in candidates
         for name in (mistyped(candidate), text(len(candidate)))
     }
-    names = spark.createDataFrame([(*key, cutoff) for key, cutoff in cutoffs.items()], "pool string, name string, cutoff double")
-    candidates = spark.createDataFrame([(pool, c) for pool in pools for c in pools[pool]], "pool string, candidate string")
+    everyone = {*cutoffs, *((pool, name) for pool in pools for name in pools[pool])}
+    names = [(pool, name, name in pools[pool], cutoffs.get((pool, name))) for pool, name in everyone]
     expected = [(pool, name, *nearest(name, pools[pool], cutoff)) for (pool, name), cutoff in cutoffs.items()]
-    assert_rows(best_matches(names, candidates, block_size=7), [row for row in expected if row[2]], 0)
+    assert_rows(best_matches(spark.createDataFrame(names, NAMES), block_size=7), expected, 0)
 
 
 def test_the_score_is_asymmetric_and_ties_go_to_the_greatest_candidate(spark):
-    names = spark.createDataFrame([("1", "diet", 0.1), ("2", "tide", 0.1), ("3", "shop x", 0.6)], ["pool", "name", "cutoff"])
-    candidates = spark.createDataFrame([("1", "tide"), ("2", "diet"), ("3", "shop b"), ("3", "shop a")], ["pool", "candidate"])
     expected = [("1", "diet", "tide", 0.25), ("2", "tide", "diet", 0.5), ("3", "shop x", "shop b", 5 / 6)]
-    assert_rows(best_matches(names, candidates), expected)
+    names = [(pool, name, False, 0.1) for pool, name, _, _ in expected]
+    candidates = [(pool, candidate, True, None) for pool, _, candidate, _ in expected] + [("3", "shop a", True, None)]
+    assert_rows(best_matches(spark.createDataFrame(names + candidates, NAMES)), expected)
 
 
 def test_exact_and_approximate_matches(spark, data_dir):

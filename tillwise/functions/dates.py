@@ -3,13 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.text import trimmed
+from tillwise.functions.text import PADDING
 
 # Groups 1-3 are a slashed date, 4-6 an ISO date and 7 the time. The last branch swallows any other text,
 # so that one replacement both checks the shape and puts the parts in ISO order.
-_TYPED_DATE = (
-    r"(?s)^(?:(\d\d?)/(\d\d?)/(?!0000)(\d{4})|(?!0000)(\d{4})-(\d\d)-(\d\d))( \d\d:\d\d(?::\d\d)?)?\z|^.+"
-)
+_DATE = r"(?:(\d\d?)/(\d\d?)/(?!0000)(\d{4})|(?!0000)(\d{4})-(\d\d)-(\d\d))"
+_TYPED_DATE = rf"(?s)^(?:{PADDING}{_DATE}( \d\d:\d\d(?::\d\d)?)?{PADDING}\z|.+)"
 _DAY_FIRST = "$3$4-$2$5-$1$6$7"
 _MONTH_FIRST = "$3$4-$1$5-$2$6$7"
 
@@ -19,7 +18,7 @@ MONTH_LABEL = "MMM-yyyy"
 def parse_timestamp(text: Column | str, day_first: Column | bool) -> Column:
     """An ISO or slashed date with an optional time. Other text and impossible dates are null."""
     order = F.when(F.lit(day_first), _DAY_FIRST).otherwise(_MONTH_FIRST)
-    return F.regexp_replace(trimmed(text), F.lit(_TYPED_DATE), order).try_cast("timestamp_ntz")
+    return F.regexp_replace(text, _TYPED_DATE, order).try_cast("timestamp_ntz")
 
 
 def month_start(moment: Column) -> Column:
@@ -33,5 +32,6 @@ def month_label(month: Column | str) -> Column:
 
 def reporting_month(text: Column | str) -> Column:
     """The month that a tenant typed as an ISO date, a month-first date or a label like `Mar-2024`."""
-    label = F.regexp_substr(trimmed(text), F.lit(r"^[A-Za-z]{3}-(?!0000)\d{4}\z"))
-    return F.coalesce(month_start(parse_timestamp(text, day_first=False)), F.try_to_date(label, MONTH_LABEL))
+    label = F.regexp_extract(text, rf"^{PADDING}([A-Za-z]{{3}}-(?!0000)\d{{4}}){PADDING}\z", 1)
+    as_date = month_start(parse_timestamp(text, day_first=False))
+    return F.when(label == "", as_date).otherwise(F.try_to_date(label, MONTH_LABEL))

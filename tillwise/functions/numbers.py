@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions import as_column
-from tillwise.functions.text import trimmed
+from tillwise.functions.text import PADDING, WHITE_SPACE
 
 
 def is_finite(number: Column | str) -> Column:
@@ -19,14 +19,21 @@ def finite(number: Column | str) -> Column:
     return F.when(is_finite(number), as_column(number))
 
 
+def _read_number(text: Column | str, shape: str, kind: str) -> Column:
+    text = as_column(text)
+    # A cast strips ASCII padding by itself, so the slow trim is seldom reached.
+    number = F.coalesce(text.try_cast(kind), F.btrim(text, F.lit(WHITE_SPACE)).try_cast(kind))
+    return F.when(text.rlike(rf"^{PADDING}{shape}{PADDING}\z"), number)
+
+
 def plain_decimal(text: Column | str) -> Column:
     """Text such as `10` or ` -2.50 ` as a double. `$10`, `1,200` and `1e3` are null."""
-    return F.regexp_substr(trimmed(text), F.lit(r"^[+-]?\d+(?:\.\d+)?\z")).cast("double")
+    return _read_number(text, r"[+-]?\d+(?:\.\d+)?", "double")
 
 
 def whole_number(text: Column | str) -> Column:
     """Digits with an optional sign as a bigint; anything else is null."""
-    return F.regexp_substr(trimmed(text), F.lit(r"^[+-]?\d+\z")).try_cast("bigint")
+    return _read_number(text, r"[+-]?\d+", "bigint")
 
 
 def decimal_text(number: Column | str) -> Column:

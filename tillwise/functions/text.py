@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Any run of them, in a regular expression.
+PADDING = r"\p{IsWhite_Space}*+"
+
 
 def trimmed(text: Column | str) -> Column:
     """Text without leading and trailing Unicode white space."""

@@ -21,7 +21,7 @@ def is_excluded(code: Column | str, value: Column | str, exclusions: Exclusions
     """Whether a voucher falls under an exclusion. A null code or value never does."""
     excluded = F.lit(False)
     for token, face_value in exclusions:
-        excluded |= (as_column(value) == face_value) & F.lower(code).contains(token)
+        excluded |= F.lower(code).contains(token) & (as_column(value) == face_value)
     return F.coalesce(excluded, F.lit(False))
 
 

@@ -1 +1,17 @@
 """Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+
+from pyspark.sql import DataFrame
+
+
+def filter_after(df: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are costly to compute, without computing them twice.
+
+    The optimiser pushes an ordinary filter below the projection by copying the columns' expressions into it.
+    It leaves a generator where it is.
+    """
+    return df.selectExpr("*", f"explode(if({condition}, array(0), NULL)) AS _kept").drop("_kept")
+
+
+def dated(df: DataFrame) -> DataFrame:
+    """The rows that have a month."""
+    return filter_after(df, "month_start IS NOT NULL")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, reporting_month
 from tillwise.functions.numbers import plain_decimal
 from tillwise.functions.text import name_key
+from tillwise.operators import filter_after
 from tillwise.operators.resolution import attach_shops
 from tillwise.session import checkpoint
 
@@ -27,7 +28,7 @@ def prepare_sales(reports: DataFrame) -> DataFrame:
 
 
 def readable_sales(typed: DataFrame) -> DataFrame:
-    return typed.where("shop_name != '' AND month_start IS NOT NULL AND gto_amount IS NOT NULL")
+    return filter_after(typed, "shop_name != '' AND month_start IS NOT NULL AND gto_amount IS NOT NULL")
 
 
 def reported_sales(sales: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import name_key
-from tillwise.operators.ordering import first_per_key, last_per_key, with_position
+from tillwise.operators import filter_after
+from tillwise.operators.ordering import last_per_key, with_position
 from tillwise.operators.similarity import best_matches
-from tillwise.session import checkpoint, concurrently
+from tillwise.session import checkpoint
 
 # The least similarity at which each kind of match is accepted.
 FUZZY_CUTOFF = 0.6
@@ -23,12 +24,13 @@ METHODS = (*MATCHED_METHODS, "unmatched", "gto_only")
 BRAND_ATTRIBUTES = ("bridge_brand", "bridge_shop_name", "customer_group", "lease_no")
 MAPPING_COLUMNS = ("campaign_name", "gto_name", "confirmed_gto_name", "method", "customer_group", "lease_no")
 
+_IS_OUTLET = "known IS NOT NULL"
+
 
 def count_names(tables: list[DataFrame], column: str) -> DataFrame:
-    """The distinct non-blank names in a column of several tables, with `n_rows`. Only spellings are tidied, not rows."""
+    """The distinct non-blank names in a column of several tables, with `n_rows`. Each spelling is tidied only once."""
     spellings = reduce(DataFrame.union, (table.select(column) for table in tables)).groupBy(column).count()
-    # Unlike a filter, a generator is not pushed below the count, where it would tidy every row after all.
-    names = spellings.select(F.explode(F.array(name_key(column))).alias(column), "count").where(f"{column} != ''")
+    names = filter_after(spellings.withColumn(column, name_key(column)), f"{column} != ''")
     return names.groupBy(column).agg(F.sum("count").alias("n_rows"))
 
 
@@ -40,142 +42,143 @@ def shop_names(tables: list[DataFrame]) -> DataFrame:
     return count_names(tables, "shop_name").drop("n_rows")
 
 
-def _seek(names: DataFrame, column: str, pool: str, cutoff: float) -> DataFrame:
-    return names.where(f"{column} != ''").selectExpr(f"'{pool}' AS pool", f"{column} AS name", f"{cutoff}d AS cutoff")
+def _collate(*statements: DataFrame) -> DataFrame:
+    """One row per `name` with all that the tables say of it: a full outer join of them in a single shuffle."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), statements)
+    return stacked.groupBy("name").agg(*(F.expr(f"max({column}) AS {column}") for column in stacked.columns[1:]))
 
 
-def _search(sought: list[DataFrame], pools: dict[str, DataFrame], exact: bool = True) -> DataFrame:
-    """Answer several requests from `_seek` with one similarity join. Each pool is a single column of names."""
-    names = reduce(DataFrame.union, sought).groupBy("pool", "name").agg(F.min("cutoff").alias("cutoff"))
-    tagged = (pool.toDF("candidate").selectExpr(f"'{name}' AS pool", "candidate") for name, pool in pools.items())
-    candidates = reduce(DataFrame.union, tagged)
-    return best_matches(*concurrently(names.sparkSession, lambda: checkpoint(names), lambda: checkpoint(candidates)), exact)
+def _directory(*statements: DataFrame) -> DataFrame:
+    return checkpoint(_collate(*statements))
 
 
-def _found(matches: DataFrame, pool: str, cutoff: float, name: str, candidate: str) -> DataFrame:
-    found = matches.where(f"pool = '{pool}' AND score >= {cutoff}d")
-    return found.selectExpr(f"name AS {name}", f"candidate AS {candidate}", "score")
+def _as_shops(shops: DataFrame) -> DataFrame:
+    return shops.selectExpr("shop_name AS name", "true AS is_shop")
 
 
-def match_outlets(outlets: DataFrame, shops: DataFrame, cutoff: float = FUZZY_CUTOFF, exact: bool = True) -> DataFrame:
-    """Each outlet name with its most similar shop. Without `exact`, a few of the weaker matches may be missed."""
-    outlets = checkpoint(outlets)
-    matches = _search([_seek(outlets, "outlet_name", "shop", cutoff)], {"shop": shops}, exact)
-    return outlets.join(_found(matches, "shop", cutoff, "outlet_name", "gto_name"), "outlet_name", "left").selectExpr(
-        "outlet_name",
-        "CASE WHEN gto_name = outlet_name THEN 'exact' WHEN score > 0 THEN 'fuzzy' ELSE 'unmatched' END AS method",
-        "gto_name",
-        "score",
-    )
+def _as_outlets(outlets: DataFrame) -> DataFrame:
+    return outlets.selectExpr("outlet_name AS name", "known" if "known" in outlets.columns else "true AS known")
 
 
 def _listings(outlet_codes: DataFrame) -> DataFrame:
-    as_written = outlet_codes.withColumnsRenamed({"brand": "bridge_brand", "shop_name": "bridge_shop_name"})
-    keyed = as_written.withColumns({"brand": name_key("bridge_brand"), "listed_name": name_key("bridge_shop_name")})
-    return keyed.where("brand != ''")
+    """The rows of the outlet list under the `name` of their brand. A brand's greatest `listing` is its first."""
+    listing = "struct(-row_no AS earliness, brand AS bridge_brand, shop_name AS bridge_shop_name, customer_group, lease_no)"
+    keys = name_key("brand").alias("name"), name_key("shop_name").alias("listed_name")
+    return outlet_codes.select(*keys, "row_no", F.expr(listing).alias("listing")).where("name != ''")
+
 
+def _as_listed(listings: DataFrame) -> DataFrame:
+    return listings.where("listed_name != ''").selectExpr("listed_name AS name", "true AS is_listed")
 
-def _brands(listings: DataFrame) -> DataFrame:
-    """A brand's owner and lease are those of its first row in the list."""
-    return first_per_key(listings, ["brand"]).select("brand", *BRAND_ATTRIBUTES)
 
+def _among_shops(directory: DataFrame, cutoff: str) -> DataFrame:
+    return directory.selectExpr("'shop' AS pool", "name", "is_shop IS TRUE AS is_candidate", f"{cutoff} AS cutoff")
 
-def _bridge(listings: DataFrame, matches: DataFrame) -> DataFrame:
-    matching = listings.join(_found(matches, "shop", LISTED_SHOP_CUTOFF, "listed_name", "gto_name"), "listed_name")
-    shops = matching.groupBy("brand").agg(F.max_by("gto_name", "row_no").alias("gto_name"))
-    return shops.join(_brands(listings), "brand")
 
+def _among_brands(directory: DataFrame, wanted: str) -> DataFrame:
+    cutoff = f"if({wanted}, {BRAND_CUTOFF}d, NULL)"
+    return directory.selectExpr("'brand' AS pool", "name", "listing IS NOT NULL AS is_candidate", f"{cutoff} AS cutoff")
 
-def _attributes(listings: DataFrame, matches: DataFrame, name: str) -> DataFrame:
-    nearest = _found(matches, "brand", BRAND_CUTOFF, name, "brand")
-    return nearest.join(_brands(listings), "brand").select(name, *BRAND_ATTRIBUTES)
+
+def _bridged(listings: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each listing whose shop is recognised, its `bridge`. A brand's greatest is that of its last listing."""
+    recognised = matches.where(f"pool = 'shop' AND score >= {LISTED_SHOP_CUTOFF}d").withColumnRenamed("name", "listed_name")
+    return listings.join(recognised, "listed_name").selectExpr("name", "struct(row_no, candidate AS shop) AS bridge")
+
+
+def _nearest_listing(directory: DataFrame, matches: DataFrame) -> DataFrame:
+    brands = directory.where("listing IS NOT NULL").selectExpr("name AS candidate", "listing AS nearest_listing")
+    return matches.where("pool = 'brand'").join(brands, "candidate", "left").select("name", "nearest_listing")
+
+
+def match_outlets(outlets: DataFrame, shops: DataFrame, cutoff: float = FUZZY_CUTOFF, exact: bool = True) -> DataFrame:
+    """Each outlet name with its most similar shop. Without `exact`, a few of the weaker matches may be missed."""
+    directory = _directory(_as_outlets(outlets), _as_shops(shops))
+    return best_matches(_among_shops(directory, f"if({_IS_OUTLET}, {cutoff}d, NULL)"), exact).selectExpr(
+        "name AS outlet_name",
+        "CASE WHEN candidate = name THEN 'exact' WHEN score > 0 THEN 'fuzzy' ELSE 'unmatched' END AS method",
+        "candidate AS gto_name",
+        "score",
+    )
 
 
 def brand_bridge(outlet_codes: DataFrame, shops: DataFrame) -> DataFrame:
-    """Each listed brand with the shop that its last recognisable listed name resembles most."""
+    """Each listed brand with the shop of its last recognisable listing, and the owner and lease of its first."""
     listings = _listings(outlet_codes)
-    return _bridge(listings, _search([_seek(listings, "listed_name", "shop", LISTED_SHOP_CUTOFF)], {"shop": shops}))
+    directory = _directory(_as_listed(listings), _as_shops(shops))
+    matches = best_matches(_among_shops(directory, f"if(is_listed, {LISTED_SHOP_CUTOFF}d, NULL)"))
+    brands = _collate(_bridged(listings, matches), listings.select("name", "listing")).where("bridge IS NOT NULL")
+    return brands.selectExpr("name AS brand", "bridge.shop AS gto_name", *(f"listing.{name}" for name in BRAND_ATTRIBUTES))
 
 
 def brand_attributes(outlets: DataFrame, outlet_codes: DataFrame) -> DataFrame:
     """Each outlet name with the owner and lease of the listed brand that it resembles most."""
-    outlets, listings = checkpoint(outlets), _listings(outlet_codes)
-    brands = listings.select("brand").distinct()
-    matches = _search([_seek(outlets, "outlet_name", "brand", BRAND_CUTOFF)], {"brand": brands})
-    return outlets.join(_attributes(listings, matches, "outlet_name"), "outlet_name", "left")
+    directory = _directory(_as_outlets(outlets), _listings(outlet_codes).select("name", "listing"))
+    nearest = _nearest_listing(directory, best_matches(_among_brands(directory, _IS_OUTLET)))
+    return nearest.selectExpr("name AS outlet_name", *(f"nearest_listing.{name}" for name in BRAND_ATTRIBUTES))
 
 
 def _no_rows(spark: SparkSession, *columns: str) -> DataFrame:
     return spark.range(0).selectExpr("id AS row_no", *(f"string(NULL) AS {column}" for column in columns))
 
 
-def resolve_names(
-    names: DataFrame, shops: DataFrame, confirmed: DataFrame | None = None, outlet_codes: DataFrame | None = None
+def shop_mapping(
+    outlets: DataFrame, shops: DataFrame, confirmed: DataFrame | None = None, outlet_codes: DataFrame | None = None
 ) -> DataFrame:
-    """Give each outlet name its shop by the first of `MATCHED_METHODS` that applies.
+    """Every outlet name with its shop by the first of `MATCHED_METHODS` that applies, and every unclaimed shop.
 
-    `names` has `outlet_name`, and `known` if some of them do not occur in the combined till data; the two
-    `combined_` methods are for those that do. `confirmed` holds the manual matches.
+    `outlets` has `outlet_name`, and `known` if some of the names do not occur in the combined till data; the two
+    `combined_` methods are for those that do. `confirmed` holds the manual matches. One similarity join serves
+    outlets against shops, listed names against shops, and outlets against brands.
     """
-    spark = names.sparkSession
     if confirmed is None:
-        confirmed = _no_rows(spark, "campaign_name", "confirmed_gto_name")
+        confirmed = _no_rows(outlets.sparkSession, "campaign_name", "confirmed_gto_name")
     if outlet_codes is None:
-        outlet_codes = _no_rows(spark, "shop_name", "brand", "customer_group", "lease_no")
+        outlet_codes = _no_rows(outlets.sparkSession, "shop_name", "brand", "customer_group", "lease_no")
     listings = _listings(outlet_codes)
-    names = names.selectExpr("outlet_name AS campaign_name", "known" if "known" in names.columns else "true AS known")
-    names = names.join(confirmed.select("campaign_name", "confirmed_gto_name"), "campaign_name", "left")
-
-    open_names = names.where("confirmed_gto_name IS NULL")
-    settled = shops.selectExpr("shop_name AS campaign_name", "true AS known")
-    sought = [
-        _seek(open_names, "campaign_name", "shop", FUZZY_CUTOFF),
-        _seek(listings, "listed_name", "shop", LISTED_SHOP_CUTOFF),
-        _seek(open_names.join(settled, ["campaign_name", "known"], "left_anti"), "campaign_name", "brand", BRAND_CUTOFF),
-    ]
-    matches = checkpoint(_search(sought, {"shop": shops, "brand": listings.select("brand").distinct()}))
-
-    owner = "struct(customer_group, lease_no)"
-    bridged = _bridge(listings, matches).selectExpr("brand AS campaign_name", "gto_name AS brand_shop", f"{owner} AS owner")
-    similar = _attributes(listings, matches, "campaign_name").selectExpr("campaign_name", f"{owner} AS likely_owner")
-    evidence = (
-        names.join(bridged, "campaign_name", "left")
-        .join(_found(matches, "shop", FUZZY_CUTOFF, "campaign_name", "nearest_shop"), "campaign_name", "left")
-        .join(similar, "campaign_name", "left")
+    directory = _directory(
+        _as_outlets(outlets),
+        _as_shops(shops),
+        _as_listed(listings),
+        listings.select("name", "listing"),
+        confirmed.selectExpr("campaign_name AS name", "confirmed_gto_name"),
+    )
+    is_open = f"{_IS_OUTLET} AND confirmed_gto_name IS NULL"
+    shop_cutoff = f"CASE WHEN {is_open} THEN {FUZZY_CUTOFF}d WHEN is_listed THEN {LISTED_SHOP_CUTOFF}d END"
+    may_need_brand = f"{is_open} AND (known AND is_shop) IS NOT TRUE"
+    matches = checkpoint(best_matches(_among_shops(directory, shop_cutoff).union(_among_brands(directory, may_need_brand))))
+
+    evidence = _collate(
+        directory.select("name", "known", "confirmed_gto_name", "listing"),
+        matches.where("pool = 'shop'").selectExpr("name", "candidate AS nearest_shop", "score"),
+        _bridged(listings, matches),
+        _nearest_listing(directory, matches),
     )
     method = f"""
         CASE WHEN confirmed_gto_name IS NOT NULL THEN 'confirmed'
-             WHEN brand_shop IS NOT NULL THEN 'code_match'
-             WHEN known AND nearest_shop = campaign_name THEN 'combined_exact'
+             WHEN bridge IS NOT NULL THEN 'code_match'
+             WHEN known AND nearest_shop = name THEN 'combined_exact'
              WHEN known AND score >= {KNOWN_OUTLET_CUTOFF}d THEN 'combined_fuzzy'
-             WHEN nearest_shop = campaign_name THEN 'exact'
+             WHEN nearest_shop = name THEN 'exact'
              WHEN nearest_shop IS NOT NULL THEN 'fuzzy'
-             ELSE 'unmatched' END"""
-    chosen_owner = "CASE WHEN method = 'code_match' THEN owner WHEN method IN ('exact', 'fuzzy') THEN likely_owner END"
-    return evidence.withColumn("method", F.expr(method)).selectExpr(
-        "campaign_name",
-        "coalesce(confirmed_gto_name, brand_shop, nearest_shop, '') AS gto_name",
+             ELSE 'unmatched' END AS method"""
+    listing = "CASE WHEN method = 'code_match' THEN listing WHEN method IN ('exact', 'fuzzy') THEN nearest_listing END"
+    resolved = evidence.where(_IS_OUTLET).selectExpr("*", method).selectExpr(
+        "name AS campaign_name",
+        "coalesce(confirmed_gto_name, bridge.shop, nearest_shop, '') AS gto_name",
         "confirmed_gto_name",
         "method",
-        f"({chosen_owner}).customer_group AS customer_group",
-        f"({chosen_owner}).lease_no AS lease_no",
+        f"({listing}).customer_group AS customer_group",
+        f"({listing}).lease_no AS lease_no",
     )
+    return with_unclaimed_shops(checkpoint(resolved), directory.where("is_shop").selectExpr("name AS shop_name"))
 
 
 def with_unclaimed_shops(resolved: DataFrame, shops: DataFrame) -> DataFrame:
     """Complete a mapping with a `gto_only` row for each shop that no name leads to."""
-    unclaimed = shops.selectExpr("shop_name AS gto_name").join(resolved.select("gto_name").distinct(), "gto_name", "anti")
-    return resolved.unionByName(
-        unclaimed.selectExpr("'' AS campaign_name", "gto_name", "'gto_only' AS method"), allowMissingColumns=True
-    )
-
-
-def shop_mapping(
-    outlets: DataFrame, shops: DataFrame, confirmed: DataFrame | None = None, outlet_codes: DataFrame | None = None
-) -> DataFrame:
-    """The whole mapping: every outlet name, and every shop that none of them claims."""
-    outlets, shops = concurrently(outlets.sparkSession, lambda: checkpoint(outlets), lambda: checkpoint(shops))
-    return with_unclaimed_shops(checkpoint(resolve_names(outlets, shops, confirmed, outlet_codes)), shops)
+    shop_rows = shops.selectExpr("'' AS campaign_name", "shop_name AS gto_name", "'gto_only' AS method")
+    unclaimed = shop_rows.join(resolved.select("gto_name").distinct(), "gto_name", "left_anti")
+    return resolved.unionByName(unclaimed, allowMissingColumns=True)
 
 
 def _keyed_edits(edits: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import half_even, total
 from tillwise.functions.text import name_key
+from tillwise.operators import dated, filter_after
 from tillwise.operators.ordering import first_per_key, top, with_position
 
 POINT_COST = 0.20
@@ -27,7 +28,7 @@ def activity_by(facts: DataFrame, *keys: Column | str, further: tuple[Column, ..
 
 
 def monthly_activity(facts: DataFrame) -> DataFrame:
-    return activity_by(facts.where("month_start IS NOT NULL"), "month_start")
+    return activity_by(dated(facts), "month_start")
 
 
 def shop_activity(matched: DataFrame) -> DataFrame:
@@ -92,13 +93,13 @@ def funding_summary(facts: DataFrame, rents: DataFrame, shop: str = "outlet_name
 
 
 def funding_monthly(facts: DataFrame) -> DataFrame:
-    months = activity_by(facts.where("month_start IS NOT NULL"), "campaign_source", "month_start")
+    months = activity_by(dated(facts), "campaign_source", "month_start")
     return months.selectExpr("campaign_source AS funding_type", "month_start", "redemptions", "txn_revenue", "points_issued")
 
 
 def outlet_month_sales(facts: DataFrame, rents: DataFrame, shop: str = "outlet_name") -> DataFrame:
     """Every outlet and month with redemptions, beside the sales and rent of the first statement for it."""
     active = facts.select(name_key(shop).alias("shop_name"), "month_start")
-    active = active.where("shop_name != '' AND month_start IS NOT NULL").distinct()
+    active = filter_after(active.distinct(), "shop_name != '' AND month_start IS NOT NULL")
     statements = first_per_key(rents.select(*SHOP_MONTH, "row_no", "gto_amount", "gto_rent"), SHOP_MONTH)
     return active.join(statements.drop("row_no"), SHOP_MONTH, "left").withColumnRenamed("shop_name", "outlet_name").fillna(0.0)

@@ -1,10 +1,10 @@
 """Finding each name's most similar candidate without comparing all pairs.
 
 The score is Ratcliff-Obershelp similarity: twice the matched characters over the sum of both lengths.
-Candidates are indexed by their grams (runs of 1, 2, 4 and 8 characters) and by a band of lengths, and a
-name meets only the candidates that share one of its rarest grams. The search has up to three steps:
+Candidates are indexed by their grams (runs of 1, 2, 4 and 8 characters), and a name meets only the
+candidates of a fitting length that share one of its rarest grams. The search has up to three steps:
 
-1. A name that equals a candidate is done.
+1. A name that is itself a candidate is done.
 2. Every other name looks up a few of its rarest grams. That nearly always finds its best candidate.
 3. For an exact result, the score found becomes the name's bar. A candidate that reaches the bar can
    break only so many of the name's grams, so it must hold one of the rarest "so many plus one"
@@ -20,60 +20,65 @@ from tillwise.session import checkpoint, spread
 GRAM_SIZES = (1, 2, 4, 8)
 FIRST_LOOKUPS = 10
 
-# A gram that more candidates hold than this is salted into blocks of this size.
-BLOCK_SIZE = 1024
+# The candidates that hold a common gram are split by bands of length, and salted into blocks of this size.
+BLOCK_SIZE = 512
 
-# Bit masks say which characters a text holds at least once, twice, and so on up to this.
+# Bit masks say which characters a name holds at least once, twice, and so on up to this.
 MASK_DEPTH = 4
 
 NAME = ["pool", "name"]
 LOOKUP = ["gram", "band", "salt"]
+MASKS = [f"mask{depth}" for depth in range(MASK_DEPTH)]
 
 
-def best_matches(names: DataFrame, candidates: DataFrame, exact: bool = True, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """(pool, name, candidate, score) for the names whose best candidate reaches their cutoff.
+def best_matches(names: DataFrame, exact: bool = True, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each sought name with its best `candidate` and their `score`; both are null if none reaches its cutoff.
 
-    `names` has one row per `pool` and non-empty `name`, with a `cutoff` above 0. `candidates` has one row per
-    `pool` and non-empty `candidate`. Pools are searched apart, in one job. Ties go to the greatest candidate.
-    Both inputs are read several times, so pass them checkpointed. Without `exact`, step 3 is left out.
+    `names` has one row per `pool` and non-empty `name`. `is_candidate` says whether others may match it, and a
+    `cutoff` above 0 that a match is sought for it. Pools are searched apart, in one job. Ties go to the greatest
+    candidate. The input is read several times, so pass it checkpointed. Without `exact`, step 3 is left out.
     """
-    as_names = candidates.withColumnRenamed("candidate", "name")
-    equal = names.join(as_names, NAME, "left_semi").selectExpr(*NAME, "name AS candidate", "1d AS score")
+    candidates, sought = names.where("is_candidate").select(*NAME), names.where("cutoff > 0")
+    holders = checkpoint(_grams(candidates).where("is_first").groupBy("gram").agg(F.count("*").alias("holders")))
+    index = _index(candidates, holders, block_size)
+    seekers = checkpoint(_rank_grams(sought.where("NOT is_candidate").select(*NAME, "cutoff"), holders))
 
-    held = _grams(_with_masks(candidates, "candidate"), "candidate")
-    holders = checkpoint(held.groupBy("gram").agg(F.count("*").alias("holders")))
-    index = _index(held, holders, block_size)
-    seekers = checkpoint(_rank_grams(names.join(as_names, NAME, "left_anti"), holders))
-
-    pairs = _look_up(seekers.withColumn("bar", F.col("cutoff")), _rarest_grams(), index, block_size)
+    lookups = _within_reach(seekers, "cutoff").selectExpr("*", f"inline({_RAREST_GRAMS})")
     # With a name's pairs side by side, its best one rules out most others before they are scored.
-    best = _best_pairs(spread(pairs, *NAME).sortWithinPartitions(*NAME))
+    scored = _score(spread(_pairs(lookups, index, block_size), *NAME).sortWithinPartitions(*NAME))
     if exact:
-        raised = seekers.join(best.drop("candidate"), NAME, "left").withColumn("bar", F.coalesce("score", "cutoff"))
-        best = _best_pairs(_look_up(raised, _sufficient_grams(), index, block_size))
-    return equal.unionByName(best)
+        raised = seekers.join(scored.groupBy(*NAME).agg(F.max("score").alias("score")), NAME, "left")
+        bands = _by_band(_within_reach(raised, "coalesce(score, cutoff)"))
+        scored = _score(_pairs(bands.selectExpr("*", f"inline({_sufficient_grams()})"), index, block_size))
 
+    unaided = sought.selectExpr(*NAME, "if(is_candidate, name, NULL)", "if(is_candidate, 1d, NULL)")
+    best = scored.union(unaided).groupBy(*NAME).agg(F.expr("max(struct(score, candidate)) AS best"))
+    return best.select(*NAME, "best.candidate", "best.score")
 
-def _grams(texts: DataFrame, text: str) -> DataFrame:
-    """One row per gram of the padded text. The second occurrence of a gram counts as another, rarer gram."""
-    padded = f"concat(repeat(' ', size - 1), {text}, repeat(' ', size - 1))"
-    sized = texts.selectExpr("*", f"explode(array{GRAM_SIZES}) AS size").selectExpr("*", f"{padded} AS padded")
-    runs = f"sort_array(transform(sequence(1, length(padded) - size + 1), i -> substr(padded, i, size)))"
-    occurrences = sized.selectExpr("*", f"{runs} AS runs").selectExpr("*", "posexplode(runs) AS (place, run)")
-    return occurrences.selectExpr(*texts.columns, "size", "xxhash64(pool, run, place - array_position(runs, run)) AS gram")
 
+def _grams(names: DataFrame) -> DataFrame:
+    """One row per gram of the padded name. A character's second occurrence counts as another, rarer gram."""
+    sized = names.selectExpr("*", f"explode(array{GRAM_SIZES}) AS size")
+    padded = sized.selectExpr("*", "concat(space(size - 1), name, space(size - 1)) AS padded")
+    placed = padded.selectExpr("*", "explode(sequence(1, length(padded) - size + 1)) AS place")
+    occurrence = "if(size = 1, place - length(replace(left(padded, place), run)), 1)"
+    return placed.selectExpr("*", "substr(padded, place, size) AS run").selectExpr(
+        *names.columns,
+        "size",
+        f"xxhash64(pool, run, {occurrence}) AS gram",
+        "size = 1 OR NOT contains(left(padded, place + size - 2), run) AS is_first",
+    )
 
-def _with_masks(texts: DataFrame, text: str) -> DataFrame:
-    """Digits and punctuation take the low bits of a mask, letters the high ones."""
-    codes = f"sort_array(transform(split({text}, ''), letter -> ascii(letter)))"
+
+def _with_masks(names: DataFrame) -> DataFrame:
+    """Add `length` and `MASKS`. Digits and punctuation take the low bits of a mask, letters the high ones."""
     bit = "shiftleft(1L, if(code < 64, code - 32, code))"
     masks = (
-        f"aggregate(filter(codes, (code, i) -> code = get(codes, i + {depth})), 0L, (mask, code) -> mask | {bit})"
-        f" AS {text}_mask{depth}"
-        for depth in range(MASK_DEPTH)
+        f"aggregate(filter(codes, (code, i) -> code = get(codes, i + {depth})), 0L, (set, code) -> set | {bit}) {mask}"
+        for depth, mask in enumerate(MASKS)
     )
-    with_codes = texts.selectExpr("*", f"{codes} AS codes")
-    return with_codes.selectExpr(*texts.columns, f"length({text}) AS {text}_length", *masks)
+    coded = names.selectExpr("*", "sort_array(transform(split(name, ''), letter -> ascii(letter))) AS codes")
+    return coded.selectExpr(*names.columns, "length(name) AS length", *masks)
 
 
 def _band(length: str) -> str:
@@ -83,67 +88,76 @@ def _band(length: str) -> str:
 
 def _needed(candidate_length: str) -> str:
     """How many characters must match for a candidate of this length to reach the bar."""
-    return f"ceil(bar * (name_length + {candidate_length}) / 2 - 1e-9)"
+    return f"ceil(bar * (length + {candidate_length}) / 2 - 1e-9)"
+
+
+def _index(candidates: DataFrame, holders: DataFrame, block_size: int) -> DataFrame:
+    held = _grams(_with_masks(candidates)).where("is_first")
+    entries = held.join(holders.where(f"holders > {block_size}"), "gram", "left").selectExpr(
+        "gram",
+        f"if(holders IS NULL, 0, {_band('length')}) AS band",
+        f"if(holders IS NULL, 0, pmod(xxhash64(name), ceil(holders / {block_size}))) AS salt",
+        "name AS candidate",
+        *(f"{column} AS candidate_{column}" for column in ("length", *MASKS)),
+    )
+    return spread(entries, *LOOKUP)
+
+
+def _rank_grams(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each name with its `grams`, rarest first, and the same `by_size`. The lists grow with the name's length only."""
+    counted = _grams(seekers).join(holders, "gram", "left").groupBy(*seekers.columns)
+    ranked = counted.agg(F.expr("sort_array(collect_list((coalesce(holders, 0) AS holders, gram, size))) AS grams"))
+    by_size = ", ".join(f"filter(grams, g -> g.size = {size})" for size in GRAM_SIZES)
+    return _with_masks(ranked.selectExpr("*", f"array({by_size}) AS by_size"))
 
 
-def _index(held: DataFrame, holders: DataFrame, block_size: int) -> DataFrame:
-    salt = f"pmod(xxhash64(candidate), coalesce(ceil(holders / {block_size}), 1))"
-    salted = held.join(holders.where(f"holders > {block_size}"), "gram", "left")
-    keyed = salted.selectExpr("*", f"{_band('candidate_length')} AS band", f"{salt} AS salt")
-    return spread(keyed.drop("pool", "size", "holders"), *LOOKUP)
+_RAREST_GRAMS = f"slice(filter(grams, g -> g.holders > 0), 1, {FIRST_LOOKUPS})"
 
 
-def _rank_grams(names: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each name with its `grams`, rarest first. The list grows with the name's length only."""
-    counted = _grams(names, "name").join(holders, "gram", "left").fillna(0, ["holders"])
-    return counted.groupBy(*NAME, "cutoff").agg(F.expr("sort_array(collect_list(struct(holders, gram, size))) AS grams"))
+def _within_reach(seekers: DataFrame, bar: str) -> DataFrame:
+    """Add the `bar` to reach, and the `shortest` and `longest` candidates that can reach it."""
+    return seekers.selectExpr(
+        "*",
+        f"{bar} AS bar",
+        f"ceil(length * {bar} / (2 - {bar}) - 1e-9) AS shortest",
+        f"floor(length * (2 - {bar}) / {bar} + 1e-9) AS longest",
+    )
 
 
-def _rarest_grams() -> str:
-    return f"slice(filter(grams, g -> g.holders > 0), 1, {FIRST_LOOKUPS})"
+def _by_band(seekers: DataFrame) -> DataFrame:
+    """Cut each range of lengths into its bands; a narrower range needs fewer lookups."""
+    bands = seekers.selectExpr("*", f"explode(sequence({_band('shortest')}, {_band('longest')})) AS b")
+    limits = {"shortest": "greatest(shortest, ceil(b * b / 9))", "longest": "least(longest, ceil(pow(b + 1, 2) / 9) - 1)"}
+    return bands.withColumns({name: F.expr(limit) for name, limit in limits.items()})
 
 
 def _sufficient_grams() -> str:
-    """The cheapest set of grams of which any candidate in the band must hold one to reach the bar.
+    """The cheapest set of grams of which any candidate in the range must hold one to reach the bar.
 
     Each unmatched character of the name breaks at most `size` grams, and each of the candidate `size - 1`.
     At least one single character always survives, so there always is such a set.
     """
-    unmatched, inserted = f"name_length - {_needed('shortest')}", f"longest - {_needed('longest')}"
-    options = []
-    for size in GRAM_SIZES:
-        breakable = f"{size} * ({unmatched}) + {size - 1} * ({inserted})"
-        prefix = f"slice(filter(grams, g -> g.size = {size}), 1, int({breakable}) + 1)"
-        options.append(f"if({breakable} < name_length + {size - 1}, {prefix}, NULL)")
-    priced = "struct(aggregate(prefix, 0L, (cost, g) -> cost + g.holders) AS cost, prefix AS prefix)"
-    return f"array_min(transform(array_compact(array({', '.join(options)})), prefix -> {priced})).prefix"
-
-
-def _look_up(seekers: DataFrame, grams: str, index: DataFrame, block_size: int) -> DataFrame:
-    """The pairs that share one of the given grams and have enough characters in common to reach the bar."""
-    reach = _with_masks(seekers, "name").selectExpr(
-        "*",
-        "ceil(name_length * bar / (2 - bar) - 1e-9) AS min_length",
-        "floor(name_length * (2 - bar) / bar + 1e-9) AS max_length",
-    )
-    bands = reach.selectExpr("*", f"explode(sequence({_band('min_length')}, {_band('max_length')})) AS band").selectExpr(
-        "*",
-        "greatest(min_length, ceil(band * band / 9)) AS shortest",
-        "least(max_length, ceil((band + 1) * (band + 1) / 9) - 1) AS longest",
-    )
-    lookups = bands.selectExpr("*", f"inline({grams})").where("holders > 0")
-    lookups = lookups.selectExpr("*", f"explode(sequence(0L, ceil(holders / {block_size}) - 1)) AS salt")
+    unmatched, inserted = f"length - {_needed('shortest')}", f"longest - {_needed('longest')}"
+    breakable = f"int(list[0].size * ({unmatched}) + (list[0].size - 1) * ({inserted}))"
+    sets = f"transform(filter(by_size, list -> {breakable} < size(list)), list -> slice(list, 1, {breakable} + 1))"
+    return f"array_min(transform({sets}, set -> (aggregate(set.holders, 0L, (sum, n) -> sum + n), set AS set))).set"
+
+
+def _pairs(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
+    """The pairs that share a gram that was looked up, and enough characters to reach the bar."""
+    bands = f"if(holders > {block_size}, sequence({_band('shortest')}, {_band('longest')}), array(0L))"
+    keyed = lookups.where("holders > 0").selectExpr("*", f"explode({bands}) AS band")
+    keyed = keyed.selectExpr("*", f"explode(sequence(0L, ceil(holders / {block_size}) - 1)) AS salt")
 
     def can_match(one: str, other: str) -> str:
-        lacking = " + ".join(f"bit_count({one}_mask{depth} & ~{other}_mask{depth})" for depth in range(MASK_DEPTH))
-        return f"{one}_length - ({lacking}) >= {_needed('candidate_length')}"
+        lacking = " + ".join(f"bit_count({one}{mask} & ~{other}{mask})" for mask in MASKS)
+        return f"{one}length - ({lacking}) >= {_needed('candidate_length')}"
 
-    pairs = spread(lookups, *LOOKUP).join(index.hint("merge"), LOOKUP)
-    pairs = pairs.where(f"{can_match('name', 'candidate')} AND {can_match('candidate', 'name')}")
-    return pairs.selectExpr(*NAME, "candidate", "bar AS score")
+    pairs = spread(keyed, *LOOKUP).join(index.hint("merge"), LOOKUP)
+    return pairs.where(
+        f"candidate_length BETWEEN shortest AND longest AND {can_match('', 'candidate_')} AND {can_match('candidate_', '')}"
+    ).selectExpr(*NAME, "candidate", "bar AS score")
 
 
-def _best_pairs(pairs: DataFrame) -> DataFrame:
-    scored = pairs.mapInArrow(best_in_batches, "pool string, name string, candidate string, score double")
-    best = scored.groupBy(*NAME).agg(F.expr("max(struct(score, candidate)) AS best"))
-    return best.select(*NAME, "best.candidate", "best.score")
+def _score(pairs: DataFrame) -> DataFrame:
+    return pairs.mapInArrow(best_in_batches, "pool string, name string, candidate string, score double")

@@ -9,6 +9,7 @@ from tillwise.functions import quoted
 from tillwise.functions.dates import month_label
 from tillwise.functions.numbers import finite
 from tillwise.functions.text import name_key
+from tillwise.operators import filter_after
 
 # 2^14 registers give a standard error of 0.8%. A sketch of few receipts stays a short list.
 SKETCH_PRECISION = 14
@@ -19,7 +20,7 @@ FENCE_QUANTILES = {"p_low": 0.015, "q1": 0.25, "median_value": 0.5, "q3": 0.75,
 def receipt_sketches(facts: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
     """Per outlet and month, the number of facts and a HyperLogLog sketch of their receipts."""
     named = facts.withColumn("outlet_name", name_key("outlet_name"))
-    cells = named.where("outlet_name != '' AND month_start IS NOT NULL").groupBy("outlet_name", "month_start")
+    cells = filter_after(named, "outlet_name != '' AND month_start IS NOT NULL").groupBy("outlet_name", "month_start")
     sketches = cells.agg(F.count("*").alias("n_facts"), F.hll_sketch_agg("receipt_no", precision).alias("receipts"))
     return sketches.withColumn("month_year", month_label("month_start"))
 

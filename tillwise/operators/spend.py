@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label
-from tillwise.operators import forecasts
+from tillwise.operators import dated, forecasts
 from tillwise.operators.facts import SOURCES
 from tillwise.operators.series import SERIES, moving_average, named_series, percent_change
 from tillwise.operators.trend import linear_trend
@@ -22,7 +22,7 @@ def monthly_spend(facts: DataFrame) -> DataFrame:
     """Per month with facts: total and mean amount, distinct receipts, and each source's amount (null if none)."""
     receipts = "count(DISTINCT receipt_no)" if "receipt_no" in facts.columns else "count(amount)"
     source = "campaign_source" if "campaign_source" in facts.columns else "NULL"
-    months = facts.where("month_start IS NOT NULL AND amount IS NOT NULL").groupBy("month_start")
+    months = dated(facts.where("amount IS NOT NULL")).groupBy("month_start")
     return months.agg(
         month_label("month_start").alias("month_year"),
         F.expr("sum(amount) AS total_amount"),

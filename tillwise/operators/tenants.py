@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import finite, half_even, total
 from tillwise.functions.text import name_key, trimmed
+from tillwise.operators import filter_after
 from tillwise.operators.ordering import first_per_key, with_position
 from tillwise.operators.series import percent_change
 from tillwise.session import checkpoint
@@ -29,7 +30,7 @@ def prepare_rents(statements: DataFrame) -> DataFrame:
 
 def shop_sales(rents: DataFrame) -> DataFrame:
     """Every shop's monthly sales, as series keyed by `SHOP`."""
-    usable = rents.where("shop_name != '' AND month_start IS NOT NULL AND gto_amount IS NOT NULL")
+    usable = filter_after(rents, "shop_name != '' AND month_start IS NOT NULL AND gto_amount IS NOT NULL")
     return usable.groupBy("shop_name", "month_start").agg(F.sum("gto_amount").alias("value"))
 
 

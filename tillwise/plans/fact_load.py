@@ -44,12 +44,13 @@ class LoadInputs:
 
 
 def raw_redemptions(raw: RawTables) -> DataFrame:
-    return stack_sources(raw.optional(MALL_REDEMPTIONS), raw.optional(BRAND_REDEMPTIONS))
+    return stack_sources(*raw.several(MALL_REDEMPTIONS, BRAND_REDEMPTIONS))
 
 
 def raw_facts(raw: RawTables) -> DataFrame:
     """The facts as a lazy plan over the raw tables, for analyses that need no stored copy."""
-    return campaign_facts(raw_redemptions(raw), raw.optional(MEMBER_TRANSACTIONS))
+    mall, brand, transactions = raw.several(MALL_REDEMPTIONS, BRAND_REDEMPTIONS, MEMBER_TRANSACTIONS)
+    return campaign_facts(stack_sources(mall, brand), transactions)
 
 
 def raw_sales(raw: RawTables) -> DataFrame | None:

@@ -34,9 +34,9 @@ def tenant_shops(raw: RawTables) -> DataFrame:
 
 def resolve_outlets(raw: RawTables, outlets: DataFrame | None = None, remembered: DataFrame | None = None) -> DataFrame:
     """The mapping for the given outlet names, by default those at which vouchers were redeemed."""
-    confirmed = resolution.confirmations(raw.optional(schemas.MAPPING_EDITS), remembered)
+    edits, outlet_codes, *_ = raw.several(schemas.MAPPING_EDITS, schemas.OUTLET_CODES, *TENANT_TABLES)
     outlets = redeeming_outlets(raw) if outlets is None else outlets
-    return resolution.shop_mapping(outlets, tenant_shops(raw), confirmed, raw.optional(schemas.OUTLET_CODES))
+    return resolution.shop_mapping(outlets, tenant_shops(raw), resolution.confirmations(edits, remembered), outlet_codes)
 
 
 class MappingStore:

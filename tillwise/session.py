@@ -80,6 +80,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, under the caller's job group, and return their results."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

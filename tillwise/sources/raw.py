@@ -1,9 +1,11 @@
 """The folder of raw input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import MissingInput
-from tillwise.session import apply_defaults
+from tillwise.session import apply_defaults, concurrently
 from tillwise.sources.formats import read_csv
 from tillwise.sources.inbox import arrival_options
 from tillwise.sources.schemas import Table
@@ -16,13 +18,17 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
         self.folder = str(folder).rstrip("/")
-        self._opened: dict[str, DataFrame | None] = {}
+        self._opened: dict[Table, DataFrame | None] = {}
 
     def optional(self, table: Table) -> DataFrame | None:
         """The table in its declared columns, or None if the folder lacks it."""
-        if table.name not in self._opened:
-            self._opened[table.name] = self._open(table)
-        return self._opened[table.name]
+        return self.several(table)[0]
+
+    def several(self, *tables: Table) -> list[DataFrame | None]:
+        """Like `optional` for each table, listing their files and checking their columns side by side."""
+        new = [table for table in tables if table not in self._opened]
+        self._opened.update(zip(new, concurrently(self.spark, *(partial(self._open, table) for table in new))))
+        return [self._opened[table] for table in tables]
 
     def required(self, table: Table) -> DataFrame:
         df = self.optional(table)
@@ -32,7 +38,7 @@ class RawTables:
 
     def present(self, *tables: Table) -> list[DataFrame]:
         """Those of the tables that the folder has."""
-        return [df for df in map(self.optional, tables) if df is not None]
+        return [df for df in self.several(*tables) if df is not None]
 
     def some_of(self, *tables: Table) -> list[DataFrame]:
         """Like `present`, but at least one of the tables must be there."""
