@@ -188,9 +188,9 @@ def inbox_files() -> dict[str, bytes]:
         "site 1/combined_Mall_Trans (cut).xlsx": transactions[:200],
         "site 1/gto 08 notes.txt": b"text",
         "site 1/GTO_08.xlsx": sales,
-        "site+2/COMBINED_MALL_TRANS.xlsx": transactions,
-        "site+2/combined_Brand_Campaign.xlsx": workbook(Sheet1=[["Voucher Type Code"], ["A"]]),
-        "site+2/GTO_08 empty.xlsx": b"",
+        "site+2%/COMBINED_MALL_TRANS.xlsx": transactions,
+        "site+2%/combined_Brand_Campaign.xlsx": workbook(Sheet1=[["Voucher Type Code"], ["A"]]),
+        "site+2%/GTO_08 empty.xlsx": b"",
         "gto 08/other.xlsx": sales,
     }
 

@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cache
 from pathlib import Path
@@ -12,7 +13,7 @@ from zipfile import ZipFile
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise.functions.text import WHITE_SPACE
 from tillwise.queries import reference_sql
@@ -39,6 +40,32 @@ def write_rows(folder: Path, table: Table, rows: Iterable[tuple | dict], part: s
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
+def link_tables(source: str, folder: Path, *tables: Table) -> str:
+    """A raw folder that holds only some of the tables of another."""
+    folder.mkdir(exist_ok=True)
+    for table in tables:
+        (folder / f"{table.name}.parquet").symlink_to(f"{source}/{table.name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def read_rows(folder: str, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 

@@ -280,15 +280,16 @@ def test_a_series_that_overflows_does_not_disturb_the_others(spark):
     ("policy", "methods"),
     [
         (forecasts.MEMBER, "insufficient_data holt_linear holt_linear holt_linear linear linear holt_winters"),
-        (forecasts.SHORT, "insufficient_data insufficient_data holt_linear holt_linear drift drift holt_winters"),
-        (forecasts.BY_SOURCE, "insufficient_data insufficient_data linear linear linear seasonal_regression damped"),
+        (forecasts.SHORT, "none none holt_linear holt_linear drift drift holt_winters"),
+        (forecasts.BY_SOURCE, "none none linear linear linear seasonal_regression damped"),
     ],
 )
 def test_policies_choose_by_length(spark, policy, methods):
     lengths = (1, 2, 6, 11, 12, 23, 24)
     rows = [(n, month(t), 100.0 + 5 * t) for n in lengths for t in range(n)]
     models = forecasts.fit_models(spark.createDataFrame(rows, "n int, month_start date, value double"), ["n"], policy)
-    expected = [(n, m, None if m == "insufficient_data" else 100.0 + 5 * n) for n, m in zip(lengths, methods.split())]
+    chosen = {n: method for n, method in zip(lengths, methods.split()) if method != "none"}
+    expected = [(n, method, None if method == "insufficient_data" else 100.0 + 5 * n) for n, method in chosen.items()]
     assert_rows(forecasts.project(models, horizon=1).select("n", "method", "forecast"), expected, 0.5)
 
 

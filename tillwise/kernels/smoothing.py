@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 PERIOD = 12
-SERIES_PER_CHUNK = 128
+SERIES_PER_CHUNK = 1024
+TRIALS_PER_STEP = 512
 
 # Weights are in the order alpha, beta, gamma, phi.
 _LOWEST, _HIGHEST = np.array([0, 0, 0, 0.8]), np.array([1, 1, 1, 0.995])
@@ -19,7 +20,7 @@ _UNUSED = np.array([0, 0, 0, 1.0])
 _STARTS = np.array(
     [(alpha, *rest) for alpha in (0, 0.3, 0.6, 0.9) for rest in ((0, 0, 0.98), (0.2, 0, 0.98), (0, 0.1, 0.9))]
 )
-_STRIDES = (0.2, 0.2, 0.1, 0.1, 0.05, 0.02, 0.01)
+_FIRST_STRIDE, _LAST_STRIDE, _MOST_MOVES = 0.18, 0.01, 20
 
 
 class _Form(NamedTuple):
@@ -38,10 +39,10 @@ def _smooth(values: np.ndarray, weights: np.ndarray, start: np.ndarray, season:
     """Yield each month's errors and new state. Months lead `values`, and a NaN ends its series."""
     alpha, beta, gamma, phi = weights
     level, trend, *terms = start
-    for month, value in enumerate(values):
+    for month, (value, observed) in enumerate(zip(np.nan_to_num(values), 1.0 * ~np.isnan(values))):
         drift, term = phi * trend, terms[month % PERIOD] if season else 0.0
         base = level + drift
-        error = np.where(np.isnan(value), 0.0, value - (base * term if season == "multiplicative" else base + term))
+        error = observed * (value - (base * term if season == "multiplicative" else base + term))
         for_level, for_term = (error / term, error / base) if season == "multiplicative" else (error, error)
         level, trend = base + alpha * for_level, drift + alpha * beta * for_level
         if season:
@@ -49,47 +50,74 @@ def _smooth(values: np.ndarray, weights: np.ndarray, start: np.ndarray, season:
         yield error, (level, trend, *terms)
 
 
-def _settle(values: np.ndarray, weights: np.ndarray, start: np.ndarray, season: str | None):
-    """One Gauss-Newton step on the starting state of every (trial, series). Returns it with its squared error."""
+def _settle(values: np.ndarray, weights: np.ndarray, start: np.ndarray, season: str | None) -> np.ndarray:
+    """One Gauss-Newton step on the starting state in each column. Returns its squared error on top of the state."""
     size, nudge = len(start), 1e-6 if season == "multiplicative" else 1.0
-    nudged = start[:, None] + nudge * np.eye(size, size + 1)[:, :, None, None]
+    nudged = start[:, None] + nudge * np.eye(size, size + 1)[:, :, None]
     errors = np.array([error for error, _ in _smooth(values, weights, nudged, season)])
-    errors[:, :-1] = (errors[:, :-1] - errors[:, -1:]) / nudge
-    columns = np.ascontiguousarray(errors.transpose(2, 3, 1, 0))
-    gram = np.nan_to_num(columns @ columns.swapaxes(2, 3), posinf=0, neginf=0)
+    errors[:, :-1] -= errors[:, -1:]
+    columns = np.ascontiguousarray(errors.T)
+    gram = np.nan_to_num(columns @ columns.swapaxes(1, 2), posinf=0, neginf=0)
     # Level and season can trade a constant without changing the fit; the ridge picks the smallest step.
-    ridge = 1e-11 * (1 + np.trace(gram, axis1=2, axis2=3))[..., None, None] * np.eye(size)
-    start = start - np.linalg.solve(gram[..., :-1, :-1] + ridge, gram[..., :-1, -1:])[..., 0].transpose(2, 0, 1)
+    ridge = 1e-11 * (nudge**2 + np.trace(gram[:, :-1, :-1], axis1=1, axis2=2))[:, None, None] * np.eye(size)
+    start = start - nudge * np.linalg.solve(gram[:, :-1, :-1] + ridge, gram[:, :-1, -1:])[..., 0].T
     sse = sum(error**2 for error, _ in _smooth(values, weights, start, season))
     valid = np.isfinite(sse) & ((start[2:] > 0).all(axis=0) if season == "multiplicative" else True)
-    return start, np.where(valid, sse, np.inf)
-
-
-def _search(values: np.ndarray, form: _Form) -> tuple[np.ndarray, np.ndarray]:
-    """The best weights and starting state for series scaled to at most 1."""
-    count, multiplicative = values.shape[1], form.season == "multiplicative"
-    level = np.nanmean(values[:PERIOD], axis=0)
-    terms = np.full((PERIOD if form.season else 0, count), float(multiplicative))
-    start, weights, sse = np.vstack([level, np.zeros(count), terms]), np.zeros((4, count)), np.full(count, np.inf)
-
-    def keep_best(trials: np.ndarray, steps: int = 1) -> None:
-        trials = np.clip(trials, _LOWEST[:, None, None], _HIGHEST[:, None, None])
-        trials[2] = np.minimum(trials[2], 1 - trials[0])
-        trials[form.n_weights :] = _UNUSED[form.n_weights :, None, None]
-        starts = np.repeat(start[:, None], trials.shape[1], axis=1)
-        for _ in range(steps):
-            starts, errors = _settle(values, trials, starts, form.season)
-        for trial, error in enumerate(errors):
-            # A gain within rounding noise must not decide, or reruns could end on different weights.
-            better = error < sse * (1 - 1e-9) - 1e-16
-            weights[:, better], start[:, better], sse[better] = trials[:, trial, better], starts[:, trial, better], error[better]
-
-    keep_best(np.repeat(_STARTS.T[:, :, None], count, axis=2), steps=3 if multiplicative else 1)
-    axes = np.diag(_HIGHEST - _LOWEST)[:, : form.n_weights]
-    for stride in _STRIDES:
-        keep_best(weights[:, None] + stride * np.hstack([axes, -axes])[:, :, None])
-    polished, error = _settle(values, weights[:, None], start[:, None], form.season)
-    return weights, np.where(np.isinf(sse), np.nan, np.where(error <= sse, polished[:, 0], start))
+    return np.vstack([np.where(valid, sse, np.inf), start])
+
+
+class _Search:
+    """The best `weights` and `start` found so far for each column of `values`, which are scaled to at most 1."""
+
+    def __init__(self, values: np.ndarray, form: _Form):
+        self.values, self.form, count = values, form, values.shape[1]
+        terms = np.full((PERIOD if form.season else 0, count), float(form.season == "multiplicative"))
+        self.start = np.vstack([np.nanmean(values[:PERIOD], axis=0), np.zeros(count), terms])
+        self.weights, self.sse = self._allowed(np.tile(_STARTS[0], (count, 1))), np.full(count, np.inf)
+
+    def _allowed(self, trials: np.ndarray) -> np.ndarray:
+        weights = np.where(np.arange(4) < self.form.n_weights, trials.clip(_LOWEST, _HIGHEST), _UNUSED).T
+        weights[1] *= weights[0] > 0
+        weights[2] = np.minimum(weights[2], 1 - weights[0])
+        return weights
+
+    def polish(self) -> None:
+        settled = _settle(self.values, self.weights, self.start, self.form.season)
+        better = settled[0] < self.sse
+        self.sse[better], self.start[:, better] = settled[0, better], settled[1:, better]
+
+    def attempt(self, series: np.ndarray, trials: np.ndarray) -> np.ndarray:
+        """Try a row of weights for each entry of `series`, and return the series that improved."""
+        weights = self._allowed(trials)
+        new = (weights != self.weights[:, series]).any(axis=0)
+        series, weights = series[new], weights[:, new]
+        steps = np.array_split(np.arange(len(series)), 1 + len(series) // TRIALS_PER_STEP)
+        settled = np.hstack(
+            [_settle(self.values[:, series[s]], weights[:, s], self.start[:, series[s]], self.form.season) for s in steps]
+        )
+        # A gain within rounding noise must not decide, or reruns could end on different weights.
+        gains = np.flatnonzero(settled[0] < self.sse[series] * (1 - 1e-7) - 1e-16)
+        gains = gains[np.argsort(settled[0, gains], kind="stable")]
+        improved, first = np.unique(series[gains], return_index=True)
+        best = gains[first]
+        self.weights[:, improved], self.start[:, improved] = weights[:, best], settled[1:, best]
+        self.sse[improved] = settled[0, best]
+        return improved
+
+    def run(self) -> tuple[np.ndarray, np.ndarray]:
+        count, axes = len(self.sse), np.diag(_HIGHEST - _LOWEST)[: self.form.n_weights]
+        self.polish()
+        self.polish()
+        self.attempt(np.repeat(np.arange(count), len(_STARTS)), np.tile(_STARTS, (count, 1)))
+        strides, compass = np.full(count, _FIRST_STRIDE), np.vstack([axes, -axes])
+        for _ in range(_MOST_MOVES):
+            moving = np.flatnonzero(strides > _LAST_STRIDE)
+            if not len(moving):
+                break
+            trials = self.weights.T[moving, None] + strides[moving, None, None] * compass
+            strides[np.setdiff1d(moving, self.attempt(np.repeat(moving, len(compass)), trials.reshape(-1, 4)))] /= 3
+        self.polish()
+        return self.weights, np.where(np.isinf(self.sse), np.nan, self.start)
 
 
 def _fit(chunk: pd.DataFrame, form: _Form) -> pd.DataFrame:
@@ -97,7 +125,7 @@ def _fit(chunk: pd.DataFrame, form: _Form) -> pd.DataFrame:
     values = np.full((lengths.max(), len(chunk)), np.nan)
     values.T[np.arange(len(values)) < lengths[:, None]] = np.concatenate(chunk["values"].tolist())
     scale = np.maximum(np.nanmax(np.abs(values), axis=0), np.finfo(float).tiny)
-    weights, start = _search(values / scale, form)
+    weights, start = _Search(values / scale, form).run()
     start[: 2 if form.season == "multiplicative" else None] *= scale
 
     errors, states = map(np.array, zip(*_smooth(values, weights, start, form.season)))

@@ -99,7 +99,7 @@ class _CellDecoder:
         elif kind == "b":
             text = "TRUE" if stored in ("1", "true") else "FALSE"
         else:
-            text = self.strings[int(stored)] if kind == "s" else stored
+            text = self.strings[int(stored)] if kind == "s" else _unescaped(stored)
         return (text, None, None) if text else None
 
     def _number(self, number: float, style: int) -> Cell | None:
@@ -116,7 +116,11 @@ class _CellDecoder:
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text or formatted runs, without the phonetic hints that may follow them."""
         pieces = (holder.findtext(f"{self.namespace}t", "") for holder in (item, *item.findall(f"{self.namespace}r")))
-        return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), "".join(pieces))
+        return _unescaped("".join(pieces))
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _column_number(letters: str) -> int:

@@ -15,7 +15,7 @@ from tillwise.functions.numbers import rounded
 from tillwise.kernels import smoothing
 from tillwise.operators.series import LONG_ENOUGH, PERIOD, SEASONAL, Keys, in_month_order, map_series, with_positions
 from tillwise.operators.trend import with_line, with_seasonal_line
-from tillwise.session import spread
+from tillwise.session import checkpoint, spread
 
 HORIZON = 24
 LEVEL = 0.80
@@ -29,9 +29,19 @@ _UNDER_A_YEAR = f"gapless AND n_months < {PERIOD}"
 
 # A policy lists methods with the condition under which each is used. The first that applies wins.
 Policy = Mapping[str, str]
-OVERALL: Policy = {"holt_winters": SEASONAL, "seasonal_regression": HAS_SEASONAL_DF, "drift": LONG_ENOUGH}
+OVERALL: Policy = {
+    "holt_winters": SEASONAL,
+    "seasonal_regression": HAS_SEASONAL_DF,
+    "drift": LONG_ENOUGH,
+    INSUFFICIENT: "true",
+}
 BY_SOURCE: Policy = {"damped": SEASONAL, "seasonal_regression": HAS_SEASONAL_DF, "linear": LONG_ENOUGH}
-MEMBER: Policy = {"holt_winters": SEASONAL, "holt_linear": f"{_UNDER_A_YEAR} AND n_months >= 2", "linear": "n_months >= 2"}
+MEMBER: Policy = {
+    "holt_winters": SEASONAL,
+    "holt_linear": f"{_UNDER_A_YEAR} AND n_months >= 2",
+    "linear": "n_months >= 2",
+    INSUFFICIENT: "true",
+}
 SHORT: Policy = {"holt_winters": SEASONAL, "holt_linear": f"{_UNDER_A_YEAR} AND {LONG_ENOUGH}", "drift": LONG_ENOUGH}
 
 MODEL_COLUMNS = {
@@ -59,20 +69,21 @@ MODEL_COLUMNS = {
 
 
 def fit_models(series: DataFrame, keys: Keys, policy: Policy) -> DataFrame:
-    """One row of `MODEL_COLUMNS` per series. Where no method of the policy applies, it is `insufficient_data`."""
+    """One row of `MODEL_COLUMNS` for each series to which a method of the policy applies."""
     choices = " ".join(f"WHEN {condition} THEN '{method}'" for method, condition in policy.items())
-    routed = with_positions(spread(series, *keys), keys).selectExpr("*", f"CASE {choices} ELSE '{INSUFFICIENT}' END AS method")
+    routed = with_positions(series, keys).selectExpr("*", f"CASE {choices} END AS method")
     families = {
         _fit_smoothing: set(smoothing.FORMS),
         _fit_seasonal_line: {"seasonal_regression"},
         _fit_line: {"linear", "drift"},
         _fit_nothing: {INSUFFICIENT},
     }
-    fitted = [
-        fit(routed.where(F.col("method").isin(methods)), keys)
-        for fit, methods in families.items()
-        if methods & {*policy, INSUFFICIENT}
-    ]
+    chosen = set(policy)
+    if len(chosen) > 1:
+        routed = checkpoint(routed)
+        chosen = {row.method for row in routed.select("method").distinct().collect()}
+    needed = [fit for fit, methods in families.items() if methods & chosen] or [_fit_nothing]
+    fitted = (fit(routed.where(F.col("method").isin(families[fit])), keys) for fit in needed)
     return reduce(DataFrame.union, (_as_model(models, keys) for models in fitted))
 
 
@@ -90,7 +101,7 @@ def _fit_smoothing(routed: DataFrame, keys: Keys) -> DataFrame:
     returned = ("model", "season", "level", "trend", "phi", "terms", "sse", "residuals")
     schema = ", ".join(f"{name} {MODEL_COLUMNS[name]}" for name in returned)
     fits = map_series(
-        routed, [*keys, "method"], smoothing.fit_smoothing, f"{schema}, sse_additive double, sse_multiplicative double"
+        spread(routed, *keys), [*keys, "method"], smoothing.fit_smoothing, f"{schema}, sse_additive double, sse_multiplicative double"
     )
     bias = "aggregate(residuals, 0d, (sum, e) -> sum + e) / n_months"
     summarised = fits.selectExpr(
@@ -188,10 +199,6 @@ def project(models: DataFrame, horizon: int = HORIZON, level: float = LEVEL) ->
     return bounded.withColumns({name: F.when(is_regression, rounded(name)).otherwise(F.col(name)) for name in figures})
 
 
-def fitted_only(models: DataFrame) -> DataFrame:
-    return models.where(f"method != '{INSUFFICIENT}'")
-
-
 def with_residuals(series: DataFrame, models: DataFrame, keys: Keys) -> DataFrame:
     """Each observation with its position and the `residual` that its series' model leaves."""
     residuals = models.selectExpr(*keys, "posexplode(residuals) AS (position, residual)")

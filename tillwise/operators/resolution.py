@@ -9,7 +9,7 @@ from tillwise.functions.text import name_key
 from tillwise.operators import filter_after
 from tillwise.operators.ordering import last_per_key, with_position
 from tillwise.operators.similarity import best_matches
-from tillwise.session import checkpoint
+from tillwise.session import checkpoint, spread, stage
 
 # The least similarity at which each kind of match is accepted.
 FUZZY_CUTOFF = 0.6
@@ -49,7 +49,7 @@ def _collate(*statements: DataFrame) -> DataFrame:
 
 
 def _directory(*statements: DataFrame) -> DataFrame:
-    return checkpoint(_collate(*statements))
+    return checkpoint(spread(_collate(*statements), "name"))
 
 
 def _as_shops(shops: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def shop_mapping(
         f"({listing}).customer_group AS customer_group",
         f"({listing}).lease_no AS lease_no",
     )
-    return with_unclaimed_shops(checkpoint(resolved), directory.where("is_shop").selectExpr("name AS shop_name"))
+    return with_unclaimed_shops(stage(resolved), directory.where("is_shop").selectExpr("name AS shop_name"))
 
 
 def with_unclaimed_shops(resolved: DataFrame, shops: DataFrame) -> DataFrame:

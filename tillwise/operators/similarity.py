@@ -72,9 +72,10 @@ def _grams(names: DataFrame) -> DataFrame:
 
 def _with_masks(names: DataFrame) -> DataFrame:
     """Add `length` and `MASKS`. Digits and punctuation take the low bits of a mask, letters the high ones."""
-    bit = "shiftleft(1L, if(code < 64, code - 32, code))"
+    add_bit = "(set, code) -> set | shiftleft(1L, if(code < 64, code - 32, code))"
+    # A mask that cannot be null gives the optimiser no reason to compute it again in a null check.
     masks = (
-        f"aggregate(filter(codes, (code, i) -> code = get(codes, i + {depth})), 0L, (set, code) -> set | {bit}) {mask}"
+        f"coalesce(aggregate(filter(codes, (code, i) -> code = get(codes, i + {depth})), 0L, {add_bit}), 0L) AS {mask}"
         for depth, mask in enumerate(MASKS)
     )
     coded = names.selectExpr("*", "sort_array(transform(split(name, ''), letter -> ascii(letter))) AS codes")

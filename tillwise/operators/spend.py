@@ -59,7 +59,7 @@ def monthly_trends(monthly: DataFrame) -> DataFrame:
 def spend_models(monthly: DataFrame) -> DataFrame:
     """A fitted model for overall spend and for each source's."""
     series = named_series(monthly, {"overall": "total_amount"} | {source: f"{source}_amount" for source in SOURCES})
-    return forecasts.fitted_only(forecasts.fit_models(series, SERIES, SPEND_POLICY))
+    return forecasts.fit_models(series, SERIES, SPEND_POLICY)
 
 
 def spend_forecast(models: DataFrame, horizon: int = forecasts.HORIZON, level: float = forecasts.LEVEL) -> DataFrame:

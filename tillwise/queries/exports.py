@@ -9,7 +9,7 @@ from tillwise.queries import output_folder
 from tillwise.sources.datasets import CAMPAIGN_TABLE, ConformedExports
 from tillwise.sources.exports import ExportArchive, catalogue
 from tillwise.sources.raw import RawTables
-from tillwise.sources.schemas import SCHEMA_MAPS
+from tillwise.sources.schemas import REDEMPTION_HEADERS, SCHEMA_MAPS
 from tillwise.sources.storage import write_table
 
 
@@ -51,8 +51,13 @@ def load_yearly_exports(
 ) -> DataFrame:
     """Write one conformed and cleaned table per dataset, and return the campaign table."""
     tables = export_load.load_exports(_conformed(RawTables(spark, data_dir)), output_folder(spark, out_dir), rules)
-    leading = tables[CAMPAIGN_TABLE].columns[: tables[CAMPAIGN_TABLE].columns.index("receipt_no")]
-    return tables[CAMPAIGN_TABLE].select(*leading, "month_year", "receipt_no")
+    *described, receipt = REDEMPTION_HEADERS
+    return tables[CAMPAIGN_TABLE].select("file_path", "sheet_row", "campaign_source", *described, "month_year", receipt)
+
+
+def export_rent_statements(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The rent statements of all yearly exports as one conformed and cleaned table."""
+    return _conformed(RawTables(spark, data_dir)).table("gto_monthly_rent", rules).drop("unmapped")
 
 
 def resolve_export_outlets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import campaign_model, campaigns
 from tillwise.operators.campaign_model import MODEL_COLUMNS, CampaignModel
 from tillwise.operators.model_checks import histogram
-from tillwise.plans.campaign_reports import publish_regression_report
+from tillwise.plans.campaign_reports import publish_regression_report, regression_report
 from tillwise.queries import facts_in, folder_with_facts
 from tillwise.session import stage
 
 
-def _model_on_staged_facts(spark: SparkSession, data_dir: str) -> CampaignModel:
+def _staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For queries that return to the facts after the fit, so that the receipt join runs only once."""
-    return CampaignModel(stage(facts_in(spark, data_dir).select(*MODEL_COLUMNS)))
+    return stage(facts_in(spark, data_dir).select(*MODEL_COLUMNS))
 
 
 def campaign_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def campaign_regression(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def campaign_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well campaigns explain spend, with information criteria and a check for autocorrelated residuals."""
-    return _model_on_staged_facts(spark, data_dir).fit()
+    return CampaignModel(_staged_facts(spark, data_dir)).fit()
 
 
 def campaign_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,14 @@ def campaign_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_model.cross_validate(facts_in(spark, data_dir))
 
 
+def campaign_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the campaign regression: its fit, its held-out errors and a sentence on its significant predictors."""
+    return regression_report(_staged_facts(spark, data_dir))["model_summary"]
+
+
 def campaign_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with how far it departs from its campaign's usual spend."""
-    return _model_on_staged_facts(spark, data_dir).residuals()
+    return CampaignModel(_staged_facts(spark, data_dir)).residuals()
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +53,5 @@ def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per campaign and funding source, flagged where the regression finds the campaign significant."""
-    model = _model_on_staged_facts(spark, data_dir)
+    model = CampaignModel(_staged_facts(spark, data_dir))
     return campaigns.revenue_summary(model.facts, model.coefficients())

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import least_squares
 from tillwise.operators.model_checks import COEFFICIENT_COLUMNS
+from tillwise.operators.rent_lasso import active_months
 from tillwise.operators.tenants import with_trade
 from tillwise.plans.tenant_reports import publish_rent_model
 from tillwise.queries import facts_in, output_folder, rents_in
-from tillwise.session import checkpoint
+from tillwise.session import checkpoint, stage
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import TENANT_LEASES
 from tillwise.sources.storage import write_table
 
 RENT = "gto_rent"
+BY_TRADE = ("trade_type",)
 TRAFFIC_AND_AREA = ("txn_count", "customer_count", "nla_sqft")
 RENT_MODELS = {"area": ("nla_sqft",), "traffic": TRAFFIC_AND_AREA, "full": ("gto_amount", *TRAFFIC_AND_AREA)}
 
@@ -34,7 +36,7 @@ def rent_regression_by_trade(
     out_dir: str | None = None,
     target: str = RENT,
     features: Sequence[str] = TRAFFIC_AND_AREA,
-    keys: Sequence[str] = ("trade_type",),
+    keys: Sequence[str] = BY_TRADE,
 ) -> DataFrame:
     """One standardised regression of rent per trade. Groups that are too small or collinear are listed apart."""
     models = checkpoint(least_squares.fit(_rents_with_trade(spark, data_dir), target, features, keys))
@@ -50,3 +52,22 @@ def rent_feature_vif(spark: SparkSession, data_dir: str, features: Sequence[str]
 def rent_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three nested models of rent side by side, with their significant predictors and the best one marked."""
     return least_squares.compare_models(rents_in(spark, data_dir), RENT, RENT_MODELS)
+
+
+def rent_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each trade's regression of rent predicts statements that it has not seen, over three folds."""
+    return least_squares.cross_validate(_rents_with_trade(spark, data_dir), RENT, TRAFFIC_AND_AREA, BY_TRADE)
+
+
+def rent_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete statement with the rent that its trade's regression expects, to find over- and underpayers."""
+    statements = _rents_with_trade(spark, data_dir)
+    models = stage(least_squares.fit(statements, RENT, TRAFFIC_AND_AREA, BY_TRADE))
+    return least_squares.residuals(statements, models, RENT, TRAFFIC_AND_AREA, BY_TRADE).select(
+        "row_no", "shop_name", "trade_type", "month_start", RENT, "predicted", "residual", "std_resid"
+    )
+
+
+def campaign_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which each campaign was redeemed anywhere, which are the campaign features of the Lasso."""
+    return active_months(facts_in(spark, data_dir))

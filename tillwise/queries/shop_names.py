@@ -62,6 +62,11 @@ def resolution_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return resolution.method_counts(mapping)
 
 
+def mapping_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlet names with their final match, in the order in which staff review them: unmatched first."""
+    return resolution.review_list(resolve_outlets(RawTables(spark, data_dir)))
+
+
 def attach_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its resolved shop, owner and lease."""
     raw = RawTables(spark, data_dir)

@@ -20,7 +20,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
-    return forecasts.fitted_only(forecasts.fit_models(_sales(spark, data_dir), SHOP, policy))
+    return forecasts.fit_models(_sales(spark, data_dir), SHOP, policy)
 
 
 def _stored(models: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -39,6 +39,11 @@ def shop_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.linear_trend(_sales(spark, data_dir), SHOP)
 
 
+def shop_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which calendar months every shop sells significantly more or less than in its base month."""
+    return trend.month_effects(_sales(spark, data_dir), SHOP)
+
+
 def shop_stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every established shop's sales as trend, season and residual, robustly, with anomalous months flagged."""
     return decomposition.robust(_sales(spark, data_dir), SHOP).withColumn("anomaly", decomposition.anomaly_direction(SHOP))
@@ -103,7 +108,7 @@ def shop_linear_forecast(spark: SparkSession, data_dir: str, horizon: int = HORI
 
 def shop_auto_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
     """Every shop forecast by the richest model that its history supports. A shop with too little has step 0 only."""
-    steps = forecasts.project(forecasts.fit_models(_sales(spark, data_dir), SHOP, forecasts.OVERALL), horizon, level)
+    steps = forecasts.project(_models(spark, data_dir, forecasts.OVERALL), horizon, level)
     fitted = f"method != '{INSUFFICIENT}'"
     return steps.where(f"{fitted} OR step = 1").selectExpr(
         "shop_name",

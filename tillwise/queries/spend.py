@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import sketches, spend, trend
+from tillwise.operators import decomposition, sketches, spend, trend
 from tillwise.operators.series import SERIES
-from tillwise.plans.campaign_reports import publish_spend_report
+from tillwise.plans.campaign_reports import publish_spend_report, spend_report
 from tillwise.queries import facts_in, folder_with_facts, output_folder
-from tillwise.session import checkpoint
 from tillwise.sources.storage import write_table
 
 
@@ -30,9 +29,21 @@ def month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.month_effects(spend.overall_series(_monthly(spark, data_dir)), SERIES).drop(*SERIES)
 
 
+def spend_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend as trend, season and residual, seasonally adjusted, with anomalous months flagged."""
+    components = decomposition.robust(spend.overall_series(_monthly(spark, data_dir)), SERIES)
+    return components.withColumn("anomaly", decomposition.anomaly_direction(SERIES)).drop(*SERIES)
+
+
+def spend_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether monthly spend is stationary, and whether its forecast model leaves autocorrelated residuals."""
+    report = spend_report(facts_in(spark, data_dir))
+    return report["stationarity"].join(report["autocorrelation"], [*SERIES, "n_months"]).drop(*SERIES)
+
+
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two years of forecasts with 80% bands, for all spend and for each funding source's."""
-    return spend.spend_forecast(spend.spend_models(checkpoint(_monthly(spark, data_dir).drop("txn_count"))))
+    return spend.spend_forecast(spend.spend_models(_monthly(spark, data_dir)))
 
 
 def approx_monthly_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from tillwise.plans.fact_load import raw_facts, store_facts
 from tillwise.plans.shop_mapping import resolve_outlets
 from tillwise.plans.tenant_reports import publish_tenant_report
 from tillwise.queries import facts_in, output_folder, rents_in
-from tillwise.session import checkpoint, concurrently, stage
+from tillwise.session import concurrently, stage
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import TENANT_LEASES
 
@@ -98,4 +98,4 @@ def activity_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenant_short_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tenant sales and voucher activity for the next three months."""
-    return loyalty.short_forecast(checkpoint(loyalty.sales_and_activity(_activity(spark, data_dir), gto_mom(spark, data_dir))))
+    return loyalty.short_forecast(loyalty.sales_and_activity(_activity(spark, data_dir), gto_mom(spark, data_dir)))

@@ -65,7 +65,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like `checkpoint` for a large table: Parquet lets each later pass prune columns and push filters."""
+    """Like `checkpoint`, but as Parquet. Use it for a large table, and for one that is joined to a large table.
+
+    Later passes can prune columns and push filters. And Spark sees the table's true size, so it broadcasts it
+    while that is small, and does not start to shuffle the other side.
+    """
     path = fresh_folder(df.sparkSession, "staged")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

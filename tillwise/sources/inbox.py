@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,7 @@ ROLE_KEYWORDS = {
 LOCK_FILE_PREFIX = "~$"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark reports paths as URIs, in which a space is %20 and a plus sign is itself.
-_FILE_COLUMNS = ("url_decode(replace(path, '+', '%2B')) AS file_path", "length AS size_bytes", "content")
+_FILE_COLUMNS = ("path AS file_path", "length AS size_bytes", "content")
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,28 @@ class InboxRules:
         return role.otherwise("skipped")
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files below a folder. Their bytes are read only if `content` is used."""
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     if not exists(spark, folder):
         raise MissingInput(f"there is no folder {folder}")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).selectExpr(*_FILE_COLUMNS)
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+
+
+def _empty_in(scan: DataFrame) -> DataFrame:
+    """Spark gives no row for a file of zero bytes, but its listing, which holds names only, has it."""
+    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()], pa.string())
+    unread = scan.sparkSession.createDataFrame(pa.table({"path": paths})).join(scan, "path", "left_anti")
+    return unread.selectExpr("path AS file_path", "0L AS size_bytes", "X'' AS content")
+
+
+def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files below a folder. Their bytes are read only if `content` is used."""
+    scan = _scan(spark, folder, pattern)
+    return scan.selectExpr(*_FILE_COLUMNS).union(_empty_in(scan))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes below a folder, which `watch_folder` does not deliver."""
+    return _empty_in(_scan(spark, folder, "*"))
 
 
 def arrival_options(files_per_batch: int | None) -> dict:

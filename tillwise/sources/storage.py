@@ -56,14 +56,12 @@ class PartLog:
 
     def append(self, part: str | int, df: DataFrame) -> DataFrame:
         """Store a part unless it is there already, and return it as stored."""
-        if not re.fullmatch(r"[\w.-]+", str(part)):
-            raise ValueError(f"a part's name holds only letters, digits, dots and dashes: {part!r}")
-        if not self.has(part):
-            write_table(df, self._folder(part))
+        if not is_complete(self.spark, self._folder(part)):
+            self.overwrite(part, df)
         return self.read([part])
 
-    def has(self, part: str | int) -> bool:
-        return is_complete(self.spark, self._folder(part))
+    def overwrite(self, part: str | int, df: DataFrame) -> None:
+        write_table(df, self._folder(part))
 
     def read(self, parts: list | None = None) -> DataFrame:
         """The rows of the given parts, or of all."""
@@ -74,6 +72,8 @@ class PartLog:
         return self.read([name for name in self.parts() if name != str(part)])
 
     def _folder(self, part: str | int) -> str:
+        if not re.fullmatch(r"[\w.-]+", str(part)):
+            raise ValueError(f"a part's name holds only letters, digits, dots and dashes: {part!r}")
         return f"{self.path}/part={part}"
 
 
@@ -103,10 +103,11 @@ class UpsertTable:
         self._keys = keys
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        self._log.append(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        """A replayed batch is written again, because Spark commits a batch's state only when its rows are read."""
+        self._log.overwrite(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def read(self) -> DataFrame:
-        rows = self._log.read()
+    def read(self, without_batch: int | None = None) -> DataFrame:
+        rows = self._log.read() if without_batch is None else self._log.read_except(without_batch)
         values = [column for column in rows.columns if column not in (*self._keys, "batch_id")]
         newest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
         return newest.select(*self._keys, "newest.*")

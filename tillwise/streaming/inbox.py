@@ -5,18 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
-from tillwise.sources.inbox import InboxRules
+from tillwise.sources.inbox import InboxRules, empty_files
 from tillwise.sources.storage import PartLog
 from tillwise.sources.workbooks import LAYOUTS, WorkbookLoad
 from tillwise.streaming.base import MaintainedTable
 
 
 class InboxLedger(MaintainedTable):
-    """Follows a stream of files (file_path, content). A bad file is recorded and the stream goes on."""
+    """Follows a stream of files (file_path, content). A bad file is recorded and the stream goes on.
 
-    def __init__(self, spark: SparkSession, folder: str, rules: InboxRules = InboxRules()):
+    If the stream is that of a `watched` folder, the files of zero bytes there are recorded as well.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, watched: str | None = None, rules: InboxRules = InboxRules()):
         super().__init__(spark, folder)
-        self._rules = rules
+        self._watched, self._rules = watched, rules
         self._ledger = PartLog(
             spark, f"{folder}/ledger", "file_path string, role string, status string, n_rows bigint, reason string"
         )
@@ -26,6 +29,8 @@ class InboxLedger(MaintainedTable):
         return PartLog(self.spark, f"{self.folder}/raw_{role}", f"file_path string, sheet_row bigint, {columns}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self._watched:
+            batch = batch.unionByName(empty_files(self.spark, self._watched))
         unseen = batch.join(self._ledger.read_except(batch_id), "file_path", "left_anti")
         load = WorkbookLoad(unseen, LAYOUTS, self._rules)
         concurrently(self.spark, *(partial(self._raw_table(role).append, batch_id, load.raw_rows(role)) for role in LAYOUTS))
