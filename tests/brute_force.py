@@ -67,7 +67,17 @@ def ols(columns: list, target) -> SimpleNamespace:
         r2 = 1 - sse / sst
         adjusted = 1 - (1 - r2) * (n - 1) / df
     return SimpleNamespace(
-        n=n, k=k, df=df, coef=coef, covariance=covariance, t=t, residuals=residuals, sse=sse, r2=r2, adjusted=adjusted, f=f
+        n=n,
+        k=k,
+        df=df,
+        coef=coef,
+        covariance=covariance,
+        t=t,
+        residuals=residuals,
+        sse=sse,
+        r2=r2,
+        adjusted=adjusted,
+        f=f,
     )
 
 
@@ -125,7 +135,11 @@ def stl(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 part, part_weights = (values - trend)[first::12], weights[first::12]
                 inner = _smoothed(part, part_weights, 7)
                 before, after = (_loess(part, part_weights, 7, at) for at in (-1, len(part)))
-                cycle[first::12] = [inner[0] if before is None else before, *inner, inner[-1] if after is None else after]
+                cycle[first::12] = [
+                    inner[0] if before is None else before,
+                    *inner,
+                    inner[-1] if after is None else after,
+                ]
             low = cycle
             for width in (12, 12, 3):
                 low = np.convolve(low, np.ones(width) / width, "valid")

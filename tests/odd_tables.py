@@ -12,7 +12,7 @@ NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 SHOPS = ["Quorvale Market", "Alpha Cafe", "Beta Books", "Gamma Gym", "Sigma Shoes", "茶屋 🌸", "Shop A", "Shop B"]
 OUTLETS = [
     *SHOPS[:6],
-    " ALPHA CAFE ",
+    " ALPHA CAFE\xa0",
     "gamma gymm",
     "SS Outlet",
     "Shop X",
@@ -59,7 +59,7 @@ def _till_tables(chance: random.Random) -> tuple[list, list, list]:
             chance.choice(["OT1", "", None]),
             outlet,
             chance.choice([moment.strftime(written)] * 15 + [chance.choice(BAD_DATES)]),
-            chance.choice([receipt] * 9 + [f"　{receipt}\t", f"R{number}", "-"]),
+            chance.choice([receipt] * 9 + [f"\u3000{receipt}\t", f"R{number}", "-"]),
         )
         chance.choice(redemptions).extend([redeemed] * chance.choice([1] * 9 + [3]))
     # The clocks of the tests' time zone skip this hour.
@@ -72,7 +72,9 @@ def shop_histories(chance: random.Random) -> dict[str, dict[int, float]]:
     """Sales by month number, with every length and shape at which a method changes."""
 
     def sales(months) -> dict[int, float]:
-        return {t: round((1000 + 9 * t) * (1 + 0.2 * math.sin(t * math.pi / 6)) + chance.gauss(0, 40), 2) for t in months}
+        return {
+            t: round((1000 + 9 * t) * (1 + 0.2 * math.sin(t * math.pi / 6)) + chance.gauss(0, 40), 2) for t in months
+        }
 
     histories = {f"length {n}": sales(range(60 - n, 60)) for n in (1, 2, 5, 6, 7, 11, 12, 13, 14, 23, 24, 25, 48)}
     return histories | {
@@ -105,7 +107,11 @@ def _tenant_tables(chance: random.Random) -> tuple[list, list, list]:
             leases.append((shop, "L1", trade, chance.choice(["Active", " EXPIRED", "Terminated", "Renewed", None])))
     rents += [(None, month(55), 5.0, 1.0), ("Alpha Cafe", None, 7.0, 2.0), ("Alpha Cafe", month(70), math.nan, None)]
     rents += [row for row in rents if row[0] == "Beta Books"][:3]
-    leases += [(None, None, "Kiosks", "Exited"), ("length 5", "L2", "Tiny", "Active"), ("Kappa Kids", "L3", "Kids", None)]
+    leases += [
+        (None, None, "Kiosks", "Exited"),
+        ("length 5", "L2", "Tiny", "Active"),
+        ("Kappa Kids", "L3", "Kids", None),
+    ]
     rents.sort(key=lambda row: str(row[1]))
     return rents, sales + sales[:20], leases[::-1]
 
@@ -133,7 +139,10 @@ def _export_rows() -> list[tuple]:
         "a/combined_Mall_Campaign.xlsx": [wide, ["1", "C", "zzz", "1/2/2024"]],
         "a/Outlet Code list.xlsx": [["List"], ["x", " Brand "], ["a", "b"]],
         "a/outlet_codes_blank.xlsx": [["SrNo."], ["1"]],
-        "a/GTO Sales 2024.xlsx": [["Title"]] * 7 + [["Shop Name", "Month", "Amount"], [" Alpha Cafe", "Mar-2024", "n/a"]],
+        "a/GTO Sales 2024.xlsx": [["Title"]] * 7 + [
+            ["Shop Name", "Month", "Amount"],
+            [" Alpha Cafe", "Mar-2024", "n/a"],
+        ],
         "a/GTO current.xlsx": [["too short for its header"]],
     }
     return [(path, number, cells) for path, rows in files.items() for number, cells in enumerate(rows)]

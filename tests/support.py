@@ -142,13 +142,11 @@ def workbook(**sheets: list[list]) -> bytes:
         cells = (f'<c r="{chr(65 + i)}{number}" {cell(v)}</c>' for i, v in enumerate(values) if v is not None)
         return f'<row r="{number}">{"".join(cells)}</row>' if values else ""
 
-    parts = {
-        f"worksheets/tab{len(sheets) - index}.xml": (
-            "worksheet",
-            f"<worksheet {_MAIN}><sheetData>{''.join(row(n + 1, r) for n, r in enumerate(rows))}</sheetData></worksheet>",
-        )
-        for index, rows in enumerate(sheets.values())
-    }
+    def sheet(rows: list[list]) -> tuple[str, str]:
+        content = "".join(row(number, values) for number, values in enumerate(rows, start=1))
+        return "worksheet", f"<worksheet {_MAIN}><sheetData>{content}</sheetData></worksheet>"
+
+    parts = {f"worksheets/tab{len(sheets) - index}.xml": sheet(rows) for index, rows in enumerate(sheets.values())}
     parts["styles.xml"] = "styles", _STYLES
     parts["sharedStrings.xml"] = "sharedStrings", f"<sst {_MAIN}>{''.join(strings)}</sst>"
     tabs = "".join(f'<sheet name="{name}" r:id="rId{index}"/>' for index, name in enumerate(sheets))

@@ -17,7 +17,7 @@ from tillwise.functions.text import WHITE_SPACE, trimmed
 from tillwise.operators import cleaning, model_checks
 from tillwise.operators.ordering import number_copies, with_position
 from tillwise.operators.quantiles import RankedColumns, exact_quantiles, grouped_median
-from tillwise.operators.sketches import FENCE_QUANTILES
+from tillwise.operators.sketches import FENCE_QUANTILES, receipt_estimates, receipt_sketches
 from tillwise.queries.cleaning import approx_outlier_fences
 from tillwise.queries.spend import approx_monthly_receipts
 
@@ -33,7 +33,7 @@ def test_reading_text_and_numbers(spark):
         f"{WHITE_SPACE}-12{WHITE_SPACE}": (-12.0, -12),
         "+0.50": (0.5, None),
         "9" * 20: (1e20, None),
-        **dict.fromkeys(["​1", "1\x1f", ".5", "1.", "1d", "1 2", "١", "NaN", "", " "], (None, None)),
+        **dict.fromkeys(["\u200b1", "1\x1f", ".5", "1.", "1d", "1 2", "١", "NaN", "", " "], (None, None)),
     }
     read = spark.createDataFrame([(text,) for text in texts], "text string").select(
         trimmed("text"), plain_decimal("text"), whole_number("text")
@@ -43,13 +43,17 @@ def test_reading_text_and_numbers(spark):
 
 def test_writing_and_rounding_numbers(spark):
     written = {0.0: "0", 100.0: "100", -2.5: "-2.5", 1e-7: "0.0000001", 1e20: "100000000000000000000"}
-    assert list(spark.range(1).select(*(decimal_text(F.lit(number)) for number in written)).first()) == [*written.values()]
+    assert list(
+        spark.range(1).select(*(decimal_text(F.lit(number)) for number in written)).first()
+    ) == [*written.values()]
     halves = {0.125: 0.12, 0.135: 0.14, (0.1 + 0.2) / 20: 0.02, 1.0050000000000001: 1.0, 1.005001: 1.01}
     assert list(spark.range(1).select(*(half_even(F.lit(number)) for number in halves)).first()) == [*halves.values()]
 
 
 def test_distributions(spark):
-    cases = spark.createDataFrame([(x, df) for x in (0.0, 0.3, 2.5, 9.0) for df in (1, 2, 3, 4, 17, 900)], "x double, df int")
+    cases = spark.createDataFrame(
+        [(x, df) for x in (0.0, 0.3, 2.5, 9.0) for df in (1, 2, 3, 4, 17, 900)], "x double, df int"
+    )
     found = cases.select(
         distributions.t_two_sided("-x", "df"),
         distributions.f_tail("x", "5", "df"),
@@ -58,7 +62,9 @@ def test_distributions(spark):
         *(distributions.t_critical(level, "df") for level in (0.8, 0.95, 0.99)),
     )
     for (x, df), row in zip(cases.collect(), found.collect()):
-        tails = brute_force.t_two_sided(x, df), brute_force.f_tail(x, 5, df), brute_force.chi_square_tail(x, min(df, 20))
+        tails = brute_force.t_two_sided(x, df), brute_force.f_tail(x, 5, df), brute_force.chi_square_tail(
+            x, min(df, 20)
+        )
         critical = (brute_force.t_critical(level, df) for level in (0.8, 0.95, 0.99))
         assert_rows([row], [(*tails, NormalDist().cdf(-x), *critical)], 1e-11)
 
@@ -100,7 +106,9 @@ def test_grouped_median(spark):
 
 
 def test_positions_run_on_across_ranges(spark):
-    numbered = with_position(spark.range(5000).selectExpr("id", "least(id % 9, 2) AS hot"), F.desc("hot"), "id").collect()
+    numbered = with_position(
+        spark.range(5000).selectExpr("id", "least(id % 9, 2) AS hot"), F.desc("hot"), "id"
+    ).collect()
     assert [row.position for row in sorted(numbered, key=lambda row: (-row.hot, row.id))] == list(range(1, 5001))
     assert with_position(spark.range(0), "id").isEmpty()
 
@@ -127,7 +135,9 @@ def test_a_histogram_of_equal_values_or_of_none(spark):
 
 def test_tidying_columns(spark):
     sheet = spark.createDataFrame([("1", "2", None, "x")], "`SrNo. ` string, `S/N` string, Store string, Note string")
-    tidy = cleaning.standardise_columns(cleaning.drop_blank_columns(sheet), {"SrNo.": "sr_no", "S/N": "sr_no", "Store": "outlet"})
+    tidy = cleaning.standardise_columns(
+        cleaning.drop_blank_columns(sheet), {"SrNo.": "sr_no", "S/N": "sr_no", "Store": "outlet"}
+    )
     assert tidy.first().asDict() == {"sr_no": "1", "Note": "x", "outlet": None}
 
 
@@ -138,7 +148,9 @@ def test_a_constant_column_has_no_outliers(spark):
 
 def test_approximate_fences_are_close_in_rank(spark, data_dir):
     for row in approx_outlier_fences(spark, data_dir).collect():
-        values = np.array([t[row.column_name] for t in stated(data_dir, "finite_transactions") if t[row.column_name] is not None])
+        values = np.array(
+            [t[row.column_name] for t in stated(data_dir, "finite_transactions") if t[row.column_name] is not None]
+        )
         assert row.n_values == len(values) and row.upper_fence == pytest.approx(2.5 * row.q3 - 1.5 * row.q1)
         for name, p in FENCE_QUANTILES.items():
             assert (values < row[name]).sum() <= (p + 0.0002) * len(values) + 1
@@ -147,8 +159,18 @@ def test_approximate_fences_are_close_in_rank(spark, data_dir):
 
 def test_receipt_estimates_are_close_at_every_level(spark, data_dir):
     facts = [fact for fact in stated(data_dir, "outlet_facts") if fact.shop_name and fact.month_year]
-    cells = [(outlet, label, f.receipt_no) for f in facts for outlet in (f.shop_name, "") for label in (f.month_year, "")]
+    cells = [
+        (outlet, label, f.receipt_no) for f in facts for outlet in (f.shop_name, "") for label in (f.month_year, "")
+    ]
     receipts = grouped(cells, lambda cell: cell[:2], lambda cell: cell[2])
     rows = approx_monthly_receipts(spark, data_dir).collect()
     assert_rows([row[:3] for row in rows], [(*key, len(members)) for key, members in receipts.items()])
     assert all(row.approx_receipts == pytest.approx(len(set(receipts[row[:2]])), rel=0.03) for row in rows)
+
+
+def test_receipt_estimates_ignore_repeats_and_order(spark):
+    months = "add_months('2024-01-01', int(id % 7)) AS month_start"
+    facts = spark.range(60000).selectExpr("string(id % 40) AS outlet_name", months, "string(id) AS receipt_no")
+    once, twice = (receipt_estimates(receipt_sketches(df)) for df in (facts, facts.union(facts).repartition(5)))
+    assert_rows(once.drop("n_facts"), twice.drop("n_facts").collect())
+    assert all(row.approx_receipts == pytest.approx(row.n_facts, rel=0.03) for row in once.collect())

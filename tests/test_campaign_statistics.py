@@ -48,7 +48,9 @@ def direct_t_tests(facts):
             p = 0.0 if t is None else brute_force.t_two_sided(t, len(amounts) - 1)
             test = difference, t, p, p < 0.05, "above" if difference > 0 else "below"
         if code is not None:
-            rows.append((code, max(fact.campaign_source for fact in members), len(amounts), amounts.mean(), overall, *test))
+            rows.append(
+                (code, max(fact.campaign_source for fact in members), len(amounts), amounts.mean(), overall, *test)
+            )
     rows.sort(key=lambda row: (not row[8], -round(row[5] or 0, 4), row[0]))
     return [(*row, position) for position, row in enumerate(rows, start=1)]
 
@@ -75,7 +77,9 @@ def test_fit(spark, data_dir):
 
 def test_cross_validation(spark, data_dir):
     rows = regression.campaign_regression_cv(spark, data_dir).collect()
-    assert_rows([row[:4] for row in rows], [(*r[:2], r.level, r.amount) for r in stated(data_dir, "campaign_residuals")])
+    assert_rows(
+        [row[:4] for row in rows], [(*r[:2], r.level, r.amount) for r in stated(data_dir, "campaign_residuals")]
+    )
     errors = []
     for fold, held_out in grouped(rows, lambda row: row.fold).items():
         assert abs(len(held_out) - len(rows) / 3) < 4 * math.sqrt(len(rows))
@@ -87,6 +91,10 @@ def test_cross_validation(spark, data_dir):
     rmse, mae, r2 = np.transpose(errors)
     assert_rows({row[6:] for row in rows}, [(rmse.mean(), rmse.std(), mae.mean(), r2.mean())])
 
+    summary, (model, terms) = regression.campaign_model_summary(spark, data_dir).first(), regression_of(data_dir)
+    assert (summary.n_obs, summary.cv_rmse_mean) == (model.n, pytest.approx(rmse.mean()))
+    assert ", ".join(term[0] + "-+"[int(term[1] > 0)] for term in terms[1:] if term[-1]) in summary.insight
+
 
 def test_folds_split_copies_and_ignore_partitioning(spark):
     rows = spark.range(9000).selectExpr("if(id < 6000, 0, id) AS value")
@@ -110,7 +118,9 @@ def test_revenue_summary(spark, data_dir):
     for (code, source), facts in grouped(facts_of(data_dir), lambda f: ((f.voucher_code or "").strip(), f[0])).items():
         amounts, receipts = [fact.amount for fact in facts], {fact.receipt_no for fact in facts}
         if code:
-            expected.append((code, source, sum(amounts), np.mean(amounts), len(receipts), f"camp_{code}" in significant))
+            expected.append(
+                (code, source, sum(amounts), np.mean(amounts), len(receipts), f"camp_{code}" in significant)
+            )
     assert_rows(regression.campaign_revenue_summary(spark, data_dir), expected)
 
 
@@ -129,7 +139,9 @@ def test_t_tests_and_what_is_derived_from_them(spark, data_dir):
     assert_rows(report.drop("normal", "roi"), direct_t_tests(facts_of(data_dir)), 5.1e-5)
     rows, returns = report.collect(), {row.voucher_code: row for row in stated(data_dir, "campaign_roi")}
     normality = {row.voucher_code: row for row in campaigns.campaign_normality(spark, data_dir).collect()}
-    assert_rows(report.select("voucher_code", "normal", "roi"), [(c, normality[c].normal, returns[c].roi) for c in returns])
+    assert_rows(
+        report.select("voucher_code", "normal", "roi"), [(c, normality[c].normal, returns[c].roi) for c in returns]
+    )
 
     reliable = [row for row in rows if row.significant and row.normal]
     expected = [(*row[:6], row.direction, row.p_value, normality[row.voucher_code].shapiro_p) for row in reliable]

@@ -1,6 +1,7 @@
 """What the jobs write, and what they do when inputs are missing or a run is stopped."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from tillwise.plans.runs import CampaignRun
 from tillwise.plans.shop_mapping import MappingStore
 from tillwise.queries import exports, loading, member_sales, shop_names, subsets, tenants
 from tillwise.sources import schemas
-from tillwise.sources.formats import read_csv, write_json
+from tillwise.sources.formats import read_csv, read_json, write_csv, write_json
 from tillwise.sources.raw import RawTables
 from tillwise.sources.reports import read_section
 
@@ -25,7 +26,9 @@ TILLS = (schemas.MALL_REDEMPTIONS, schemas.BRAND_REDEMPTIONS, schemas.MEMBER_TRA
 
 
 def strict_json(folder) -> list[dict]:
-    lines = (line for path in Path(folder).glob("part-*") for line in path.read_text(encoding="utf-8").split("\n") if line)
+    lines = (
+        line for path in Path(folder).glob("part-*") for line in path.read_text(encoding="utf-8").split("\n") if line
+    )
     return [json.loads(line, parse_constant=pytest.fail) for line in lines]
 
 
@@ -39,13 +42,17 @@ def test_the_fact_load_reports_what_each_rule_removed(spark, odd_dir, tmp_path):
     report = spark.read.parquet(f"{tmp_path}/load_report").first().asDict()
     assert report == {name: sum(row[name] for row in stated(odd_dir, "fact_load_audit")) for name in report}
     assert facts.count() == report["fact_rows"]
-    assert_rows(read_csv(spark, f"{tmp_path}/campaign_fact.csv", schemas.CAMPAIGN_FACT), stated(odd_dir, "fact_csv_round_trip"))
+    assert_rows(
+        read_csv(spark, f"{tmp_path}/campaign_fact.csv", schemas.CAMPAIGN_FACT), stated(odd_dir, "fact_csv_round_trip")
+    )
 
 
 def test_the_fact_load_with_missing_inputs(spark, odd_dir, tmp_path):
     facts = loading.build_campaign_fact(spark, link_tables(odd_dir, tmp_path / "mall", schemas.MALL_REDEMPTIONS))
     audit = next(row for row in stated(odd_dir, "fact_load_audit") if row.campaign_source == "mall")
-    assert_rows(facts.groupBy("campaign_source", "amount").count(), [("mall", None, audit.rows_read - audit.blank_rows)])
+    assert_rows(
+        facts.groupBy("campaign_source", "amount").count(), [("mall", None, audit.rows_read - audit.blank_rows)]
+    )
 
     raw = link_tables(odd_dir, tmp_path / "none", schemas.MEMBER_TRANSACTIONS)
     with pytest.raises(MissingInput):
@@ -57,11 +64,24 @@ def test_the_fact_load_with_missing_inputs(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("header", ["amount,receipt_no", '"amount","receipt_no"'])
 def test_the_csv_reader_takes_a_byte_order_mark_and_bad_amounts(spark, tmp_path, header):
-    write_files(tmp_path, {"in.csv": f"﻿{header}\r\n1.5,007\r\nn/a,008\r\n".encode()})
+    write_files(tmp_path, {"in.csv": f"\ufeff{header}\r\n1.5,007\r\nn/a,008\r\n".encode()})
     table = schemas.Table("payments", {"receipt_no": "string", "amount": "double"})
     assert_rows(read_csv(spark, f"{tmp_path}/in.csv", table), [("007", 1.5), ("008", None)])
 
 
+def test_any_text_and_number_survives_csv_and_json(spark, tmp_path):
+    chance, table = random.Random(1), schemas.Table("odd", {"a": "string", "b": "string", "x": "double"})
+    pieces = [*'"",\\\n\r \ta\0\ufeff#茶\x85\u2028', "\r\n", "null"]
+
+    def text():
+        return "".join(chance.choices(pieces, k=chance.randint(1, 4)))
+
+    rows = [(text(), text(), chance.uniform(-1, 1) * 10 ** chance.randint(-20, 25)) for _ in range(5000)]
+    write_csv(spark.createDataFrame(rows, table.ddl), f"{tmp_path}/csv")
+    write_json(read_csv(spark, f"{tmp_path}/csv", table), f"{tmp_path}/json")
+    assert sorted(map(tuple, read_json(spark, f"{tmp_path}/json", table.ddl).collect())) == sorted(rows)
+
+
 def test_json_is_strict_at_any_depth(spark, tmp_path):
     row = spark.sql("SELECT double('nan') a, named_struct('b', double('inf'), 'c', array(1.23456d, double('nan'))) d")
     write_json(row, str(tmp_path), decimals=4)
@@ -75,10 +95,14 @@ def test_the_campaign_run(spark, odd_dir, tmp_path):
     for report in ("time_series", "regression", "tests"):
         folder = tmp_path / "combined" / report
         sections = [line["section"] for line in strict_json(folder / "result.json")]
-        tables = {path.name: spark.read.parquet(str(path)).count() for path in folder.iterdir() if path.suffix != ".json"}
+        tables = {
+            path.name: spark.read.parquet(str(path)).count() for path in folder.iterdir() if path.suffix != ".json"
+        }
         assert {name: sections.count(name) for name in tables} == tables and "error" not in sections
     assert read_section(spark, f"{tmp_path}/combined/time_series", "member_sales", "month_start date").count() > 24
-    forecast = read_csv(spark, f"{tmp_path}/cleaned/non_member_sales_forecast.csv", schemas.Table("", {"forecast": "double"}))
+    forecast = read_csv(
+        spark, f"{tmp_path}/cleaned/non_member_sales_forecast.csv", schemas.Table("", {"forecast": "double"})
+    )
     assert forecast.dropna().count() == 24
 
 
@@ -98,7 +122,9 @@ def test_a_run_stops_at_the_stage_that_fails(spark, odd_dir, tmp_path):
     with pytest.raises(StageFailed) as failure:
         CampaignRun(spark, odd_dir, str(tmp_path), str(tmp_path)).run(["tests", "regression"])
     assert failure.value.stage == "regression"
-    assert main(["campaigns", f"--raw={odd_dir}", f"--cleaned={tmp_path}", f"--combined={tmp_path}", "--stage=tests"]) == 1
+    assert main(
+        ["campaigns", f"--raw={odd_dir}", f"--cleaned={tmp_path}", f"--combined={tmp_path}", "--stage=tests"]
+    ) == 1
 
 
 def test_stored_facts_that_lack_columns(spark, tmp_path):
@@ -112,11 +138,15 @@ def test_stored_facts_that_lack_columns(spark, tmp_path):
 
 def test_an_empty_subset_is_reported(spark, odd_dir, tmp_path):
     assert subsets.filtered_campaign_tests(spark, odd_dir, tmp_path, Selection(outlets=["quorvale market"])).isEmpty()
-    assert "no fact passes" in read_section(spark, f"{tmp_path}/selected_tests", "error", "message string").first().message
+    assert "no fact passes" in read_section(
+        spark, f"{tmp_path}/selected_tests", "error", "message string"
+    ).first().message
 
 
 def test_no_member_split_is_written_without_sales_reports(spark, odd_dir, tmp_path):
-    assert member_sales.member_sales_split(spark, link_tables(odd_dir, tmp_path / "raw", *TILLS), tmp_path / "out").isEmpty()
+    assert member_sales.member_sales_split(
+        spark, link_tables(odd_dir, tmp_path / "raw", *TILLS), tmp_path / "out"
+    ).isEmpty()
     assert not (tmp_path / "out").exists()
 
 
@@ -134,6 +164,18 @@ def test_the_tenant_run(spark, odd_dir, tmp_path):
     assert_rows(sales.select("shop_name", "gto_reporting_month", "gto_amount"), [("Alpha Cafe", date(2024, 3, 1), 0.0)])
 
 
+def test_rent_statements_from_the_exports(spark, sample_dir):
+    rows = {row[:2]: row for row in exports.export_rent_statements(spark, sample_dir).collect()}
+    profile = stated(sample_dir, "export_column_profile")
+    names = {(c.file_path, c.sheet_column): c.column_name for c in profile if c.dataset == "gto_monthly_rent"}
+    cells = [cell for cell in stated(sample_dir, "export_values") if (cell.file_path, cell.sheet_column) in names]
+    assert rows.keys() == {cell[:2] for cell in cells}
+    readers = {"shop_name": str.strip, "gto_rent": float, "gto_reporting_month": date.fromisoformat}
+    for path, sheet_row, column, text in cells:
+        if read := readers.get(names[path, column]):
+            assert rows[path, sheet_row][names[path, column]] == read(text)
+
+
 def test_exports_with_other_cleaning_rules_and_without_tenants(spark, odd_dir, tmp_path):
     raw = link_tables(odd_dir, tmp_path / "raw", schemas.EXPORT_ROWS)
     with pytest.raises(MissingInput, match="schema_maps"):

@@ -46,7 +46,9 @@ def hot_receipt(spark, hot_side):
 
 def hot_outlet(spark):
     columns = (f"'x' AS {name}" for name in resolution.MAPPING_COLUMNS[1:])
-    return resolution.attach_shops(a_third_hot(spark, "outlet_name", "sin(id)"), one_each(spark, "campaign_name", *columns))
+    return resolution.attach_shops(
+        a_third_hot(spark, "outlet_name", "sin(id)"), one_each(spark, "campaign_name", *columns)
+    )
 
 
 def hot_shop(spark):

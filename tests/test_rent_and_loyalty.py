@@ -10,9 +10,13 @@ from tests.brute_force import grouped, ols, pearson, standardised, t_two_sided
 from tests.support import assert_rows, key_of, read_rows, stated
 from tillwise.kernels.lasso_path import lasso_path
 from tillwise.operators import least_squares
-from tillwise.operators.rent_lasso import fit_rent_lasso
+from tillwise.operators.cleaning import complete_cases
+from tillwise.operators.model_checks import with_folds
+from tillwise.operators.rent_lasso import fit_rent_lasso, with_campaign_indicators
+from tillwise.operators.tenants import with_trade
 from tillwise.queries import facts_in, rent, rents_in, tenants
-from tillwise.sources.schemas import GTO_RENTS
+from tillwise.sources.raw import RawTables
+from tillwise.sources.schemas import GTO_RENTS, TENANT_LEASES
 
 
 def is_finite(value):
@@ -20,7 +24,9 @@ def is_finite(value):
 
 
 def complete_statements(folder, features):
-    return [row for row in read_rows(folder, GTO_RENTS) if all(is_finite(row[name]) for name in ("gto_rent", *features))]
+    return [
+        row for row in read_rows(folder, GTO_RENTS) if all(is_finite(row[name]) for name in ("gto_rent", *features))
+    ]
 
 
 def fit(rows, target, features):
@@ -35,14 +41,35 @@ def shared_months(folder):
 
 def test_regression_by_trade(spark, data_dir):
     trades = {lease.shop_name: lease.trade_type for lease in sorted(stated(data_dir, "tidy_leases"), reverse=True)}
-    statements, expected = complete_statements(data_dir, rent.TRAFFIC_AND_AREA), []
+    statements, expected, scored = complete_statements(data_dir, rent.TRAFFIC_AND_AREA), [], []
     for trade, rows in grouped(statements, lambda row: trades.get(key_of(row["shop_name"]))).items():
         if trade and len(rows) >= 10:
             varying = [name for name in rent.TRAFFIC_AND_AREA if len({row[name] for row in rows}) > 1]
-            terms = brute_force.coefficient_rows(fit(rows, "gto_rent", varying), varying)
+            model = fit(rows, "gto_rent", varying)
+            scored += zip([row["row_no"] for row in rows], model.residuals / model.residuals.std(ddof=1))
+            terms = brute_force.coefficient_rows(model, varying)
             terms += [(name, 0.0, *[None] * 6) for name in rent.TRAFFIC_AND_AREA if name not in varying]
             expected += [(trade, *term, len(rows)) for term in terms]
     assert_rows(rent.rent_regression_by_trade(spark, data_dir), expected, 1e-7)
+    assert_rows(rent.rent_residuals(spark, data_dir).select("row_no", "std_resid").dropna(), scored)
+
+
+def test_cross_validation_by_trade(spark, sample_dir):
+    columns = ["gto_rent", *rent.TRAFFIC_AND_AREA]
+    statements = with_trade(rents_in(spark, sample_dir), RawTables(spark, sample_dir).required(TENANT_LEASES))
+    folded, expected = with_folds(complete_cases(statements, columns).select("trade_type", *columns)).collect(), []
+    for trade, rows in grouped(folded, lambda row: row.trade_type, lambda row: row[1:]).items():
+        (y, *x, fold), errors = np.transpose(rows), []
+        for held_out in (fold == number for number in range(3)):
+            constant, *slopes = ols([column[~held_out] for column in x], y[~held_out]).coef
+            misses = (y - constant - np.dot(slopes, x))[held_out]
+            errors.append((np.mean(misses**2) ** 0.5, np.abs(misses).mean(), np.mean(misses**2) / y[held_out].var()))
+        rmse, mae, unexplained = np.transpose(errors)
+        if all(np.ptp(column) for column in x):
+            expected.append((trade, rmse.mean(), rmse.std(), mae.mean(), 1 - unexplained.mean()))
+    found = rent.rent_model_cv(spark, sample_dir)
+    assert len(expected) > 5
+    assert_rows(found.where(found.trade_type.isin([row[0] for row in expected])), expected, 1e-6)
 
 
 def test_variance_inflation(spark, data_dir):
@@ -57,7 +84,9 @@ def test_model_comparison(spark, data_dir):
     rows, expected = complete_statements(data_dir, rent.RENT_MODELS["full"]), []
     for key, features in rent.RENT_MODELS.items():
         model = fit(rows, "gto_rent", features)
-        signs = sorted(name + "-+"[int(t > 0)] for name, t in zip(features, model.t[1:]) if t_two_sided(t, model.df) < 0.05)
+        signs = sorted(
+            name + "-+"[int(t > 0)] for name, t in zip(features, model.t[1:]) if t_two_sided(t, model.df) < 0.05
+        )
         p_value = brute_force.f_tail(model.f, model.k - 1, model.df)
         expected.append((key, model.n, model.r2, round(model.adjusted, 4), p_value, ", ".join(signs)))
     best = max(expected, key=lambda row: row[3])
@@ -70,10 +99,14 @@ def test_groups_that_cannot_be_fitted_as_usual(spark):
                     'flat', a, noise, 0.1d, if(a < 9, 'small', NULL), a, noise, a * a) AS (name, a, b, y)"""
     )
     models = least_squares.fit(rows.dropna(), "y", ["a", "b"], ["name"])
-    assert_rows(least_squares.unfitted_groups(models, ["name"]), [("collinear", 20, "collinear"), ("small", 9, "too_few_rows")])
+    assert_rows(
+        least_squares.unfitted_groups(models, ["name"]), [("collinear", 20, "collinear"), ("small", 9, "too_few_rows")]
+    )
     terms = least_squares.coefficients(models, standardised=False).select("name", "feature", "coef", "p_value")
     exact = {"perfect": (0.0, 2.0, -1.0), "flat": (0.1, 0.0, 0.0)}
-    assert_rows(terms, [(name, term, coef, None) for name in exact for term, coef in zip(("const", "a", "b"), exact[name])])
+    assert_rows(
+        terms, [(name, term, coef, None) for name in exact for term, coef in zip(("const", "a", "b"), exact[name])]
+    )
 
     twins = rows.where("name = 'collinear'").selectExpr("*", "a % 2 AS c", "1 AS d")
     factors = least_squares.variance_inflation(twins, "y", ["a", "b", "c", "d"])
@@ -89,7 +122,9 @@ def test_loyalty_correlation_and_regression(spark, data_dir):
 
     model = ols(list(measures.values()), sales)
     terms = zip(["const", *measures], model.coef, (t_two_sided(t, model.df) for t in model.t))
-    expected = [(name, coef, p, p < 0.05 and name != "const", model.n, model.r2, model.adjusted) for name, coef, p in terms]
+    expected = [
+        (name, coef, p, p < 0.05 and name != "const", model.n, model.r2, model.adjusted) for name, coef, p in terms
+    ]
     assert_rows(tenants.loyalty_regression(spark, data_dir), expected, 5.1e-5)
 
 
@@ -111,11 +146,18 @@ def test_lead_lag(spark, data_dir):
 
 
 def dense_lasso_problem(folder):
-    rows = sorted((row for row in read_rows(folder, GTO_RENTS) if row["gto_reporting_month"]), key=lambda row: row["row_no"])
+    rows = sorted(
+        (row for row in read_rows(folder, GTO_RENTS) if row["gto_reporting_month"]), key=lambda row: row["row_no"]
+    )
     months = [row["gto_reporting_month"].replace(day=1) for row in rows]
-    columns = {name: [row[name] if is_finite(row[name]) else 0 for row in rows] for name in ("gto_rent", *rent.TRAFFIC_AND_AREA)}
+    columns = {
+        name: [row[name] if is_finite(row[name]) else 0 for row in rows]
+        for name in ("gto_rent", *rent.TRAFFIC_AND_AREA)
+    }
     columns |= {f"month_{n}": [day.month == n for day in months] for n in sorted({day.month for day in months})[1:]}
-    dated = (fact for fact in stated(folder, "build_campaign_fact") if fact.month_start and fact.voucher_code is not None)
+    dated = (
+        fact for fact in stated(folder, "build_campaign_fact") if fact.month_start and fact.voucher_code is not None
+    )
     for code, active in grouped(dated, lambda fact: fact.voucher_code, lambda fact: fact.month_start).items():
         columns[f"camp_{code}"] = list(map(set(active).__contains__, months))
     target = np.array(columns.pop("gto_rent"))
@@ -125,7 +167,9 @@ def dense_lasso_problem(folder):
 
 def optimal_path(design, target, penalties):
     """The Lasso path of a dense problem, certified by its optimality conditions."""
-    design, target = (design - design.mean(axis=0)) / math.sqrt(len(target)), (target - target.mean()) / math.sqrt(len(target))
+    design, target = (
+        design - design.mean(axis=0)
+    ) / math.sqrt(len(target)), (target - target.mean()) / math.sqrt(len(target))
     path = lasso_path(design, target, penalties)
     for weights, penalty in zip(path, penalties):
         assert_optimal(design.T @ (target - design @ weights), weights, penalty)
@@ -145,7 +189,9 @@ def test_rent_lasso(spark, data_dir, from_a_small_working_set):
         result = rent.rent_lasso(spark, data_dir)
     found = {row.feature: row for row in result.collect()}
     features, design, target = dense_lasso_problem(data_dir)
-    assert {row[:2] for row in found.values()} == {(f, "campaign" if f.startswith("camp_") else "control") for f in features}
+    assert {row[:2] for row in found.values()} == {
+        (f, "campaign" if f.startswith("camp_") else "control") for f in features
+    }
 
     ((alpha, r_squared),) = {row[3:] for row in found.values()}
     weights = np.array([found[feature].coef for feature in features])
@@ -162,3 +208,16 @@ def test_rent_lasso(spark, data_dir, from_a_small_working_set):
     chosen = np.abs(penalties - alpha).argmin()
     assert alpha == pytest.approx(penalties[chosen])
     assert errors[chosen] <= 1.001 * errors.min()
+
+
+def test_the_lasso_does_without_absent_controls(spark, odd_dir):
+    result = fit_rent_lasso(rents_in(spark, odd_dir).drop(*rent.TRAFFIC_AND_AREA), facts_in(spark, odd_dir))
+    assert {row.feature for row in result.where("kind = 'control'").collect()} == {f"month_{n}" for n in range(2, 13)}
+
+
+def test_indicator_columns_match_the_features_of_the_lasso(spark, odd_dir):
+    features, design, _ = dense_lasso_problem(odd_dir)
+    matrix = with_campaign_indicators(rents_in(spark, odd_dir), facts_in(spark, odd_dir), ["SMALL-1", "SMALL-2"])
+    rows = matrix.dropna(subset="month_start").orderBy("row_no").collect()
+    for feature in ("camp_SMALL-1", "camp_SMALL-2", "month_12"):
+        assert [row[feature] for row in rows] == list(design[:, features.index(feature)] > 0)

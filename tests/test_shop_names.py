@@ -43,7 +43,10 @@ class Chain:
                 self.brands.setdefault(brand, (row["brand"], row["shop_name"], row["customer_group"], row["lease_no"]))
                 if shop := nearest(key_of(row["shop_name"]), self.shops, 0.85)[0]:
                     self.bridge[brand] = shop
-        edits = [(key_of(e["campaign_name"]), key_of(e["confirmed_gto_name"]), e["saved"]) for e in in_order(schemas.MAPPING_EDITS)]
+        edits = [
+            (key_of(e["campaign_name"]), key_of(e["confirmed_gto_name"]), e["saved"])
+            for e in in_order(schemas.MAPPING_EDITS)
+        ]
         self.saved = {name: shop for name, shop, saved in edits if saved and name}
         self.pending = {name: shop for name, shop, saved in edits if not saved and name and shop}
         self.resolved = {name: self.resolve(name) for name in redeeming}
@@ -131,8 +134,12 @@ def test_exact_and_approximate_matches(spark, data_dir):
 
 def test_brand_lookups(spark, data_dir):
     chain = chain_in(data_dir)
-    assert_rows(shop_names.brand_bridge(spark, data_dir), [(b, shop, *chain.brands[b]) for b, shop in chain.bridge.items()])
-    assert_rows(shop_names.outlet_brand_attributes(spark, data_dir), [(name, *chain.brand_of(name)) for name in chain.outlets])
+    assert_rows(
+        shop_names.brand_bridge(spark, data_dir), [(b, shop, *chain.brands[b]) for b, shop in chain.bridge.items()]
+    )
+    assert_rows(
+        shop_names.outlet_brand_attributes(spark, data_dir), [(name, *chain.brand_of(name)) for name in chain.outlets]
+    )
 
 
 def test_the_mapping_and_pending_edits(spark, data_dir, tmp_path):
@@ -159,14 +166,21 @@ def test_resolution_report(spark, data_dir, tmp_path):
     expected = [(method, counts[method], resolved, counts["unmatched"]) for method in METHODS]
     assert_rows(shop_names.resolution_report(spark, data_dir, tmp_path), expected)
     review = spark.read.parquet(f"{tmp_path}/review_list").orderBy("position").collect()
-    assert [row.campaign_name for row in review] == [name for _, name in sorted((bool(r[1]), r[0]) for r in mapping if r[0])]
+    assert_rows(shop_names.mapping_review_list(spark, data_dir), review)
+    assert [row.campaign_name for row in review] == [
+        name for _, name in sorted((bool(r[1]), r[0]) for r in mapping if r[0])
+    ]
 
 
 def test_shops_are_attached_to_facts_and_exports(spark, data_dir):
     chain, columns = chain_in(data_dir), (0, 1, 2, 5, 7, 9, 10, 12)
-    facts = [(*(f[i] for i in columns), *chain.attached(f.outlet_name)) for f in stated(data_dir, "build_campaign_fact")]
+    facts = [
+        (*(f[i] for i in columns), *chain.attached(f.outlet_name)) for f in stated(data_dir, "build_campaign_fact")
+    ]
     assert_rows(shop_names.attach_shop_names(spark, data_dir), facts)
-    rows = [(*r[:2], key_of(r.outlet_name), *chain.attached(r.outlet_name)) for r in stated(data_dir, "load_yearly_exports")]
+    rows = [
+        (*r[:2], key_of(r.outlet_name), *chain.attached(r.outlet_name)) for r in stated(data_dir, "load_yearly_exports")
+    ]
     assert_rows(exports.resolve_export_outlets(spark, data_dir), rows)
 
 
@@ -184,14 +198,20 @@ def test_resolved_member_split(spark, data_dir):
 
 
 def test_monthly_return(spark, data_dir):
-    kept = [fact for fact in stated(data_dir, "build_campaign_fact") if fact.month_start and chain_in(data_dir).shop_of(fact)]
+    kept = [
+        fact
+        for fact in stated(data_dir, "build_campaign_fact")
+        if fact.month_start and chain_in(data_dir).shop_of(fact)
+    ]
     sales = {row.month_start: row.total_gto_amount for row in stated(data_dir, "gto_mom")}
     months = []
     for day, facts in grouped(kept, lambda fact: fact.month_start).items():
         cost, revenue = activity(facts)[1], sales.get(day, 0.0)
         months.append((day, *activity(facts), cost, revenue, round(revenue / cost, 2) if cost > 0 else None))
     assert_rows(tenants.tenant_insights_report(spark, data_dir), months)
-    ratios, totals = [row[6] for row in months if row[6] is not None], (sum(row[i] for row in months) for i in (2, 5, 4))
+    ratios, totals = [row[6] for row in months if row[6] is not None], (
+        sum(row[i] for row in months) for i in (2, 5, 4)
+    )
     assert_rows(tenants.roi_summary(spark, data_dir), [(np.mean(ratios), np.median(ratios), *totals)])
 
 
@@ -206,4 +226,6 @@ def test_shop_rankings(spark, data_dir):
     expected = [(*row, ranked.index(row[0]) + 1 if row[0] in ranked else None) for row in shops]
     assert_rows(tenants.shop_roi(spark, data_dir), expected)
     leaders = sorted(shops, key=lambda row: (-row[1], row[0]))[:10]
-    assert_rows(tenants.top_shops_by_points(spark, data_dir), [(place + 1, *row[:4]) for place, row in enumerate(leaders)])
+    assert_rows(
+        tenants.top_shops_by_points(spark, data_dir), [(place + 1, *row[:4]) for place, row in enumerate(leaders)]
+    )

@@ -68,7 +68,11 @@ def spend_of(facts):
 
 def trend_of(series):
     line = ols([range(series.n)], series.values)
-    slope, r2, p = (line.coef[1], line.r2, t_two_sided(line.t[1], line.df)) if np.ptp(series.values) else (0.0, 0.0, 1.0)
+    slope, r2, p = (
+        line.coef[1],
+        line.r2,
+        t_two_sided(line.t[1], line.df),
+    ) if np.ptp(series.values) else (0.0, 0.0, 1.0)
     strength = "strong" if r2 > 0.49 else "moderate" if r2 > 0.16 else "weak"
     return slope, r2, p, "upward" if slope > 0 else "downward", strength, p < 0.05
 
@@ -98,7 +102,10 @@ def regression_forecast(series, method, horizon=24):
         return [(series.values[-1] + model.coef[1] * step, None, None) for step in steps]
     future = [np.ones(horizon), series.n - 1 + steps, *(series.indicators(series.ahead(horizon)) if seasonal else [])]
     noise = 0 if seasonal else model.sse / model.df
-    points = [(x @ model.coef, t_critical(0.8, model.df) * math.sqrt(x @ model.covariance @ x + noise)) for x in np.transpose(future)]
+    points = [
+        (x @ model.coef, t_critical(0.8, model.df) * math.sqrt(x @ model.covariance @ x + noise))
+        for x in np.transpose(future)
+    ]
     return [(point, point - margin, point + margin) for point, margin in points]
 
 
@@ -173,7 +180,9 @@ def test_anomalies(spark, data_dir):
     for shop, series in shops(data_dir).items():
         if series.n >= 6:
             basis = "decomposition" if series.seasonal else "trend"
-            residuals = (classical(series)[2] if series.seasonal else ols([range(series.n)], series.values).residuals).round(4)
+            residuals = (
+                classical(series)[2] if series.seasonal else ols([range(series.n)], series.values).residuals
+            ).round(4)
             months = zip(*series, residuals, directions(residuals))
             expected += [(shop, day, basis, value, residual, side) for day, value, residual, side in months if side]
     assert_rows(shop_series.shop_anomalies(spark, data_dir), expected, 2 * ROUNDING)
@@ -191,7 +200,9 @@ def test_robust_decomposition(spark, data_dir):
         if shop in ("noiseless", "constant", "closed"):
             assert not residual.any()
         elif len(rows) >= 48 and np.median(np.abs(residual)):
-            assert np.array([trend, seasonal]) == pytest.approx(np.array(brute_force.stl(value)), abs=1e-6 * value.max())
+            assert np.array([trend, seasonal]) == pytest.approx(
+                np.array(brute_force.stl(value)), abs=1e-6 * value.max()
+            )
 
 
 def test_dickey_fuller(spark, data_dir):
@@ -217,20 +228,28 @@ def test_dickey_fuller(spark, data_dir):
     assert_rows(shop_series.shop_adf_test(spark, data_dir), expected, ROUNDING)
 
 
+def ljung_box(e):
+    n, lags = len(e), min(20, len(e) - 1)
+    if not e.round(4).any():
+        return None, None, None
+    q = n * (n + 2) * sum((e[k:] @ e[:-k] / (e @ e)) ** 2 / (n - k) for k in range(1, lags + 1))
+    return q, brute_force.chi_square_tail(q, lags), brute_force.chi_square_tail(q, lags) < 0.05
+
+
+def durbin_watson(d):
+    if not d.round(4).any():
+        return None, None
+    statistic = np.square(np.diff(d)).sum() / (d @ d)
+    return statistic, 1.5 < statistic < 2.5
+
+
 def test_residual_diagnostics(spark, data_dir):
     expected = []
     for shop, series in shops(data_dir).items():
         if series.has_seasonal_df:
-            n, months, lags = series.n, series.indicators(series.months), min(20, series.n - 1)
+            n, months = series.n, series.indicators(series.months)
             e, d = ols([range(n), *months], series.values).residuals, ols(months, series.values).residuals
-            ljung_box, watson = (None,) * 3, (None,) * 2
-            if e.round(4).any():
-                q = n * (n + 2) * sum((e[k:] @ e[:-k] / (e @ e)) ** 2 / (n - k) for k in range(1, lags + 1))
-                ljung_box = q, brute_force.chi_square_tail(q, lags), brute_force.chi_square_tail(q, lags) < 0.05
-            if d.round(4).any():
-                statistic = np.square(np.diff(d)).sum() / (d @ d)
-                watson = statistic, 1.5 < statistic < 2.5
-            expected.append((shop, n, lags, *ljung_box, *watson))
+            expected.append((shop, n, min(20, n - 1), *ljung_box(e), *durbin_watson(d)))
     assert_rows(shop_series.shop_residual_diagnostics(spark, data_dir), expected, ROUNDING)
 
 
@@ -250,7 +269,9 @@ def test_shop_forecasts(spark, data_dir, query, method_of):
 
 
 def test_drift_beside_the_linear_forecast(spark, data_dir):
-    drift = shop_series.shop_linear_forecast(spark, data_dir).selectExpr(*shop_series.STEP, "drift_forecast AS forecast")
+    drift = shop_series.shop_linear_forecast(spark, data_dir).selectExpr(
+        *shop_series.STEP, "drift_forecast AS forecast"
+    )
     check_shops(drift, data_dir, lambda series: series.n >= 6 and "drift")
 
 
@@ -264,15 +285,23 @@ def test_rescaled_bands(spark, data_dir):
 
 
 def test_rescaling_leaves_the_stored_level_and_unbounded_rows_alone(spark):
-    stored = spark.createDataFrame([(1.0, -1.0, 3.0), (5.0, None, None)], "forecast double, lower_bound double, upper_bound double")
+    stored = spark.createDataFrame(
+        [(1.0, -1.0, 3.0), (5.0, None, None)], "forecast double, lower_bound double, upper_bound double"
+    )
     expected = [(1.0, -1.0, 3.0, 80), (1.0, 0.0, 4.0587, 95), (5.0, None, None, 80), (5.0, None, None, 95)]
     assert_rows(forecasts.rescale_bands(stored, [0.8, 0.95]), expected)
 
 
 def test_a_series_that_overflows_does_not_disturb_the_others(spark):
-    rows = [(name, month(t), size * (2 + math.sin(t))) for name, size in (("huge", 1e300), ("fine", 10.0)) for t in range(30)]
+    rows = [
+        (name, month(t), size * (2 + math.sin(t)))
+        for name, size in (("huge", 1e300), ("fine", 10.0))
+        for t in range(30)
+    ]
     series = spark.createDataFrame(rows, "name string, month_start date, value double")
-    together, alone = (forecasts.fit_models(df, ["name"], forecasts.BY_SOURCE) for df in (series, series.where("name = 'fine'")))
+    together, alone = (
+        forecasts.fit_models(df, ["name"], forecasts.BY_SOURCE) for df in (series, series.where("name = 'fine'"))
+    )
     assert_rows([row for row in together.collect() if row.name == "fine"], alone.collect())
 
 
@@ -312,18 +341,43 @@ def test_monthly_spend_of_a_subset(spark, data_dir):
     assert_rows(subsets.filtered_time_series(spark, data_dir), trend_rows(subset), 5.1e-3)
 
 
-def test_month_effects(spark, data_dir):
-    series = spend_of(stated(data_dir, "build_campaign_fact"))
+def month_effect_rows(series):
     model = ols(series.indicators(series.months), series.values)
     fit = model.n, model.r2, model.adjusted, brute_force.f_tail(model.f, model.k - 1, model.df)
     p_values = [t_two_sided(t, model.df) for t in model.t]
-    expected = [
+    return [
         (number, calendar.month_name[number], number == series.calendar_months[0], coef, p, p < 0.05, *fit)
         for number, coef, p in zip(series.calendar_months, model.coef, p_values)
     ]
+
+
+def test_month_effects(spark, data_dir):
+    expected = month_effect_rows(spend_of(stated(data_dir, "build_campaign_fact")))
     assert_rows(spend.month_effects(spark, data_dir), expected, ROUNDING)
 
 
+def test_month_effects_of_shops(spark, data_dir):
+    found = grouped(shop_series.shop_month_effects(spark, data_dir).collect(), lambda row: row.shop_name)
+    assert found.keys() == {shop for shop, series in shops(data_dir).items() if series.n >= 6}
+    for shop, rows in found.items():
+        series = shops(data_dir)[shop]
+        if series.n == len(rows) or not np.ptp(series.values):
+            assert {(row.p_value, row.significant, *row[-2:]) for row in rows} == {(None, False, None, None)}
+        elif len(rows) > 1:
+            assert_rows([row[1:] for row in rows], month_effect_rows(series), ROUNDING)
+
+
+def test_decomposition_and_diagnostics_of_spend(spark, sample_dir):
+    series = spend_of(stated(sample_dir, "build_campaign_fact"))
+    components = spend.spend_decomposition(spark, sample_dir).select("month_start", "value", "trend", "seasonal")
+    assert_rows(components, zip(*series, *brute_force.stl(series.values)), 1e-3)
+
+    model = spend.spend_forecast(spark, sample_dir).where("series = 'overall'").first().model
+    errors = replay(series.values, series.months[0].month, (*model[:3], 1), model[3:])[0]
+    found = spend.spend_diagnostics(spark, sample_dir).select("ljung_box_stat", "ljung_box_pvalue", "autocorrelated")
+    assert_rows(found, [ljung_box(errors - errors.mean())], ROUNDING)
+
+
 def test_spend_forecast(spark, data_dir):
     facts = stated(data_dir, "build_campaign_fact")
     rows = grouped(spend.spend_forecast(spark, data_dir).collect(), lambda row: row.series)
@@ -338,7 +392,9 @@ def test_member_sales_forecast(spark, data_dir):
     assert_rows(result.where("method IS NULL"), [(row.month_start, *row[3:], *[None] * 5) for row in split])
     for name in ("member", "non_member"):
         series = Series.of((row.month_start, row[f"{name}_sales"]) for row in split)
-        rows = result.dropna(subset="method").selectExpr("month_start", "method", f"{name}_forecast forecast", f"{name}_model model")
+        rows = result.dropna(subset="method").selectExpr(
+            "month_start", "method", f"{name}_forecast forecast", f"{name}_model model"
+        )
         check_forecast(rows.collect(), series, "holt_winters" if series.seasonal else "linear")
 
 

@@ -52,15 +52,16 @@ def _smooth(values: np.ndarray, weights: np.ndarray, start: np.ndarray, season:
 
 def _settle(values: np.ndarray, weights: np.ndarray, start: np.ndarray, season: str | None) -> np.ndarray:
     """One Gauss-Newton step on the starting state in each column. Returns its squared error on top of the state."""
-    size, nudge = len(start), 1e-6 if season == "multiplicative" else 1.0
-    nudged = start[:, None] + nudge * np.eye(size, size + 1)[:, :, None]
+    # Level and season can trade a constant without changing the fit, so the last seasonal term stays put.
+    free, nudge = len(start) - bool(season), 1e-7 if season == "multiplicative" else 1.0
+    nudges = nudge * np.eye(len(start), free)
+    nudged = start[:, None] + np.pad(nudges, ((0, 0), (0, 1)))[:, :, None]
     errors = np.array([error for error, _ in _smooth(values, weights, nudged, season)])
     errors[:, :-1] -= errors[:, -1:]
     columns = np.ascontiguousarray(errors.T)
     gram = np.nan_to_num(columns @ columns.swapaxes(1, 2), posinf=0, neginf=0)
-    # Level and season can trade a constant without changing the fit; the ridge picks the smallest step.
-    ridge = 1e-11 * (nudge**2 + np.trace(gram[:, :-1, :-1], axis1=1, axis2=2))[:, None, None] * np.eye(size)
-    start = start - nudge * np.linalg.solve(gram[:, :-1, :-1] + ridge, gram[:, :-1, -1:])[..., 0].T
+    ridge = 1e-12 * (nudge**2 + np.trace(gram[:, :-1, :-1], axis1=1, axis2=2))[:, None, None] * np.eye(free)
+    start = start - nudges @ np.linalg.solve(gram[:, :-1, :-1] + ridge, gram[:, :-1, -1:])[..., 0].T
     sse = sum(error**2 for error, _ in _smooth(values, weights, start, season))
     valid = np.isfinite(sse) & ((start[2:] > 0).all(axis=0) if season == "multiplicative" else True)
     return np.vstack([np.where(valid, sse, np.inf), start])
@@ -91,10 +92,9 @@ class _Search:
         weights = self._allowed(trials)
         new = (weights != self.weights[:, series]).any(axis=0)
         series, weights = series[new], weights[:, new]
-        steps = np.array_split(np.arange(len(series)), 1 + len(series) // TRIALS_PER_STEP)
-        settled = np.hstack(
-            [_settle(self.values[:, series[s]], weights[:, s], self.start[:, series[s]], self.form.season) for s in steps]
-        )
+        columns = self.values[:, series], weights, self.start[:, series]
+        steps = zip(*(np.array_split(part, 1 + len(series) // TRIALS_PER_STEP, axis=1) for part in columns))
+        settled = np.hstack([_settle(*step, self.form.season) for step in steps])
         # A gain within rounding noise must not decide, or reruns could end on different weights.
         gains = np.flatnonzero(settled[0] < self.sse[series] * (1 - 1e-7) - 1e-16)
         gains = gains[np.argsort(settled[0, gains], kind="stable")]
@@ -120,13 +120,24 @@ class _Search:
         return self.weights, np.where(np.isinf(self.sse), np.nan, self.start)
 
 
+def _in_own_units(start: np.ndarray, scale: np.ndarray, season: str | None) -> np.ndarray:
+    """Undo the scaling, and let the level carry the seasonal terms' mean, which changes no fitted value."""
+    if season is None:
+        return start * scale
+    level, trend, terms, mean = start[0], start[1], start[2:], start[2:].mean(axis=0)
+    if season == "additive":
+        return np.vstack([level + mean, trend, terms - mean]) * scale
+    return np.vstack([level * mean * scale, trend * mean * scale, terms / mean])
+
+
 def _fit(chunk: pd.DataFrame, form: _Form) -> pd.DataFrame:
     lengths, series = chunk["n_months"].to_numpy(), np.arange(len(chunk))
     values = np.full((lengths.max(), len(chunk)), np.nan)
     values.T[np.arange(len(values)) < lengths[:, None]] = np.concatenate(chunk["values"].tolist())
-    scale = np.maximum(np.nanmax(np.abs(values), axis=0), np.finfo(float).tiny)
-    weights, start = _Search(values / scale, form).run()
-    start[: 2 if form.season == "multiplicative" else None] *= scale
+    scale = 10 ** np.ceil(np.log10(np.nanmax(np.abs(values), axis=0).clip(1e-300)))
+    # Twelve digits are free of the noise that the order of summation leaves, so reruns find the same model.
+    weights, start = _Search((values / scale).round(12), form).run()
+    start = _in_own_units(start, scale, form.season)
 
     errors, states = map(np.array, zip(*_smooth(values, weights, start, form.season)))
     final = states[lengths - 1, :, series].T

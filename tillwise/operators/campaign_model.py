@@ -109,9 +109,15 @@ class CampaignModel:
 
 def _pool(codes: DataFrame) -> DataFrame:
     """Merge the moments of codes into those of their levels, and set the model's totals beside each level."""
-    means = codes.groupBy("level").agg(F.expr("if(min(low) = max(high), min(low), sum(n * code_mean) / sum(n)) AS mean"))
+    means = codes.groupBy("level").agg(
+        F.expr("if(min(low) = max(high), min(low), sum(n * code_mean) / sum(n)) AS mean")
+    )
     levels = codes.join(F.broadcast(means), "level").groupBy("level", "mean")
-    levels = levels.agg(F.expr("sum(n) AS n"), F.expr("sum(n * (variance + pow(code_mean - mean, 2))) AS squares"), F.expr("min(low) < max(high) AS varies"))
+    levels = levels.agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n * (variance + pow(code_mean - mean, 2))) AS squares"),
+        F.expr("min(low) < max(high) AS varies"),
+    )
     return levels.selectExpr(
         "level",
         "n",
@@ -151,4 +157,6 @@ def model_summary(fit: DataFrame, errors: DataFrame, coefficients: DataFrame) ->
     predictors = coefficients.agg(F.nullif(model_checks.significant_predictors(), F.lit(""))).scalar()
     sentence = F.concat(F.lit("Significant predictors of spend, with their signs: "), predictors, F.lit("."))
     summary = fit.withColumn("errors", errors.select(F.struct(*CV_COLUMNS)).scalar())
-    return summary.select(*fit.columns, "errors.*", F.coalesce(sentence, F.lit("No predictor is significant.")).alias("insight"))
+    return summary.select(
+        *fit.columns, "errors.*", F.coalesce(sentence, F.lit("No predictor is significant.")).alias("insight")
+    )

@@ -8,7 +8,7 @@ from tillwise.functions.numbers import rounded, rounded_columns
 from tillwise.operators.campaigns import CAMPAIGN_SOURCE
 from tillwise.operators.ordering import with_position
 from tillwise.operators.shapiro import shapiro_wilk
-from tillwise.session import checkpoint
+from tillwise.session import stage
 
 # The mean of more facts than this is taken to be normal without a test.
 LARGEST_TESTED_SAMPLE = 30
@@ -25,7 +25,7 @@ VERDICTS = {
 
 def campaign_moments(facts: DataFrame) -> DataFrame:
     """Size, mean and variance of spend per code, beside the mean of all facts. Equal amounts give exact figures."""
-    moments = checkpoint(
+    moments = stage(
         facts.where("amount IS NOT NULL")
         .groupBy("voucher_code")
         .agg(
@@ -42,7 +42,9 @@ def campaign_moments(facts: DataFrame) -> DataFrame:
 def t_tests(moments: DataFrame) -> DataFrame:
     """A two-sided one-sample t-test of each campaign against the overall mean. A single fact is not tested."""
     differences = moments.selectExpr("*", "if(n > 1, mean - overall_mean, NULL) AS diff_from_mean")
-    statistics = differences.selectExpr("*", "if(variance > 0, diff_from_mean / sqrt(variance / (n - 1)), NULL) AS t_stat")
+    statistics = differences.selectExpr(
+        "*", "if(variance > 0, diff_from_mean / sqrt(variance / (n - 1)), NULL) AS t_stat"
+    )
     certain = F.expr("variance = 0 AND diff_from_mean != 0")
     tested = statistics.withColumn("p_value", F.when(certain, 0.0).otherwise(t_two_sided("t_stat", "n - 1")))
     return tested.selectExpr(
@@ -121,4 +123,5 @@ def verdict_counts(tests: DataFrame, normal: DataFrame, name_reliable: bool = Tr
         codes = f"array_join(sort_array(collect_list(if({holds}, voucher_code, NULL))), ', ')"
         named = codes if name_reliable and verdict.startswith("reliable") else "string(NULL)"
         entries.append(f"struct('{verdict}' AS verdict, count_if({holds}) AS n_campaigns, {named} AS voucher_codes)")
-    return with_normality(tests, normal).selectExpr(f"array({', '.join(entries)}) AS verdicts").selectExpr("inline(verdicts)")
+    counted = with_normality(tests, normal).selectExpr(f"array({', '.join(entries)}) AS verdicts")
+    return counted.selectExpr("inline(verdicts)")

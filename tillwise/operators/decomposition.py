@@ -14,7 +14,13 @@ ANOMALY_DEVIATIONS = 2
 
 def _components(parts: DataFrame, keys: Keys) -> DataFrame:
     return parts.selectExpr(
-        *keys, "month_start", "value", "trend", "seasonal", "value - trend - seasonal AS residual", "value - seasonal AS adjusted"
+        *keys,
+        "month_start",
+        "value",
+        "trend",
+        "seasonal",
+        "value - trend - seasonal AS residual",
+        "value - seasonal AS adjusted",
     ).withColumns(rounded_columns("trend", "seasonal", "residual", "adjusted"))
 
 
@@ -43,10 +49,9 @@ def robust(series: DataFrame, keys: Keys) -> DataFrame:
     """Decompose gapless series of two years or more by STL, which spikes do not drag along."""
     seasonal = with_positions(spread(series, *keys), keys).where(SEASONAL)
     arrays = map_series(seasonal, keys, stl.decompose, "trend array<double>, seasonal array<double>")
-    months = arrays.selectExpr(*keys, "first_month", "posexplode(arrays_zip(values, trend, seasonal)) AS (position, part)")
-    return _components(
-        months.selectExpr(*keys, "add_months(first_month, position) AS month_start", "part.values AS value", "part.*"), keys
-    )
+    months = arrays.selectExpr(*keys, "first_month", "posexplode(arrays_zip(values, trend, seasonal)) AS (i, part)")
+    parts = months.selectExpr(*keys, "add_months(first_month, i) AS month_start", "part.values AS value", "part.*")
+    return _components(parts, keys)
 
 
 def anomaly_direction(keys: Keys, deviations: float = ANOMALY_DEVIATIONS) -> Column:
@@ -62,6 +67,9 @@ def anomalies(series: DataFrame, keys: Keys, decomposed: DataFrame) -> DataFrame
 
     def unusual(residuals: DataFrame, basis: str) -> DataFrame:
         judged = residuals.withColumn("direction", anomaly_direction(keys)).dropna(subset="direction")
-        return judged.selectExpr(*keys, "month_start", f"'{basis}' AS basis", "value AS actual", "residual", "direction")
+        return judged.selectExpr(
+            *keys, "month_start", f"'{basis}' AS basis", "value AS actual", "residual", "direction"
+        )
 
-    return unusual(decomposed, "decomposition").union(unusual(short.withColumn("residual", rounded("residual")), "trend"))
+    detrended = short.withColumn("residual", rounded("residual"))
+    return unusual(decomposed, "decomposition").union(unusual(detrended, "trend"))

@@ -26,7 +26,12 @@ def stationarity(series: DataFrame, keys: Keys) -> DataFrame:
     fits = map_series(long_enough, keys, dickey_fuller, "used_lag int, adf_statistic double")
     tested = fits.withColumnRenamed("adf_statistic", "t").withColumn("adf_pvalue", normal_cdf(_ADF_SCORE))
     return tested.selectExpr(
-        *keys, "n_months", "used_lag", "t AS adf_statistic", "adf_pvalue", f"adf_pvalue < {SIGNIFICANCE}d AS is_stationary"
+        *keys,
+        "n_months",
+        "used_lag",
+        "t AS adf_statistic",
+        "adf_pvalue",
+        f"adf_pvalue < {SIGNIFICANCE}d AS is_stationary",
     ).withColumns(rounded_columns("adf_statistic", "adf_pvalue"))
 
 
@@ -44,7 +49,9 @@ def autocorrelation(fitted: DataFrame, keys: Keys) -> DataFrame:
     products = centred.selectExpr(
         "*", f"d - lag(d) {along} AS step", *(f"e * lag(e, {lag}, 0d) {along} AS product{lag}" for lag in lags)
     )
-    weighted = " + ".join(f"pow(sum(product{lag}) / {_squares('e')}, 2) / greatest(n_months - {lag}, 1)" for lag in lags)
+    weighted = " + ".join(
+        f"pow(sum(product{lag}) / {_squares('e')}, 2) / greatest(n_months - {lag}, 1)" for lag in lags
+    )
     statistics = products.groupBy(*keys, "n_months").agg(
         F.expr(f"least({MAX_LAGS}, n_months - 1) AS n_lags"),
         F.expr(f"n_months * (n_months + 2d) * ({weighted}) AS ljung_box_stat"),

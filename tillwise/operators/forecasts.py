@@ -100,9 +100,8 @@ def _fit_nothing(routed: DataFrame, keys: Keys) -> DataFrame:
 def _fit_smoothing(routed: DataFrame, keys: Keys) -> DataFrame:
     returned = ("model", "season", "level", "trend", "phi", "terms", "sse", "residuals")
     schema = ", ".join(f"{name} {MODEL_COLUMNS[name]}" for name in returned)
-    fits = map_series(
-        spread(routed, *keys), [*keys, "method"], smoothing.fit_smoothing, f"{schema}, sse_additive double, sse_multiplicative double"
-    )
+    schema += ", sse_additive double, sse_multiplicative double"
+    fits = map_series(spread(routed, *keys), [*keys, "method"], smoothing.fit_smoothing, schema)
     bias = "aggregate(residuals, 0d, (sum, e) -> sum + e) / n_months"
     summarised = fits.selectExpr(
         "*",
@@ -180,7 +179,10 @@ def project(models: DataFrame, horizon: int = HORIZON, level: float = LEVEL) ->
     bands = {
         "holt_winters": ("constant", f"{z}d * sigma"),
         "damped": ("widening", f"{z}d * cv * abs(forecast) * sqrt(step)"),
-        "seasonal_regression": ("mean", "t * sigma * sqrt(1 / support[slot].n + pow(x - support[slot].centre, 2) / sxx)"),
+        "seasonal_regression": (
+            "mean",
+            "t * sigma * sqrt(1 / support[slot].n + pow(x - support[slot].centre, 2) / sxx)",
+        ),
         "linear": ("prediction", "t * sigma * sqrt(1 + 1 / n_months + pow(x - (n_months - 1) / 2, 2) / sxx)"),
     }
     kinds = " ".join(f"WHEN '{method}' THEN '{kind}'" for method, (kind, _) in bands.items())

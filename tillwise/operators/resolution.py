@@ -62,7 +62,7 @@ def _as_outlets(outlets: DataFrame) -> DataFrame:
 
 def _listings(outlet_codes: DataFrame) -> DataFrame:
     """The rows of the outlet list under the `name` of their brand. A brand's greatest `listing` is its first."""
-    listing = "struct(-row_no AS earliness, brand AS bridge_brand, shop_name AS bridge_shop_name, customer_group, lease_no)"
+    listing = "(-row_no AS earliness, brand AS bridge_brand, shop_name AS bridge_shop_name, customer_group, lease_no)"
     keys = name_key("brand").alias("name"), name_key("shop_name").alias("listed_name")
     return outlet_codes.select(*keys, "row_no", F.expr(listing).alias("listing")).where("name != ''")
 
@@ -82,8 +82,9 @@ def _among_brands(directory: DataFrame, wanted: str) -> DataFrame:
 
 def _bridged(listings: DataFrame, matches: DataFrame) -> DataFrame:
     """For each listing whose shop is recognised, its `bridge`. A brand's greatest is that of its last listing."""
-    recognised = matches.where(f"pool = 'shop' AND score >= {LISTED_SHOP_CUTOFF}d").withColumnRenamed("name", "listed_name")
-    return listings.join(recognised, "listed_name").selectExpr("name", "struct(row_no, candidate AS shop) AS bridge")
+    recognised = matches.where(f"pool = 'shop' AND score >= {LISTED_SHOP_CUTOFF}d")
+    matching = listings.join(recognised.withColumnRenamed("name", "listed_name"), "listed_name")
+    return matching.selectExpr("name", "struct(row_no, candidate AS shop) AS bridge")
 
 
 def _nearest_listing(directory: DataFrame, matches: DataFrame) -> DataFrame:
@@ -108,7 +109,9 @@ def brand_bridge(outlet_codes: DataFrame, shops: DataFrame) -> DataFrame:
     directory = _directory(_as_listed(listings), _as_shops(shops))
     matches = best_matches(_among_shops(directory, f"if(is_listed, {LISTED_SHOP_CUTOFF}d, NULL)"))
     brands = _collate(_bridged(listings, matches), listings.select("name", "listing")).where("bridge IS NOT NULL")
-    return brands.selectExpr("name AS brand", "bridge.shop AS gto_name", *(f"listing.{name}" for name in BRAND_ATTRIBUTES))
+    return brands.selectExpr(
+        "name AS brand", "bridge.shop AS gto_name", *(f"listing.{name}" for name in BRAND_ATTRIBUTES)
+    )
 
 
 def brand_attributes(outlets: DataFrame, outlet_codes: DataFrame) -> DataFrame:
@@ -146,7 +149,9 @@ def shop_mapping(
     is_open = f"{_IS_OUTLET} AND confirmed_gto_name IS NULL"
     shop_cutoff = f"CASE WHEN {is_open} THEN {FUZZY_CUTOFF}d WHEN is_listed THEN {LISTED_SHOP_CUTOFF}d END"
     may_need_brand = f"{is_open} AND (known AND is_shop) IS NOT TRUE"
-    matches = checkpoint(best_matches(_among_shops(directory, shop_cutoff).union(_among_brands(directory, may_need_brand))))
+    matches = checkpoint(
+        best_matches(_among_shops(directory, shop_cutoff).union(_among_brands(directory, may_need_brand)))
+    )
 
     evidence = _collate(
         directory.select("name", "known", "confirmed_gto_name", "listing"),
@@ -193,7 +198,9 @@ def confirmations(edits: DataFrame | None, remembered: DataFrame | None = None)
     """
     if edits is None:
         return remembered
-    logged = _keyed_edits(edits.where("saved")).selectExpr("campaign_name", "confirmed_gto_name", "row_no", "0 AS later")
+    logged = _keyed_edits(edits.where("saved")).selectExpr(
+        "campaign_name", "confirmed_gto_name", "row_no", "0 AS later"
+    )
     if remembered is not None:
         logged = logged.unionByName(remembered.withColumn("later", F.lit(1)))
     return last_per_key(logged, ["campaign_name"], F.struct("row_no", "later")).drop("later")
@@ -208,7 +215,9 @@ def confirmations_in(mapping: DataFrame, edits: DataFrame) -> DataFrame:
 
 def apply_edits(mapping: DataFrame, edits: DataFrame) -> DataFrame:
     """Merge pending manual matches into a mapping, accept its automatic ones, and drop shops now claimed."""
-    pending = last_per_key(_keyed_edits(edits.where("NOT saved")).dropna(subset="confirmed_gto_name"), ["campaign_name"])
+    pending = last_per_key(
+        _keyed_edits(edits.where("NOT saved")).dropna(subset="confirmed_gto_name"), ["campaign_name"]
+    )
     edited = mapping.join(pending.selectExpr("campaign_name", "confirmed_gto_name AS chosen"), "campaign_name", "left")
     edited = edited.withColumns(
         {"gto_name": F.coalesce("chosen", "gto_name"), "method": F.expr("if(chosen IS NULL, method, 'confirmed')")}

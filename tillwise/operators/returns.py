@@ -73,7 +73,9 @@ def top_shops_by_points(activity: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def funding_summary(facts: DataFrame, rents: DataFrame, shop: str = "outlet_name", point_cost: float = POINT_COST) -> DataFrame:
+def funding_summary(
+    facts: DataFrame, rents: DataFrame, shop: str = "outlet_name", point_cost: float = POINT_COST
+) -> DataFrame:
     """Per funding source: its activity, its point cost, and the sales of the shop-months in which it was active."""
     funded = facts.withColumnRenamed("campaign_source", "funding_type")
     means = (F.avg("points_earned").alias("avg_points"), F.avg("amount").alias("avg_spend"))
@@ -88,13 +90,17 @@ def funding_summary(facts: DataFrame, rents: DataFrame, shop: str = "outlet_name
     )
     active = funded.select("funding_type", name_key(shop).alias("shop_name"), "month_start").distinct()
     reported = rents.where("shop_name != ''").groupBy(*SHOP_MONTH).agg(F.sum("gto_amount").alias("gto_amount"))
-    revenues = active.join(reported, SHOP_MONTH).groupBy("funding_type").agg(F.sum("gto_amount").alias("total_gto_revenue"))
+    revenues = active.join(reported, SHOP_MONTH).groupBy("funding_type").agg(
+        F.sum("gto_amount").alias("total_gto_revenue")
+    )
     return _with_return(costs, revenues, "funding_type", "total_gto_revenue")
 
 
 def funding_monthly(facts: DataFrame) -> DataFrame:
     months = activity_by(dated(facts), "campaign_source", "month_start")
-    return months.selectExpr("campaign_source AS funding_type", "month_start", "redemptions", "txn_revenue", "points_issued")
+    return months.selectExpr(
+        "campaign_source AS funding_type", "month_start", "redemptions", "txn_revenue", "points_issued"
+    )
 
 
 def outlet_month_sales(facts: DataFrame, rents: DataFrame, shop: str = "outlet_name") -> DataFrame:
@@ -102,4 +108,5 @@ def outlet_month_sales(facts: DataFrame, rents: DataFrame, shop: str = "outlet_n
     active = facts.select(name_key(shop).alias("shop_name"), "month_start")
     active = filter_after(active.distinct(), "shop_name != '' AND month_start IS NOT NULL")
     statements = first_per_key(rents.select(*SHOP_MONTH, "row_no", "gto_amount", "gto_rent"), SHOP_MONTH)
-    return active.join(statements.drop("row_no"), SHOP_MONTH, "left").withColumnRenamed("shop_name", "outlet_name").fillna(0.0)
+    reported = active.join(statements.drop("row_no"), SHOP_MONTH, "left").fillna(0.0)
+    return reported.withColumnRenamed("shop_name", "outlet_name")

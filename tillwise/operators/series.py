@@ -37,7 +37,8 @@ def in_order(keys: Keys, frame: str = "") -> str:
 def named_series(monthly: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Turn columns of a monthly table into series keyed by `series`. A null is a month without an observation."""
     entries = ", ".join(f"'{name}', double({column})" for name, column in columns.items())
-    return monthly.selectExpr(f"stack({len(columns)}, {entries}) AS (series, value)", "month_start").dropna(subset="value")
+    stacked = monthly.selectExpr(f"stack({len(columns)}, {entries}) AS (series, value)", "month_start")
+    return stacked.dropna(subset="value")
 
 
 def with_positions(series: DataFrame, keys: Keys) -> DataFrame:
@@ -84,7 +85,9 @@ def map_series(
     The kernel sees thousands of series at a time, so that it can vectorise across them.
     """
     packed = series.groupBy(*keys).agg(
-        F.expr("min(month_start) AS first_month"), F.expr("int(count(*)) AS n_months"), in_month_order("value").alias("values")
+        F.expr("min(month_start) AS first_month"),
+        F.expr("int(count(*)) AS n_months"),
+        in_month_order("value").alias("values"),
     )
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

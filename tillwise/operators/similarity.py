@@ -128,7 +128,10 @@ def _within_reach(seekers: DataFrame, bar: str) -> DataFrame:
 def _by_band(seekers: DataFrame) -> DataFrame:
     """Cut each range of lengths into its bands; a narrower range needs fewer lookups."""
     bands = seekers.selectExpr("*", f"explode(sequence({_band('shortest')}, {_band('longest')})) AS b")
-    limits = {"shortest": "greatest(shortest, ceil(b * b / 9))", "longest": "least(longest, ceil(pow(b + 1, 2) / 9) - 1)"}
+    limits = {
+        "shortest": "greatest(shortest, ceil(b * b / 9))",
+        "longest": "least(longest, ceil(pow(b + 1, 2) / 9) - 1)",
+    }
     return bands.withColumns({name: F.expr(limit) for name, limit in limits.items()})
 
 
@@ -155,9 +158,11 @@ def _pairs(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
         return f"{one}length - ({lacking}) >= {_needed('candidate_length')}"
 
     pairs = spread(keyed, *LOOKUP).join(index.hint("merge"), LOOKUP)
-    return pairs.where(
-        f"candidate_length BETWEEN shortest AND longest AND {can_match('', 'candidate_')} AND {can_match('candidate_', '')}"
-    ).selectExpr(*NAME, "candidate", "bar AS score")
+    return (
+        pairs.where("candidate_length BETWEEN shortest AND longest")
+        .where(f"{can_match('', 'candidate_')} AND {can_match('candidate_', '')}")
+        .selectExpr(*NAME, "candidate", "bar AS score")
+    )
 
 
 def _score(pairs: DataFrame) -> DataFrame:

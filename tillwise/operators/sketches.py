@@ -31,9 +31,11 @@ def receipt_estimates(sketches: DataFrame) -> DataFrame:
     The side that a row combines shows empty text.
     """
     combined = sketches.cube("outlet_name", "month_year").agg(
-        F.sum("n_facts").alias("n_facts"), F.hll_sketch_estimate(F.hll_union_agg("receipts")).alias("approx_receipts")
+        F.sum("n_facts").alias("n_facts"), F.hll_union_agg("receipts").alias("receipts")
     )
-    return combined.fillna("", ["outlet_name", "month_year"])
+    # Merged with itself, a sketch is read from its registers alone, so the order of the receipts cannot matter.
+    estimate = F.hll_sketch_estimate(F.hll_union("receipts", "receipts"))
+    return combined.withColumn("approx_receipts", estimate).drop("receipts").fillna("", ["outlet_name", "month_year"])
 
 
 def approximate_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5, accuracy: int = 10_000) -> DataFrame:

@@ -79,7 +79,7 @@ def stayed_versus_exited(rents: DataFrame, leases: DataFrame) -> DataFrame:
     def summary(group: str, member: str) -> str:
         only = f"FILTER (WHERE {member})"
         means = (f"try_divide(sum(sum_{name}) {only}, sum(count_{name}) {only}) AS avg_{name}" for name in figures)
-        return f"struct('{group}' AS tenant_group, count_if(shop_name != '' AND {member}) AS n_shops, {', '.join(means)})"
+        return f"('{group}' AS tenant_group, count_if(shop_name != '' AND {member}) AS n_shops, {', '.join(means)})"
 
     both = f"array({summary('stayed', 'exited IS NULL')}, {summary('exited', 'exited')}) AS both"
     return shops.selectExpr(both).selectExpr("inline(both)")

@@ -48,8 +48,12 @@ def with_seasonal_line(positioned: DataFrame, keys: Keys) -> DataFrame:
 def linear_trend(series: DataFrame, keys: Keys) -> DataFrame:
     """The direction, strength and significance of each series' trend. Missing months take no position."""
     lines = with_line(with_positions(series, keys).where(LONG_ENOUGH), keys).groupBy(*keys, "n_months", "slope")
-    fits = lines.agg(F.expr("coalesce(1 - try_divide(sum(pow(residual, 2)), sum(pow(value - mean, 2))), 0d) AS r_squared"))
-    tested = fits.selectExpr("*", "sqrt(greatest(r_squared, 0d)) AS r").withColumn("p_value", correlation_p_value("r", "n_months"))
+    fits = lines.agg(
+        F.expr("coalesce(1 - try_divide(sum(pow(residual, 2)), sum(pow(value - mean, 2))), 0d) AS r_squared")
+    )
+    tested = fits.selectExpr("*", "sqrt(greatest(r_squared, 0d)) AS r").withColumn(
+        "p_value", correlation_p_value("r", "n_months")
+    )
     return tested.selectExpr(
         *keys,
         "n_months",
@@ -84,7 +88,9 @@ def month_effects(series: DataFrame, keys: Keys) -> DataFrame:
         "sqrt(try_divide(sse, n_obs - n_terms) * (1 / base.month_n + if(is_base, 0, 1 / month_n))) AS std_err",
     )
     figures = ("r_squared", "adj_r_squared", "f_pvalue")
-    tested = model_checks.with_fit_statistics(model_checks.with_t_tests(estimates)).withColumns(rounded_columns(*figures))
+    tested = model_checks.with_fit_statistics(model_checks.with_t_tests(estimates)).withColumns(
+        rounded_columns(*figures)
+    )
     return tested.selectExpr(
         *keys,
         "month_no",

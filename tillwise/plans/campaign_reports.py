@@ -6,7 +6,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import MissingColumns
-from tillwise.operators import campaign_model, campaign_tests, campaigns, decomposition, diagnostics, forecasts, spend, trend
+from tillwise.operators import (
+    campaign_model,
+    campaign_tests,
+    campaigns,
+    decomposition,
+    diagnostics,
+    forecasts,
+    spend,
+    trend,
+)
 from tillwise.operators.model_checks import MIN_OBSERVATIONS, held_out_errors
 from tillwise.operators.selection import Selection
 from tillwise.operators.series import MIN_MONTHS, SERIES
@@ -44,7 +53,8 @@ def spend_report(facts: DataFrame, level: float = forecasts.LEVEL, horizon: int
         "amount_by_source": lambda: spend.amount_by_source(monthly),
     }
     n_months = monthly.count()
-    return Report(sections, f"only {n_months} months of data; {MIN_MONTHS} are needed" if n_months < MIN_MONTHS else None)
+    too_few = f"only {n_months} months of data; {MIN_MONTHS} are needed"
+    return Report(sections, too_few if n_months < MIN_MONTHS else None)
 
 
 def regression_report(facts: DataFrame) -> Report:
@@ -64,7 +74,8 @@ def regression_report(facts: DataFrame) -> Report:
         "campaign_summary": lambda: campaigns.revenue_summary(facts, coefficients()),
         "model_summary": lambda: campaign_model.model_summary(fit(), errors(), coefficients()),
     }
-    return Report(sections, f"the model needs {MIN_OBSERVATIONS} facts with an amount" if model.levels.isEmpty() else None)
+    too_few = f"the model needs {MIN_OBSERVATIONS} facts with an amount"
+    return Report(sections, too_few if model.levels.isEmpty() else None)
 
 
 def significance_report(facts: DataFrame) -> Report:

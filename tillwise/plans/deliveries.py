@@ -68,4 +68,6 @@ class MonthlyFactTable:
         return reader.parquet(self.path) if exists(self._spark, self.path) else reader.parquet()
 
     def totals(self) -> DataFrame:
-        return self.read().groupBy("month_key").agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount"))
+        return self.read().groupBy("month_key").agg(
+            F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount")
+        )

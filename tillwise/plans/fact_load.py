@@ -105,10 +105,11 @@ def load_facts(redemptions: DataFrame, transactions: DataFrame | None, cleaned:
     """Write the fact table, its CSV export, and a report of the rows that each rule removed.
 
     The rows are counted as they pass on their way to the table, so the report costs no second join.
+    Each file is sorted by month and source, which lets a selection of those skip most of its pages.
     """
     outcomes = Observation()
     traced = trace_redemptions(redemptions, transactions).observe(outcomes, *outcome_counts())
-    facts = store_facts(surviving_facts(traced), cleaned)
+    facts = store_facts(surviving_facts(traced).sortWithinPartitions("month_start", "campaign_source"), cleaned)
     counts = (F.lit(n).cast("bigint").alias(name) for name, n in outcomes.get.items())
     report = redemptions.agg(F.count("*").alias("rows_read"), *counts)
     concurrently(
@@ -125,7 +126,9 @@ def write_member_split(facts: DataFrame, sales: DataFrame | None, cleaned: str)
         log.warning("there are no sales reports, so member and non-member sales are not written")
         return None
     split = write_table(member_sales.monthly_split(facts, sales), f"{cleaned}/{MEMBER_SPLIT}")
-    _export({column: split.select("month_start", "month_year", column) for column in spend.MEMBER_SERIES.values()}, cleaned)
+    _export(
+        {column: split.select("month_start", "month_year", column) for column in spend.MEMBER_SERIES.values()}, cleaned
+    )
     return split
 
 
@@ -134,7 +137,9 @@ def write_member_forecast(split: DataFrame, cleaned: str) -> DataFrame:
     forecast = checkpoint(spend.member_forecasts(split))
     shown = ("month_start", month_label("month_start").alias("month_year"), "forecast", "method")
     series = spend.MEMBER_SERIES.items()
-    _export({f"{column}_forecast": forecast.where(f"series = '{name}'").select(*shown) for name, column in series}, cleaned)
+    _export(
+        {f"{column}_forecast": forecast.where(f"series = '{name}'").select(*shown) for name, column in series}, cleaned
+    )
     return write_table(spend.actuals_and_forecasts(split, forecast), f"{cleaned}/{MEMBER_FORECAST}")
 
 

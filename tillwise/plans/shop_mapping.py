@@ -36,7 +36,9 @@ def resolve_outlets(raw: RawTables, outlets: DataFrame | None = None, remembered
     """The mapping for the given outlet names, by default those at which vouchers were redeemed."""
     edits, outlet_codes, *_ = raw.several(schemas.MAPPING_EDITS, schemas.OUTLET_CODES, *TENANT_TABLES)
     outlets = redeeming_outlets(raw) if outlets is None else outlets
-    return resolution.shop_mapping(outlets, tenant_shops(raw), resolution.confirmations(edits, remembered), outlet_codes)
+    return resolution.shop_mapping(
+        outlets, tenant_shops(raw), resolution.confirmations(edits, remembered), outlet_codes
+    )
 
 
 class MappingStore:

@@ -30,7 +30,8 @@ def tenant_report(kept: DataFrame, rents: DataFrame, leases: DataFrame | None) -
         return loyalty.sales_and_activity(activity(), sales())
 
     def lead_lag() -> DataFrame:
-        return loyalty.lead_lag(*(series().where(f"series = '{name}'").drop(*SERIES) for name in ("activity", "gto")), ())
+        redemptions = activity().selectExpr("month_start", "redemptions AS value")
+        return loyalty.lead_lag(redemptions, sales().selectExpr("month_start", "total_gto_amount AS value"), keys=())
 
     sections = {
         "shop_return": shop_returns,
@@ -82,6 +83,9 @@ def publish_rent_model(facts: DataFrame, rents: DataFrame, combined: str) -> Dat
     model = shared(lambda: fit_rent_lasso(rents, facts))
 
     def fit() -> DataFrame:
-        return model().groupBy("alpha", "r_squared").agg(F.expr("count(*) AS n_features"), F.expr("count_if(coef != 0) AS n_selected"))
+        return model().groupBy("alpha", "r_squared").agg(
+            F.expr("count(*) AS n_features"), F.expr("count_if(coef != 0) AS n_selected")
+        )
 
-    return publish(facts.sparkSession, Report({"coefficients": model, "fit": fit}), f"{combined}/rent_model")["coefficients"]
+    report = Report({"coefficients": model, "fit": fit})
+    return publish(facts.sparkSession, report, f"{combined}/rent_model")["coefficients"]

@@ -46,7 +46,9 @@ def shop_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every established shop's sales as trend, season and residual, robustly, with anomalous months flagged."""
-    return decomposition.robust(_sales(spark, data_dir), SHOP).withColumn("anomaly", decomposition.anomaly_direction(SHOP))
+    return decomposition.robust(_sales(spark, data_dir), SHOP).withColumn(
+        "anomaly", decomposition.anomaly_direction(SHOP)
+    )
 
 
 def shop_classical_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ def shop_damped_forecast(
     return forecasts.project(models, horizon, level).select(*BANDED, "season", "cv", "sse", "model")
 
 
-def shop_seasonal_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
+def shop_seasonal_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, level: float = LEVEL
+) -> DataFrame:
     """Every shop's sales forecast from a linear trend plus month effects, with an interval for the mean."""
     models = _models(spark, data_dir, {"seasonal_regression": HAS_SEASONAL_DF})
     return forecasts.project(models, horizon, level).select(*BANDED)

@@ -48,5 +48,7 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch of receipts per outlet and month, and estimate distinct receipts at every level from those."""
-    stored = write_table(sketches.receipt_sketches(facts_in(spark, data_dir)), f"{output_folder(spark, out_dir)}/receipt_sketches")
+    stored = write_table(
+        sketches.receipt_sketches(facts_in(spark, data_dir)), f"{output_folder(spark, out_dir)}/receipt_sketches"
+    )
     return sketches.receipt_estimates(stored)

@@ -8,9 +8,13 @@ SELECT
         AS is_outlier
 FROM (
     SELECT *,
-        2.5 * quantile_cont(amount, 0.25) OVER () - 1.5 * quantile_cont(amount, 0.75) OVER () AS amount_low,
-        2.5 * quantile_cont(amount, 0.75) OVER () - 1.5 * quantile_cont(amount, 0.25) OVER () AS amount_high,
-        2.5 * quantile_cont(points_earned, 0.25) OVER () - 1.5 * quantile_cont(points_earned, 0.75) OVER () AS points_low,
-        2.5 * quantile_cont(points_earned, 0.75) OVER () - 1.5 * quantile_cont(points_earned, 0.25) OVER () AS points_high
+        2.5 * quantile_cont(amount, 0.25) OVER ()
+            - 1.5 * quantile_cont(amount, 0.75) OVER () AS amount_low,
+        2.5 * quantile_cont(amount, 0.75) OVER ()
+            - 1.5 * quantile_cont(amount, 0.25) OVER () AS amount_high,
+        2.5 * quantile_cont(points_earned, 0.25) OVER ()
+            - 1.5 * quantile_cont(points_earned, 0.75) OVER () AS points_low,
+        2.5 * quantile_cont(points_earned, 0.75) OVER ()
+            - 1.5 * quantile_cont(points_earned, 0.25) OVER () AS points_high
     FROM finite_transactions
 )

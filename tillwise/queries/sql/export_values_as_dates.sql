@@ -9,7 +9,8 @@ FROM (
     SELECT
         *, split_part(text, ' ', 1) AS day,
         bool_or(turn <= 10 AND regexp_full_match(text, '\+?\d+/[^/]*/[^/]*')
-            AND try_cast(split_part(text, '/', 1) AS DOUBLE) > 12) OVER (PARTITION BY file_path, sheet_column) AS day_first
+            AND try_cast(split_part(text, '/', 1) AS DOUBLE) > 12)
+            OVER (PARTITION BY file_path, sheet_column) AS day_first
     FROM (
         SELECT
             *, trim(cell, $space) AS text,

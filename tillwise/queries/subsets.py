@@ -1,4 +1,4 @@
-"""Queries that rerun an analysis on the facts that a user selects. They write beside stored results, never over them."""
+"""Queries that rerun an analysis on selected facts. They write beside stored results, never over them."""
 
 from functools import partial
 
@@ -31,10 +31,15 @@ def filter_options(spark: SparkSession, data_dir: str, chosen: Selection = ANCHO
 
 
 def filtered_time_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: Selection = ANCHOR_STORE_PERKS, level: float = LEVEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    chosen: Selection = ANCHOR_STORE_PERKS,
+    level: float = LEVEL,
 ) -> DataFrame:
     """The report on monthly spend for the selected facts; returns its trends."""
-    return _published(spark, data_dir, out_dir, chosen, partial(spend_report, level=level), "time_series")["monthly_trends"]
+    analysis = partial(spend_report, level=level)
+    return _published(spark, data_dir, out_dir, chosen, analysis, "time_series")["monthly_trends"]
 
 
 def filtered_campaign_regression(

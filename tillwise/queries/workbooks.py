@@ -26,7 +26,9 @@ def discover_input_files(spark: SparkSession, data_dir: str, rules: InboxRules =
     return inbox.manifest(_files(spark, data_dir), rules)
 
 
-def read_workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet: str = "Sheet1") -> DataFrame:
+def read_workbook_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet: str = "Sheet1"
+) -> DataFrame:
     """The typed cells of every workbook's named sheet, else its first. Unreadable files are listed with the reason."""
     folder = output_folder(spark, out_dir)
     files = _files(spark, data_dir).where(InboxRules().is_workbook())
@@ -45,6 +47,8 @@ def load_workbook_folder(spark: SparkSession, data_dir: str, out_dir: str | None
     return facts.select("file_path", "sheet_row", *described)
 
 
-def load_gto_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None, header_row: int = 7) -> DataFrame:
+def load_gto_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, header_row: int = 7
+) -> DataFrame:
     """Shop, month and amount from tenants' sales workbooks, whose header lies below a title block."""
     return fact_load.workbook_sales(_files(spark, data_dir), output_folder(spark, out_dir), header_row)

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import MissingInput
 
-# Split a hot join key even where a later aggregation would have reused the join's partitioning.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Split a hot join key sooner than Spark would, and even where a later aggregation could reuse the join's partitioning.
+RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +62,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path lies on, and the path as that knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute an aggregate once, into the shared folder, so that several branches can read it."""
     shared_folder(df.sparkSession)
@@ -68,10 +78,12 @@ def stage(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet. Use it for a large table, and for one that is joined to a large table.
 
     Later passes can prune columns and push filters. And Spark sees the table's true size, so it broadcasts it
-    while that is small, and does not start to shuffle the other side.
+    while that is small, and does not start to shuffle the other side. The folder goes when the application ends.
     """
     path = fresh_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    file_system, created = locate(df.sparkSession, path)
+    file_system.deleteOnExit(created)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

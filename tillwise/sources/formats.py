@@ -7,11 +7,12 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, Struct
 from tillwise.functions import quoted
 from tillwise.sources.schemas import Table
 
-# RFC 4180 quoting. A fixed line separator keeps carriage returns inside values as they are.
+# RFC 4180 quoting, and padding kept as it is.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.errors import MissingInput
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from tillwise.session import locate
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -50,7 +46,7 @@ class PartLog:
 
     def parts(self) -> list[str]:
         """The names of the complete parts."""
-        file_system, markers = _locate(self.spark, f"{self.path}/part=*/_SUCCESS")
+        file_system, markers = locate(self.spark, f"{self.path}/part=*/_SUCCESS")
         folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
         return sorted(folder.removeprefix("part=") for folder in folders)
 

@@ -120,7 +120,7 @@ class WorkbookLoad:
         role = rules.role()
         self._rows = stage(sheet_rows(files.where(role.isin(list(layouts)))).withColumn("role", role))
         self._header_row = self._by_role(lambda layout: layout.header_row)
-        self._files = self._check_files()
+        self._files = stage(self._check_files())
 
     def _by_role(self, value) -> Column:
         return F.coalesce(*(F.when(F.expr(f"role = '{role}'"), F.lit(value(of))) for role, of in self._layouts.items()))
@@ -132,7 +132,9 @@ class WorkbookLoad:
         found = F.expr("coalesce(headers, array())")
         declared = self._by_role(lambda layout: list(layout.headers.values()))
         required = self._by_role(lambda layout: [layout.headers[column] for column in layout.required])
-        lacking = files.withColumns({"absent": F.array_except(declared, found), "vital": F.array_except(required, found)})
+        lacking = files.withColumns(
+            {"absent": F.array_except(declared, found), "vital": F.array_except(required, found)}
+        )
         return lacking.selectExpr(
             "file_path",
             "role",
@@ -158,7 +160,9 @@ class WorkbookLoad:
         places = (F.array_position("headers", header).alias(column) for column, header in headers.items())
         loaded = self._files.where(f"role = '{role}' AND status = 'loaded'").select("file_path", *places)
         rows = self._body().where(f"role = '{role}'").join(loaded, "file_path")
-        return rows.selectExpr("file_path", "sheet_row", *(f"get(cells, int({name}) - 1) AS {name}" for name in headers))
+        return rows.selectExpr(
+            "file_path", "sheet_row", *(f"get(cells, int({name}) - 1) AS {name}" for name in headers)
+        )
 
     def raw_rows(self, role: str) -> DataFrame:
         """A role's rows with every value as text."""

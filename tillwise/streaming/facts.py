@@ -46,7 +46,9 @@ class LiveMonthlySpend(MaintainedTable):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         key = [*SOURCE_MONTH, "receipt_no"]
         facts = pair_up(batch, self._payments).groupBy(*key)
-        receipts = self._receipts.append(batch_id, facts.agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount")))
+        receipts = self._receipts.append(
+            batch_id, facts.agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount"))
+        )
         first_seen = receipts.join(self._receipts.read_except(batch_id), key, "left_anti")
         contributions = (
             self._months.read(without_batch=batch_id)

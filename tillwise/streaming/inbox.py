@@ -33,7 +33,9 @@ class InboxLedger(MaintainedTable):
             batch = batch.unionByName(empty_files(self.spark, self._watched))
         unseen = batch.join(self._ledger.read_except(batch_id), "file_path", "left_anti")
         load = WorkbookLoad(unseen, LAYOUTS, self._rules)
-        concurrently(self.spark, *(partial(self._raw_table(role).append, batch_id, load.raw_rows(role)) for role in LAYOUTS))
+        concurrently(
+            self.spark, *(partial(self._raw_table(role).append, batch_id, load.raw_rows(role)) for role in LAYOUTS)
+        )
         self._ledger.append(batch_id, load.ledger())
 
     def read(self) -> DataFrame:
