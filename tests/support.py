@@ -56,14 +56,16 @@ def link_tables(source: str, folder: Path, *tables: Table) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def read_rows(folder: str, table: Table) -> list[dict]:
@@ -99,7 +101,8 @@ def _close(one, other, tolerance: float) -> bool:
 
 def _sort_key(row) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float | list)]
-    return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [float(f"{value:.7g}") for value in floats], floats
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:

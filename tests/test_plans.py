@@ -1,23 +1,26 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
+from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, settings
-from tillwise.operators import facts, resolution, returns, spend, tenants
+from tillwise.operators import facts, resolution, spend, tenants
 from tillwise.operators.selection import Selection
+from tillwise.operators.skew import salted_join
 from tillwise.queries import facts_in, shop_names, shop_series
 from tillwise.session import checkpoint, shared_folder, stage
 from tillwise.sources.exports import ExportArchive
 
-# No table is small enough to broadcast, and a few kilobytes are enough to be a hot partition.
+# No table is small enough to broadcast, and no partitions are small enough to merge.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.files.minPartitionNum": "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -28,20 +31,20 @@ def final_plan(df) -> str:
 
 def a_third_hot(spark, column, *others):
     """Rows of which a third share one value of the column."""
-    return stage(spark.range(30000, numPartitions=6).selectExpr(f"string(if(id % 3 = 0, 0, id)) AS {column}", *others))
+    return stage(spark.range(30000, numPartitions=12).selectExpr(f"string(if(id % 3 = 0, 0, id)) AS {column}", *others))
 
 
 def one_each(spark, column, *others):
     return stage(spark.range(3000).selectExpr(f"string(id) AS {column}", *others))
 
 
-def hot_receipt(spark, hot_side):
+def hot_receipt(spark, hot_side, join):
     sides = (a_third_hot, one_each) if hot_side == "redemptions" else (one_each, a_third_hot)
     texts = (f"'x' AS {name}" for name in ("voucher_code", "voucher_value", "outlet_code", "outlet_name"))
     day = "string(date_add('2020-01-01', int(pmod(hash(id), 9999)))) AS redeem_date"
     redemptions = facts.stack_sources(sides[0](spark, "receipt_no", "id AS sr_no", day, *texts), None)
     transactions = sides[1](spark, "receipt_no", "2 + sin(id) AS amount", "'Purchase' AS transaction_type")
-    return returns.monthly_activity(facts.campaign_facts(redemptions, transactions))
+    return join(redemptions, transactions)
 
 
 def hot_outlet(spark):
@@ -58,14 +61,17 @@ def hot_shop(spark):
 
 def hot_file(spark):
     cells = "if(id = 0, array('Date'), array(string(sin(id)))) AS cells"
-    return ExportArchive(a_third_hot(spark, "file_path", "id AS sheet_row", cells)).header_summary()
+    return ExportArchive(a_third_hot(spark, "file_path", "id AS sheet_row", cells)).dates()
 
 
 @pytest.mark.parametrize(
     "skewed_join",
     [
-        lambda spark: hot_receipt(spark, "redemptions"),
-        lambda spark: hot_receipt(spark, "transactions"),
+        *(
+            partial(hot_receipt, hot_side=side, join=join)
+            for side in ("redemptions", "transactions")
+            for join in (facts.campaign_facts, facts.trace_redemptions)
+        ),
         hot_outlet,
         hot_shop,
         hot_file,
@@ -74,9 +80,17 @@ def hot_file(spark):
 def test_a_hot_key_is_split_and_the_result_stays_whole(spark, skewed_join):
     expected = skewed_join(spark).collect()
     with settings(spark, AS_IF_LARGE):
-        result = skewed_join(spark)
-        assert "skew=true" in final_plan(result)
-        assert_rows(result, expected)
+        rows = skewed_join(spark).selectExpr("*", "spark_partition_id()").collect()
+    assert max(Counter(row[-1] for row in rows).values()) < 4000
+    assert_rows([row[:-1] for row in rows], expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_result(spark, how):
+    left = spark.range(200, numPartitions=5).selectExpr("id AS l", "nullif(string(id % 7), '6') AS key")
+    right = spark.range(40, numPartitions=3).selectExpr("id AS r", "nullif(string(id % 5), '4') AS key")
+    salted = salted_join(left, right, "key", how, {"0": 3, "1": 9, "5": 2, None: 4}, {"0": 2, "2": 8})
+    assert_rows(salted, left.join(right, "key", how).collect())
 
 
 def test_scans_read_only_what_a_query_needs(spark, sample_dir):

@@ -1,6 +1,7 @@
 """Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def filter_after(df: DataFrame, condition: str) -> DataFrame:
@@ -13,5 +14,5 @@ def filter_after(df: DataFrame, condition: str) -> DataFrame:
 
 
 def dated(df: DataFrame) -> DataFrame:
-    """The rows that have a month."""
-    return filter_after(df, "month_start IS NOT NULL")
+    """The rows that have a month. As the generator yields the month itself, later null checks stay above it too."""
+    return df.withColumn("month_start", F.expr("explode(if(month_start IS NULL, NULL, array(month_start)))"))

@@ -8,6 +8,7 @@ from tillwise.functions.numbers import rounded, rounded_columns
 from tillwise.operators.campaigns import CAMPAIGN_SOURCE
 from tillwise.operators.ordering import with_position
 from tillwise.operators.shapiro import shapiro_wilk
+from tillwise.operators.skew import hot_keys
 from tillwise.session import stage
 
 # The mean of more facts than this is taken to be normal without a test.
@@ -62,9 +63,13 @@ def t_tests(moments: DataFrame) -> DataFrame:
 
 
 def normality(moments: DataFrame, facts: DataFrame) -> DataFrame:
-    """Whether each campaign's spend passes as normal. Only campaigns of 3 to 30 facts have their amounts gathered."""
+    """Whether each campaign's spend passes as normal.
+
+    Only campaigns of 3 to 30 facts have their amounts gathered, and the facts of hot ones do not even enter the join.
+    """
     small = moments.where(f"n BETWEEN 3 AND {LARGEST_TESTED_SAMPLE}").select("voucher_code")
-    samples = facts.join(small, "voucher_code", "left_semi").groupBy("voucher_code")
+    others = facts.where(~F.col("voucher_code").isin(list(hot_keys(moments, "voucher_code", "n"))))
+    samples = others.join(small, "voucher_code", "left_semi").groupBy("voucher_code")
     tested = shapiro_wilk(samples.agg(F.expr("sort_array(collect_list(amount)) AS sample")), LARGEST_TESTED_SAMPLE)
     return (
         moments.join(tested, "voucher_code", "left")

@@ -10,6 +10,7 @@ from tillwise.functions.dates import month_label, month_start, parse_timestamp
 from tillwise.functions.numbers import finite, plain_decimal
 from tillwise.functions.text import trimmed
 from tillwise.functions.vouchers import EXCLUDED_VOUCHERS, Exclusions, is_excluded, value_in_code
+from tillwise.operators.skew import skew_join
 from tillwise.sources.schemas import CAMPAIGN_FACT, REDEMPTION_COLUMNS
 
 SOURCES = ("mall", "brand")
@@ -63,9 +64,9 @@ def pair_up(redemptions: DataFrame, payments: DataFrame) -> DataFrame:
     """Facts from eligible redemptions and payments. Further columns of the redemptions follow the fact's own.
 
     Both sides are filtered and narrowed before the one shuffle. Blank receipts are gone by then, and
-    adaptive execution splits any other receipt that is hot.
+    any other receipt that is hot is salted.
     """
-    return _as_facts(redemptions.join(payments, "receipt_no"))
+    return _as_facts(skew_join(redemptions, payments, "receipt_no"))
 
 
 def _as_facts(paired: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def trace_redemptions(
         traced = typed.withColumns({name: F.lit(None).cast(CAMPAIGN_FACT.columns[name]) for name in PAYMENT_COLUMNS})
         outcome = outcome.otherwise("fact")
     else:
-        traced = typed.join(_payments(transactions), "receipt_no", "left")
+        traced = skew_join(typed, _payments(transactions), "receipt_no", "left")
         outcome = outcome.when(is_excluded("voucher_code", "voucher_value", exclusions), "excluded")
         outcome = outcome.when(F.expr(_HAS_AMOUNT), "fact").otherwise("no_amount")
     return _as_facts(traced.withColumn("outcome", outcome).drop("is_blank"))

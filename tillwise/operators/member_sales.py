@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, reporting_month
 from tillwise.functions.numbers import plain_decimal
 from tillwise.functions.text import name_key
-from tillwise.operators import filter_after
+from tillwise.operators import dated, filter_after
 from tillwise.operators.resolution import attach_shops
 from tillwise.session import checkpoint
 
@@ -39,7 +39,7 @@ def reported_sales(sales: DataFrame) -> DataFrame:
 def member_spend(facts: DataFrame) -> DataFrame:
     """Voucher-linked spend per month and outlet, taking the outlet's name for the shop's."""
     shop = name_key("outlet_name").alias("shop_name")
-    return facts.groupBy(shop, "month_start").agg(F.sum("amount").alias("member_sales"))
+    return dated(facts).groupBy(shop, "month_start").agg(F.sum("amount").alias("member_sales"))
 
 
 def split_by_shop(reported: DataFrame, spend: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillwise.functions.text import name_key
 from tillwise.operators import filter_after
 from tillwise.operators.ordering import last_per_key, with_position
 from tillwise.operators.similarity import best_matches
+from tillwise.operators.skew import skew_join
 from tillwise.session import checkpoint, spread, stage
 
 # The least similarity at which each kind of match is accepted.
@@ -176,7 +177,8 @@ def shop_mapping(
         f"({listing}).customer_group AS customer_group",
         f"({listing}).lease_no AS lease_no",
     )
-    return with_unclaimed_shops(stage(resolved), directory.where("is_shop").selectExpr("name AS shop_name"))
+    all_shops = directory.where("is_shop").selectExpr("name AS shop_name")
+    return stage(with_unclaimed_shops(checkpoint(resolved), all_shops))
 
 
 def with_unclaimed_shops(resolved: DataFrame, shops: DataFrame) -> DataFrame:
@@ -252,9 +254,9 @@ def attach_shops(df: DataFrame, mapping: DataFrame, outlet: str = "outlet_name")
     """Add `method`, `final_gto_name`, `customer_group` and `lease_no` by outlet name; no row is lost or doubled.
 
     The mapping grows with the chain, so it carries no broadcast hint. Spark broadcasts it while it is small,
-    and beyond that splits the busiest outlets' rows over several tasks.
+    and beyond that the busiest outlets are salted. Finding those reads the outlet names, so pass stored rows.
     """
-    joined = df.withColumn("campaign_name", name_key(outlet)).join(_outlet_rows(mapping), "campaign_name", "left")
+    joined = skew_join(df.withColumn("campaign_name", name_key(outlet)), _outlet_rows(mapping), "campaign_name", "left")
     return joined.drop("campaign_name").fillna("unmatched", ["method"])
 
 

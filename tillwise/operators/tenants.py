@@ -8,6 +8,7 @@ from tillwise.functions.text import name_key, trimmed
 from tillwise.operators import filter_after
 from tillwise.operators.ordering import first_per_key, with_position
 from tillwise.operators.series import percent_change
+from tillwise.operators.skew import skew_join
 from tillwise.session import stage
 
 SHOP = ("shop_name",)
@@ -52,8 +53,7 @@ def _first_leases(leases: DataFrame) -> DataFrame:
 def with_trade(rents: DataFrame, leases: DataFrame) -> DataFrame:
     """The statements of shops whose first lease names a trade, with that `trade_type`."""
     trades = _first_leases(leases).select("shop_name", trimmed("trade_type").alias("trade_type"))
-    # Adaptive execution splits a hot shop only if the other side is shuffled for the join, not aggregated in place.
-    return rents.join(stage(trades.where("trade_type != ''")), "shop_name")
+    return skew_join(rents, stage(trades.where("trade_type != ''")), "shop_name")
 
 
 def turnover(leases: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.tenants import prepare_rents
 from tillwise.plans.fact_load import raw_facts, store_facts
-from tillwise.session import fresh_folder
+from tillwise.plans.shop_mapping import resolve_outlets
+from tillwise.session import concurrently, fresh_folder, stage
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import GTO_RENTS
 
@@ -24,6 +25,12 @@ def rents_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_rents(RawTables(spark, data_dir).required(GTO_RENTS))
 
 
+def facts_and_mapping(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
+    """The given columns of the facts, staged while the shop mapping is being built, and that mapping."""
+    raw = RawTables(spark, data_dir)
+    return concurrently(spark, lambda: stage(raw_facts(raw).select(*columns)), lambda: resolve_outlets(raw))
+
+
 def folder_with_facts(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     """The output folder, with the fact table stored in it for a report to read."""
     folder = output_folder(spark, out_dir)

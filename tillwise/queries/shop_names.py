@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import resolution
-from tillwise.plans.fact_load import raw_facts
 from tillwise.plans.shop_mapping import TILL_TABLES, MappingStore, all_outlets, resolve_outlets, tenant_shops
-from tillwise.queries import output_folder
+from tillwise.queries import facts_and_mapping, output_folder
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import MAPPING_EDITS, OUTLET_CODES
 from tillwise.sources.storage import write_table
@@ -69,6 +68,6 @@ def mapping_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its resolved shop, owner and lease."""
-    raw = RawTables(spark, data_dir)
-    facts = raw_facts(raw).drop("voucher_value", "outlet_code", "redeemed_at", "month_year", "transaction_type")
-    return resolution.attach_shops(facts, resolve_outlets(raw))
+    voucher, purchase = ("campaign_source", "sr_no", "voucher_code"), ("receipt_no", "amount", "points_earned")
+    facts, mapping = facts_and_mapping(spark, data_dir, *voucher, "outlet_name", "month_start", *purchase)
+    return resolution.attach_shops(facts, mapping)

@@ -7,15 +7,16 @@ from tillwise.operators.resolution import matched_facts
 from tillwise.plans.fact_load import raw_facts, store_facts
 from tillwise.plans.shop_mapping import resolve_outlets
 from tillwise.plans.tenant_reports import publish_tenant_report
-from tillwise.queries import facts_in, output_folder, rents_in
+from tillwise.queries import facts_and_mapping, facts_in, output_folder, rents_in
 from tillwise.session import concurrently, stage
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import TENANT_LEASES
 
+ACTIVITY_COLUMNS = ("campaign_source", "outlet_name", "month_start", "receipt_no", "amount", "points_earned")
+
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = RawTables(spark, data_dir)
-    return matched_facts(raw_facts(raw), resolve_outlets(raw))
+    return matched_facts(*facts_and_mapping(spark, data_dir, *ACTIVITY_COLUMNS))
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,8 @@ def top_shops_by_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mall-funded against brand-funded campaigns: activity, point cost and tenant sales per unit of cost."""
-    used = ("campaign_source", "outlet_name", "month_start", "receipt_no", "amount", "points_earned")
-    return returns.funding_summary(stage(facts_in(spark, data_dir).select(*used)), rents_in(spark, data_dir))
+    facts = stage(facts_in(spark, data_dir).select(*ACTIVITY_COLUMNS))
+    return returns.funding_summary(facts, rents_in(spark, data_dir))
 
 
 def funding_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

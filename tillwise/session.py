@@ -87,11 +87,14 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle should feed: one per core, or the number that the session's owner has chosen."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores for work that costs far more than its bytes, which Spark would coalesce."""
-    spark = df.sparkSession
-    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return df.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

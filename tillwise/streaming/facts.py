@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators import dated
 from tillwise.operators.facts import eligible_payments, eligible_redemptions, pair_up
 from tillwise.plans.deliveries import DeliveryLog, delivered_rows
 from tillwise.sources.schemas import CAMPAIGN_FACT
@@ -41,7 +42,7 @@ class LiveMonthlySpend(MaintainedTable):
         self._months = UpsertTable(spark, f"{folder}/months", f"{totals}, txn_count bigint", SOURCE_MONTH)
 
     def prepare(self, redemptions: DataFrame) -> DataFrame:
-        return eligible_redemptions(redemptions).where("month_start IS NOT NULL")
+        return dated(eligible_redemptions(redemptions))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         key = [*SOURCE_MONTH, "receipt_no"]
