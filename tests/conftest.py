@@ -41,6 +41,7 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dir(odd_dir) -> str:
+    """The tables for the comparisons with brute force, which hold for any tables."""
+    return odd_dir

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise.functions.text import WHITE_SPACE
-from tillwise.queries import reference_sql
+from tillwise.queries import duckdb_sql
 from tillwise.sources.schemas import Table
 
 ARROW_TYPES = {
@@ -78,7 +78,7 @@ def stated(folder: str, name: str) -> list[Row]:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
-        result = connection.sql(reference_sql.statement(name))
+        result = connection.sql(duckdb_sql.statement(name))
         return [Row(*result.columns)(*row) for row in result.fetchall()]
 
 

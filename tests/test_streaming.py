@@ -13,6 +13,7 @@ from tillwise.plans.fact_load import raw_redemptions
 from tillwise.queries import live
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import BRAND_REDEMPTIONS, GTO_SALES, MALL_REDEMPTIONS, MEMBER_TRANSACTIONS
+from tillwise.sources.storage import UpsertTable
 from tillwise.streaming.facts import LiveFacts, LiveMonthlySpend
 from tillwise.streaming.member_split import LiveMemberSplit
 
@@ -39,6 +40,7 @@ def test_late_batches_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, query,
         apply(self, batch, batch_id)
         raise RuntimeError("stopped for the test")
 
+    monkeypatch.setattr(UpsertTable, "SNAPSHOT_EVERY", 2)
     deliver(0)
     query(spark, raw, tmp_path / "out")
     deliver(1)
@@ -49,6 +51,16 @@ def test_late_batches_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, query,
     assert_rows(query(spark, raw, tmp_path / "out"), stated(odd_dir, query.__name__))
 
 
+def test_upserts_are_read_from_the_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "SNAPSHOT_EVERY", 2)
+    table = UpsertTable(spark, str(tmp_path), "key string, value int", ("key",))
+    for batch_id, key in [(0, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "b")]:
+        table.upsert(spark.sql(f"SELECT '{key}' AS key, {batch_id} AS value"), batch_id)
+    assert_rows(table.read(), [("a", 0), ("b", 3), ("c", 2)])
+    assert_rows(table.read(before=2), [("a", 0), ("b", 1)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"part=2", "part=3"}
+
+
 def test_a_delivery_rewrites_only_its_months_and_may_be_merged_again(spark, odd_dir, tmp_path):
     raw, table = RawTables(spark, odd_dir), MonthlyFactTable(spark, str(tmp_path))
     redemptions, transactions = raw_redemptions(raw), raw.required(MEMBER_TRANSACTIONS)

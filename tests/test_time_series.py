@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import grouped, least_error, ols, replay, t_critical, t_two_sided
 from tests.support import assert_rows, month, stated
-from tillwise.operators import forecasts
+from tillwise.operators import decomposition, forecasts
 from tillwise.queries import member_sales, shop_series, spend, subsets, tenants
 
 Z = 1.2815515655446004
@@ -205,6 +205,12 @@ def test_robust_decomposition(spark, data_dir):
             )
 
 
+def test_a_spike_in_a_flat_series_is_all_residual(spark):
+    rows = [("shop", month(t), 26200.0 if t == 25 else 13100.0) for t in range(48)]
+    parts = decomposition.robust(spark.createDataFrame(rows, "name string, month_start date, value double"), ["name"])
+    assert_rows(parts, [(*row, 13100.0, 0.0, row[2] - 13100, row[2]) for row in rows])
+
+
 def test_dickey_fuller(spark, data_dir):
     def regress(values, lags, skipped):
         changes = np.diff(values)

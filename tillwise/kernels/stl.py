@@ -54,6 +54,8 @@ def _decompose(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(months)
     ]
 
+    # Once most months fit exactly, they must keep their weight and a spike must not get its weight back.
+    noise = 1e-10 * np.abs(values).max(axis=1, keepdims=True)
     trend, weights, cycle = np.zeros_like(values), np.ones_like(values), np.empty((count, n + 2 * PERIOD))
     for _ in range(1 + REWEIGHTED_ROUNDS):
         for _ in range(INNER_PASSES):
@@ -64,8 +66,7 @@ def _decompose(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             seasonal = cycle[:, PERIOD:-PERIOD] - cycle @ low_pass
             trend = trend_loess(values - seasonal, weights)
         misfit = np.abs(values - trend - seasonal)
-        reach = 6 * np.median(misfit, axis=1, keepdims=True)
-        weights = np.where(reach > 1e-11 * np.abs(values).max(axis=1, keepdims=True), _taper(misfit, reach, 2), 1.0)
+        weights = _taper(misfit, np.maximum(6 * np.median(misfit, axis=1, keepdims=True), noise), 2)
     return trend, seasonal
 
 

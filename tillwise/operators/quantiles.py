@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import quoted
@@ -95,13 +96,15 @@ def exact_quantiles(
     """Linearly interpolated quantiles of each column's finite values; None for a column without any."""
     ranked = RankedColumns(df, columns)
     counts = {column: ranked.count(column) for column in columns}
-    places = {column: [p * (n - 1) for p in probabilities] for column, n in counts.items() if n}
+    # As fractions, a place that is a whole number stays one, and its quantile is exactly the value there.
+    shares = [Fraction(p).limit_denominator(10**9) for p in probabilities]
+    places = {column: [share * (n - 1) for share in shares] for column, n in counts.items() if n}
     ranks = [(column, end(place)) for column in places for place in places[column] for end in (math.floor, math.ceil)]
     values = ranked.values_at(ranks)
 
     def interpolate(column: str, place: float) -> float:
         low, high = values[column, math.floor(place)], values[column, math.ceil(place)]
-        return low + (high - low) * (place % 1)
+        return low + (high - low) * float(place % 1)
 
     return {
         column: [interpolate(column, place) for place in places[column]] if n else [None] * len(probabilities)
@@ -121,7 +124,7 @@ def grouped_median(counted: DataFrame, keys: Sequence[str], value: str, weight:
     per_key = Window.partitionBy(*keys)
     holds_middle = "before <= n DIV 2 AND before + weight > (n - 1) DIV 2"
 
-    def before(window: Window) -> F.Column:
+    def before(window: Window) -> Column:
         return F.sum("weight").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
 
     bands = counted.groupBy(*keys, "band").agg(F.sum("weight").alias("weight"))

@@ -4,6 +4,7 @@ A folder counts as a table only once Spark has put its `_SUCCESS` marker there,
 the remains of a write that was stopped.
 """
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -92,7 +93,12 @@ class VersionedTable:
 
 
 class UpsertTable:
-    """A keyed table to which each batch writes only the rows it changed. Readers take a key's newest row."""
+    """A keyed table to which a batch writes only the rows it changed. Readers take each key's newest row.
+
+    Every `SNAPSHOT_EVERY`th batch writes all rows instead, so readers never need more batches than that.
+    """
+
+    SNAPSHOT_EVERY = 20
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: tuple[str, ...]):
         self._log = PartLog(spark, path, f"{schema}, batch_id bigint")
@@ -100,10 +106,21 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """A replayed batch is written again, because Spark commits a batch's state only when its rows are read."""
-        self._log.overwrite(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-    def read(self, without_batch: int | None = None) -> DataFrame:
-        rows = self._log.read() if without_batch is None else self._log.read_except(without_batch)
-        values = [column for column in rows.columns if column not in (*self._keys, "batch_id")]
-        newest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if batch_id and batch_id % self.SNAPSHOT_EVERY == 0:
+            rows = self._newest(self._since_snapshot(before=batch_id).unionByName(rows))
+        self._log.overwrite(batch_id, rows)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it is, or as it was before a batch."""
+        return self._newest(self._since_snapshot(before)).drop("batch_id")
+
+    def _since_snapshot(self, before: float) -> DataFrame:
+        batches = [batch for batch in map(int, self._log.parts()) if batch < before]
+        snapshot = max((batch for batch in batches if batch % self.SNAPSHOT_EVERY == 0), default=0)
+        return self._log.read([batch for batch in batches if batch >= snapshot])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(column for column in rows.columns if column not in self._keys))
+        newest = rows.groupBy(*self._keys).agg(F.max_by(values, "batch_id").alias("newest"))
         return newest.select(*self._keys, "newest.*")

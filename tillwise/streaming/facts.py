@@ -50,9 +50,11 @@ class LiveMonthlySpend(MaintainedTable):
         receipts = self._receipts.append(
             batch_id, facts.agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount"))
         )
-        first_seen = receipts.join(self._receipts.read_except(batch_id), key, "left_anti")
+        touched = [month for (month,) in receipts.select("month_start").distinct().collect()]
+        seen = self._receipts.read_except(batch_id).where(F.col("month_start").isin(touched))
+        first_seen = receipts.join(seen, key, "left_anti")
         contributions = (
-            self._months.read(without_batch=batch_id)
+            self._months.read(before=batch_id)
             .selectExpr("*", "false AS changed")
             .union(receipts.selectExpr(*SOURCE_MONTH, "n_facts", "total_amount", "0L", "true"))
             .union(first_seen.selectExpr(*SOURCE_MONTH, "0L", "0d", "1L", "true"))
