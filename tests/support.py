@@ -127,7 +127,7 @@ _STYLES = f"""<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd
 <cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
 
 
-def workbook(**sheets: list[list]) -> bytes:
+def workbook(from_1904: bool = False, **sheets: list[list]) -> bytes:
     """An .xlsx file with the given sheets. Text is shared, and None and empty rows are left out."""
     strings = []
 
@@ -153,13 +153,14 @@ def workbook(**sheets: list[list]) -> bytes:
     parts["styles.xml"] = "styles", _STYLES
     parts["sharedStrings.xml"] = "sharedStrings", f"<sst {_MAIN}>{''.join(strings)}</sst>"
     tabs = "".join(f'<sheet name="{name}" r:id="rId{index}"/>' for index, name in enumerate(sheets))
+    listing = f'<workbookPr date1904="{int(from_1904)}"/><sheets>{tabs}</sheets>'
     links = "".join(
         f'<Relationship Id="rId{index}" Type="{_LINKS}/{kind}" Target="{path}"/>'
         for index, (path, (kind, _)) in enumerate(parts.items())
     )
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
+        archive.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_LINKS}">{listing}</workbook>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         for path, (_, text) in parts.items():
             archive.writestr(f"xl/{path}", text)

@@ -127,6 +127,13 @@ def test_a_run_stops_at_the_stage_that_fails(spark, odd_dir, tmp_path):
     ) == 1
 
 
+def test_a_query_from_the_command_line(spark, odd_dir, tmp_path):
+    command = ["query", "shop_linear_forecast", f"--raw={odd_dir}", f"--out={tmp_path}", "--format=json"]
+    assert main([*command, "--set=horizon=2"]) == 0
+    assert {record["step"] for record in strict_json(tmp_path / "shop_linear_forecast.json")} == {1, 2}
+    assert main([*command, "--set=months=2"]) == 1
+
+
 def test_stored_facts_that_lack_columns(spark, tmp_path):
     fact_load.store_facts(spark.sql("SELECT 'A' AS voucher_code"), str(tmp_path))
     with pytest.raises(MissingColumns):

@@ -10,7 +10,7 @@ import pytest
 
 from tests.brute_force import grouped
 from tests.support import assert_rows, key_of, read_rows, stated
-from tillwise.operators.resolution import METHODS
+from tillwise.operators.resolution import METHODS, matched_facts
 from tillwise.operators.similarity import best_matches
 from tillwise.queries import exports, member_sales, shop_names, tenants
 from tillwise.sources import schemas
@@ -184,6 +184,11 @@ def test_shops_are_attached_to_facts_and_exports(spark, data_dir):
     assert_rows(exports.resolve_export_outlets(spark, data_dir), rows)
 
 
+def test_without_a_mapping_every_outlet_stands_for_its_shop(spark):
+    facts = spark.createDataFrame([(" Alpha Cafe",), ("",), (None,)], "outlet_name string")
+    assert_rows(matched_facts(facts, None), [(" Alpha Cafe", "alpha cafe"), ("", None), (None, None)])
+
+
 def test_resolved_member_split(spark, data_dir):
     facts = grouped(stated(data_dir, "build_campaign_fact"), lambda fact: fact.month_start)
     expected = []

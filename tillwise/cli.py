@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -70,9 +71,18 @@ def analyse_subset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query on the raw tables and write its result."""
-    query = all_queries()[options.name]
-    writes = {"out_dir": options.out} if "out_dir" in inspect.signature(query).parameters else {}
-    WRITERS[options.format](query(spark, options.raw, **writes), f"{options.out}/{options.name}.{options.format}")
+    query, settings = all_queries()[options.name], dict(options.set)
+    accepted = inspect.signature(query).parameters
+    if unknown := settings.keys() - accepted.keys():
+        raise TillwiseError(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
+    if "out_dir" in accepted:
+        settings["out_dir"] = options.out
+    WRITERS[options.format](query(spark, options.raw, **settings), f"{options.out}/{options.name}.{options.format}")
+
+
+def setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", run_query, "raw", "out")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--format", choices=WRITERS, default="parquet")
+    query.add_argument("--set", type=setting, action="append", default=[], metavar="NAME=JSON", help="a parameter")
 
     commands.add_parser("list", help="List the queries.")
     return parser

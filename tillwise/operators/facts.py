@@ -1,6 +1,6 @@
 """The campaign fact table: one row per redeemed voucher and transaction on the same receipt."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,41 +60,46 @@ def eligible_payments(transactions: DataFrame) -> DataFrame:
     return _payments(transactions.where(_HAS_AMOUNT))
 
 
-def pair_up(redemptions: DataFrame, payments: DataFrame) -> DataFrame:
-    """Facts from eligible redemptions and payments. Further columns of the redemptions follow the fact's own.
-
-    Both sides are filtered and narrowed before the one shuffle. Blank receipts are gone by then, and
-    any other receipt that is hot is salted.
-    """
-    return _as_facts(skew_join(redemptions, payments, "receipt_no"))
-
-
 def _as_facts(paired: DataFrame) -> DataFrame:
     further = [column for column in paired.columns if column not in FACT_COLUMNS]
     return paired.withColumn("month_year", month_label("month_start")).select(*FACT_COLUMNS, *further)
 
 
+def pair_up(redemptions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Facts from redemptions and payments that are already known to be eligible."""
+    return _as_facts(skew_join(redemptions, payments, "receipt_no"))
+
+
 def campaign_facts(
     redemptions: DataFrame, transactions: DataFrame | None, exclusions: Exclusions = EXCLUDED_VOUCHERS
 ) -> DataFrame:
-    """The fact table. Without transactions, every non-empty redemption is kept with a null amount."""
+    """The fact table, followed by any further columns of the stacked redemptions.
+
+    Both sides are filtered and narrowed before the one shuffle. Blank receipts are gone by then, and any other
+    receipt that is hot is salted. Without transactions, every non-empty redemption is kept with a null amount.
+    """
     if transactions is None:
         return surviving_facts(trace_redemptions(redemptions, None))
-    return pair_up(eligible_redemptions(redemptions, exclusions), eligible_payments(transactions))
+    eligible = partial(eligible_redemptions, exclusions=exclusions)
+    return _as_facts(skew_join(redemptions, transactions, "receipt_no", "inner", eligible, eligible_payments))
+
+
+def _typed_and_flagged(redemptions: DataFrame) -> DataFrame:
+    is_blank = F.expr(" AND ".join(f"{column} IS NULL" for column in REDEMPTION_COLUMNS))
+    return type_redemptions(redemptions.withColumn("is_blank", is_blank))
 
 
 def trace_redemptions(
     redemptions: DataFrame, transactions: DataFrame | None, exclusions: Exclusions = EXCLUDED_VOUCHERS
 ) -> DataFrame:
     """Every redemption with each of its transactions, or alone, and the `outcome` that the load gives it."""
-    is_blank = F.expr(" AND ".join(f"{column} IS NULL" for column in REDEMPTION_COLUMNS))
-    typed = type_redemptions(redemptions.withColumn("is_blank", is_blank))
     outcome = F.when(F.col("is_blank"), "blank")
     if transactions is None:
-        traced = typed.withColumns({name: F.lit(None).cast(CAMPAIGN_FACT.columns[name]) for name in PAYMENT_COLUMNS})
+        unpaid = {name: F.lit(None).cast(CAMPAIGN_FACT.columns[name]) for name in PAYMENT_COLUMNS}
+        traced = _typed_and_flagged(redemptions).withColumns(unpaid)
         outcome = outcome.otherwise("fact")
     else:
-        traced = skew_join(typed, _payments(transactions), "receipt_no", "left")
+        traced = skew_join(redemptions, transactions, "receipt_no", "left", _typed_and_flagged, _payments)
         outcome = outcome.when(is_excluded("voucher_code", "voucher_value", exclusions), "excluded")
         outcome = outcome.when(F.expr(_HAS_AMOUNT), "fact").otherwise("no_amount")
     return _as_facts(traced.withColumn("outcome", outcome).drop("is_blank"))

@@ -256,7 +256,11 @@ def attach_shops(df: DataFrame, mapping: DataFrame, outlet: str = "outlet_name")
     The mapping grows with the chain, so it carries no broadcast hint. Spark broadcasts it while it is small,
     and beyond that the busiest outlets are salted. Finding those reads the outlet names, so pass stored rows.
     """
-    joined = skew_join(df.withColumn("campaign_name", name_key(outlet)), _outlet_rows(mapping), "campaign_name", "left")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("campaign_name", name_key(outlet))
+
+    joined = skew_join(df, _outlet_rows(mapping), "campaign_name", "left", prepare_left=keyed)
     return joined.drop("campaign_name").fillna("unmatched", ["method"])
 
 

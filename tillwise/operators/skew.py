@@ -7,7 +7,8 @@ compress to nothing, and it cannot split the right side of a left join. So the f
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ LEAST_HOT_ROWS = 2000
 PROBED_SHARE = 0.01
 
 # For each hot key, the number of tasks that its rows are spread over.
-Salts = Mapping[str, int]
+Salts = Mapping[str | None, int]
+Preparation = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(counted: DataFrame, key: str, rows: str) -> Salts:
@@ -34,8 +36,12 @@ def hot_keys(counted: DataFrame, key: str, rows: str) -> Salts:
     return {value: math.ceil(4 * tasks * share) for value, share in shares.items() if share >= HOT_SHARE}
 
 
-def _probe(df: DataFrame, key: str) -> Salts:
-    return hot_keys(df.select(key).sample(PROBED_SHARE, seed=0), key, str(round(1 / PROBED_SHARE)))
+def _as_given(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _probe(df: DataFrame, prepare: Preparation, key: str) -> Salts:
+    return hot_keys(prepare(df.sample(PROBED_SHARE, seed=0)), key, str(round(1 / PROBED_SHARE)))
 
 
 def _will_be_broadcast(df: DataFrame) -> bool:
@@ -44,12 +50,23 @@ def _will_be_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().analyzed().stats().sizeInBytes() <= int(number) * 1024 ** " kmgt".find(unit)
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An `inner` or `left` join on a text column that finds and salts the hot keys of both sides."""
-    if _will_be_broadcast(right) or (how == "inner" and _will_be_broadcast(left)):
-        return left.join(right, key, how)
-    hot = concurrently(left.sparkSession, lambda: _probe(left, key), lambda: _probe(right.dropna(subset=key), key))
-    return salted_join(left, right, key, how, *hot)
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    prepare_left: Preparation = _as_given,
+    prepare_right: Preparation = _as_given,
+) -> DataFrame:
+    """An `inner` or `left` join on a text column that finds and salts the hot keys of both sides.
+
+    Row-by-row steps that come before the join can be passed apart. Probing then spends them on few rows only.
+    """
+    sides = prepare_left(left), prepare_right(right)
+    if _will_be_broadcast(sides[1]) or (how == "inner" and _will_be_broadcast(sides[0])):
+        return salted_join(*sides, key, how, {}, {})
+    probes = partial(_probe, left, prepare_left, key), partial(_probe, right, prepare_right, key)
+    return salted_join(*sides, key, how, *concurrently(left.sparkSession, *probes))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Salts, hot_right: Salts) -> DataFrame:
@@ -58,7 +75,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_left:
     A row's salt is the partition that it comes from. Unlike a hash, that separates identical rows, and unlike
     a random number, it is the same when a lost task is run again.
     """
-    salts = []
+    salts, hot_right = [], {value: n for value, n in hot_right.items() if value is not None}
     if hot_left:
         left, right = _deal(left, right, key, hot_left, "_left_salt")
         salts.append("_left_salt")

@@ -105,11 +105,11 @@ def load_facts(redemptions: DataFrame, transactions: DataFrame | None, cleaned:
     """Write the fact table, its CSV export, and a report of the rows that each rule removed.
 
     The rows are counted as they pass on their way to the table, so the report costs no second join.
-    Each file is sorted by month and source, which lets a selection of those skip most of its pages.
+    Each file is sorted by month, which lets a selection of months skip most of its pages.
     """
     outcomes = Observation()
     traced = trace_redemptions(redemptions, transactions).observe(outcomes, *outcome_counts())
-    facts = store_facts(surviving_facts(traced).sortWithinPartitions("month_start", "campaign_source"), cleaned)
+    facts = store_facts(surviving_facts(traced).sortWithinPartitions("month_start"), cleaned)
     counts = (F.lit(n).cast("bigint").alias(name) for name, n in outcomes.get.items())
     report = redemptions.agg(F.count("*").alias("rows_read"), *counts)
     concurrently(
