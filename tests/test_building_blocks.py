@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from fractions import Fraction
 from statistics import NormalDist, median
 
 import numpy as np
@@ -88,7 +89,10 @@ def test_exact_quantiles_of_awkward_columns(spark):
     found = exact_quantiles(df.selectExpr("*", "double(NULL) AS empty"), [*columns, "empty"], probabilities)
     assert found.pop("empty") == [None] * 6
     for name, values in columns.items():
-        assert found[name] == pytest.approx(np.quantile(values[np.isfinite(values)], probabilities), rel=1e-14, abs=0)
+        ordered = [Fraction(value) for value in np.sort(values[np.isfinite(values)])]
+        places = [Fraction(str(p)) * (len(ordered) - 1) for p in probabilities]
+        exact = [float(ordered[math.floor(at)] * (1 - at % 1) + ordered[math.ceil(at)] * (at % 1)) for at in places]
+        assert found[name] == pytest.approx(exact, rel=1e-14, abs=0)
 
 
 def test_ranks_among_integers_beyond_double_precision(spark):
