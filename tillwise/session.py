@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.errors import MissingInput
 
 # Split a hot join key sooner than Spark would, and even where a later aggregation could reuse the join's partitioning.
+# Hand files and long texts to Python in small batches, since they grow several times over once decoded.
 RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_SETTINGS = {
