@@ -18,3 +18,9 @@ def odd_numbers(count: int, seed: int = 0) -> np.ndarray:
 def run_hashes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A hash of every run of `len(weights)` consecutive words: the weighted sum of their hashes, modulo 2**64."""
     return np.correlate(hashes, weights) if len(hashes) >= len(weights) > 0 else hashes[:0]
+
+
+def shingle_hashes(text: bytes, weights: np.ndarray) -> np.ndarray:
+    """The sorted hashes of a text's distinct runs of `len(weights)` words. A shorter text is a single run."""
+    hashes = word_hashes(text)
+    return np.unique(run_hashes(hashes, weights[: len(hashes)])) if len(hashes) else np.zeros(1, np.int64)

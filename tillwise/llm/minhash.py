@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import numpy as np
 
-from tillwise.llm.hashing import odd_numbers, run_hashes, word_hashes
+from tillwise.llm.hashing import odd_numbers, shingle_hashes
 
 HASHES = 160
 HASHES_PER_STEP = 32
@@ -28,9 +28,7 @@ class MinHasher:
         self._needed = {compared: fewest_matches(compared, threshold, tolerance) for compared in steps}
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The hashes of the text's distinct shingles. A text shorter than a shingle is one."""
-        hashes = word_hashes(text)
-        return np.unique(run_hashes(hashes, self._weights[: len(hashes)])) if len(hashes) else np.zeros(1, np.int64)
+        return shingle_hashes(text, self._weights)
 
     def signature(self, shingles: np.ndarray) -> bytes:
         """Sixteen bits of the first shingle under each of `HASHES` random orders."""

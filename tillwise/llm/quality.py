@@ -61,6 +61,7 @@ RULES = (
     Rule("letters", "n_letters", "word_chars", low=0.5),
     Rule("stop_words", "n_stop_words", "n_words", low=0.02, min_base=50),
     Rule("repeated_words", "n_repeat_words", "n_words", high=0.3),
+    Rule("stutter", "n_echo_words", "n_words", high=0.5),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5, min_base=5),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", high=0.9, min_base=5),
     Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", high=0.3, min_base=5),
@@ -102,6 +103,7 @@ def _measures(text: Column, tokens: Column, lines: Column, stop_words: Collectio
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(tokens),
+        "n_echo_words": F.size(F.filter(tokens, lambda word, index: word == F.get(tokens, index - 1))),
         "n_letters": F.length(F.regexp_replace(text, r"\P{L}+", "")),
         "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(spellings))),
         "n_lines": F.size(lines),

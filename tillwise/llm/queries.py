@@ -49,12 +49,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return piece_index(pack_documents(read_table(spark, folder, "documents")))
-
-
-def piece_index(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.selectExpr(
+    return pack_documents(read_table(spark, folder, "documents")).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "copy"
     )
 

@@ -5,6 +5,7 @@
 3. Its posterior labels train a logistic regression on words and stems, which alone gives the score.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,17 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import digest, whole_text
+from tillwise.llm.corpus import whole_text
+from tillwise.llm.hashing import odd_numbers, shingle_hashes
 from tillwise.llm.label_model import LabelModel, fit_label_model, sigmoid
-from tillwise.llm.voters import SEED_VOTERS, TERM_KINDS, Voter, mined_voters, telling_terms, terms_of, votes_of
+from tillwise.llm.voters import SEED_VOTERS, Voter, mined_voters, telling_terms, terms_of, votes_of
 from tillwise.llm.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 MAX_EXAMPLES = 20_000
-# Bounds the vote patterns, whose counts are collected, by 2 to this power.
-MAX_VOTERS = 18
+# With the five mined voters, this bounds the vote patterns, whose counts are collected, by about a million.
+MAX_VOTERS = 15
 # The classifier's penalties on the sum of the weights' sizes and of half their squares.
-LASSO, RIDGE = 0.05, 0.01
-MAX_SWEEPS = 200
+LASSO, RIDGE = 0.2, 0.02
+CONVERGED_WITHIN = 0.01
+MAX_SWEEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -59,12 +64,13 @@ def fit_toxicity(
     """Learn a classifier from the votes on `docs`, and from `labels` (`doc_id`, `toxic` 0 or 1) where given.
 
     The label model covers all documents. Lexicons and the classifier are fitted on a sample: at most `max_examples`
-    labelled documents, and about as many others, chosen by hash. Equal texts are one example.
+    labelled documents, and about as many others, chosen by hash. Copies and most near copies are one example.
 
-    Labels with a null id or value, or without a document, are ignored. Where labels disagree, toxic wins.
+    Labels with a null id or value, or whose id has no text or several, are ignored. Where the labels of an id
+    disagree, toxic wins. Without any toxic label or vote, every score is near 0.
     """
-    if len(voters) + len(TERM_KINDS) > MAX_VOTERS:
-        raise ValueError(f"at most {MAX_VOTERS - len(TERM_KINDS)} voters can be given: {len(voters)}")
+    if len(voters) > MAX_VOTERS:
+        raise ValueError(f"at most {MAX_VOTERS} voters can be given: {len(voters)}")
     with Workspace(docs.sparkSession) as work:
         rows = _with_labels(docs, labels, max_examples, work)
         examples = work.store(_examples(rows, docs.count(), max_examples))
@@ -103,9 +109,18 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, max_examples: int, w
 
 
 def _examples(rows: DataFrame, row_count: int, max_examples: int) -> DataFrame:
+    """Of the sampled texts that share their smallest shingle hash, one is the example, a labelled one if possible."""
+    weights = odd_numbers(5)
+
+    @F.arrow_udf("long")
+    def smallest_shingle(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_hashes(text.as_py(), weights)[0] for text in texts], pa.int64())
+
     drawn = F.pmod(F.xxhash64("text"), max(row_count, 1)) < max_examples
-    chosen = rows.where(F.col("toxic").isNotNull() | drawn).groupBy(digest(F.col("text")).alias("digest"))
-    return chosen.agg(F.any_value("text").alias("text"), F.max("toxic").alias("toxic"))
+    sample = rows.where(F.col("toxic").isNotNull() | drawn)
+    chosen = F.expr("max_by(struct(text, toxic), struct(toxic IS NOT NULL, xxhash64(text), toxic)) AS chosen")
+    grouped = sample.groupBy(smallest_shingle(F.col("text").cast("binary")).alias("example"))
+    return grouped.agg(chosen).select("example", "chosen.*")
 
 
 def _unpacked(bits: pa.Array, voters: int) -> np.ndarray:
@@ -136,7 +151,7 @@ def fit_logistic(holders: list[np.ndarray], counts: np.ndarray, positives: np.nd
     """The intercept and weights of a penalised logistic regression on 0/1 features, by coordinate descent.
 
     `holders[feature]` lists the rows that have it. A row stands for `counts` examples, of which `positives` are
-    positive. One made-up negative example keeps the intercept finite.
+    positive. A prior worth one example keeps the intercept finite.
     """
     holders = [np.arange(len(counts) + 1), *holders]
     counts, positives = np.append(counts, 1.0), np.append(positives, 0.01)
@@ -153,6 +168,8 @@ def fit_logistic(holders: list[np.ndarray], counts: np.ndarray, positives: np.nd
             weights[feature] += move
             log_odds[rows] += move
             largest_move = max(largest_move, abs(move))
-        if largest_move < 1e-3:
+        if largest_move < CONVERGED_WITHIN:
             break
+    else:
+        log.warning("the classifier's weights still moved after %d sweeps", MAX_SWEEPS)
     return weights

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A term is a lower-cased word, or its first letters followed by one star for the shortest stem and two for the next.
 STEM_LENGTHS = (4, 5)
-TERM_KINDS = ("words", "short_stems", "long_stems")
 # A mined term occurs in at least this many toxic examples, which make at least this share of the examples with it.
 MIN_SUPPORT = 3
-MIN_PRECISION = 0.8
+MIN_PRECISION = 0.7
+TERMS_PER_EXAMPLE = 4
 MAX_MINED_TERMS = 2000
 
 _WORD = re.compile(r"\w+")
@@ -23,10 +23,11 @@ _WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes "toxic" on a text that has one of its `terms` or matches its RE2 `pattern`, and abstains otherwise."""
+    """Votes "toxic" on a text that has `min_terms` of its `terms` or matches its RE2 `pattern`, and else abstains."""
 
     name: str
     terms: frozenset[str] = frozenset()
+    min_terms: int = 1
     pattern: str | None = None
 
 
@@ -63,7 +64,7 @@ def votes_of(text: Column, voters: Sequence[Voter]) -> Column:
     @F.arrow_udf("long")
     def vote(texts: pa.Array) -> pa.Array:
         term_sets = (terms_of(text.as_py()) for text in texts)
-        fired = np.array([[not voter.terms.isdisjoint(terms) for voter in voters] for terms in term_sets])
+        fired = np.array([[len(voter.terms & terms) >= voter.min_terms for voter in voters] for terms in term_sets])
         for number, voter in enumerate(voters):
             if voter.pattern:
                 fired[:, number] |= pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)
@@ -73,10 +74,10 @@ def votes_of(text: Column, voters: Sequence[Voter]) -> Column:
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
-    """The terms that mark toxic `examples` (`digest`, `text`, and `toxic` from 0 to 1), at most `MAX_MINED_TERMS`.
+    """The terms that mark toxic `examples` (`example`, `text`, and `toxic` from 0 to 1), at most `MAX_MINED_TERMS`.
 
-    Each toxic example names only its best-supported term of each kind. Otherwise every rare word of a much-copied
-    toxic text would seem toxic too.
+    Each toxic example names only its few best-supported terms of each kind. Otherwise every rare word of a
+    much-quoted toxic text would seem toxic too.
     """
 
     @F.arrow_udf("array<string>")
@@ -84,21 +85,26 @@ def telling_terms(examples: DataFrame) -> list[str]:
         return pa.concat_arrays([pa.array([list(terms_of(text.as_py()))], pa.list_(pa.string())) for text in texts])
 
     def occurrences(rows: DataFrame) -> DataFrame:
-        return rows.select("digest", "toxic", F.explode_outer(listed("text")).alias("term"))
+        return rows.select("example", "toxic", F.explode_outer(listed("text")).alias("term"))
 
-    counts = occurrences(examples).groupBy("term").agg(F.count_if(F.col("toxic") > 0.5).alias("support"), F.count("*").alias("n"))
-    strong = counts.where((F.col("support") >= MIN_SUPPORT) & (F.col("support") >= MIN_PRECISION * F.col("n")))
+    counts = occurrences(examples).groupBy("term").agg(F.expr("count_if(toxic > 0.5) AS support"), F.expr("count(*) AS n"))
+    strong = counts.where(f"support >= {MIN_SUPPORT} AND support >= {MIN_PRECISION} * n")
     offered = occurrences(examples.where("toxic > 0.5")).join(strong, "term")
-    merit = F.expr("support - 3 * (n - support)")
-    named = offered.groupBy("digest", F.regexp_count("term", F.lit(r"\*"))).agg(F.max_by("term", F.struct(merit, "term")).alias("term"))
+    of_a_kind = Window.partitionBy("example", F.regexp_count("term", F.lit(r"\*")))
+    place = F.row_number().over(of_a_kind.orderBy(F.expr("3 * (n - support) - support"), "term"))
+    named = offered.withColumn("place", place).where(F.col("place") <= TERMS_PER_EXAMPLE)
     ranked = named.groupBy("term").count().orderBy(F.desc("count"), "term").limit(MAX_MINED_TERMS)
     return [row["term"] for row in ranked.collect()]
 
 
 def mined_voters(examples: DataFrame) -> list[Voter]:
-    """One lexicon voter for each kind of term."""
+    """A lexicon voter for each kind of term, and two that want several words, as one alone may be innocent."""
     terms = telling_terms(examples)
+    words, short_stems, long_stems = (frozenset(t for t in terms if t.count("*") == stars) for stars in range(3))
     return [
-        Voter(f"mined_{kind}", frozenset(term for term in terms if term.count("*") == stars))
-        for stars, kind in enumerate(TERM_KINDS)
+        Voter("mined_word", words),
+        Voter("two_mined_words", words, min_terms=2),
+        Voter("three_mined_words", words, min_terms=3),
+        Voter("mined_short_stem", short_stems),
+        Voter("mined_long_stem", long_stems),
     ]
