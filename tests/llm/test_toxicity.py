@@ -12,6 +12,7 @@ from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus,
 from tillwise.llm import queries
 from tillwise.llm.label_model import fit_label_model
 from tillwise.llm.toxicity import fit_toxicity
+from tillwise.llm.voters import terms_of
 
 
 def is_held_out(doc_id):
@@ -37,7 +38,7 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark,
     insults = ["idiot", "pathetic", "scum", "zorgle"]
     texts = [f"{prose(chance, 30)} {' '.join(chance.sample(insults, 3 * (n % 5 == 0)))}" for n in range(600)]
     model = fit_toxicity(corpus(spark, [*enumerate(texts), *odd_docs]))
-    assert model.weights["zorgle"] > 0
+    assert sum(model.weights.get(term, 0) for term in terms_of("zorgle")) > 1
 
     at_the_end = (1, f"{prose(chance, 50_000)} Pathetic, IDIOT scum!")
     rows = model.score(corpus(spark, [*odd_docs, at_the_end])).collect()

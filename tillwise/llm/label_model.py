@@ -1,8 +1,9 @@
 """A generative model of how voters fire, which turns their votes into the probability of a label.
 
 Given the hidden label, a voter fires with a chance that may also depend on one other voter, its parent. The parents
-form the tree that captures the most dependence (Chow and Liu, 1968), so voters that echo each other are not counted as
-independent witnesses. Expectation-maximisation fits the tree and the chances to the counts of the vote patterns.
+form the forest that captures the most dependence (Chow and Liu, 1968), so voters that echo each other are not counted
+as independent witnesses. Only a clear, positive correlation earns a link; with every link allowed, the votes could be
+explained without the label. Expectation-maximisation fits the forest and the chances to the counts of vote patterns.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ PRIOR_FIRE_RATES = np.array([0.01, 0.5])
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`fire_chances[voter, label, parent fired]` drive the model. The root of the tree has the parent -1.
+    """`fire_chances[voter, label, parent fired]` drive the model. A voter without a parent has -1 in `parents`.
 
     `accuracies` holds, for each voter, the chance of a positive label where it fires. `correlations` holds those
     between voters that remain once the label is known.
@@ -57,13 +58,15 @@ def _most_likely_model(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     """`mass[label, row]` is how many documents with the row's votes are believed to have the label."""
     states = np.stack([1 - votes, votes], axis=2).astype(float)
     joint = np.einsum("yn,nia,njb->yijab", mass, states, states, optimize=True)
-    parents = _heaviest_tree(_dependence(joint))
+    firings = mass @ votes
+    by_chance = firings[:, :, None] * firings[:, None] / (mass.sum(axis=1) + 1e-9)[:, None, None]
+    covariance = (joint[..., 1, 1] - by_chance).sum(axis=0)
+    spread = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
+    # A link adds two chances to the model, for which the Bayesian information criterion charges log(documents).
+    parents = _heaviest_forest(np.where(covariance > 0, _dependence(joint) - np.log1p(mass.sum()), 0))
     under = _parent_votes(votes, parents)
     under = np.stack([1 - under, under], axis=2)
     fired, cases = np.einsum("yn,ni,nip->iyp", mass, votes, under), np.einsum("yn,nip->iyp", mass, under)
-    firings = mass @ votes
-    covariance = (joint[..., 1, 1] - firings[:, :, None] * firings[:, None] / (mass.sum(axis=1) + 1e-9)[:, None, None]).sum(0)
-    spread = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
     return LabelModel(
         positive_share=(mass[1].sum() + 0.1) / (mass.sum() + 1),
         parents=parents,
@@ -80,12 +83,12 @@ def _dependence(joint: np.ndarray) -> np.ndarray:
     return (joint * np.log(joint / expected)).sum((0, 3, 4))
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
     parents, inside = np.full(len(weights), -1), np.arange(len(weights)) == 0
     while not inside.all():
         crossing = np.where(inside[:, None] & ~inside, weights, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if weights[parent, child] > 0 else -1, True
     return parents
 
 

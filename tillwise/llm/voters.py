@@ -15,7 +15,9 @@ STEM_LENGTHS = (4, 5)
 # A mined term occurs in at least this many toxic examples, which make at least this share of the examples with it.
 MIN_SUPPORT = 3
 MIN_PRECISION = 0.7
+# An example names at most this many terms of a kind, and none with less than this share of its best one's merit.
 TERMS_PER_EXAMPLE = 4
+MIN_RELATIVE_MERIT = 1 / 3
 MAX_MINED_TERMS = 2000
 
 _WORD = re.compile(r"\w+")
@@ -77,7 +79,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
     """The terms that mark toxic `examples` (`example`, `text`, and `toxic` from 0 to 1), at most `MAX_MINED_TERMS`.
 
     Each toxic example names only its few best-supported terms of each kind. Otherwise every rare word of a
-    much-quoted toxic text would seem toxic too.
+    much-quoted toxic text would seem toxic too, and so would words that occur in toxic texts by chance.
     """
 
     @F.arrow_udf("array<string>")
@@ -90,9 +92,11 @@ def telling_terms(examples: DataFrame) -> list[str]:
     counts = occurrences(examples).groupBy("term").agg(F.expr("count_if(toxic > 0.5) AS support"), F.expr("count(*) AS n"))
     strong = counts.where(f"support >= {MIN_SUPPORT} AND support >= {MIN_PRECISION} * n")
     offered = occurrences(examples.where("toxic > 0.5")).join(strong, "term")
+    offered = offered.selectExpr("example", "term", "support - 2 * (n - support) AS merit")
     of_a_kind = Window.partitionBy("example", F.regexp_count("term", F.lit(r"\*")))
-    place = F.row_number().over(of_a_kind.orderBy(F.expr("3 * (n - support) - support"), "term"))
-    named = offered.withColumn("place", place).where(F.col("place") <= TERMS_PER_EXAMPLE)
+    by_merit = of_a_kind.orderBy(F.desc("merit"), "term")
+    placed = offered.withColumns({"place": F.row_number().over(by_merit), "best": F.first("merit").over(by_merit)})
+    named = placed.where(f"place <= {TERMS_PER_EXAMPLE} AND merit >= {MIN_RELATIVE_MERIT} * best")
     ranked = named.groupBy("term").count().orderBy(F.desc("count"), "term").limit(MAX_MINED_TERMS)
     return [row["term"] for row in ranked.collect()]
 
