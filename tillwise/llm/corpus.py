@@ -1,6 +1,8 @@
 """Reading a corpus, and the column expressions that the operators share."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,24 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def split_at_spaces(text: Column) -> Column:
+    """The words, and an empty text wherever white space is doubled or at an end.
+
+    Splitting at a plain space is several times faster than at a pattern, and few texts need one.
+    """
+    has_rare_space = reduce(or_, (text.contains(space) for space in "\t\v\f\r"))
+    without_line_feeds = F.replace(text, F.lit("\n"), F.lit(" "))
+    spaced = F.when(has_rare_space, F.regexp_replace(text, r"\s", " ")).otherwise(without_line_feeds)
+    return F.split(spaced, " ")
+
+
 def words(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"\s+"), "")
+    return F.array_remove(split_at_spaces(text), "")
+
+
+def has_word(text: Column) -> Column:
+    """Most texts show it by their first character."""
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def digest(text: Column) -> Column:

@@ -9,17 +9,23 @@ room for the overlap it needs. None of these filters can lose a match.
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import IDENTITY, identity, whole_row, whole_text, words
+from tillwise.llm.corpus import IDENTITY, has_word, identity, split_at_spaces, whole_row, whole_text, words
 from tillwise.llm.workspace import Workspace
 from tillwise.session import stage
 
-# Words are counted by hash in this many cells, so that the table of counts has a fixed size: one byte for each.
-RARITY_CELLS = 2**20
+# Words are counted by hash in 2**RARITY_BITS cells, so that the table of counts, which every task gets, is 1 MB.
+RARITY_BITS = 20
 # From this many distinct words on, a line's bitmap has 128 bits instead of 64.
 WIDE_BITMAP_FROM = 64
+# Long lines fill any bitmap. So for every so many words, a prefix has one more, and lines must meet on one more.
+WORDS_PER_WITNESS = 100
+# These shape the shortcut through crowds of near copies. Whatever it leaves open goes through the full join.
+SMALLEST_CROWD = 8
+CROWD_PER_TASK = 50_000
+NEIGHBOURS_TRIED = 48
 
 # Two hashes that together stand for a line's text.
 _LINE = ["key", "tag"]
@@ -41,9 +47,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
     bar = Fraction(threshold).limit_denominator(10_000)
     with Workspace(docs.sparkSession) as work:
         lines = work.store_bucketed(_sketched(_first_occurrences(docs), _frequency_levels(docs), bar), *_LINE)
-        followers = work.store(_later_of_matches(_pairs_with_leader(lines, bar), lines, bar))
+        followers = work.store(_later_of_matches(_pairs_in_crowds(lines, bar, work), lines, bar))
         shares = [work.store(_prefix_pairs(lines, followers, bar, share, passes)) for share in range(passes)]
-        later = followers.union(_later_of_matches(reduce(DataFrame.union, shares).distinct(), lines, bar))
+        candidates = reduce(DataFrame.union, shares).groupBy(*shares[0].columns).count().where("count >= needed")
+        later = followers.union(_later_of_matches(candidates.drop("count", "needed"), lines, bar))
         staying = lines.join(later, _LINE, "left_anti").select("place.*")
         kept = stage(staying.groupBy(*IDENTITY).agg(F.collect_list("line_no").alias("kept")))
     return _keep_lines(docs, kept)
@@ -51,14 +58,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
     """Each distinct line with a word, and its first `place`. Copies combine before the shuffle."""
-    lines = docs.select(*identity(), F.split(whole_text(), "\n").alias("lines"))
-    lines = lines.select(*IDENTITY, F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
+    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
+    lines = docs.select(*identity(), "text").select(*IDENTITY, numbered).where(has_word(F.col("line")))
     first = F.min(F.struct(F.struct(*IDENTITY, "line_no").alias("place"), "line")).alias("first")
     return lines.groupBy(F.xxhash64("line").alias("key"), F.hash("line").alias("tag")).agg(first)
 
 
-def _cell(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(RARITY_CELLS - 1)
+def _cell(word_hash: Column) -> Column:
+    """The word's place in the table of levels. As in any substring, places 0 and 1 are both the first."""
+    return F.shiftrightunsigned(word_hash, 32 - RARITY_BITS)
 
 
 def _frequency_levels(docs: DataFrame) -> Column:
@@ -67,42 +75,54 @@ def _frequency_levels(docs: DataFrame) -> Column:
     Words that share a cell seem commoner than they are. That costs comparisons but no match, since the filters
     hold for any order of words that all lines share.
     """
-    counts = docs.select(F.explode(words(whole_text())).alias("word")).groupBy(_cell(F.col("word")).alias("cell")).count()
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    levels = bytearray(RARITY_CELLS)
-    for _, entries in counts.groupBy(F.col("cell") % 1024).agg(F.collect_list(F.col("cell") * 128 + level)).collect():
-        for entry in entries:
-            levels[entry // 128] = entry % 128
+    occurrences = docs.select(F.explode(split_at_spaces(whole_text())).alias("word"))
+    counts = occurrences.groupBy(_cell(F.hash("word")).alias("cell")).count()
+    entries = F.expr("collect_list(cell * 64 + least(floor(1.5 * log2(count)), 63))")
+    levels = bytearray(2**RARITY_BITS)
+    for _, run in counts.groupBy(F.col("cell") % 1024).agg(entries).collect():
+        for entry in run:
+            levels[max(entry // 64 - 1, 0)] = entry % 64
     return F.lit(bytes(levels))
 
 
 def _sketched(lines: DataFrame, levels: Column, bar: Fraction) -> DataFrame:
-    """Add what the filters need: the number of distinct words, the prefix and the bitmap."""
+    """Add what the filters need: the number of distinct words, the prefix and the bitmap.
 
-    def token(word: Column) -> Column:
-        """A number that stands for the word and sorts rare words first."""
-        level = F.ascii(F.substring(levels, _cell(word) + 1, 1).cast("string")).cast("long")
-        return F.coalesce(F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8)), F.lit(0))
+    Words with the same hash only make lines look more alike, so short hashes cost comparisons but no match.
+    """
 
-    tokens = F.sort_array(F.array_distinct(F.transform(words(F.col("first.line")), token)))
-    size = F.size("tokens").cast("long")
-    return lines.select(*_LINE, "first.*", tokens.alias("tokens")).select(
+    def token(word_hash: Column) -> Column:
+        """A number that stands for the word and sorts rare words first."""
+        level = F.ascii(F.substring(levels, _cell(word_hash), 1).cast("string"))
+        return F.shiftleft(level, 25).bitwiseOR(word_hash.bitwiseAND(2**25 - 1))
+
+    size = F.col("size")
+    split = lines.select(*_LINE, "first.*", F.array_distinct(words(F.col("first.line"))).alias("words"))
+    hashes = F.transform("words", lambda word: F.hash(word))
+    hashed = split.withColumns({"hashes": hashes, "size": F.size("words").cast("long")})
+    return hashed.select(
         *_LINE,
         "place",
         "line",
-        size.alias("size"),
-        F.transform(F.slice("tokens", 1, _prefix_length(size, bar)), lambda value: F.hash(value)).alias("prefix"),
-        F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))").alias("bits"),
+        "size",
+        F.slice(F.sort_array(F.transform("hashes", token)), 1, _prefix_length(size, bar)).alias("prefix"),
+        F.expr("aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, h))").alias("bits"),
         F.when(
             size >= WIDE_BITMAP_FROM,
-            F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(shiftright(t, 6) & 1, int(t & 63)))"),
+            F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits))"),
         ).alias("upper_bits"),
     )
 
 
 def _prefix_length(size: Column, overlap: Fraction) -> Column:
-    """A set that shares at least `overlap` of its words with another shares one of this many first words."""
-    return (F.floor(size * (overlap.denominator - overlap.numerator) / overlap.denominator) + 1).cast("int")
+    """A set that shares at least `overlap` of its words with another has `_witnesses` of them among this many first."""
+    unshared = F.floor(size * (overlap.denominator - overlap.numerator) / overlap.denominator)
+    return (unshared + _witnesses(size)).cast("int")
+
+
+def _witnesses(size: Column) -> Column:
+    """On how many words two lines of at least this size must meet."""
+    return 1 + F.floor(size / WORDS_PER_WITNESS)
 
 
 def _may_match(bar: Fraction) -> Column:
@@ -121,61 +141,68 @@ def _may_match(bar: Fraction) -> Column:
     )
 
 
-def _as_pairs(joined: DataFrame) -> DataFrame:
-    return joined.selectExpr("a.key", "a.tag", "b.key AS other_key", "b.tag AS other_tag")
+def _as_pairs(joined: DataFrame, *further: Column) -> DataFrame:
+    other = F.col("b.key").alias("other_key"), F.col("b.tag").alias("other_tag")
+    return joined.select("a.key", "a.tag", *other, *further)
 
 
-def _pairs_with_leader(lines: DataFrame, bar: Fraction) -> DataFrame:
-    """Pair each line with the first line that has its size and the same last word in its prefix.
+def _pairs_in_crowds(lines: DataFrame, bar: Fraction, work: Workspace) -> DataFrame:
+    """Pair each line of a crowd with the most promising of the lines just before it there.
 
-    One earlier match settles a line. So this settles most of a crowd of near copies with one comparison each, and
-    the join that follows never compares these *followers* with each other.
+    A crowd is many lines with the same size and the same last word in their prefix, as near copies mostly have. One
+    earlier match settles a line, and the join that follows never compares these *followers* with each other.
     """
     sketch = F.struct("place", *_LINE, "size", "bits", "upper_bits")
-    members = lines.select(F.xxhash64("size", F.element_at("prefix", -1)).alias("crowd"), sketch.alias("a"))
-    leaders = members.groupBy("crowd").agg(F.min("a").alias("b"), F.count("*").alias("members")).where("members > 1")
-    return _as_pairs(members.join(leaders, "crowd").where(F.expr("a.key != b.key") & _may_match(bar)))
+    everyone = lines.select(F.xxhash64("size", F.element_at("prefix", -1)).alias("crowd"), sketch.alias("a"))
+    crowds = work.store(everyone.groupBy("crowd").count().where(F.col("count") >= SMALLEST_CROWD))
+    lane = Window.partitionBy("crowd", F.pmod("a.key", F.ceil(F.col("count") / CROWD_PER_TASK))).orderBy("a.place")
+    before = F.collect_list("a").over(lane.rowsBetween(-NEIGHBOURS_TRIED, -1))
+    members = everyone.join(crowds, "crowd").select("a", before.alias("before"))
+    nearest = "inline(array(array_min(transform(before, b -> (bit_count(a.bits ^ b.bits) AS distance, b AS b)))))"
+    return _as_pairs(members.selectExpr("a", nearest).where(_may_match(bar)))
 
 
 def _prefix_pairs(lines: DataFrame, followers: DataFrame, bar: Fraction, share: int, shares: int) -> DataFrame:
-    """The pairs that meet on a word of one share of the vocabulary and pass all filters.
+    """The pairs that pass all filters, once for each word of one share of the vocabulary that they meet on.
 
     Of two unsettled lines the shorter one is `b`. More of its words must be shared, so a shorter prefix will do.
+    A follower is only ever `b`, and carries its `order` so that it meets only lines that may come after it.
     """
     flagged = lines.join(followers.withColumn("settled", F.lit(True)).hint("shuffle_hash"), _LINE, "left")
 
-    def postings(rows: DataFrame, prefix: Column) -> DataFrame:
-        sketch = (*_LINE, "place.order", "size", "bits", "upper_bits", "settled")
+    def postings(rows: DataFrame, prefix: Column, order: Column) -> DataFrame:
+        sketch = (*_LINE, order.alias("order"), "size", "bits", "upper_bits")
         listed = rows.select(*sketch, F.posexplode(prefix).alias("position", "token"))
         return listed.where(F.pmod("token", shares) == share)
 
-    short_prefix = F.slice("prefix", 1, _prefix_length(F.col("size"), 2 * bar / (1 + bar)))
-    probes = postings(flagged.where("settled IS NULL"), F.col("prefix"))
-    index = postings(flagged, F.when(F.col("settled"), F.col("prefix")).otherwise(short_prefix))
-    once = F.expr("if(b.settled, b.order <= a.order, b.size < a.size OR b.size = a.size AND b.key < a.key)")
-    positional = F.expr(
-        f"least(a.size - a.position, b.size - b.position) * {bar.numerator + bar.denominator}"
-        f" >= (a.size + b.size) * {bar.numerator}"
-    )
-    meet = F.expr("a.token = b.token") & positional & _may_match(bar) & once
-    return _as_pairs(probes.alias("a").join(index.alias("b"), meet))
+    settled, prefix, order = F.col("settled"), F.col("prefix"), F.col("place.order")
+    short_prefix = F.slice(prefix, 1, _prefix_length(F.col("size"), 2 * bar / (1 + bar)))
+    probes = postings(flagged.where(settled.isNull()), prefix, order)
+    index = postings(flagged, F.when(settled, prefix).otherwise(short_prefix), F.when(settled, order))
+    once = F.expr("coalesce(b.order <= a.order, b.size < a.size OR b.size = a.size AND b.key < a.key)")
+    witnesses = _witnesses(F.least("a.size", "b.size"))
+    most_shared = F.expr("least(a.size - a.position, b.size - b.position)") + witnesses - 1
+    positional = most_shared * (bar.numerator + bar.denominator) >= F.expr("a.size + b.size") * bar.numerator
+    meet = F.expr("a.token = b.token") & once & _may_match(bar) & positional
+    needed = F.least(witnesses, F.floor(F.col("a.size") * float(bar))).alias("needed")
+    return _as_pairs(probes.alias("a").join(index.alias("b"), meet), needed)
 
 
 def _later_of_matches(pairs: DataFrame, lines: DataFrame, bar: Fraction) -> DataFrame:
-    """Verify the pairs on their words, and return the later line of each that matches."""
-    texts = lines.select(*_LINE, "place", "line")
-    others = texts.toDF("other_key", "other_tag", "other_place", "other_line")
-    both = pairs.hint("shuffle_hash").join(texts, _LINE).hint("shuffle_hash").join(others, ["other_key", "other_tag"])
-    own, other = words(F.col("line")), words(F.col("other_line"))
-    shared, union = (F.size(combine(own, other)).cast("long") for combine in (F.array_intersect, F.array_union))
-    matches = both.where(shared * bar.denominator >= union * bar.numerator)
-    return matches.selectExpr(*(f"if(place > other_place, {name}, other_{name}) AS {name}" for name in _LINE)).distinct()
+    """Verify distinct pairs on their words, and return the later line of each that matches."""
+    ends = pairs.selectExpr("struct(*) AS pair", "stack(2, key, tag, other_key, other_tag) AS (key, tag)")
+    end = F.struct("place", *_LINE, "size", "line").alias("end")
+    fetched = ends.hint("shuffle_hash").join(lines, _LINE).select("pair", end)
+    both = fetched.groupBy("pair").agg(F.min("end").alias("earlier"), F.max("end").alias("later"))
+    shared = F.size(F.array_intersect(words(F.col("earlier.line")), words(F.col("later.line")))).cast("long")
+    is_match = shared * (bar.numerator + bar.denominator) >= F.expr("earlier.size + later.size") * bar.numerator
+    return both.where(is_match).select("later.key", "later.tag").distinct()
 
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     rows = docs.select(whole_row(), *identity()).join(kept.hint("shuffle_hash"), IDENTITY, "left")
     rows = rows.select("row", "kept", F.split(F.col("row.text").cast("string"), "\n").alias("lines"))
-    wordless = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(r"\S"), number)))
+    wordless = F.array_compact(F.transform("lines", lambda line, number: F.when(~has_word(line), number)))
     rows = rows.withColumn("kept", F.sort_array(F.concat(F.coalesce("kept", F.array()), wordless)))
     text = F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "kept"))

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.session import apply_defaults, fresh_folder, locate
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COMPACT_AND_QUICK = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 class Workspace:
@@ -34,7 +39,11 @@ class Workspace:
         file_system.delete(created, True)
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Write the rows, and return them as written."""
+        """Write the rows, and return them as written.
+
+        Do this to an aggregate before joining it back to rows with a hot key. Spark splits such a key only in a join
+        whose sides both come straight from a shuffle.
+        """
         path = f"{self._folder}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
@@ -43,6 +52,6 @@ class Workspace:
         """Write an aggregate by `keys` so that later joins on them need not shuffle it again."""
         table = f"workspace_{uuid.uuid4().hex}"
         self._tables.append(table)
-        writer = df.write.format("parquet").options(path=f"{self._folder}/{table}", compression="zstd")
+        writer = df.write.format("parquet").options(path=f"{self._folder}/{table}", **_COMPACT_AND_QUICK)
         writer.bucketBy(int(self._spark.conf.get("spark.sql.shuffle.partitions")), *keys).saveAsTable(table)
         return self._spark.table(table)
