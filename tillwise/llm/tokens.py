@@ -1,6 +1,7 @@
 """Token ids of many texts at once, for use inside tasks."""
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,17 @@ MAX_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 # A vocabulary entry that closes a sentence, perhaps with quotes, brackets and an end-of-word mark.
 _SENTENCE_END = re.compile(r"""[.!?。]["')\]]*(</w>)?$""")
-_PROBE = "It's one,  two\tand\n\nthree . 4 5 "
+# Texts that show whether a tokenizer ignores white space, and whether it also ignores case and splits off stops.
+_SPACING_PROBE = "It's one,  two\tand\n\nthree . 4 5 "
+_SPELLING_PROBES = "One, TWO. Café, etc. I.", "one , two . café , etc . i ."
 
 
 class Encoder:
     """Gives the ids of a `tokenizers` tokenizer, without special tokens.
 
     If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is then encoded once
-    and remembered, which is several times faster. Other tokenizers get whole texts.
+    and remembered, which is several times faster. If it also lower-cases and splits off punctuation, `Word,` and
+    `word` are one word to it. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,7 +32,8 @@ class Encoder:
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self.sentence_ends = np.array([number for token, number in vocabulary.items() if _SENTENCE_END.search(token)])
-        self._by_word = self._whole(_PROBE) == [number for word in _PROBE.split() for number in self._whole(word)]
+        self._by_word = self._whole(_SPACING_PROBE) == sum(map(self._whole, _SPACING_PROBE.split()), [])
+        self._simplifies = self._whole(_SPELLING_PROBES[0]) == self._whole(_SPELLING_PROBES[1])
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -37,14 +42,15 @@ class Encoder:
         if not self._by_word:
             encoded = [np.array(self._whole(text.as_py()), np.uint32) for text in texts]
             return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        words = split.flatten().dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
+        ids = _word_by_word(texts.cast(pa.large_string()), self._ids_of_spellings if self._simplifies else self._ids_of)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:]
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _ids_of_spellings(self, words: pa.Array) -> pa.Array:
+        return _word_by_word(_simplified(words), self._ids_of)
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A full memory keeps its older half, where the common words are."""
         if len(self._words) > MAX_REMEMBERED_WORDS:
@@ -62,3 +68,21 @@ class Encoder:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+
+
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's ids, put together from `ids_of` the distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids = ids_of(words.dictionary).take(words.indices)
+    return pa.LargeListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower-case the ASCII of plain words that end in a Latin letter, and set a closing stop or comma apart."""
+    stems = pc.ascii_rtrim(words, ".,")
+    ends_in_latin = pc.less(pc.utf8_slice_codeunits(stems, -1), "\u0250")
+    one_mark_at_most = pc.less_equal(pc.subtract(pc.binary_length(words), pc.binary_length(stems)), 1)
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.and_(ends_in_latin, one_mark_at_most))
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(is_plain, apart, words)
