@@ -9,7 +9,7 @@ windows that contain it, and those are grouped by their content. Documents are n
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ COVERS = {
 SHORTEST_ANCHOR_SHARE = 1 / 3
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2) -> DataFrame:
     """Remove each word inside a run of `window` words that also occurs in a document with a smaller id.
 
     Returns every row, with what is left in `text`, and with `n_words`, `n_removed` and `removed_spans` (word
@@ -45,6 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text stays null. Repeats within a document stay, and so do those between rows with the same id, since
     neither is the earlier. Repeated rows get the same result.
+
+    Anchors and windows are grouped in `passes` shares, one after the other. More passes need less disk.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word: {window}")
@@ -52,17 +54,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.select(*identity(), whole_text().cast("binary").alias("text"))
     with Workspace(docs.sparkSession) as work:
         find = partial(_anchors, period, odd_numbers(window - period + 1))
-        anchors = work.store(_rows_per_document(texts, find, "position int, hash long"))
-        shared = stage(_position_masks(anchors.join(_first_holders(anchors, ["hash"]), "hash", "left_semi")))
+        # Texts with one id pool their anchors, which only has more of their windows examined.
+        anchors = work.store(_rows_per_document(texts.drop("variant"), find, "position int, hash long"))
+        shared = stage(_marked_positions(anchors, ["hash"], F.lit(True), work, passes))
     with Workspace(docs.sparkSession) as work:
         extend = partial(_windows_around, period, odd_numbers(window), odd_numbers(window, seed=1))
-        windows = work.store(_rows_per_document(texts.join(shared, IDENTITY), extend, "position int, hash long, tag int"))
-        held = windows.join(_first_holders(windows, ["hash", "tag"]), ["hash", "tag"])
-        repeats = stage(_position_masks(held.where("order > first_holder")))
-    rows = docs.select(whole_row(), *identity()).join(repeats, IDENTITY, "left")
+        anchored = texts.join(_never_broadcast(shared), "order")
+        windows = work.store(_rows_per_document(anchored, extend, "position int, hash long, tag int"))
+        repeats = stage(_marked_positions(windows, ["hash", "tag"], F.expr("order > first_holder"), work, passes))
+    rows = docs.select(whole_row(), *identity()).join(_never_broadcast(repeats), IDENTITY, "left")
     return _with_cut(rows.withColumn("cut", _cutter(window)(F.col("row.text").cast("binary"), "masks")))
 
 
+def _never_broadcast(masks: DataFrame) -> DataFrame:
+    """Masks compress some twentyfold, so their stored size says too little about the memory they take."""
+    return masks.hint("merge")
+
+
+def _owner(rows: DataFrame) -> list[str]:
+    return [name for name in IDENTITY if name in rows.columns]
+
+
 def _anchors(period: int, weights: np.ndarray, text: bytes) -> tuple[np.ndarray, ...]:
     hashes = run_hashes(word_hashes(text), weights)
     positions = (np.arange(0, len(hashes), period)[:, None] + COVERS[period]).ravel()
@@ -83,30 +95,35 @@ def _windows_around(
 
 def _rows_per_document(texts: DataFrame, make: Callable[..., tuple[np.ndarray, ...]], schema: str) -> DataFrame:
     """The rows that `make` returns, as columns, for each document's other values, under the document's identity."""
-    inputs = [name for name in texts.columns if name not in IDENTITY]
-    names = [*IDENTITY, *(field.split()[0] for field in schema.split(","))]
+    owner = _owner(texts)
+    inputs = [name for name in texts.columns if name not in owner]
+    fields = [*(f"{name} long" for name in owner), *schema.split(", ")]
+    names = [field.split()[0] for field in fields]
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [make(*values) for values in zip(*(batch[name].to_pylist() for name in inputs))]
             counts = [len(columns[0]) for columns in made]
-            owners = [np.repeat(batch[name].to_numpy(), counts) for name in IDENTITY]
+            owners = [np.repeat(batch[name].to_numpy(), counts) for name in owner]
             yield pa.record_batch([*owners, *map(np.concatenate, zip(*made))], names=names)
 
-    return texts.mapInArrow(expand, f"order long, variant long, {schema}")
-
+    return texts.mapInArrow(expand, ", ".join(fields))
 
-def _first_holders(runs: DataFrame, content: list[str]) -> DataFrame:
-    """The runs of words that occur under several ids, each with the smallest of these."""
-    holders = runs.groupBy(*content).agg(F.min("order").alias("first_holder"), F.max("order").alias("last_holder"))
-    return holders.where("first_holder < last_holder").drop("last_holder")
 
+def _marked_positions(runs: DataFrame, content: list[str], marks: Column, work: Workspace, passes: int) -> DataFrame:
+    """Each document's `masks`: a bit for every run that occurs under several ids and for which `marks` holds.
 
-def _position_masks(runs: DataFrame) -> DataFrame:
-    """Each document's positions as bits, 64 to a mask."""
-    bits = F.expr("bit_or(shiftleft(1L, position & 63))").alias("bits")
-    masks = runs.groupBy(*IDENTITY, F.shiftright("position", 6).alias("index")).agg(bits)
-    return masks.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("index", "bits"))).alias("masks"))
+    `marks` may use `first_holder`, the smallest of those ids.
+    """
+    owner, shares = _owner(runs), []
+    for share in range(passes):
+        own = runs.where(F.pmod("hash", passes) == share)
+        holders = own.groupBy(*content).agg(F.min("order").alias("first_holder"), F.max("order").alias("last_holder"))
+        holders = work.store(holders.where("first_holder < last_holder").drop("last_holder"))
+        marked = own.join(holders, content).where(marks).groupBy(*owner, F.shiftright("position", 6).alias("index"))
+        shares.append(work.store(marked.agg(F.expr("bit_or(shiftleft(1L, position & 63)) AS bits"))))
+    masks = reduce(DataFrame.union, shares).groupBy(*owner, "index").agg(F.bit_or("bits").alias("bits"))
+    return masks.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("index", "bits"))).alias("masks"))
 
 
 def _positions(masks: list[dict]) -> np.ndarray:
