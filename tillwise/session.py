@@ -1,5 +1,7 @@
 """Sessions, and the shared folder where jobs keep whatever must outlive an executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -14,11 +16,15 @@ from tillwise.errors import MissingInput
 
 # Split a hot join key sooner than Spark would, and even where a later aggregation could reuse the join's partitioning.
 # Hand files and long texts to Python in small batches, since they grow several times over once decoded.
+# Keep a stream's state on disk, since it grows with the chain.
 RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 STARTUP_SETTINGS = {
@@ -29,6 +35,7 @@ STARTUP_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+SPREAD_BYTES_PER_TASK = 16 * 2**20
 
 _folder_lock = threading.Lock()
 
@@ -55,10 +62,16 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if folder is None and not context.master.startswith("local"):
                 raise MissingInput("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillwise-"))
+            context.setCheckpointDir(folder or _folder_of_this_process())
     return context.getCheckpointDir()
 
 
+def _folder_of_this_process() -> str:
+    created = tempfile.mkdtemp(prefix="tillwise-")
+    atexit.register(shutil.rmtree, created, ignore_errors=True)
+    return created
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -94,9 +107,24 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all cores for work that costs far more than its bytes, which Spark would coalesce."""
-    return df.repartition(task_count(df.sparkSession), *keys)
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size. It is sound for stored rows, and far too high for those that were joined."""
+    return df._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
+def spread(df: DataFrame, *keys: str, size_bytes: int = 0) -> DataFrame:
+    """Hash rows over all cores for work that costs far more than its bytes, which Spark would coalesce.
+
+    Given the rows' size, there are more tasks than cores once the rows are many.
+    """
+    return df.repartition(max(task_count(df.sparkSession), size_bytes // SPREAD_BYTES_PER_TASK), *keys)
+
+
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of the files that a table is read from; 0 for rows that come from none."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.stats().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, Struct
 
 from tillwise.functions import quoted
 from tillwise.sources.schemas import Table
+from tillwise.sources.storage import replacing
 
 # RFC 4180 quoting, and padding kept as it is.
 CSV_DIALECT = {
@@ -24,12 +25,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Replace `path` with headed UTF-8 CSV. Arrays and records are written as JSON text."""
     nested = [field.name for field in df.schema if isinstance(field.dataType, ArrayType | StructType)]
     flat = df.withColumns({name: F.to_json(quoted(name)) for name in nested})
-    flat.write.mode("overwrite").options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
+    with replacing(df.sparkSession, path) as draft:
+        flat.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(draft)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read headed CSV by column name into the declared types. An unreadable value is null and its row stays."""
-    text = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
+def read_csv(spark: SparkSession, path: str, table: Table, splittable: bool = False) -> DataFrame:
+    """Read headed CSV by column name into the declared types. An unreadable value is null and its row stays.
+
+    Declare the files `splittable` if no value holds a line break. Several tasks can then share one large file.
+    """
+    return typed_csv(spark.read.options(**CSV_DIALECT, multiLine=not splittable).csv(path), table)
+
+
+def typed_csv(text: DataFrame, table: Table) -> DataFrame:
+    """The text columns of a CSV table or stream, in the declared names and types."""
     text = text.toDF(*(header.removeprefix(BYTE_ORDER_MARK).strip('" ') for header in text.columns))
     present = {column: kind for column, kind in table.columns.items() if column in text.columns}
     return table.conform(text.withColumns({column: text[column].try_cast(kind) for column, kind in present.items()}))
@@ -59,7 +68,8 @@ def strict_record(df: DataFrame, decimals: int | None = None) -> Column:
 def write_json(df: DataFrame, path: str, decimals: int | None = None) -> None:
     """Replace `path` with one strict JSON record per row, nulls spelt out and floats optionally rounded."""
     records = df.select(strict_record(df, decimals).alias("record")).select("record.*")
-    records.write.mode("overwrite").options(**EXPLICIT_NULLS).json(path)
+    with replacing(df.sparkSession, path) as draft:
+        records.write.options(**EXPLICIT_NULLS).json(draft)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +47,12 @@ def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def _empty_in(scan: DataFrame) -> DataFrame:
-    """Spark gives no row for a file of zero bytes, but its listing, which holds names only, has it."""
-    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()], pa.string())
-    unread = scan.sparkSession.createDataFrame(pa.table({"path": paths})).join(scan, "path", "left_anti")
+    """Spark gives no row for a file of zero bytes, but its listing has it. The listing never leaves the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]+)///', '$1/') AS path"
+    unread = DataFrame(listed, spark).selectExpr(path).join(scan, "path", "left_anti")
     return unread.selectExpr("path AS file_path", "0L AS size_bytes", "X'' AS content")
 
 

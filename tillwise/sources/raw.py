@@ -2,15 +2,30 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.errors import MissingInput
 from tillwise.session import apply_defaults, concurrently
-from tillwise.sources.formats import read_csv
+from tillwise.sources.formats import CSV_DIALECT, read_csv, typed_csv
 from tillwise.sources.inbox import arrival_options
 from tillwise.sources.schemas import Table
 from tillwise.sources.storage import exists
 
+# The session setting that declares that no value in the raw CSV tables holds a line break.
+SPLITTABLE_CSV = "spark.tillwise.csv.splittable"
+
+# For each type that is streamed, a value that no real delivery holds.
+_ABSENCE_MARKS = {
+    "string": "'<this column is absent from the file>'",
+    "binary": "X'00AB5E4700AB5E47'",
+    "bigint": "-9223372036854775801L",
+    "double": "-1.2345678E300D",
+    "date": "DATE '1601-02-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1601-02-03 04:05:06.789'",
+}
+
 
 class RawTables:
     """A folder in which each table is a file or folder named `<table>.parquet` or `<table>.csv`."""
@@ -48,15 +63,46 @@ class RawTables:
         return found
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The table's Parquet files as a stream, read as they arrive."""
-        reader = self.spark.readStream.schema(table.ddl).options(**arrival_options(files_per_batch))
-        # As a pattern, the path may name a single file, a folder, or a folder that is yet to appear.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        """The table's files as a stream, read as they arrive.
+
+        A Parquet file that lacks a required column fails its batch, and so does a CSV file whose header differs
+        from the others'. Nothing of that batch is committed, so the file is read once it has been put right.
+        """
+        reader, path = self.spark.readStream.options(**arrival_options(files_per_batch)), f"{self.folder}/{table.name}"
+        # As a pattern, a path may name a single file, a folder, or a folder that is yet to appear.
+        if exists(self.spark, f"{path}.csv") and not exists(self.spark, f"{path}.parquet"):
+            options = CSV_DIALECT | {"multiLine": not self._splittable_csv(), "enforceSchema": False}
+            header = self.spark.read.options(**options).csv(f"{path}.csv").schema
+            return typed_csv(reader.schema(header).options(**options).csv(f"{self.folder}/{{{table.name}.csv}}"), table)
+        rows = reader.schema(_marking_absence(table)).parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return table.conform(rows.where(_has_required_columns(table)))
+
+    def _splittable_csv(self) -> bool:
+        return self.spark.conf.get(SPLITTABLE_CSV, "false").lower() == "true"
 
     def _open(self, table: Table) -> DataFrame | None:
         path = f"{self.folder}/{table.name}"
         if exists(self.spark, f"{path}.parquet"):
             return table.conform(self.spark.read.parquet(f"{path}.parquet"))
         if exists(self.spark, f"{path}.csv"):
-            return read_csv(self.spark, f"{path}.csv", table)
+            return read_csv(self.spark, f"{path}.csv", table, self._splittable_csv())
         return None
+
+
+def _absence_marks(table: Table) -> dict[str, str]:
+    return {name: _ABSENCE_MARKS[kind] for name, kind in table.columns.items() if name not in table.optional}
+
+
+def _marking_absence(table: Table) -> StructType:
+    """A schema under which a file that lacks a required column reads as its mark, where it would read as null."""
+    schema = StructType.fromDDL(table.ddl)
+    for name, mark in _absence_marks(table).items():
+        schema[name].metadata = {"EXISTS_DEFAULT": mark}
+    return schema
+
+
+def _has_required_columns(table: Table) -> Column:
+    absent = (F.when(F.col(name) == F.expr(mark), name) for name, mark in _absence_marks(table).items())
+    lacking = F.concat_ws(", ", *absent)
+    message = F.concat(F.lit(f"a file of {table.name} lacks required columns: "), lacking)
+    return F.when(lacking == "", True).otherwise(F.raise_error(message))

@@ -8,10 +8,11 @@ from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
-from tillwise.session import checkpoint, concurrently
+from tillwise.session import checkpoint, concurrently, locate
 from tillwise.sources.formats import EXPLICIT_NULLS, strict_record
-from tillwise.sources.storage import write_table
+from tillwise.sources.storage import exists, replacing, write_table
 
 log = logging.getLogger(__name__)
 
@@ -49,20 +50,41 @@ def write_tables(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]
     return dict(zip(tables, concurrently(spark, *(partial(write, name) for name in tables))))
 
 
-def publish(spark: SparkSession, report: Report, folder: str) -> dict[str, DataFrame]:
-    """Write a report, replacing the previous one, and return its tables as stored.
+def publish(spark: SparkSession, report: Report, folder: str, keep_empty: bool = True) -> dict[str, DataFrame]:
+    """Write a report, replacing the previous one whole, and return its tables as stored.
 
     The JSON result has one line per row, `{"section": ..., "record": {...}}`, because sections such as
     residuals are as large as the facts. An error is the single record of the section `error`.
+    Without `keep_empty`, a section that has no rows gets no table.
     """
-    stored = write_tables(spark, report.sections, folder)
-    documents = dict(stored)
-    if report.error:
-        log.error("%s: %s", folder, report.error)
-        documents["error"] = spark.range(1, numPartitions=1).select(F.lit(report.error).alias("message"))
-    lines = (_json_lines(name, table) for name, table in documents.items())
-    reduce(DataFrame.union, lines).write.mode("overwrite").text(f"{folder}/{RESULT}")
-    return stored
+    with replacing(spark, folder) as draft:
+        sections = report.sections.items()
+        writes = (partial(_write_section, build, f"{draft}/{name}", keep_empty) for name, build in sections)
+        schemas = dict(zip(report.sections, concurrently(spark, *writes)))
+        documents = _read_sections(spark, schemas, draft)
+        if report.error:
+            log.error("%s: %s", folder, report.error)
+            documents["error"] = spark.range(1, numPartitions=1).select(F.lit(report.error).alias("message"))
+        lines = (_json_lines(name, table) for name, table in documents.items())
+        reduce(DataFrame.union, lines).write.text(f"{draft}/{RESULT}")
+    return _read_sections(spark, schemas, folder)
+
+
+def _write_section(build: Callable[[], DataFrame], path: str, keep_empty: bool) -> StructType:
+    table = build()
+    table.write.parquet(path)
+    if not keep_empty and table.sparkSession.read.schema(table.schema).parquet(path).isEmpty():
+        file_system, created = locate(table.sparkSession, path)
+        file_system.delete(created, True)
+    return table.schema
+
+
+def _read_sections(spark: SparkSession, schemas: dict[str, StructType], folder: str) -> dict[str, DataFrame]:
+    def read(path: str, schema: StructType) -> DataFrame:
+        reader = spark.read.schema(schema)
+        return reader.parquet(path) if exists(spark, path) else reader.parquet()
+
+    return {name: read(f"{folder}/{name}", schema) for name, schema in schemas.items()}
 
 
 def _json_lines(section: str, table: DataFrame) -> DataFrame:
@@ -70,6 +92,15 @@ def _json_lines(section: str, table: DataFrame) -> DataFrame:
     return table.select(F.to_json(line, EXPLICIT_NULLS).alias("line"))
 
 
+def figures_of(section: str, table: DataFrame, key: str | None) -> DataFrame:
+    """A section in long form: one row per `row_key`, which is its `key` as text, and numeric column."""
+    measures = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    row_key = F.col(key).cast("string") if key else F.lit("")
+    values = (F.col(name).cast("double") for name in measures)
+    wide = table.select(F.lit(section).alias("section"), row_key.alias("row_key"), *values)
+    return wide.unpivot(["section", "row_key"], measures, "measure", "value")
+
+
 def read_section(spark: SparkSession, folder: str, section: str, schema: str) -> DataFrame:
     """One section of a published JSON result, in the declared schema."""
     lines = spark.read.schema("section string, record string").json(f"{folder}/{RESULT}")

@@ -145,4 +145,10 @@ TRANSACTION_HEADERS = {
     "transact_ref5": "TransactRef5",
     "transact_ref6": "TransactRef6",
 }
+OUTLET_CODE_HEADERS = {
+    "shop_name": "Shop Name",
+    "brand": "Brand",
+    "customer_group": "Customer Group",
+    "lease_no": "Lease No.",
+}
 SALES_HEADERS = {"shop_name": "Shop Name", "gto_reporting_month": "GTO Reporting Month", "gto_amount": "GTO Amount ($)"}

@@ -1,12 +1,18 @@
 """Stored Parquet tables, on any file system that Spark can reach.
 
-A folder counts as a table only once Spark has put its `_SUCCESS` marker there, so a reader never sees
-the remains of a write that was stopped.
+A folder counts as a table only once Spark has put its `_SUCCESS` marker there, so a reader never sees the remains of
+a write that was stopped. An output is replaced only when its successor is complete. It then moves to `_superseded`
+beside it, where it stays until the folder's owner expires it.
 """
 
 import math
 import re
+import time
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +21,8 @@ from pyspark.sql.types import StructType
 from tillwise.errors import MissingInput
 from tillwise.session import locate
 
+SUPERSEDED = "_superseded"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
@@ -25,10 +33,46 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` whole, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _move(file_system, source, target) -> None:
+    if not file_system.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Take an earlier output, if there is one, out of readers' sight. Nothing is deleted."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        _, kept = locate(spark, f"{location.getParent().toString() or '.'}/{SUPERSEDED}/{location.getName()}-{stamp}")
+        file_system.mkdirs(kept.getParent())
+        _move(file_system, location, kept)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder to write to. It takes the place of `path` if the block succeeds; else `path` is untouched."""
+    draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    file_system, created = locate(spark, draft)
+    try:
+        yield draft
+    except Exception:
+        file_system.delete(created, True)
+        raise
+    retire(spark, path)
+    _move(file_system, created, locate(spark, path)[1])
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the table at `path` whole, and return it as stored. `df` may read the table that it replaces."""
+    spark = df.sparkSession
+    with replacing(spark, path) as draft:
+        df.write.parquet(draft, partitionBy=partition_by)
+        file_system, partitions = locate(spark, f"{draft}/{partition_by}=*")
+        if partition_by and not file_system.globStatus(partitions):
+            # Without rows there is no partition, and so no file to hold the schema.
+            df.limit(0).write.mode("append").parquet(draft)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -37,19 +81,51 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _batches_in(part: str) -> range:
+    """The batch numbers that a part named like `7` or `0..7` holds. Other names hold none."""
+    numbers = re.fullmatch(r"(\d+)(?:\.\.(\d+))?", part)
+    return range(int(numbers[1]), int(numbers[2] or numbers[1]) + 1) if numbers else range(0)
+
+
+def _lies_within(part: str, merged: str) -> bool:
+    own, all_merged = _batches_in(part), _batches_in(merged)
+    return 0 < len(own) < len(all_merged) and own[0] in all_merged and own[-1] in all_merged
+
+
 @dataclass(frozen=True)
 class PartLog:
     """A table that grows by named parts. A part is written once, so a replayed batch adds nothing."""
 
+    MERGED_AT_ONCE: ClassVar[int] = 8
+
     spark: SparkSession
     path: str
     schema: StructType | str
 
     def parts(self) -> list[str]:
-        """The names of the complete parts."""
-        file_system, markers = locate(self.spark, f"{self.path}/part=*/_SUCCESS")
-        folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
-        return sorted(folder.removeprefix("part=") for folder in folders)
+        """The names of the complete parts, without those that a merged part stands for."""
+        stored = self._stored()
+        merged = [part for part in stored if ".." in part]
+        return [part for part in stored if not any(_lies_within(part, other) for other in merged)]
+
+    def compact(self, batch_id: int) -> None:
+        """Merge numbered parts before this batch, which are never replayed: eight into one, eight of those, and so on.
+
+        The parts thus grow with the logarithm of the number of batches. A merged part stands for its members from the
+        moment it is complete, so a stop loses and doubles nothing. They are retired at the next merge.
+        """
+        if batch_id == 0 or batch_id % self.MERGED_AT_ONCE:
+            return
+        current, width = self.parts(), self.MERGED_AT_ONCE
+        self.retire(set(self._stored()).difference(current))
+        while batch_id % (width * self.MERGED_AT_ONCE) == 0:
+            width *= self.MERGED_AT_ONCE
+        merged = f"{batch_id - width}..{batch_id - 1}"
+        self.append(merged, self.read([part for part in current if _lies_within(part, merged)]))
+
+    def retire(self, parts: Iterable[str | int]) -> None:
+        for part in parts:
+            retire(self.spark, self._folder(part))
 
     def append(self, part: str | int, df: DataFrame) -> DataFrame:
         """Store a part unless it is there already, and return it as stored."""
@@ -58,7 +134,7 @@ class PartLog:
         return self.read([part])
 
     def overwrite(self, part: str | int, df: DataFrame) -> None:
-        write_table(df, self._folder(part))
+        df.write.mode("overwrite").parquet(self._folder(part))
 
     def read(self, parts: list | None = None) -> DataFrame:
         """The rows of the given parts, or of all."""
@@ -68,6 +144,11 @@ class PartLog:
     def read_except(self, part: str | int) -> DataFrame:
         return self.read([name for name in self.parts() if name != str(part)])
 
+    def _stored(self) -> list[str]:
+        file_system, markers = locate(self.spark, f"{self.path}/part=*/_SUCCESS")
+        folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+        return sorted(folder.removeprefix("part=") for folder in folders)
+
     def _folder(self, part: str | int) -> str:
         if not re.fullmatch(r"[\w.-]+", str(part)):
             raise ValueError(f"a part's name holds only letters, digits, dots and dashes: {part!r}")
@@ -109,6 +190,7 @@ class UpsertTable:
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if batch_id and batch_id % self.SNAPSHOT_EVERY == 0:
             rows = self._newest(self._since_snapshot(before=batch_id).unionByName(rows))
+            self._log.retire(batch for batch in self._log.parts() if int(batch) < batch_id - self.SNAPSHOT_EVERY)
         self._log.overwrite(batch_id, rows)
 
     def read(self, before: float = math.inf) -> DataFrame:

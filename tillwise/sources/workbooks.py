@@ -17,7 +17,7 @@ from tillwise.functions.dates import month_start, reporting_month
 from tillwise.functions.numbers import decimal_text, plain_decimal, whole_number
 from tillwise.functions.text import name_key, trimmed
 from tillwise.kernels.xlsx import read_sheet
-from tillwise.session import spread, stage
+from tillwise.session import scanned_bytes, spread, stage
 from tillwise.sources.inbox import InboxRules
 from tillwise.sources.schemas import REDEMPTION_HEADERS, SALES_HEADERS, TRANSACTION_HEADERS
 
@@ -81,7 +81,8 @@ def sheet_rows(files: DataFrame, preferred_sheet: str | None = None) -> DataFram
     """
     schema = from_arrow_schema(pa.schema(_SHEET_ROW), prefer_timestamp_ntz=True)
     decode = partial(_decode_files, preferred_sheet=preferred_sheet)
-    return spread(files.select("file_path", "content"), "file_path").mapInArrow(decode, schema)
+    contents = spread(files.select("file_path", "content"), "file_path", size_bytes=scanned_bytes(files))
+    return contents.mapInArrow(decode, schema)
 
 
 def cells_of(rows: DataFrame) -> DataFrame:
@@ -94,13 +95,14 @@ def unreadable_files(rows: DataFrame) -> DataFrame:
     return rows.where("error IS NOT NULL").selectExpr("file_path", "error AS reason")
 
 
-def _as_text(cell: Column) -> Column:
+def cell_text(cell: Column) -> Column:
+    """A text or number cell as text. A date cell has none."""
     return F.coalesce(cell["text_value"], decimal_text(cell["number_value"]))
 
 
 def _as_typed(cell: Column) -> Column:
     """Any cell as the text that would be typed for it, dates in ISO form."""
-    return F.coalesce(_as_text(cell), cell["time_value"].cast("string"))
+    return F.coalesce(cell_text(cell), cell["time_value"].cast("string"))
 
 
 def text_grid(rows: DataFrame) -> DataFrame:
@@ -169,12 +171,12 @@ class WorkbookLoad:
         return self._cells(role).withColumns({name: _as_typed(F.col(name)) for name in self._layouts[role].headers})
 
     def redemptions(self, source: str) -> DataFrame:
-        texts = {name: _as_text(F.col(name)) for name in REDEMPTION_HEADERS}
+        texts = {name: cell_text(F.col(name)) for name in REDEMPTION_HEADERS}
         rows = self._cells(source).withColumns(texts | {"redeem_date": _as_typed(F.col("redeem_date"))})
         return rows.withColumn("sr_no", whole_number("sr_no"))
 
     def transactions(self) -> DataFrame:
-        texts = (_as_text(F.col(name)).alias(name) for name in ("receipt_no", "outlet_name", "transaction_type"))
+        texts = (cell_text(F.col(name)).alias(name) for name in ("receipt_no", "outlet_name", "transaction_type"))
         return self._cells("transactions").select(*texts, self._amount("amount"))
 
     def sales(self) -> DataFrame:
