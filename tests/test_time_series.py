@@ -12,6 +12,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import grouped, least_error, ols, replay, t_critical, t_two_sided
 from tests.support import assert_rows, month, stated
+from tillwise.kernels import smoothing
 from tillwise.operators import decomposition, forecasts
 from tillwise.queries import member_sales, shop_series, spend, subsets, tenants
 
@@ -211,26 +212,29 @@ def test_a_spike_in_a_flat_series_is_all_residual(spark):
     assert_rows(parts, [(*row, 13100.0, 0.0, row[2] - 13100, row[2]) for row in rows])
 
 
-def test_dickey_fuller(spark, data_dir):
-    def regress(values, lags, skipped):
+def dickey_fuller(values):
+    """(lags, statistic, p-value, stationary)"""
+
+    def regress(lags, skipped):
         changes = np.diff(values)
         columns = [values[skipped:-1], *(changes[skipped - lag : -lag] for lag in range(1, lags + 1))]
         full = np.column_stack([np.ones(len(columns[0])), *columns, changes[skipped:]])
         return ols(columns, changes[skipped:]) if np.linalg.matrix_rank(full, 1e-11) == full.shape[1] else None
 
-    expected = []
-    for shop, (_, values) in shops(data_dir).items():
-        n, values = len(values), values / (np.abs(values).max() or 1)
-        most = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
-        tried = [regress(values, lags, most) for lags in range(most + 1)] if n >= 6 else []
-        if None in tried:
-            expected.append((shop, n, None, None, None, None))
-        elif tried:
-            lags = int(np.argmin([fit.n * math.log(fit.sse / fit.n) + 2 * fit.k for fit in tried]))
-            t = regress(values, lags, lags).t[1]
-            terms = [0.038269, 1.4412, 2.1659] if t <= -1.61 else [-0.010368, -0.12745, 0.93202, 1.7339]
-            p = 0.0 if t < -18.83 else 1.0 if t > 2.74 else NormalDist().cdf(np.polyval(terms, t))
-            expected.append((shop, n, lags, t, p, p < 0.05))
+    n, values = len(values), values / (np.abs(values).max() or 1)
+    most = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
+    tried = [regress(lags, most) for lags in range(most + 1)]
+    if None in tried:
+        return None, None, None, None
+    lags = int(np.argmin([fit.n * math.log(fit.sse / fit.n) + 2 * fit.k for fit in tried]))
+    t = regress(lags, lags).t[1]
+    terms = [0.038269, 1.4412, 2.1659] if t <= -1.61 else [-0.010368, -0.12745, 0.93202, 1.7339]
+    p = 0.0 if t < -18.83 else 1.0 if t > 2.74 else NormalDist().cdf(np.polyval(terms, t))
+    return lags, t, p, p < 0.05
+
+
+def test_dickey_fuller(spark, data_dir):
+    expected = [(shop, s.n, *dickey_fuller(s.values)) for shop, s in shops(data_dir).items() if s.n >= 6]
     assert_rows(shop_series.shop_adf_test(spark, data_dir), expected, ROUNDING)
 
 
@@ -274,6 +278,35 @@ def test_shop_forecasts(spark, data_dir, query, method_of):
     check_shops(query(spark, data_dir), data_dir, method_of)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "n_terms"),
+    [
+        (shop_series.shop_holt_winters, "holt_winters_models", 16),
+        (shop_series.shop_damped_forecast, "damped_models", 17),
+    ],
+)
+def test_information_criteria_and_a_wider_band(spark, odd_dir, tmp_path, query, table, n_terms):
+    rows = query(spark, odd_dir, tmp_path, horizon=1, level=0.95).where("sse > 1").collect()
+    models = {row.shop_name: row for row in spark.read.parquet(f"{tmp_path}/{table}").collect()}
+    assert rows
+    for row in rows:
+        model, n = models[row.shop_name], shops(odd_dir)[row.shop_name].n
+        deviance = n * math.log(row.sse / n)
+        assert (model.aic, model.bic) == pytest.approx((deviance + 2 * n_terms, deviance + math.log(n) * n_terms))
+        assert model.aic == min(aic for aic in (model.aic_additive, model.aic_multiplicative) if aic is not None)
+        unit = row.cv * abs(row.forecast) if "cv" in row else np.std(model.residuals)
+        assert row.upper_bound - row.forecast == pytest.approx(1.959963984540054 * unit, rel=1e-6, abs=1e-3)
+
+
+def test_smoothing_ends_only_where_no_small_step_lowers_the_error(sample_dir):
+    for series in (series for series in shops(sample_dir).values() if series.seasonal and np.ptp(series.values)):
+        scaled = series.values / np.abs(series.values).max()
+        search = smoothing._Search(scaled[:, None], *smoothing.FORMS["holt_winters"])
+        weights, _ = search.run()
+        steps = 0.02 * np.vstack([np.eye(4)[:3], -np.eye(4)[:3]])
+        assert not len(search.attempt(np.zeros(len(steps), int), weights.T + steps))
+
+
 def test_drift_beside_the_linear_forecast(spark, data_dir):
     drift = shop_series.shop_linear_forecast(spark, data_dir).selectExpr(
         *shop_series.STEP, "drift_forecast AS forecast"
@@ -380,8 +413,9 @@ def test_decomposition_and_diagnostics_of_spend(spark, sample_dir):
 
     model = spend.spend_forecast(spark, sample_dir).where("series = 'overall'").first().model
     errors = replay(series.values, series.months[0].month, (*model[:3], 1), model[3:])[0]
-    found = spend.spend_diagnostics(spark, sample_dir).select("ljung_box_stat", "ljung_box_pvalue", "autocorrelated")
-    assert_rows(found, [ljung_box(errors - errors.mean())], ROUNDING)
+    around_month_means = ols(series.indicators(series.months), series.values).residuals
+    tests = *dickey_fuller(series.values), 20, *ljung_box(errors - errors.mean()), *durbin_watson(around_month_means)
+    assert_rows(spend.spend_diagnostics(spark, sample_dir), [(series.n, *tests)], ROUNDING)
 
 
 def test_spend_forecast(spark, data_dir):

@@ -20,7 +20,7 @@ _UNUSED = np.array([0, 0, 0, 1.0])
 _STARTS = np.array(
     [(alpha, *rest) for alpha in (0, 0.3, 0.6, 0.9) for rest in ((0, 0, 0.98), (0.2, 0, 0.98), (0, 0.1, 0.9))]
 )
-_FIRST_STRIDE, _LAST_STRIDE, _MOST_MOVES = 0.18, 0.01, 20
+_FIRST_STRIDE, _LAST_STRIDE = 0.18, 0.01
 
 
 class _Form(NamedTuple):
@@ -79,7 +79,6 @@ class _Search:
     def _allowed(self, trials: np.ndarray) -> np.ndarray:
         weights = np.where(np.arange(4) < self.form.n_weights, trials.clip(_LOWEST, _HIGHEST), _UNUSED).T
         weights[1] *= weights[0] > 0
-        weights[2] = np.minimum(weights[2], 1 - weights[0])
         return weights
 
     def polish(self) -> None:
@@ -110,10 +109,8 @@ class _Search:
         self.polish()
         self.attempt(np.repeat(np.arange(count), len(_STARTS)), np.tile(_STARTS, (count, 1)))
         strides, compass = np.full(count, _FIRST_STRIDE), np.vstack([axes, -axes])
-        for _ in range(_MOST_MOVES):
-            moving = np.flatnonzero(strides > _LAST_STRIDE)
-            if not len(moving):
-                break
+        # A move must lower the error by a fixed share and a failure shortens the stride, so every search ends.
+        while len(moving := np.flatnonzero(strides > _LAST_STRIDE)):
             trials = self.weights.T[moving, None] + strides[moving, None, None] * compass
             strides[np.setdiff1d(moving, self.attempt(np.repeat(moving, len(compass)), trials.reshape(-1, 4)))] /= 3
         self.polish()
