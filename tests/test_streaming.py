@@ -4,16 +4,18 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, link_tables, read_rows, stated, write_rows
 from tillwise.plans.deliveries import MonthlyFactTable
 from tillwise.plans.fact_load import raw_redemptions
-from tillwise.queries import live
+from tillwise.queries import live, loading, member_sales
+from tillwise.sources.formats import write_csv
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import BRAND_REDEMPTIONS, GTO_SALES, MALL_REDEMPTIONS, MEMBER_TRANSACTIONS
-from tillwise.sources.storage import UpsertTable
+from tillwise.sources.storage import PartLog, UpsertTable
 from tillwise.streaming.facts import LiveFacts, LiveMonthlySpend
 from tillwise.streaming.member_split import LiveMemberSplit
 
@@ -41,6 +43,7 @@ def test_late_batches_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, query,
         raise RuntimeError("stopped for the test")
 
     monkeypatch.setattr(UpsertTable, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(PartLog, "MERGED_AT_ONCE", 2)
     deliver(0)
     query(spark, raw, tmp_path / "out")
     deliver(1)
@@ -51,6 +54,46 @@ def test_late_batches_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, query,
     assert_rows(query(spark, raw, tmp_path / "out"), stated(odd_dir, query.__name__))
 
 
+def test_streams_of_csv_tables_give_the_batch_results(spark, odd_dir, tmp_path):
+    for table in TABLES:
+        write_csv(RawTables(spark, odd_dir).required(table), f"{tmp_path}/{table.name}.csv")
+    assert_rows(live.stream_campaign_fact(spark, tmp_path), loading.build_campaign_fact(spark, tmp_path).collect())
+    assert_rows(live.stream_monthly_spend(spark, tmp_path), stated(odd_dir, "stream_monthly_spend"))
+    split = member_sales.shop_month_member_split(spark, odd_dir).collect()
+    assert_rows(live.stream_member_split(spark, tmp_path), split)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column"),
+    [
+        (live.stream_campaign_fact, MEMBER_TRANSACTIONS, "receipt_no"),
+        (live.stream_campaign_fact, MEMBER_TRANSACTIONS, "amount"),
+        (live.stream_monthly_spend, BRAND_REDEMPTIONS, "redeem_date"),
+        (live.stream_member_split, GTO_SALES, "gto_amount"),
+    ],
+)
+def test_a_file_that_lacks_a_column_stops_the_stream_and_is_not_lost(spark, odd_dir, tmp_path, query, table, column):
+    raw, rows = Path(link_tables(odd_dir, tmp_path / "raw", *set(TABLES) - {table})), read_rows(odd_dir, table)
+    write_rows(raw, table, rows[::2], part="first")
+    write_rows(raw, table, rows[1::2], part="second")
+    second = raw / f"{table.name}.parquet/second.parquet"
+    pq.write_table(pq.read_table(second).drop_columns(column), second)
+    with pytest.raises(StreamingQueryException, match=f"{table.name} lacks required columns: {column}"):
+        query(spark, raw, tmp_path / "out")
+    write_rows(raw, table, rows[1::2], part="second")
+    assert_rows(query(spark, raw, tmp_path / "out"), stated(odd_dir, query.__name__))
+
+
+def test_a_compacted_log_keeps_every_row_once_through_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(PartLog, "MERGED_AT_ONCE", 2)
+    log = PartLog(spark, str(tmp_path), "id bigint")
+    for batch_id in sorted([*range(7)] * 2):
+        log.compact(batch_id)
+        log.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+        assert_rows(log.read_except(batch_id), zip(range(batch_id)))
+    assert log.parts() == ["0..3", "4..5", "6"] and len(list(tmp_path.glob("part=*"))) == 3
+
+
 def test_upserts_are_read_from_the_last_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "SNAPSHOT_EVERY", 2)
     table = UpsertTable(spark, str(tmp_path), "key string, value int", ("key",))

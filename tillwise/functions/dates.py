@@ -1,6 +1,6 @@
 """Reading hand-typed dates. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import PADDING
@@ -30,6 +30,11 @@ def month_label(month: Column | str) -> Column:
     return F.date_format(month, MONTH_LABEL)
 
 
+def with_month_and_year(df: DataFrame, date: Column | str) -> DataFrame:
+    """Add `month`, like `Jan`, and `year`, by which spreadsheets pivot a written table."""
+    return df.withColumns({"month": F.date_format(date, "MMM"), "year": F.year(date)})
+
+
 def reporting_month(text: Column | str) -> Column:
     """The month that a tenant typed as an ISO date, a month-first date or a label like `Mar-2024`."""
     label = F.regexp_extract(text, rf"^{PADDING}([A-Za-z]{{3}}-(?!0000)\d{{4}}){PADDING}\z", 1)

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import MissingInput
@@ -10,15 +10,15 @@ from tillwise.functions.dates import month_label, month_start, parse_timestamp
 from tillwise.functions.numbers import finite, plain_decimal
 from tillwise.functions.text import trimmed
 from tillwise.functions.vouchers import EXCLUDED_VOUCHERS, Exclusions, is_excluded, value_in_code
-from tillwise.operators.skew import skew_join
+from tillwise.operators.skew import ROW_ID, skew_join
 from tillwise.sources.schemas import CAMPAIGN_FACT, REDEMPTION_COLUMNS
 
 SOURCES = ("mall", "brand")
 FACT_COLUMNS = tuple(CAMPAIGN_FACT.columns)
 PAYMENT_COLUMNS = ("amount", "transaction_type", "points_earned")
-OUTCOMES = ("blank", "excluded", "no_amount", "fact")
 
 _HAS_AMOUNT = "amount != 0 AND abs(amount) < double('inf')"
+_IS_BLANK = " AND ".join(f"{column} IS NULL" for column in REDEMPTION_COLUMNS)
 
 
 def stack_sources(mall: DataFrame | None, brand: DataFrame | None) -> DataFrame:
@@ -79,59 +79,55 @@ def campaign_facts(
     receipt that is hot is salted. Without transactions, every non-empty redemption is kept with a null amount.
     """
     if transactions is None:
-        return surviving_facts(trace_redemptions(redemptions, None))
+        unpaid = {name: F.lit(None).cast(CAMPAIGN_FACT.columns[name]) for name in PAYMENT_COLUMNS}
+        return _as_facts(type_redemptions(redemptions.where(f"NOT ({_IS_BLANK})").drop(ROW_ID)).withColumns(unpaid))
     eligible = partial(eligible_redemptions, exclusions=exclusions)
     return _as_facts(skew_join(redemptions, transactions, "receipt_no", "inner", eligible, eligible_payments))
 
 
-def _typed_and_flagged(redemptions: DataFrame) -> DataFrame:
-    is_blank = F.expr(" AND ".join(f"{column} IS NULL" for column in REDEMPTION_COLUMNS))
-    return type_redemptions(redemptions.withColumn("is_blank", is_blank))
-
-
-def trace_redemptions(
-    redemptions: DataFrame, transactions: DataFrame | None, exclusions: Exclusions = EXCLUDED_VOUCHERS
+def load_outcomes(
+    redemptions: DataFrame, transactions: DataFrame | None, *keys: str, exclusions: Exclusions = EXCLUDED_VOUCHERS
 ) -> DataFrame:
-    """Every redemption with each of its transactions, or alone, and the `outcome` that the load gives it."""
-    outcome = F.when(F.col("is_blank"), "blank")
+    """For each value of the keys, the redemption rows read, and how many the load drops by each rule or keeps.
+
+    Both sides are counted per receipt before they meet, so no row is shuffled just to be counted.
+    """
+    excluded = is_excluded("voucher_code", "value", exclusions) & F.lit(transactions is not None)
+    receipts = redemptions.withColumn("value", plain_decimal("voucher_value"))
+    counted = receipts.groupBy(*keys, trimmed("receipt_no").alias("receipt_no")).agg(
+        F.expr("count(*) AS n_read"),
+        F.expr(f"count_if({_IS_BLANK}) AS n_blank"),
+        F.count_if(excluded).alias("n_excluded"),
+    )
     if transactions is None:
-        unpaid = {name: F.lit(None).cast(CAMPAIGN_FACT.columns[name]) for name in PAYMENT_COLUMNS}
-        traced = _typed_and_flagged(redemptions).withColumns(unpaid)
-        outcome = outcome.otherwise("fact")
+        paid = counted.selectExpr("*", "1 AS n_payments", "1 AS n_amounts")
     else:
-        traced = skew_join(redemptions, transactions, "receipt_no", "left", _typed_and_flagged, _payments)
-        outcome = outcome.when(is_excluded("voucher_code", "voucher_value", exclusions), "excluded")
-        outcome = outcome.when(F.expr(_HAS_AMOUNT), "fact").otherwise("no_amount")
-    return _as_facts(traced.withColumn("outcome", outcome).drop("is_blank"))
-
-
-def surviving_facts(traced: DataFrame) -> DataFrame:
-    return traced.where("outcome = 'fact'").drop("outcome")
-
-
-def outcome_counts() -> list[Column]:
-    """Aggregates over traced redemptions: the number of rows with each outcome."""
-    return [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}_rows") for outcome in OUTCOMES]
+        figures = F.expr("count(*) AS n_payments"), F.expr(f"count_if({_HAS_AMOUNT}) AS n_amounts")
+        payments = _payments(transactions).groupBy("receipt_no").agg(*figures)
+        paid = counted.join(payments, "receipt_no", "left").fillna({"n_payments": 1, "n_amounts": 0})
+    eligible = "(n_read - n_blank - n_excluded)"
+    return paid.groupBy(*keys).agg(
+        F.expr("sum(n_read) AS rows_read"),
+        F.expr("sum(n_blank) AS blank_rows"),
+        F.expr("sum((n_read - n_blank) * n_payments) AS joined_rows"),
+        F.expr("sum(n_excluded * n_payments) AS excluded_rows"),
+        F.expr(f"sum({eligible} * (n_payments - n_amounts)) AS no_amount_rows"),
+        F.expr(f"sum({eligible} * n_amounts) AS fact_rows"),
+    ).fillna(0)
 
 
 def load_audit(
     redemptions: DataFrame, transactions: DataFrame | None, exclusions: Exclusions = EXCLUDED_VOUCHERS
 ) -> DataFrame:
     """Per funding source, where each redemption row went, and how many outlets and codes its facts have."""
-    read = redemptions.agg(*(F.expr(f"count_if(campaign_source = '{source}') AS {source}") for source in SOURCES))
-    traced = trace_redemptions(redemptions, transactions, exclusions)
-    # Collapsing to outlets and codes first spares the two distinct counts from tripling every fact.
-    cells = traced.groupBy("campaign_source", "outlet_name", "voucher_code").agg(*outcome_counts())
+    keys = ("campaign_source", "outlet_name", "voucher_code")
+    cells = load_outcomes(redemptions, transactions, *keys, exclusions=exclusions)
     outcomes = cells.groupBy("campaign_source").agg(
-        F.expr("sum(blank_rows) AS blank_rows"),
-        F.expr("sum(excluded_rows + no_amount_rows + fact_rows) AS joined_rows"),
-        F.expr("sum(excluded_rows) AS excluded_rows"),
-        F.expr("sum(no_amount_rows) AS no_amount_rows"),
-        F.expr("sum(fact_rows) AS fact_rows"),
+        *(F.sum(count).alias(count) for count in cells.columns if count not in keys),
         F.expr("count(DISTINCT if(fact_rows > 0, outlet_name, NULL)) AS n_outlets"),
         F.expr("count(DISTINCT if(fact_rows > 0, voucher_code, NULL)) AS n_voucher_codes"),
     )
-    sources = read.unpivot([], list(SOURCES), "campaign_source", "rows_read")
+    sources = redemptions.sparkSession.sql(f"SELECT explode(array{SOURCES}) AS campaign_source")
     return sources.join(outcomes, "campaign_source", "left").fillna(0)
 
 

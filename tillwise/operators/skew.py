@@ -1,39 +1,75 @@
-"""Joins in which one key may hold a large share of the rows.
+"""Joins in which one key may hold more rows than a task should get.
 
 Adaptive execution splits a partition that has many compressed bytes. It overlooks copies of one row, which
-compress to nothing, and it cannot split the right side of a left join. So the few keys that hold at least
-`HOT_SHARE` of a side are salted here, and the milder ones are left to it.
+compress to nothing, and it cannot split the right side of a left join. So hot keys are found and salted here.
 """
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import concurrently, task_count
+from tillwise.session import concurrently, estimated_bytes, task_count
 
-# At most a hundred keys can hold such a share, which bounds what is collected.
-HOT_SHARE = 0.01
+# A side is thought of as this many slices for each task, or as `LEAST_SLICES` if that is more. A key is hot if it
+# fills a slice, so the number of slices also bounds the keys that are collected.
+SLICES_PER_TASK = 4
+LEAST_SLICES = 1000
 LEAST_HOT_ROWS = 2000
 
 # The share of rows that is looked at to find hot keys. The join itself always has all rows.
 PROBED_SHARE = 0.01
 
+# Up to this many keys are broadcast, as eight bytes each, to narrow the other side of a join.
+MAX_BROADCAST_KEYS = 2_000_000
+
+ROW_ID = "_row_id"
+
 # For each hot key, the number of tasks that its rows are spread over.
-Salts = Mapping[str | None, int]
+Salts = Mapping[str | int | None, int]
 Preparation = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(counted: DataFrame, key: str, rows: str) -> Salts:
     """The hot keys, from a table that says how many `rows` each of its own rows stands for."""
+    most_salts = SLICES_PER_TASK * task_count(counted.sparkSession)
+    slices = max(most_salts, LEAST_SLICES)
     sizes = counted.rollup(key).agg(F.expr(f"sum({rows}) AS size"), F.grouping(key).alias("is_total"))
-    largest = sizes.where(f"size >= {LEAST_HOT_ROWS}").orderBy(F.desc("is_total"), F.desc("size"))
-    found, tasks = largest.take(1 + round(1 / HOT_SHARE)), task_count(counted.sparkSession)
-    shares = {row[key]: row.size / found[0].size for row in found[1:]}
-    return {value: math.ceil(4 * tasks * share) for value, share in shares.items() if share >= HOT_SHARE}
+    found = sizes.where(f"size >= {LEAST_HOT_ROWS}").orderBy(F.desc("is_total"), F.desc("size")).take(1 + slices)
+    filled = {row[key]: slices * row.size / found[0].size for row in found[1:]}
+    return {value: min(2 ** math.ceil(math.log2(n + 1)), most_salts) for value, n in filled.items() if n >= 1}
+
+
+def with_row_id(df: DataFrame) -> DataFrame:
+    """Add `ROW_ID`, a hash of each row's file and its place there, if the rows come straight from Parquet files.
+
+    Salting does this itself. Do it earlier for tables that go into a union, which forgets where rows came from.
+    """
+    if ROW_ID in df.columns:
+        return df
+    try:
+        origin = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return df
+    if "row_index" not in df.select(origin).schema[0].dataType.names:
+        return df
+    return df.withColumn(ROW_ID, F.xxhash64(origin["file_name"], origin["row_index"]))
+
+
+def narrowed_to(large: DataFrame, small: DataFrame, key: str, small_rows: int) -> DataFrame:
+    """`large` without most rows that have no partner in `small`, dropped before any shuffle.
+
+    If `small` has too many rows for its keys to be broadcast, `large` is returned as it is.
+    """
+    if small_rows > MAX_BROADCAST_KEYS:
+        return large
+    wanted = F.broadcast(small.select(F.xxhash64(key).alias("_wanted")))
+    return large.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def _as_given(df: DataFrame) -> DataFrame:
@@ -47,7 +83,7 @@ def _probe(df: DataFrame, prepare: Preparation, key: str) -> Salts:
 def _will_be_broadcast(df: DataFrame) -> bool:
     limit = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", limit.lower()).groups()
-    return df._jdf.queryExecution().analyzed().stats().sizeInBytes() <= int(number) * 1024 ** " kmgt".find(unit)
+    return estimated_bytes(df) <= int(number) * 1024 ** " kmgt".find(unit)
 
 
 def skew_join(
@@ -58,7 +94,7 @@ def skew_join(
     prepare_left: Preparation = _as_given,
     prepare_right: Preparation = _as_given,
 ) -> DataFrame:
-    """An `inner` or `left` join on a text column that finds and salts the hot keys of both sides.
+    """An `inner` or `left` join that finds and salts the hot keys of both sides.
 
     Row-by-row steps that come before the join can be passed apart. Probing then spends them on few rows only.
     """
@@ -72,32 +108,40 @@ def skew_join(
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Salts, hot_right: Salts) -> DataFrame:
     """Deal each side's rows of its hot keys over salts, and give every salt a copy of their partners.
 
-    A row's salt is the partition that it comes from. Unlike a hash, that separates identical rows, and unlike
-    a random number, it is the same when a lost task is run again.
+    A row's salt comes from its place in its file. That separates identical and adjacent rows, is the same when a
+    lost task is run again, and lets filters still reach the scan. Rows that come from no file are dealt in turn.
     """
-    salts, hot_right = [], {value: n for value, n in hot_right.items() if value is not None}
-    if hot_left:
-        left, right = _deal(left, right, key, hot_left, "_left_salt")
-        salts.append("_left_salt")
-    if hot_right:
-        right, left = _deal(right.withColumn("_matched", F.lit(True)), left, key, hot_right, "_right_salt")
-        salts.append("_right_salt")
-    joined = left.join(right, [key, *salts], how)
-    if hot_right and how == "left":
-        # These keys do have partners, so a copy that met none under its salt is no unmatched row.
-        joined = joined.where(F.col("_matched").isNotNull() | ~F.col(key).isin(list(hot_right)).eqNullSafe(True))
-    return joined.drop(*salts, "_matched")
-
-
-def _deal(dealt: DataFrame, copied: DataFrame, key: str, hot: Salts, salt: str) -> tuple[DataFrame, DataFrame]:
-    n_salts = _salt_count(key, hot)
-    return (
-        dealt.withColumn(salt, F.spark_partition_id() % n_salts),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+    hot_right = {value: n for value, n in hot_right.items() if value is not None}
+    left = _copied(_dealt(left, key, hot_left, "_left_salt"), key, hot_right, "_right_salt")
+    right = _copied(_dealt(right, key, hot_right, "_right_salt"), key, hot_left, "_left_salt")
+    salts = ["_left_salt"] * bool(hot_left) + ["_right_salt"] * bool(hot_right)
+    if how == "inner" or not hot_right:
+        return left.join(right, [key, *salts], how).drop(*salts)
+    # These keys do have partners, so a copy that met none under its salt is no unmatched row.
+    is_hot = F.col(key).isin(list(hot_right)).eqNullSafe(True)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, *salts], how)
+    return joined.where(F.col("_matched").isNotNull() | ~is_hot).drop(*salts, "_matched")
+
+
+def _dealt(df: DataFrame, key: str, hot: Salts, salt: str) -> DataFrame:
+    if hot:
+        df = with_row_id(df)
+        # A union with rows that come from no file leaves some ids null. Where none can be, Spark drops the fallback.
+        turn = F.coalesce(F.col(ROW_ID) if ROW_ID in df.columns else F.lit(None), F.monotonically_increasing_id())
+        df = df.withColumn(salt, F.pmod(F.xxhash64(turn), _salt_count(key, hot)).cast("int"))
+    return df.drop(ROW_ID)
+
+
+def _copied(df: DataFrame, key: str, hot: Salts, salt: str) -> DataFrame:
+    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _salt_count(key, hot) - 1))) if hot else df
 
 
 def _salt_count(key: str, hot: Salts) -> Column:
-    entries = [F.lit(item) for value, n in hot.items() if value is not None for item in (value, n)]
-    listed = F.create_map(*entries).cast("map<string, int>")[F.col(key)]
-    return F.when(F.col(key).isNull(), hot.get(None, 1)).otherwise(F.coalesce(listed, F.lit(1)))
+    """The counts take few different values, so this is a few set lookups however many keys are hot."""
+    by_count = defaultdict(list)
+    for value, n in hot.items():
+        by_count[n].append(value)
+    count = F.when(F.col(key).isNull(), hot.get(None, 1))
+    for n, values in by_count.items():
+        count = count.when(F.col(key).isin(values), n)
+    return count.otherwise(1)

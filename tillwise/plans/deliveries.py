@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.facts import PAYMENT_COLUMNS, eligible_payments, eligible_redemptions, pair_up
+from tillwise.operators.skew import ROW_ID, narrowed_to, with_row_id
 from tillwise.sources.schemas import CAMPAIGN_FACT
 from tillwise.sources.storage import PartLog, exists
 
@@ -22,7 +23,7 @@ def _redemptions(rows: DataFrame) -> DataFrame:
 
 
 def _payments(rows: DataFrame) -> DataFrame:
-    return rows.where("side = 'payment'").select("receipt_no", *PAYMENT_COLUMNS)
+    return rows.where("side = 'payment'").select("receipt_no", *PAYMENT_COLUMNS, ROW_ID)
 
 
 class DeliveryLog:
@@ -33,14 +34,22 @@ class DeliveryLog:
         self._log = PartLog(spark, folder, f"{', '.join(columns)}, side string")
 
     def receive(self, delivery: str | int, rows: DataFrame) -> DataFrame:
-        """Store `delivered_rows` once under the delivery's name, and return the facts that they take part in."""
-        new, earlier = self._log.append(delivery, rows), self._log.read_except(delivery)
+        """Store `delivered_rows` once under the delivery's name, and return the facts that they take part in.
+
+        Earlier rows are narrowed to the delivery's receipts as they are scanned, so the history is not shuffled.
+        """
+        new = with_row_id(self._log.append(delivery, rows))
+        earlier = narrowed_to(with_row_id(self._log.read_except(delivery)), new, "receipt_no", new.count())
         with_new_redemptions = pair_up(_redemptions(new), _payments(earlier.union(new)))
         return with_new_redemptions.union(pair_up(_redemptions(earlier), _payments(new)))
 
+    def compact(self, batch_id: int) -> None:
+        self._log.compact(batch_id)
+
     def facts_in(self, month_keys: list[str]) -> DataFrame:
-        rows = self._log.read()
-        return pair_up(_redemptions(rows).where(F.expr(MONTH_KEY).isin(month_keys)), _payments(rows))
+        rows = with_row_id(self._log.read())
+        redemptions = _redemptions(rows).where(F.expr(MONTH_KEY).isin(month_keys))
+        return pair_up(redemptions, narrowed_to(_payments(rows), redemptions, "receipt_no", redemptions.count()))
 
 
 class MonthlyFactTable:

@@ -5,26 +5,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import MissingInput
-from tillwise.functions.dates import month_label
+from tillwise.functions.dates import month_label, with_month_and_year
 from tillwise.operators import member_sales, spend
-from tillwise.operators.facts import (
-    SOURCES,
-    campaign_facts,
-    outcome_counts,
-    stack_sources,
-    surviving_facts,
-    trace_redemptions,
-)
+from tillwise.operators.facts import SOURCES, campaign_facts, load_outcomes, stack_sources
+from tillwise.operators.skew import with_row_id
 from tillwise.session import checkpoint, concurrently
 from tillwise.sources.formats import write_csv
 from tillwise.sources.inbox import InboxRules
 from tillwise.sources.raw import RawTables
-from tillwise.sources.schemas import BRAND_REDEMPTIONS, GTO_SALES, MALL_REDEMPTIONS, MEMBER_TRANSACTIONS
-from tillwise.sources.storage import is_complete, read_table, write_table
+from tillwise.sources.schemas import BRAND_REDEMPTIONS, CAMPAIGN_FACT, GTO_SALES, MALL_REDEMPTIONS, MEMBER_TRANSACTIONS
+from tillwise.sources.storage import is_complete, read_table, retire, write_table
 from tillwise.sources.workbooks import LAYOUTS, WorkbookLoad
 
 log = logging.getLogger(__name__)
@@ -44,13 +37,14 @@ class LoadInputs:
 
 
 def raw_redemptions(raw: RawTables) -> DataFrame:
-    return stack_sources(*raw.several(MALL_REDEMPTIONS, BRAND_REDEMPTIONS))
+    tables = raw.several(MALL_REDEMPTIONS, BRAND_REDEMPTIONS)
+    return stack_sources(*(None if table is None else with_row_id(table) for table in tables))
 
 
 def raw_facts(raw: RawTables) -> DataFrame:
     """The facts as a lazy plan over the raw tables, for analyses that need no stored copy."""
-    mall, brand, transactions = raw.several(MALL_REDEMPTIONS, BRAND_REDEMPTIONS, MEMBER_TRANSACTIONS)
-    return campaign_facts(stack_sources(mall, brand), transactions)
+    *_, transactions = raw.several(MALL_REDEMPTIONS, BRAND_REDEMPTIONS, MEMBER_TRANSACTIONS)
+    return campaign_facts(raw_redemptions(raw), transactions)
 
 
 def raw_sales(raw: RawTables) -> DataFrame | None:
@@ -94,36 +88,41 @@ def workbook_sales(files: DataFrame, cleaned: str, header_row: int = LAYOUTS["gt
 
 
 def store_facts(facts: DataFrame, cleaned: str) -> DataFrame:
-    return write_table(facts, f"{cleaned}/{FACTS}")
+    """Replace the fact table. It has a folder for each month, so a selection of months reads only those."""
+    by_month = with_month_and_year(facts, "month_start").hint("rebalance", "month_year")
+    return write_table(by_month, f"{cleaned}/{FACTS}", partition_by="month_year").select(*facts.columns)
 
 
 def stored_facts(spark: SparkSession, cleaned: str) -> DataFrame:
-    return read_table(spark, f"{cleaned}/{FACTS}")
+    stored = read_table(spark, f"{cleaned}/{FACTS}")
+    return replace(CAMPAIGN_FACT, optional=tuple(CAMPAIGN_FACT.columns)).conform(stored)
 
 
 def load_facts(redemptions: DataFrame, transactions: DataFrame | None, cleaned: str) -> DataFrame:
-    """Write the fact table, its CSV export, and a report of the rows that each rule removed.
+    """Write the fact table, its CSV export, and a report of the rows that each rule removed."""
 
-    The rows are counted as they pass on their way to the table, so the report costs no second join.
-    Each file is sorted by month, which lets a selection of months skip most of its pages.
-    """
-    outcomes = Observation()
-    traced = trace_redemptions(redemptions, transactions).observe(outcomes, *outcome_counts())
-    facts = store_facts(surviving_facts(traced).sortWithinPartitions("month_start"), cleaned)
-    counts = (F.lit(n).cast("bigint").alias(name) for name, n in outcomes.get.items())
-    report = redemptions.agg(F.count("*").alias("rows_read"), *counts)
-    concurrently(
-        facts.sparkSession,
-        lambda: write_csv(facts, f"{cleaned}/{FACTS}.csv"),
-        lambda: log.info("fact load: %s", write_table(report, f"{cleaned}/load_report").first().asDict()),
-    )
-    return facts
+    def write_facts() -> DataFrame:
+        facts = store_facts(campaign_facts(redemptions, transactions), cleaned)
+        write_csv(with_month_and_year(facts, "month_start"), f"{cleaned}/{FACTS}.csv")
+        return facts
+
+    def write_report() -> None:
+        report = write_table(load_outcomes(redemptions, transactions), f"{cleaned}/load_report")
+        log.info("fact load: %s", report.first().asDict())
+
+    return concurrently(redemptions.sparkSession, write_facts, write_report)[0]
 
 
 def write_member_split(facts: DataFrame, sales: DataFrame | None, cleaned: str) -> DataFrame | None:
-    """Write the monthly split, and member and non-member sales as a CSV each. Without reports, write nothing."""
+    """Write the monthly split, and member and non-member sales as a CSV each.
+
+    Without reports nothing is written, and the member outputs of an earlier run are retired.
+    """
     if sales is None:
         log.warning("there are no sales reports, so member and non-member sales are not written")
+        exports = (f"{column}{suffix}.csv" for column in spend.MEMBER_SERIES.values() for suffix in ("", "_forecast"))
+        for name in (MEMBER_SPLIT, MEMBER_FORECAST, *exports):
+            retire(facts.sparkSession, f"{cleaned}/{name}")
         return None
     split = write_table(member_sales.monthly_split(facts, sales), f"{cleaned}/{MEMBER_SPLIT}")
     _export(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import dated
-from tillwise.operators.facts import eligible_payments, eligible_redemptions, pair_up
+from tillwise.operators.facts import eligible_payments, eligible_redemptions
+from tillwise.operators.skew import narrowed_to, skew_join
 from tillwise.plans.deliveries import DeliveryLog, delivered_rows
 from tillwise.sources.schemas import CAMPAIGN_FACT
 from tillwise.sources.storage import PartLog, UpsertTable
@@ -25,6 +26,8 @@ class LiveFacts(MaintainedTable):
         return delivered_rows(redemptions, transactions)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._deliveries.compact(batch_id)
+        self._facts.compact(batch_id)
         self._facts.append(batch_id, self._deliveries.receive(batch_id, batch))
 
     def read(self) -> DataFrame:
@@ -37,7 +40,9 @@ class LiveMonthlySpend(MaintainedTable):
     def __init__(self, spark: SparkSession, folder: str, transactions: DataFrame):
         super().__init__(spark, folder)
         self._payments = eligible_payments(transactions)
-        totals = "campaign_source string, month_start date, n_facts bigint, total_amount double"
+        source_month = "campaign_source string, month_start date"
+        totals = f"{source_month}, n_facts bigint, total_amount double"
+        self._arrivals = PartLog(spark, f"{folder}/arrivals", f"{source_month}, receipt_no string")
         self._receipts = PartLog(spark, f"{folder}/receipts", f"{totals}, receipt_no string")
         self._months = UpsertTable(spark, f"{folder}/months", f"{totals}, txn_count bigint", SOURCE_MONTH)
 
@@ -46,13 +51,18 @@ class LiveMonthlySpend(MaintainedTable):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         key = [*SOURCE_MONTH, "receipt_no"]
-        facts = pair_up(batch, self._payments).groupBy(*key)
+        self._receipts.compact(batch_id)
+        self._arrivals.compact(batch_id)
+        batch = self._arrivals.append(batch_id, batch.select(*key))
+        batch_rows = batch.count()
+        payments = narrowed_to(self._payments, batch, "receipt_no", batch_rows)
+        facts = skew_join(batch, payments, "receipt_no").groupBy(*key)
         receipts = self._receipts.append(
             batch_id, facts.agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount"))
         )
         touched = [month for (month,) in receipts.select("month_start").distinct().collect()]
         seen = self._receipts.read_except(batch_id).where(F.col("month_start").isin(touched))
-        first_seen = receipts.join(seen, key, "left_anti")
+        first_seen = receipts.join(narrowed_to(seen, batch, "receipt_no", batch_rows), key, "left_anti")
         contributions = (
             self._months.read(before=batch_id)
             .selectExpr("*", "false AS changed")

@@ -14,12 +14,13 @@ from tillwise.streaming.base import MaintainedTable
 class InboxLedger(MaintainedTable):
     """Follows a stream of files (file_path, content). A bad file is recorded and the stream goes on.
 
-    If the stream is that of a `watched` folder, the files of zero bytes there are recorded as well.
+    If the stream is that of a `watched` folder, the files of zero bytes there are recorded as well. Finding them
+    takes another listing, so that is done in the first batch of a run and then whenever the logs are compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, watched: str | None = None, rules: InboxRules = InboxRules()):
         super().__init__(spark, folder)
-        self._watched, self._rules = watched, rules
+        self._watched, self._rules, self._has_listed = watched, rules, False
         self._ledger = PartLog(
             spark, f"{folder}/ledger", "file_path string, role string, status string, n_rows bigint, reason string"
         )
@@ -29,8 +30,10 @@ class InboxLedger(MaintainedTable):
         return PartLog(self.spark, f"{self.folder}/raw_{role}", f"file_path string, sheet_row bigint, {columns}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._watched:
-            batch = batch.unionByName(empty_files(self.spark, self._watched))
+        for log in (self._ledger, *map(self._raw_table, LAYOUTS)):
+            log.compact(batch_id)
+        if self._watched and not (self._has_listed and batch_id % PartLog.MERGED_AT_ONCE):
+            batch, self._has_listed = batch.unionByName(empty_files(self.spark, self._watched)), True
         unseen = batch.join(self._ledger.read_except(batch_id), "file_path", "left_anti")
         load = WorkbookLoad(unseen, LAYOUTS, self._rules)
         concurrently(
