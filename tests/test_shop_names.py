@@ -4,16 +4,22 @@ import random
 from collections import Counter
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.brute_force import grouped
 from tests.support import assert_rows, key_of, read_rows, stated
-from tillwise.operators.resolution import METHODS, matched_facts
-from tillwise.operators.similarity import best_matches
+from tillwise.operators import similarity
+from tillwise.operators.resolution import METHODS, match_outlets, matched_facts
+from tillwise.operators.similarity import best_matches, updated_search
+from tillwise.plans.shop_mapping import tenant_shops
 from tillwise.queries import exports, member_sales, shop_names, tenants
+from tillwise.session import stage
 from tillwise.sources import schemas
+from tillwise.sources.raw import RawTables
 
 NAMES = "pool string, name string, is_candidate boolean, cutoff double"
 
@@ -132,6 +138,52 @@ def test_exact_and_approximate_matches(spark, data_dir):
         assert (best[name][1] or 0) < 0.8 or score == best[name][1]
 
 
+def test_unit_numbers_do_not_hide_a_shop_from_the_approximate_search(spark):
+    words = (
+        "golden silver urban lucky royal",
+        "maple harbour lotus cedar",
+        "fashion bakery optics",
+        "riverside central north park",
+    )
+    shops = [" ".join(name) for name in product(*map(str.split, words))]
+    units = [f"#{floor:02}-{door:02}" for floor in range(1, 11) for door in range(1, 11)]
+    outlets = [f"{shop} {unit}" for shop, unit in zip(shops, units)]
+    shops += [f"kiosk {unit}" for unit in units]
+    tables = spark.createDataFrame(zip(outlets), ["outlet_name"]), spark.createDataFrame(zip(shops), ["shop_name"])
+    assert_rows(match_outlets(*tables, exact=False), [(name, "fuzzy", *nearest(name, shops, 0.8)) for name in outlets])
+
+
+def counted_calls(monkeypatch, step: str) -> list:
+    """The tables that a step of the similarity join returns from now on."""
+    tables, original = [], getattr(similarity, step)
+    monkeypatch.setattr(similarity, step, lambda *arguments: tables.append(original(*arguments)) or tables[-1])
+    return tables
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_complete_search_joins_far_fewer_rows_than_there_are_pairs(spark, sample_dir, monkeypatch, scale):
+    folder, meetings = str(Path(sample_dir).with_name(scale)), counted_calls(monkeypatch, "_meetings")
+    sought = shop_names.match_outlet_names(spark, folder).where("method != 'exact'").count()
+    assert meetings[-1].count() < 0.5 * sought * tenant_shops(RawTables(spark, folder)).count()
+
+
+def test_a_later_search_compares_only_what_has_changed(spark, monkeypatch):
+    def search(earlier, shops, cutoffs):
+        names = [("p", name, name in shops, cutoffs.get(name)) for name in {*shops, *cutoffs}]
+        found = stage(updated_search(spark.createDataFrame(names, NAMES), earlier))
+        expected = [(name, *nearest(name, shops, cutoff)) for name, cutoff in cutoffs.items()]
+        assert_rows(found.where("cutoff > 0").select("name", "candidate", "score"), expected)
+        return found
+
+    shops = ["alpha cafe", "beta books", "beta boots", "gamma gym"]
+    cutoffs = {"alpha caff": 0.6, "beta book": 0.6, "gamma gym": 0.6, "gamma": 0.9, "delta deli": 0.6}
+    first, pairs = search(None, shops, cutoffs), counted_calls(monkeypatch, "_pairs")
+    second = search(first, shops, cutoffs)
+    assert [table.count() for table in pairs] == [0, 0]
+    shops = ["alpha cafe", "alpha caffe", "beta boots", "gamma gym", "delta deli"]
+    search(second, shops, cutoffs | {"gamma": 0.6, "alfa cafe": 0.6})
+
+
 def test_brand_lookups(spark, data_dir):
     chain = chain_in(data_dir)
     assert_rows(

@@ -1,5 +1,6 @@
 """Resolving the outlet names that tills use to the shop names that the leasing office uses."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,16 @@ KNOWN_OUTLET_CUTOFF = 0.7
 BRAND_CUTOFF = 0.8
 LISTED_SHOP_CUTOFF = 0.85
 
+# The approximate search finds every best shop that scores at least this.
+CERTAIN_FROM = 0.8
+
 # How a name can come by its shop, in order of priority.
 MATCHED_METHODS = ("confirmed", "code_match", "combined_exact", "combined_fuzzy", "exact", "fuzzy")
 METHODS = (*MATCHED_METHODS, "unmatched", "gto_only")
 
 BRAND_ATTRIBUTES = ("bridge_brand", "bridge_shop_name", "customer_group", "lease_no")
 MAPPING_COLUMNS = ("campaign_name", "gto_name", "confirmed_gto_name", "method", "customer_group", "lease_no")
+SHOP_COLUMNS = ("method", "final_gto_name", "customer_group", "lease_no")
 
 _IS_OUTLET = "known IS NOT NULL"
 
@@ -43,6 +48,13 @@ def shop_names(tables: list[DataFrame]) -> DataFrame:
     return count_names(tables, "shop_name").drop("n_rows")
 
 
+def flag_known(outlets: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Add to outlet names whether they are among the `known` ones, those of the combined till data."""
+    if known is None:
+        return outlets.withColumn("known", F.lit(False))
+    return outlets.join(known.selectExpr("outlet_name", "true AS known"), "outlet_name", "left").fillna(False)
+
+
 def _collate(*statements: DataFrame) -> DataFrame:
     """One row per `name` with all that the tables say of it: a full outer join of them in a single shuffle."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), statements)
@@ -90,13 +102,14 @@ def _bridged(listings: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _nearest_listing(directory: DataFrame, matches: DataFrame) -> DataFrame:
     brands = directory.where("listing IS NOT NULL").selectExpr("name AS candidate", "listing AS nearest_listing")
-    return matches.where("pool = 'brand'").join(brands, "candidate", "left").select("name", "nearest_listing")
+    return matches.where("pool = 'brand'").join(brands, "candidate").select("name", "nearest_listing")
 
 
 def match_outlets(outlets: DataFrame, shops: DataFrame, cutoff: float = FUZZY_CUTOFF, exact: bool = True) -> DataFrame:
-    """Each outlet name with its most similar shop. Without `exact`, a few of the weaker matches may be missed."""
+    """Each outlet name with its most similar shop. Without `exact`, matches under `CERTAIN_FROM` may be missed."""
     directory = _directory(_as_outlets(outlets), _as_shops(shops))
-    return best_matches(_among_shops(directory, f"if({_IS_OUTLET}, {cutoff}d, NULL)"), exact).selectExpr(
+    names = _among_shops(directory, f"if({_IS_OUTLET}, {cutoff}d, NULL)")
+    return best_matches(names, 0.0 if exact else CERTAIN_FROM).selectExpr(
         "name AS outlet_name",
         "CASE WHEN candidate = name THEN 'exact' WHEN score > 0 THEN 'fuzzy' ELSE 'unmatched' END AS method",
         "candidate AS gto_name",
@@ -119,7 +132,8 @@ def brand_attributes(outlets: DataFrame, outlet_codes: DataFrame) -> DataFrame:
     """Each outlet name with the owner and lease of the listed brand that it resembles most."""
     directory = _directory(_as_outlets(outlets), _listings(outlet_codes).select("name", "listing"))
     nearest = _nearest_listing(directory, best_matches(_among_brands(directory, _IS_OUTLET)))
-    return nearest.selectExpr("name AS outlet_name", *(f"nearest_listing.{name}" for name in BRAND_ATTRIBUTES))
+    everyone = _collate(directory.where(_IS_OUTLET).select("name"), nearest)
+    return everyone.selectExpr("name AS outlet_name", *(f"nearest_listing.{name}" for name in BRAND_ATTRIBUTES))
 
 
 def _no_rows(spark: SparkSession, *columns: str) -> DataFrame:
@@ -127,13 +141,18 @@ def _no_rows(spark: SparkSession, *columns: str) -> DataFrame:
 
 
 def shop_mapping(
-    outlets: DataFrame, shops: DataFrame, confirmed: DataFrame | None = None, outlet_codes: DataFrame | None = None
+    outlets: DataFrame,
+    shops: DataFrame,
+    confirmed: DataFrame | None = None,
+    outlet_codes: DataFrame | None = None,
+    search: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Every outlet name with its shop by the first of `MATCHED_METHODS` that applies, and every unclaimed shop.
 
     `outlets` has `outlet_name`, and `known` if some of the names do not occur in the combined till data; the two
     `combined_` methods are for those that do. `confirmed` holds the manual matches. One similarity join serves
-    outlets against shops, listed names against shops, and outlets against brands.
+    outlets against shops, listed names against shops, and outlets against brands. `search` may stand in for it,
+    and returns the same matches as a stored table.
     """
     if confirmed is None:
         confirmed = _no_rows(outlets.sparkSession, "campaign_name", "confirmed_gto_name")
@@ -150,9 +169,8 @@ def shop_mapping(
     is_open = f"{_IS_OUTLET} AND confirmed_gto_name IS NULL"
     shop_cutoff = f"CASE WHEN {is_open} THEN {FUZZY_CUTOFF}d WHEN is_listed THEN {LISTED_SHOP_CUTOFF}d END"
     may_need_brand = f"{is_open} AND (known AND is_shop) IS NOT TRUE"
-    matches = checkpoint(
-        best_matches(_among_shops(directory, shop_cutoff).union(_among_brands(directory, may_need_brand)))
-    )
+    names = _among_shops(directory, shop_cutoff).union(_among_brands(directory, may_need_brand))
+    matches = search(names) if search else checkpoint(best_matches(names))
 
     evidence = _collate(
         directory.select("name", "known", "confirmed_gto_name", "listing"),
@@ -265,7 +283,12 @@ def attach_shops(df: DataFrame, mapping: DataFrame, outlet: str = "outlet_name")
 
 
 def matched_facts(facts: DataFrame, mapping: DataFrame | None) -> DataFrame:
-    """The facts whose outlet is resolved. Without a mapping all are kept, each outlet standing for its shop."""
+    """The facts whose outlet is resolved.
+
+    Without a mapping, facts that carry no shop of their own are all kept, each outlet standing for its shop.
+    """
+    if mapping is None and "final_gto_name" in facts.columns:
+        return facts.where("final_gto_name IS NOT NULL")
     if mapping is None:
         return facts.withColumn("final_gto_name", F.nullif(name_key("outlet_name"), F.lit("")))
     return attach_shops(facts, mapping).where("final_gto_name IS NOT NULL")

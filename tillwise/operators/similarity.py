@@ -5,22 +5,25 @@ Candidates are indexed by their grams (runs of 1, 2, 4 and 8 characters), and a
 candidates of a fitting length that share one of its rarest grams. The search has up to three steps:
 
 1. A name that is itself a candidate is done.
-2. Every other name looks up a few of its rarest grams. That nearly always finds its best candidate.
-3. For an exact result, the score found becomes the name's bar. A candidate that reaches the bar can
-   break only so many of the name's grams, so it must hold one of the rarest "so many plus one"
-   (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Looking those up misses nothing.
+2. Every other name looks up a few rare grams from its start, middle and end. That mostly finds its best candidate.
+3. The score found becomes the name's bar. A candidate that reaches the bar can break only so many of the name's
+   grams, so it must hold one of the rarest "so many plus one" (prefix filtering; Chaudhuri, Ganti and Kaushik,
+   2006). Looking those up misses nothing. Under a low bar they are common letters, which would bring up a candidate
+   many times. The name then looks up the empty gram instead, which each candidate of a fitting length holds once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.kernels.name_scores import best_in_batches
-from tillwise.session import checkpoint, spread
+from tillwise.operators.skew import skew_join
+from tillwise.session import checkpoint, spread, stage
 
-GRAM_SIZES = (1, 2, 4, 8)
-FIRST_LOOKUPS = 10
+GRAM_SIZES = (0, 1, 2, 4, 8)
+# The lookups of step 2 for each third of a name. They only set the bar, so they change the cost and not the result.
+OPENING_LOOKUPS = 3
 
-# The candidates that hold a common gram are split by bands of length, and salted into blocks of this size.
+# The candidates that hold a gram are split by bands of length, and salted into blocks of this size.
 BLOCK_SIZE = 512
 
 # Bit masks say which characters a name holds at least once, twice, and so on up to this.
@@ -29,47 +32,87 @@ MASK_DEPTH = 4
 NAME = ["pool", "name"]
 LOOKUP = ["gram", "band", "salt"]
 MASKS = [f"mask{depth}" for depth in range(MASK_DEPTH)]
+SEARCH_SCHEMA = "pool string, name string, is_candidate boolean, cutoff double, candidate string, score double"
 
 
-def best_matches(names: DataFrame, exact: bool = True, block_size: int = BLOCK_SIZE) -> DataFrame:
+def best_matches(names: DataFrame, certain_from: float = 0.0, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each sought name with its best `candidate` and their `score`; both are null if none reaches its cutoff.
 
     `names` has one row per `pool` and non-empty `name`. `is_candidate` says whether others may match it, and a
     `cutoff` above 0 that a match is sought for it. Pools are searched apart, in one job. Ties go to the greatest
-    candidate. The input is read several times, so pass it checkpointed. Without `exact`, step 3 is left out.
+    candidate. The input is read several times, so pass it checkpointed.
+
+    A best candidate that scores under `certain_from` may be missed, which spares the costliest lookups.
     """
     candidates, sought = names.where("is_candidate").select(*NAME), names.where("cutoff > 0")
-    holders = checkpoint(_grams(candidates).where("is_first").groupBy("gram").agg(F.count("*").alias("holders")))
+    holders = stage(_held_grams(candidates).groupBy("gram").agg(F.count("*").alias("holders")))
     index = _index(candidates, holders, block_size)
     seekers = checkpoint(_rank_grams(sought.where("NOT is_candidate").select(*NAME, "cutoff"), holders))
 
-    lookups = _within_reach(seekers, "cutoff").selectExpr("*", f"inline({_RAREST_GRAMS})")
-    # With a name's pairs side by side, its best one rules out most others before they are scored.
-    scored = _score(spread(_pairs(lookups, index, block_size), *NAME).sortWithinPartitions(*NAME))
-    if exact:
-        raised = seekers.join(scored.groupBy(*NAME).agg(F.max("score").alias("score")), NAME, "left")
-        bands = _by_band(_within_reach(raised, "coalesce(score, cutoff)"))
-        scored = _score(_pairs(bands.selectExpr("*", f"inline({_sufficient_grams()})"), index, block_size))
-
+    opening = _within_reach(seekers, "cutoff").selectExpr("*", f"inline({_opening_grams()})")
+    likely = _best_of(_score(_pairs(_by_band(opening), index, block_size)))
+    scores = seekers.join(likely.drop("candidate"), NAME, "left")
+    raised = _within_reach(scores, f"greatest(score, cutoff, {certain_from}d)")
+    scored = _score(_pairs(_by_band(raised).selectExpr("*", f"inline({_sufficient_grams()})"), index, block_size))
+    if certain_from:
+        scored = scored.unionByName(likely)
     unaided = sought.selectExpr(*NAME, "if(is_candidate, name, NULL)", "if(is_candidate, 1d, NULL)")
-    best = scored.union(unaided).groupBy(*NAME).agg(F.expr("max(struct(score, candidate)) AS best"))
+    return _best_of(scored.union(unaided))
+
+
+def updated_search(names: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """`names` with their `best_matches`, in `SEARCH_SCHEMA`, reusing what this returned `earlier`.
+
+    A name that was searched then is compared only with the candidates added since. It is searched afresh if its
+    match has gone or its cutoff has fallen.
+    """
+    if earlier is None:
+        return names.join(best_matches(names), NAME, "left")
+    candidates = names.where("is_candidate").select(*NAME)
+    searched = earlier.where("cutoff > 0").selectExpr(*NAME, "cutoff AS earlier_cutoff", "candidate", "score")
+    still_there = searched.join(candidates.toDF("pool", "candidate"), ["pool", "candidate"], "left_semi")
+    intact = searched.where("candidate IS NULL").unionByName(still_there)
+    known = checkpoint(names.where("NOT is_candidate").join(intact, NAME).where("cutoff >= earlier_cutoff"))
+    added = candidates.join(earlier.where("is_candidate"), NAME, "left_anti")
+    pools = (
+        names.join(known, NAME, "left_anti")
+        .selectExpr("'all ' || pool AS pool", "name", "is_candidate", "cutoff")
+        .union(known.selectExpr("'new ' || pool", "name", "false", "greatest(cutoff, score)"))
+        .union(added.selectExpr("'new ' || pool", "name", "true", "NULL"))
+    )
+    found = best_matches(checkpoint(pools)).withColumn("pool", F.expr("substr(pool, 5)"))
+    remembered = known.where("score >= cutoff").select(*found.columns)
+    return names.join(_best_of(found.union(remembered)), NAME, "left")
+
+
+def _best_of(scored: DataFrame) -> DataFrame:
+    best = scored.groupBy(*NAME).agg(F.expr("max(struct(score, candidate)) AS best"))
     return best.select(*NAME, "best.candidate", "best.score")
 
 
 def _grams(names: DataFrame) -> DataFrame:
     """One row per gram of the padded name. A character's second occurrence counts as another, rarer gram."""
     sized = names.selectExpr("*", f"explode(array{GRAM_SIZES}) AS size")
-    padded = sized.selectExpr("*", "concat(space(size - 1), name, space(size - 1)) AS padded")
-    placed = padded.selectExpr("*", "explode(sequence(1, length(padded) - size + 1)) AS place")
+    padded = sized.selectExpr(
+        "*",
+        "concat(space(size - 1), name, space(size - 1)) AS padded",
+        "if(size = 0, 1, length(name) + size - 1) AS places",
+    )
+    placed = padded.selectExpr("*", "explode(sequence(1, places)) AS place")
     occurrence = "if(size = 1, place - length(replace(left(padded, place), run)), 1)"
     return placed.selectExpr("*", "substr(padded, place, size) AS run").selectExpr(
         *names.columns,
         "size",
+        "3 * (place - 1) DIV places AS third",
         f"xxhash64(pool, run, {occurrence}) AS gram",
-        "size = 1 OR NOT contains(left(padded, place + size - 2), run) AS is_first",
+        "size <= 1 OR NOT contains(left(padded, place + size - 2), run) AS is_first",
     )
 
 
+def _held_grams(candidates: DataFrame) -> DataFrame:
+    return _grams(candidates).where("is_first")
+
+
 def _with_masks(names: DataFrame) -> DataFrame:
     """Add `length` and `MASKS`. Digits and punctuation take the low bits of a mask, letters the high ones."""
     add_bit = "(set, code) -> set | shiftleft(1L, if(code < 64, code - 32, code))"
@@ -93,10 +136,10 @@ def _needed(candidate_length: str) -> str:
 
 
 def _index(candidates: DataFrame, holders: DataFrame, block_size: int) -> DataFrame:
-    held = _grams(_with_masks(candidates)).where("is_first")
-    entries = held.join(holders.where(f"holders > {block_size}"), "gram", "left").selectExpr(
+    common = holders.where(f"holders > {block_size}")
+    entries = skew_join(_with_masks(candidates), common, "gram", "left", prepare_left=_held_grams).selectExpr(
         "gram",
-        f"if(holders IS NULL, 0, {_band('length')}) AS band",
+        f"{_band('length')} AS band",
         f"if(holders IS NULL, 0, pmod(xxhash64(name), ceil(holders / {block_size}))) AS salt",
         "name AS candidate",
         *(f"{column} AS candidate_{column}" for column in ("length", *MASKS)),
@@ -106,13 +149,17 @@ def _index(candidates: DataFrame, holders: DataFrame, block_size: int) -> DataFr
 
 def _rank_grams(seekers: DataFrame, holders: DataFrame) -> DataFrame:
     """Each name with its `grams`, rarest first, and the same `by_size`. The lists grow with the name's length only."""
-    counted = _grams(seekers).join(holders, "gram", "left").groupBy(*seekers.columns)
-    ranked = counted.agg(F.expr("sort_array(collect_list((coalesce(holders, 0) AS holders, gram, size))) AS grams"))
+    counted = skew_join(seekers, holders, "gram", "left", prepare_left=_grams).groupBy(*seekers.columns)
+    gram = "(coalesce(holders, 0) AS holders, gram, size, third)"
+    ranked = counted.agg(F.expr(f"sort_array(collect_list({gram})) AS grams"))
     by_size = ", ".join(f"filter(grams, g -> g.size = {size})" for size in GRAM_SIZES)
     return _with_masks(ranked.selectExpr("*", f"array({by_size}) AS by_size"))
 
 
-_RAREST_GRAMS = f"slice(filter(grams, g -> g.holders > 0), 1, {FIRST_LOOKUPS})"
+def _opening_grams() -> str:
+    """Each third has its own lookups, so a rare tail such as a unit number cannot use them all up."""
+    rarest = f"slice(filter(grams, g -> g.holders > 0 AND g.size > 0 AND g.third = part), 1, {OPENING_LOOKUPS})"
+    return f"flatten(transform(array(0, 1, 2), part -> {rarest}))"
 
 
 def _within_reach(seekers: DataFrame, bar: str) -> DataFrame:
@@ -127,10 +174,10 @@ def _within_reach(seekers: DataFrame, bar: str) -> DataFrame:
 
 def _by_band(seekers: DataFrame) -> DataFrame:
     """Cut each range of lengths into its bands; a narrower range needs fewer lookups."""
-    bands = seekers.selectExpr("*", f"explode(sequence({_band('shortest')}, {_band('longest')})) AS b")
+    bands = seekers.selectExpr("*", f"explode(sequence({_band('shortest')}, {_band('longest')})) AS band")
     limits = {
-        "shortest": "greatest(shortest, ceil(b * b / 9))",
-        "longest": "least(longest, ceil(pow(b + 1, 2) / 9) - 1)",
+        "shortest": "greatest(shortest, ceil(band * band / 9))",
+        "longest": "least(longest, ceil(pow(band + 1, 2) / 9) - 1)",
     }
     return bands.withColumns({name: F.expr(limit) for name, limit in limits.items()})
 
@@ -139,31 +186,38 @@ def _sufficient_grams() -> str:
     """The cheapest set of grams of which any candidate in the range must hold one to reach the bar.
 
     Each unmatched character of the name breaks at most `size` grams, and each of the candidate `size - 1`.
-    At least one single character always survives, so there always is such a set.
+    The empty gram always survives, so there always is such a set.
     """
     unmatched, inserted = f"length - {_needed('shortest')}", f"longest - {_needed('longest')}"
-    breakable = f"int(list[0].size * ({unmatched}) + (list[0].size - 1) * ({inserted}))"
+    breakable = f"int(list[0].size * ({unmatched}) + greatest(list[0].size - 1, 0) * ({inserted}))"
     sets = f"transform(filter(by_size, list -> {breakable} < size(list)), list -> slice(list, 1, {breakable} + 1))"
     return f"array_min(transform({sets}, set -> (aggregate(set.holders, 0L, (sum, n) -> sum + n), set AS set))).set"
 
 
+def _meetings(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
+    """Each lookup with every candidate of its band that holds its gram."""
+    salts = f"explode(sequence(0L, ceil(holders / {block_size}) - 1)) AS salt"
+    keyed = lookups.where("holders > 0").selectExpr("*", salts)
+    return spread(keyed, *LOOKUP).join(index.hint("merge"), LOOKUP)
+
+
 def _pairs(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
-    """The pairs that share a gram that was looked up, and enough characters to reach the bar."""
-    bands = f"if(holders > {block_size}, sequence({_band('shortest')}, {_band('longest')}), array(0L))"
-    keyed = lookups.where("holders > 0").selectExpr("*", f"explode({bands}) AS band")
-    keyed = keyed.selectExpr("*", f"explode(sequence(0L, ceil(holders / {block_size}) - 1)) AS salt")
+    """The pairs that meet and share enough characters to reach the bar, each once, with that bar as their `score`."""
 
     def can_match(one: str, other: str) -> str:
         lacking = " + ".join(f"bit_count({one}{mask} & ~{other}{mask})" for mask in MASKS)
         return f"{one}length - ({lacking}) >= {_needed('candidate_length')}"
 
-    pairs = spread(keyed, *LOOKUP).join(index.hint("merge"), LOOKUP)
-    return (
-        pairs.where("candidate_length BETWEEN shortest AND longest")
+    pairs = (
+        _meetings(lookups, index, block_size)
+        .where("candidate_length BETWEEN shortest AND longest")
         .where(f"{can_match('', 'candidate_')} AND {can_match('candidate_', '')}")
         .selectExpr(*NAME, "candidate", "bar AS score")
     )
+    return spread(pairs, *NAME).distinct()
 
 
 def _score(pairs: DataFrame) -> DataFrame:
-    return pairs.mapInArrow(best_in_batches, "pool string, name string, candidate string, score double")
+    # With a name's pairs side by side, its best one rules out most others before they are scored.
+    ordered = pairs.sortWithinPartitions(*NAME)
+    return ordered.mapInArrow(best_in_batches, "pool string, name string, candidate string, score double")

@@ -1,12 +1,13 @@
 """Keeping the stored mapping from outlet names to shops, and the confirmations that staff have made in it."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import MissingInput
-from tillwise.operators import resolution
+from tillwise.operators import resolution, similarity
 from tillwise.session import concurrently
 from tillwise.sources import schemas
 from tillwise.sources.raw import RawTables
@@ -32,17 +33,22 @@ def tenant_shops(raw: RawTables) -> DataFrame:
     return resolution.shop_names(raw.some_of(*TENANT_TABLES))
 
 
-def resolve_outlets(raw: RawTables, outlets: DataFrame | None = None, remembered: DataFrame | None = None) -> DataFrame:
+def resolve_outlets(
+    raw: RawTables,
+    outlets: DataFrame | None = None,
+    remembered: DataFrame | None = None,
+    search: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The mapping for the given outlet names, by default those at which vouchers were redeemed."""
     edits, outlet_codes, *_ = raw.several(schemas.MAPPING_EDITS, schemas.OUTLET_CODES, *TENANT_TABLES)
     outlets = redeeming_outlets(raw) if outlets is None else outlets
     return resolution.shop_mapping(
-        outlets, tenant_shops(raw), resolution.confirmations(edits, remembered), outlet_codes
+        outlets, tenant_shops(raw), resolution.confirmations(edits, remembered), outlet_codes, search
     )
 
 
 class MappingStore:
-    """The mapping and the confirmations, each a versioned table.
+    """The mapping, the confirmations, and the last similarity search, each a versioned table.
 
     Confirmations are kept apart and written first. They therefore survive a stop during the write, and a run
     in whose data their outlet does not occur.
@@ -55,11 +61,23 @@ class MappingStore:
         self.confirmations = VersionedTable(
             spark, f"{folder}/confirmations", "campaign_name string, confirmed_gto_name string, row_no bigint"
         )
+        self._last_search = VersionedTable(spark, f"{folder}/last_search", similarity.SEARCH_SCHEMA)
+
+    def current(self) -> DataFrame:
+        mapping = self.mapping.read()
+        if mapping is None:
+            raise MissingInput(f"there is no stored mapping in {self._folder}")
+        return mapping
+
+    def _search(self, names: DataFrame) -> DataFrame:
+        """Compare only the pairs of names that the last search has not compared."""
+        stored = self._last_search.replace(similarity.updated_search(names, self._last_search.read()))
+        return stored.where("cutoff > 0").drop("is_candidate", "cutoff")
 
     def resolve(self, raw: RawTables, outlets: DataFrame | None = None) -> DataFrame:
         """A new mapping that honours all confirmations so far. Those in the edit log are remembered from now on."""
         remembered, edits = self.confirmations.read(), raw.optional(schemas.MAPPING_EDITS)
-        work = [lambda: resolve_outlets(raw, outlets, remembered)]
+        work = [lambda: resolve_outlets(raw, outlets, remembered, self._search)]
         if edits is not None:
             work.append(lambda: self.confirmations.replace(resolution.confirmations(edits, remembered)))
         return concurrently(self._spark, *work)[0]
@@ -76,9 +94,7 @@ class MappingStore:
 
     def apply_edits(self, edits: DataFrame) -> tuple[DataFrame, int]:
         """Merge pending edits into the stored mapping. Returns it as read back, and how many shop-only rows went."""
-        before = self.mapping.read()
-        if before is None:
-            raise MissingInput(f"there is no stored mapping in {self._folder}")
+        before = self.current()
         edited = resolution.apply_edits(before, edits)
         confirmed, remembered = resolution.confirmations_in(edited, edits), self.confirmations.read()
         if remembered is not None:
