@@ -137,14 +137,6 @@ def test_a_histogram_of_equal_values_or_of_none(spark):
     assert model_checks.histogram(equal.limit(0), "x").isEmpty()
 
 
-def test_tidying_columns(spark):
-    sheet = spark.createDataFrame([("1", "2", None, "x")], "`SrNo. ` string, `S/N` string, Store string, Note string")
-    tidy = cleaning.standardise_columns(
-        cleaning.drop_blank_columns(sheet), {"SrNo.": "sr_no", "S/N": "sr_no", "Store": "outlet"}
-    )
-    assert tidy.first().asDict() == {"sr_no": "1", "Note": "x", "outlet": None}
-
-
 def test_a_constant_column_has_no_outliers(spark):
     capped = cleaning.cap_outliers(spark.range(7).selectExpr("0.1d AS x"), ["x"], cleaning.OutlierRule("zscore"))
     assert Counter(capped.collect()) == {(0.1, False): 7}

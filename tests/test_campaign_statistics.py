@@ -13,7 +13,7 @@ from tests.support import assert_rows, stated
 from tillwise.operators import campaign_model, campaign_tests, model_checks
 from tillwise.operators.campaign_model import CampaignModel
 from tillwise.operators.shapiro import order_weights, shapiro_wilk
-from tillwise.queries import campaigns, regression, subsets
+from tillwise.queries import campaigns, facts_in, regression, subsets
 
 FACT = "campaign_source string, sr_no bigint, receipt_no string, voucher_code string, amount double"
 
@@ -22,10 +22,10 @@ def facts_of(folder):
     return stated(folder, "build_campaign_fact")
 
 
-def dense_regression(facts):
+def dense_regression(facts, max_campaigns=67):
     codes = [(fact.voucher_code or "").strip() for fact in facts]
     uses = Counter(filter(None, codes))
-    most_used = set(sorted(uses, key=lambda code: (-uses[code], code))[:67])
+    most_used = set(sorted(uses, key=lambda code: (-uses[code], code))[:max_campaigns])
     levels = np.array([code if code in most_used else "other" for code in codes])
     features = sorted(set(levels))[1:]
     model = ols([brute_force.standardised(levels == level) for level in features], [fact.amount for fact in facts])
@@ -59,6 +59,23 @@ def test_coefficients(spark, data_dir):
     assert_rows(regression.campaign_regression(spark, data_dir), regression_of(data_dir)[1], 1e-8)
 
 
+@pytest.mark.parametrize("max_campaigns", [3, None])
+def test_another_limit_on_the_campaigns(spark, odd_dir, max_campaigns):
+    model = CampaignModel(facts_in(spark, odd_dir), max_campaigns)
+    assert_rows(model.coefficients(), dense_regression(facts_of(odd_dir), max_campaigns)[1], 1e-8)
+    uses = Counter((fact.voucher_code or "").strip() for fact in facts_of(odd_dir))
+    blank = uses.pop("", 0)
+    own = {code for code, _ in uses.most_common(max_campaigns)} - {"other"}
+    pooled = [n for code, n in uses.items() if code not in own]
+    assert_rows(model.pooling(), [(len(pooled), sum(pooled) + blank)])
+
+
+def test_a_larger_campaign_can_be_tested_for_normality(spark):
+    facts = spark.createDataFrame([("mall", n, "r", "A", 2.0**n) for n in range(40)], FACT)
+    moments = campaign_tests.campaign_moments(facts)
+    assert [campaign_tests.normality(moments, facts, limit).first().normal for limit in (39, 40)] == [True, False]
+
+
 def test_coefficients_of_a_subset(spark, data_dir):
     subset = [f for f in facts_of(data_dir) if f.campaign_source == "mall" and (f.month_year or "").endswith("2024")]
     assert_rows(subsets.filtered_campaign_regression(spark, data_dir), dense_regression(subset)[1], 1e-8)
@@ -129,7 +146,6 @@ def test_a_model_without_residual_variance_has_coefficients_only(spark):
     model = CampaignModel(facts)
     assert_rows(model.coefficients(), [("const", 0.4, *[None] * 6), ("camp_B", 0.3, *[None] * 6)])
     assert_rows(model.fit(), [(12, 2, 1.0, 1.0, *[None] * 6)])
-    assert model.design_matrix().where("camp_B = 1").count() == 6
     assert CampaignModel(facts.limit(9)).coefficients().isEmpty()
     assert campaign_model.cross_validate(facts.limit(9)).isEmpty()
 

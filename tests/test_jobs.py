@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import date
 from pathlib import Path
 
@@ -16,11 +17,12 @@ from tillwise.operators.selection import Selection
 from tillwise.plans import campaign_reports, export_load, fact_load
 from tillwise.plans.runs import CampaignRun
 from tillwise.plans.shop_mapping import MappingStore
-from tillwise.queries import exports, loading, member_sales, shop_names, subsets, tenants
+from tillwise.queries import Folders, exports, facts_in, live, loading, member_sales, shop_names, subsets, tenants
 from tillwise.sources import schemas
 from tillwise.sources.formats import read_csv, read_json, write_csv, write_json
 from tillwise.sources.raw import RawTables
 from tillwise.sources.reports import read_section
+from tillwise.sources.storage import read_table, write_table
 
 TILLS = (schemas.MALL_REDEMPTIONS, schemas.BRAND_REDEMPTIONS, schemas.MEMBER_TRANSACTIONS)
 
@@ -88,7 +90,28 @@ def test_json_is_strict_at_any_depth(spark, tmp_path):
     assert strict_json(tmp_path) == [{"a": None, "d": {"b": None, "c": [1.2346, None]}}]
 
 
-def test_the_campaign_run(spark, odd_dir, tmp_path):
+def stop_while_publishing(monkeypatch, run) -> str:
+    """Let a run fail when its first report is half written, and return the stage that it names."""
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="stopped for the test") as failure:
+        patch.setattr("tillwise.sources.reports._json_lines", stop)
+        run()
+    return failure.value.stage
+
+
+def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/table")
+    with pytest.raises(Exception, match="failed for the test"):
+        write_table(spark.sql("SELECT string(raise_error('failed for the test')) AS id"), f"{tmp_path}/table")
+    assert read_table(spark, f"{tmp_path}/table").count() == 3 and len(list(tmp_path.iterdir())) == 1
+
+
+def test_the_campaign_run_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    stopped_in = stop_while_publishing(monkeypatch, lambda: loading.run_campaign_stages(spark, odd_dir, tmp_path))
+    assert stopped_in == "time_series"
     counts = {row.output: row.row_count for row in loading.run_campaign_stages(spark, odd_dir, tmp_path).collect()}
     assert len(counts) == 14 and counts["spend_forecast"] == 72
     assert_counts_match_statements(counts, odd_dir, ["build_campaign_fact", "member_sales_split", "campaign_roi"])
@@ -105,6 +128,16 @@ def test_the_campaign_run(spark, odd_dir, tmp_path):
     )
     assert forecast.dropna().count() == 24
 
+    for table, figure in (("tests/normality", "n"), ("tests/roi", "roi"), ("time_series/month_effects", "coef")):
+        rows = spark.read.parquet(f"{tmp_path}/combined/{table}").orderBy("position").collect()
+        figures = [round(row[figure] or 0, 4) for row in rows]
+        assert figures == sorted(figures, reverse=True) and rows[-1].position == len(rows)
+    months = spark.read.parquet(f"{tmp_path}/cleaned/campaign_fact").dropna(subset="month_start")
+    assert all(f"{row.month}-{row.year}" == row.month_year for row in months.collect())
+
+    member_sales.member_sales_split(spark, link_tables(odd_dir, tmp_path / "raw", *TILLS), tmp_path / "cleaned")
+    assert not list((tmp_path / "cleaned").glob("*member*"))
+
 
 def test_the_campaign_run_on_a_few_workbooks_records_that_they_are_too_few(spark, tmp_path):
     write_files(tmp_path / "raw", {path: content for path, content in inbox_files().items() if "GTO" not in path})
@@ -135,10 +168,13 @@ def test_a_query_from_the_command_line(spark, odd_dir, tmp_path):
 
 
 def test_stored_facts_that_lack_columns(spark, tmp_path):
-    fact_load.store_facts(spark.sql("SELECT 'A' AS voucher_code"), str(tmp_path))
+    write_table(spark.sql("SELECT 'A' AS voucher_code"), f"{tmp_path}/{fact_load.FACTS}")
+    write_table(spark.range(1), f"{tmp_path}/regression/coefficients")
+    facts = fact_load.stored_facts(spark, str(tmp_path))
     with pytest.raises(MissingColumns):
-        campaign_reports.publish_spend_report(spark, str(tmp_path), str(tmp_path))
-    campaign_reports.publish_regression_report(spark, str(tmp_path), str(tmp_path))
+        campaign_reports.publish_spend_report(facts, str(tmp_path))
+    campaign_reports.publish_regression_report(facts, str(tmp_path))
+    assert [path.name for path in (tmp_path / "regression").iterdir()] == ["result.json"]
     (line,) = strict_json(tmp_path / "regression/result.json")
     assert line["section"] == "error" and "amount" in line["record"]["message"]
 
@@ -157,7 +193,25 @@ def test_no_member_split_is_written_without_sales_reports(spark, odd_dir, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
-def test_the_tenant_run(spark, odd_dir, tmp_path):
+def test_analyses_of_stored_tables_need_no_till_table(spark, odd_dir, tmp_path):
+    loading.build_campaign_fact(spark, odd_dir, tmp_path / "cleaned")
+    shop_names.resolve_shop_names(spark, odd_dir, tmp_path / "mapping")
+    raw = link_tables(odd_dir, tmp_path / "raw", schemas.GTO_SALES, schemas.GTO_RENTS)
+    stored = Folders(raw, f"{tmp_path}/cleaned", f"{tmp_path}/mapping")
+    assert_rows(tenants.shop_roi(spark, stored), tenants.shop_roi(spark, odd_dir).collect())
+    assert_rows(live.stream_member_split(spark, stored), stated(odd_dir, "stream_member_split"))
+    assert_rows(subsets.filter_options(spark, stored), stated(odd_dir, "filter_options"))
+    march = Selection(months=["Mar-2024"]).apply(facts_in(spark, stored))
+    assert re.search(r"PartitionFilters: \[[^\]]*Mar-2024", march._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_fact_table_without_rows_can_be_read_back(spark, tmp_path):
+    fact_load.store_facts(spark.createDataFrame([], schemas.CAMPAIGN_FACT.ddl), str(tmp_path))
+    assert dict(fact_load.stored_facts(spark, str(tmp_path)).dtypes) == schemas.CAMPAIGN_FACT.columns
+
+
+def test_the_tenant_run_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    assert stop_while_publishing(monkeypatch, lambda: loading.run_tenant_stages(spark, odd_dir, tmp_path)) == "insights"
     counts = {row.output: row.row_count for row in loading.run_tenant_stages(spark, odd_dir, tmp_path).collect()}
     assert len(counts) == 13 and counts["attach_shop_names"] == len(stated(odd_dir, "build_campaign_fact"))
     assert_counts_match_statements(counts, odd_dir, ["convert_campaign_exports", "load_yearly_exports", "gto_mom"])

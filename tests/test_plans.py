@@ -7,13 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, link_tables, read_rows, settings, write_files, write_rows
 from tillwise.operators import facts, resolution, spend, tenants
 from tillwise.operators.selection import Selection
-from tillwise.operators.skew import salted_join
+from tillwise.operators.skew import salted_join, skew_join
+from tillwise.plans.deliveries import DeliveryLog, delivered_rows
+from tillwise.plans.export_facts import with_transactions
+from tillwise.plans.fact_load import raw_redemptions
 from tillwise.queries import facts_in, shop_names, shop_series
 from tillwise.session import checkpoint, shared_folder, stage
+from tillwise.sources import schemas
 from tillwise.sources.exports import ExportArchive
+from tillwise.sources.raw import SPLITTABLE_CSV, RawTables
 
 # No table is small enough to broadcast, and no partitions are small enough to merge.
 AS_IF_LARGE = {
@@ -30,8 +35,8 @@ def final_plan(df) -> str:
 
 
 def a_third_hot(spark, column, *others):
-    """Rows of which a third share one value of the column."""
-    return stage(spark.range(30000, numPartitions=12).selectExpr(f"string(if(id % 3 = 0, 0, id)) AS {column}", *others))
+    """Rows of which a third, one after the other in a single file, share one value of the column."""
+    return stage(spark.range(30000, numPartitions=3).selectExpr(f"string(if(id < 10000, 0, id)) AS {column}", *others))
 
 
 def one_each(spark, column, *others):
@@ -70,7 +75,7 @@ def hot_file(spark):
         *(
             partial(hot_receipt, hot_side=side, join=join)
             for side in ("redemptions", "transactions")
-            for join in (facts.campaign_facts, facts.trace_redemptions)
+            for join in (facts.campaign_facts, with_transactions)
         ),
         hot_outlet,
         hot_shop,
@@ -85,6 +90,51 @@ def test_a_hot_key_is_split_and_the_result_stays_whole(spark, skewed_join):
     assert_rows([row[:-1] for row in rows], expected)
 
 
+def test_identical_rows_under_one_percent_of_the_right_side_are_split(spark):
+    right = stage(spark.range(1_000_000, numPartitions=2).selectExpr("string(if(id < 9000, 0, -id)) AS key"))
+    with settings(spark, AS_IF_LARGE):
+        joined = skew_join(one_each(spark, "key"), right, "key", "left").selectExpr("spark_partition_id()").collect()
+    assert len(joined) == 9000 + 2999 and max(Counter(joined).values()) < 3000
+
+
+def test_a_salted_join_still_pushes_filters_and_skips_tables(spark, sample_dir, tmp_path):
+    raw = link_tables(sample_dir, tmp_path, schemas.BRAND_REDEMPTIONS, schemas.MEMBER_TRANSACTIONS)
+    rows = read_rows(sample_dir, schemas.MALL_REDEMPTIONS)
+    write_rows(tmp_path, schemas.MALL_REDEMPTIONS, rows + [row | {"receipt_no": "-"} for row in rows])
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(Selection(sources=["mall"], outlets=["Quorvale Market"]).apply(facts_in(spark, raw)))
+    assert "_left_salt" in plan and "EqualTo(outlet_name,Quorvale Market)" in plan and "brand_redemptions" not in plan
+
+
+def shuffled_rows(df) -> int:
+    def count(node) -> int:
+        name, children = node.getClass().getSimpleName(), node.children()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return count(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(count(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_a_small_delivery_does_not_shuffle_the_history(spark, sample_dir, tmp_path):
+    raw, log = RawTables(spark, sample_dir), DeliveryLog(spark, str(tmp_path))
+    rows = delivered_rows(raw_redemptions(raw), raw.required(schemas.MEMBER_TRANSACTIONS))
+    is_late = "pmod(hash(receipt_no, side), 1000) = 0"
+    log.receive(0, rows.where(f"NOT {is_late}"))
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < shuffled_rows(log.receive(1, rows.where(is_late))) < rows.count() / 100
+
+
+def test_a_plain_csv_file_can_be_read_by_several_tasks(spark, tmp_path):
+    lines = "".join(f"{number},Shop,Mar-2024,1\n" for number in range(20_000))
+    write_files(tmp_path, {"gto_sales.csv": f"{','.join(schemas.GTO_SALES.columns)}\n{lines}".encode()})
+    with settings(spark, {SPLITTABLE_CSV: "true", "spark.sql.files.maxPartitionBytes": "100k"}):
+        sales = RawTables(spark, tmp_path).required(schemas.GTO_SALES)
+        assert sales.rdd.getNumPartitions() > 3 and sales.dropna().distinct().count() == 20_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_result(spark, how):
     left = spark.range(200, numPartitions=5).selectExpr("id AS l", "nullif(string(id % 7), '6') AS key")

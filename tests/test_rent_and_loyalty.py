@@ -12,7 +12,7 @@ from tillwise.kernels.lasso_path import lasso_path
 from tillwise.operators import least_squares
 from tillwise.operators.cleaning import complete_cases
 from tillwise.operators.model_checks import with_folds
-from tillwise.operators.rent_lasso import fit_rent_lasso, with_campaign_indicators
+from tillwise.operators.rent_lasso import fit_rent_lasso
 from tillwise.operators.tenants import with_trade
 from tillwise.queries import facts_in, rent, rents_in, tenants
 from tillwise.sources.raw import RawTables
@@ -112,6 +112,7 @@ def test_groups_that_cannot_be_fitted_as_usual(spark):
     factors = least_squares.variance_inflation(twins, "y", ["a", "b", "c", "d"])
     assert_rows(factors, [("a", None, None), ("b", None, None), ("c", 1.0076, "ok"), ("d", None, None)])
     assert least_squares.variance_inflation(twins, "y", ["a"] * 11).isEmpty()
+    assert least_squares.variance_inflation(twins, "y", ["a"] * 11, max_features=None).count() == 11
 
 
 def test_loyalty_correlation_and_regression(spark, data_dir):
@@ -213,11 +214,3 @@ def test_rent_lasso(spark, data_dir, from_a_small_working_set):
 def test_the_lasso_does_without_absent_controls(spark, odd_dir):
     result = fit_rent_lasso(rents_in(spark, odd_dir).drop(*rent.TRAFFIC_AND_AREA), facts_in(spark, odd_dir))
     assert {row.feature for row in result.where("kind = 'control'").collect()} == {f"month_{n}" for n in range(2, 13)}
-
-
-def test_indicator_columns_match_the_features_of_the_lasso(spark, odd_dir):
-    features, design, _ = dense_lasso_problem(odd_dir)
-    matrix = with_campaign_indicators(rents_in(spark, odd_dir), facts_in(spark, odd_dir), ["SMALL-1", "SMALL-2"])
-    rows = matrix.dropna(subset="month_start").orderBy("row_no").collect()
-    for feature in ("camp_SMALL-1", "camp_SMALL-2", "month_12"):
-        assert [row[feature] for row in rows] == list(design[:, features.index(feature)] > 0)

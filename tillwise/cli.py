@@ -14,10 +14,12 @@ from tillwise.operators import cleaning, forecasts
 from tillwise.operators.selection import Selection
 from tillwise.plans import campaign_reports
 from tillwise.plans.fact_load import stored_facts
-from tillwise.plans.runs import CampaignRun, TenantRun
+from tillwise.plans.runs import CampaignRun, ExportRun, TenantRun
 from tillwise.plans.shop_mapping import MappingStore
+from tillwise.queries import Folders
 from tillwise.queries.catalogue import all_queries
 from tillwise.session import build_session
+from tillwise.sources.exports import DATE_ORDER_WITNESSES
 from tillwise.sources.formats import write_csv, write_json
 from tillwise.sources.raw import RawTables
 from tillwise.sources.reports import publish
@@ -30,7 +32,7 @@ LOCATIONS = {
     "raw": "folder of raw tables or workbooks",
     "cleaned": "folder of the cleaned tables",
     "combined": "folder of the reports",
-    "schemas": "folder that holds the schema_maps table",
+    "schemas": "schema workbook, or folder that holds the schema_maps table",
     "mapping": "folder of the stored shop mapping",
     "out": "folder to write to",
 }
@@ -42,12 +44,25 @@ def run_campaigns(spark: SparkSession, options: argparse.Namespace) -> None:
     CampaignRun(spark, options.raw, options.cleaned, options.combined).run(options.stage).show(truncate=False)
 
 
+def _export_settings(options: argparse.Namespace) -> dict:
+    outliers = options.outliers and cleaning.OutlierRule(options.outliers, options.threshold, options.outlier_action)
+    return {
+        "cleaning": cleaning.CleaningRules(options.blank_numbers, options.blank_text, outliers),
+        "header_rows": dict(options.header_row),
+        "date_witnesses": options.date_witnesses,
+    }
+
+
 def run_tenants(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert and load the yearly exports, resolve shops, then publish the tenant report and the rent model."""
-    outliers = options.outliers and cleaning.OutlierRule(options.outliers, options.threshold, options.outlier_action)
-    rules = cleaning.CleaningRules(options.blank_numbers, options.blank_text, outliers)
-    run = TenantRun(spark, options.raw, options.cleaned, options.combined, options.schemas, options.mapping, rules)
-    run.run(options.stage).show(truncate=False)
+    locations = options.raw, options.cleaned, options.combined, options.schemas, options.mapping
+    TenantRun(spark, *locations, **_export_settings(options)).run(options.stage).show(truncate=False)
+
+
+def run_exports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the tenant report and the rent model from the yearly exports alone."""
+    locations = options.raw, options.cleaned, options.combined, options.schemas
+    ExportRun(spark, *locations, **_export_settings(options)).run(options.stage).show(truncate=False)
 
 
 def apply_edits(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +92,8 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         raise TillwiseError(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
     if "out_dir" in accepted:
         settings["out_dir"] = options.out
-    WRITERS[options.format](query(spark, options.raw, **settings), f"{options.out}/{options.name}.{options.format}")
+    result = query(spark, Folders(options.raw, options.cleaned, options.mapping), **settings)
+    WRITERS[options.format](result, f"{options.out}/{options.name}.{options.format}")
 
 
 def setting(text: str) -> tuple[str, object]:
@@ -98,13 +114,18 @@ def _parser() -> argparse.ArgumentParser:
 
     campaigns = command("campaigns", run_campaigns, "raw", "cleaned", "combined")
     tenants = command("tenants", run_tenants, "raw", "cleaned", "combined", "schemas", "mapping")
-    for added, run in ((campaigns, CampaignRun), (tenants, TenantRun)):
+    exports = command("exports", run_exports, "raw", "cleaned", "combined", "schemas")
+    for added, run in ((campaigns, CampaignRun), (tenants, TenantRun), (exports, ExportRun)):
         added.add_argument("--stage", action="append", default=[], choices=run.STAGES, help="run only this stage")
-    tenants.add_argument("--blank-numbers", choices=cleaning.NUMBER_RULES, default="zero")
-    tenants.add_argument("--blank-text", choices=cleaning.TEXT_RULES, default="empty")
-    tenants.add_argument("--outliers", choices=cleaning.OUTLIER_METHODS)
-    tenants.add_argument("--outlier-action", choices=cleaning.OUTLIER_ACTIONS, default="cap")
-    tenants.add_argument("--threshold", type=float, default=1.5)
+    for added in (tenants, exports):
+        added.add_argument("--blank-numbers", choices=cleaning.NUMBER_RULES, default="zero")
+        added.add_argument("--blank-text", choices=cleaning.TEXT_RULES, default="empty")
+        added.add_argument("--outliers", choices=cleaning.OUTLIER_METHODS)
+        added.add_argument("--outlier-action", choices=cleaning.OUTLIER_ACTIONS, default="cap")
+        added.add_argument("--threshold", type=float, default=1.5)
+        added.add_argument("--header-row", type=setting, action="append", default=[], metavar="DATASET=ROW")
+        witnesses = "how many of a column's first values decide its date order; null for all"
+        added.add_argument("--date-witnesses", type=json.loads, default=DATE_ORDER_WITNESSES, help=witnesses)
 
     command("apply-edits", apply_edits, "raw", "mapping")
 
@@ -116,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", run_query, "raw", "out")
     query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--cleaned", help="read the facts stored in this folder")
+    query.add_argument("--mapping", help="read the shop mapping stored in this folder")
     query.add_argument("--format", choices=WRITERS, default="parquet")
     query.add_argument("--set", type=setting, action="append", default=[], metavar="NAME=JSON", help="a parameter")
 
@@ -127,7 +150,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

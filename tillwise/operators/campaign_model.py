@@ -4,7 +4,9 @@ With indicators alone, least squares fits each level its own mean. So the whole
 a mean and a sum of squares per level: one aggregation over the facts, and no design matrix.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import finite, rounded, rounded_columns
@@ -13,7 +15,10 @@ from tillwise.operators import model_checks
 from tillwise.operators.model_checks import COEFFICIENT_COLUMNS, CV_COLUMNS, FIT_COLUMNS, MIN_OBSERVATIONS
 from tillwise.session import checkpoint, stage
 
+log = logging.getLogger(__name__)
+
 MAX_CAMPAIGNS = 67
+FOLDS = 3
 POOLED_LEVEL = "other"
 
 # All that the model, its residuals and its folds use of a fact.
@@ -21,24 +26,38 @@ MODEL_COLUMNS = ("campaign_source", "sr_no", "receipt_no", "voucher_code", "amou
 
 
 class CampaignModel:
-    """The most used campaigns are a level each and all other facts share one, so `levels` is safe to broadcast."""
+    """The `max_campaigns` most used campaigns are a level each, and all other facts share one.
 
-    def __init__(self, facts: DataFrame, max_campaigns: int = MAX_CAMPAIGNS):
-        self.facts = facts.where("amount IS NOT NULL")
+    With None, every campaign is a level and only facts without a code are pooled. `levels` is then not broadcast.
+    """
+
+    def __init__(self, facts: DataFrame, max_campaigns: int | None = MAX_CAMPAIGNS):
+        self.facts, self._is_bounded = facts.where("amount IS NOT NULL"), max_campaigns is not None
         codes = checkpoint(
             self.facts.groupBy(trimmed("voucher_code").alias("voucher_code")).agg(
                 F.expr("count(*) AS n"),
-                F.expr("avg(amount) AS code_mean"),
-                F.expr("var_pop(amount) AS variance"),
-                F.expr("min(amount) AS low"),
-                F.expr("max(amount) AS high"),
+                F.expr("if(min(amount) = max(amount), min(amount), avg(amount)) AS code_mean"),
+                F.expr("if(min(amount) = max(amount), 0d, var_pop(amount)) AS variance"),
             )
         )
-        most_used = codes.where("voucher_code != ''").orderBy(F.desc("n"), "voucher_code").limit(max_campaigns)
-        self.campaigns = [row.voucher_code for row in most_used.collect()]
         code = trimmed("voucher_code")
-        self.level: Column = F.when(code.isin(self.campaigns), code).otherwise(POOLED_LEVEL)
-        self.levels = checkpoint(_pool(codes.withColumn("level", self.level)))
+        is_own_level = code != ""
+        if self._is_bounded:
+            most_used = codes.where(is_own_level).orderBy(F.desc("n"), "voucher_code").limit(max_campaigns)
+            is_own_level = code.isin([row.voucher_code for row in most_used.collect()])
+        self.level: Column = F.when(is_own_level, code).otherwise(POOLED_LEVEL)
+        codes = codes.withColumn("level", self.level)
+        self.pooled = _pooled_level(codes)
+        self.levels, self.n_obs = _levels(codes, self.pooled)
+        log.info("%d codes and %d facts share the level %r", self.pooled.n_codes, self.pooled.n, POOLED_LEVEL)
+
+    def pooling(self) -> DataFrame:
+        """One row: how many codes and facts share the pooled level."""
+        counts = f"{self.pooled.n_codes}L AS n_pooled_codes", f"{self.pooled.n}L AS n_pooled_facts"
+        return self.facts.sparkSession.range(1, numPartitions=1).selectExpr(*counts)
+
+    def _lookup(self, per_level: DataFrame) -> DataFrame:
+        return F.broadcast(per_level) if self._is_bounded else per_level
 
     def coefficients(self) -> DataFrame:
         """The effect of each standardised indicator against the base level, whose own row carries the constant."""
@@ -48,22 +67,16 @@ class CampaignModel:
             "if(sse > 0, sqrt(sse / (n_obs - n_terms)), NULL) AS sigma",
         )
         estimates = scaled.selectExpr(
-            "if(level = base.level, 'const', 'camp_' || level) AS feature",
-            "if(level = base.level, grand_mean, scale * (mean - base.mean)) AS coef",
-            "sigma * if(level = base.level, sqrt(1 / n_obs), scale * sqrt(1 / n + 1 / base.n)) AS std_err",
+            "if(level = base_level, 'const', 'camp_' || level) AS feature",
+            "if(level = base_level, grand_mean, scale * (mean - base_mean)) AS coef",
+            "sigma * if(level = base_level, sqrt(1 / n_obs), scale * sqrt(1 / n + 1 / base_n)) AS std_err",
             "n_obs - n_terms AS df",
         )
         return model_checks.with_t_tests(estimates).select(*COEFFICIENT_COLUMNS)
 
-    def design_matrix(self) -> DataFrame:
-        """The facts with a 0/1 column for each level but the base, for use with other estimators."""
-        levels = sorted(row.level for row in self.levels.select("level").collect())[1:]
-        labelled = self.facts.withColumn("level", self.level)
-        return labelled.withColumns({f"camp_{level}": (F.col("level") == level).cast("int") for level in levels})
-
     def _scored(self) -> DataFrame:
         fitted = self.levels.selectExpr("level", "mean AS fitted", "if(sse > 0, sqrt(sse / (n_obs - 1)), 1d) AS unit")
-        return self.facts.withColumn("level", self.level).join(F.broadcast(fitted), "level").selectExpr(
+        return self.facts.withColumn("level", self.level).join(self._lookup(fitted), "level").selectExpr(
             "campaign_source",
             "sr_no",
             "receipt_no",
@@ -93,52 +106,64 @@ class CampaignModel:
     def held_out_predictions(self, folded: DataFrame) -> DataFrame:
         """Each fact of `fold_facts` with its level's mean in the other folds, or their overall mean if they lack it."""
         labelled = folded.withColumn("level", self.level)
-        cells = labelled.groupBy("level", "fold").agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
 
-        def outside_fold(figure: str, *within: str) -> str:
-            group = f"PARTITION BY {', '.join(within)}" if within else ""
-            return f"sum({figure}) OVER ({group}) - sum({figure}) OVER (PARTITION BY {', '.join([*within, 'fold'])})"
+        def outside_each_fold(total: str) -> Column:
+            return F.array(*(F.expr(f"{total} FILTER (WHERE fold != {fold})") for fold in range(FOLDS)))
+
+        others = outside_each_fold("sum(amount)").alias("totals"), outside_each_fold("count(*)").alias("counts")
+        per_level = checkpoint(labelled.groupBy("level").agg(*others))
+        means = (f"coalesce(try_divide(sum(totals[{fold}]), sum(counts[{fold}])), 0d)" for fold in range(FOLDS))
+        overall = F.lit(list(per_level.selectExpr(*means).first()))
+        predicted = F.coalesce(F.expr("try_divide(totals[fold], counts[fold])"), overall[F.col("fold")])
+        joined = labelled.where(F.lit(self.n_obs >= MIN_OBSERVATIONS)).join(self._lookup(per_level), "level")
+        return joined.select("campaign_source", "sr_no", "level", "amount", "fold", predicted.alias("predicted"))
+
+
+def _mean_of(means: str) -> str:
+    """SQL for the mean of groups with `n` rows each. It is exact where they all agree."""
+    return f"if(min({means}) = max({means}), min({means}), sum(n * {means}) / sum(n))"
+
 
-        level_mean = f"try_divide({outside_fold('total', 'level')}, {outside_fold('n', 'level')})"
-        overall_mean = f"try_divide({outside_fold('total')}, {outside_fold('n')})"
-        means = cells.selectExpr("level", "fold", f"coalesce({level_mean}, {overall_mean}, 0d) AS predicted")
-        means = checkpoint(means.join(F.broadcast(self.levels), "level", "left_semi"))
-        predictions = labelled.join(F.broadcast(means), ["level", "fold"])
-        return predictions.select("campaign_source", "sr_no", "level", "amount", "fold", "predicted")
+def _pooled_level(codes: DataFrame) -> Row:
+    figures = "count_if(voucher_code != '') AS n_codes", "coalesce(sum(n), 0) AS n", f"{_mean_of('code_mean')} AS mean"
+    return codes.where(F.col("level") == POOLED_LEVEL).selectExpr(*figures).first()
 
 
-def _pool(codes: DataFrame) -> DataFrame:
-    """Merge the moments of codes into those of their levels, and set the model's totals beside each level."""
-    means = codes.groupBy("level").agg(
-        F.expr("if(min(low) = max(high), min(low), sum(n * code_mean) / sum(n)) AS mean")
+def _levels(codes: DataFrame, pooled: Row) -> tuple[DataFrame, int]:
+    """Each level's size and mean beside the model's totals, or no level if the facts are too few; and their number."""
+    is_pooled = F.col("level") == POOLED_LEVEL
+    size, mean = F.lit(pooled.n).cast("bigint"), F.lit(pooled.mean).cast("double")
+    merged = codes.withColumns(
+        {
+            "size": F.when(is_pooled, size).otherwise(F.col("n")),
+            "mean": F.when(is_pooled, mean).otherwise(F.col("code_mean")),
+        }
     )
-    levels = codes.join(F.broadcast(means), "level").groupBy("level", "mean")
-    levels = levels.agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(n * (variance + pow(code_mean - mean, 2))) AS squares"),
-        F.expr("min(low) < max(high) AS varies"),
+    totals = merged.selectExpr(
+        "coalesce(sum(n), 0) AS n_obs",
+        f"count_if(level != '{POOLED_LEVEL}') + {int(pooled.n > 0)} AS n_terms",
+        "sum(n * (variance + pow(code_mean - mean, 2))) AS sse",
+        f"{_mean_of('mean')} AS grand_mean",
+        "min(level) AS base_level",
+        "min_by(size, level) AS base_n",
+        "min_by(mean, level) AS base_mean",
     )
-    return levels.selectExpr(
-        "level",
-        "n",
-        "mean",
-        "sum(n) OVER () AS n_obs",
-        "count(*) OVER () AS n_terms",
-        "sum(if(varies, squares, 0d)) OVER () AS sse",
-        "if(min(mean) OVER () = max(mean) OVER (), mean, sum(n * mean) OVER () / sum(n) OVER ()) AS grand_mean",
-        "min(struct(level, n, mean)) OVER () AS base",
-    ).where(f"n_obs >= {MIN_OBSERVATIONS}")
+    figures = totals.first()
+    shared = codes.sparkSession.range(int(pooled.n > 0), numPartitions=1).select(F.lit(POOLED_LEVEL), size, mean)
+    levels = merged.where(~is_pooled).select("level", "n", "mean").union(shared)
+    levels = levels.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in totals.dtypes})
+    return levels.where(f"n_obs >= {MIN_OBSERVATIONS}"), figures.n_obs
 
 
 def fold_facts(facts: DataFrame) -> DataFrame:
     """The facts dealt into three folds, staged for the passes that cross-validation makes."""
-    return stage(model_checks.with_folds(facts.where("amount IS NOT NULL").select(*MODEL_COLUMNS)))
+    return stage(model_checks.with_folds(facts.where("amount IS NOT NULL").select(*MODEL_COLUMNS), FOLDS))
 
 
-def cross_validate(facts: DataFrame) -> DataFrame:
+def cross_validate(facts: DataFrame, max_campaigns: int | None = MAX_CAMPAIGNS) -> DataFrame:
     """Every fact with its held-out prediction, beside the errors averaged over the folds."""
     folded = fold_facts(facts)
-    predictions = CampaignModel(folded).held_out_predictions(folded)
+    predictions = CampaignModel(folded, max_campaigns).held_out_predictions(folded)
     errors = model_checks.held_out_errors(predictions, "amount").first()
     return predictions.withColumns({name: F.lit(errors[name]).cast("double") for name in CV_COLUMNS})
 

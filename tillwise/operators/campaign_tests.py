@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.distributions import SIGNIFICANCE, t_two_sided
 from tillwise.functions.numbers import rounded, rounded_columns
-from tillwise.operators.campaigns import CAMPAIGN_SOURCE
+from tillwise.operators.campaigns import BY_CODE, OVERALL, spend_profile
 from tillwise.operators.ordering import with_position
 from tillwise.operators.shapiro import shapiro_wilk
 from tillwise.operators.skew import hot_keys
@@ -13,6 +13,8 @@ from tillwise.session import stage
 
 # The mean of more facts than this is taken to be normal without a test.
 LARGEST_TESTED_SAMPLE = 30
+# A tested sample is gathered in one row, and the plan holds the weights of every size up to the largest.
+LARGEST_TESTABLE_SAMPLE = 200
 
 VERDICTS = {
     "significant_above": "significant AND direction = 'above'",
@@ -26,18 +28,16 @@ VERDICTS = {
 
 def campaign_moments(facts: DataFrame) -> DataFrame:
     """Size, mean and variance of spend per code, beside the mean of all facts. Equal amounts give exact figures."""
-    moments = stage(
-        facts.where("amount IS NOT NULL")
-        .groupBy("voucher_code")
-        .agg(
-            F.expr(CAMPAIGN_SOURCE),
-            F.expr("count(*) AS n"),
-            F.expr("if(min(amount) = max(amount), min(amount), avg(amount)) AS mean"),
-            F.expr("if(min(amount) = max(amount), 0d, var_pop(amount)) AS variance"),
-        )
-    )
-    overall = moments.agg(rounded(F.expr("sum(n * mean) / sum(n)"))).first()[0]
-    return moments.where("voucher_code IS NOT NULL").withColumn("overall_mean", F.lit(overall).cast("double"))
+    return moments_in(stage(spend_profile(facts, BY_CODE, OVERALL)))
+
+
+def moments_in(profile: DataFrame) -> DataFrame:
+    """The `campaign_moments` that a stored profile holds."""
+    overall = profile.where(f"grain = {len(OVERALL)}").select(rounded("mean")).collect()
+    codes = profile.where(f"grain = {len(BY_CODE)} AND voucher_code IS NOT NULL AND n_amounts > 0")
+    source = "if(mall, 'mall', 'brand') AS campaign_source"
+    moments = codes.selectExpr("voucher_code", source, "n_amounts AS n", "mean", "variance")
+    return moments.withColumn("overall_mean", F.lit(overall[0][0] if overall else None).cast("double"))
 
 
 def t_tests(moments: DataFrame) -> DataFrame:
@@ -62,15 +62,17 @@ def t_tests(moments: DataFrame) -> DataFrame:
     ).withColumns(rounded_columns("t_stat", "p_value"))
 
 
-def normality(moments: DataFrame, facts: DataFrame) -> DataFrame:
-    """Whether each campaign's spend passes as normal.
+def normality(moments: DataFrame, facts: DataFrame, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
+    """Whether each campaign's spend passes as normal. One of more than `largest_tested` facts passes untested.
 
-    Only campaigns of 3 to 30 facts have their amounts gathered, and the facts of hot ones do not even enter the join.
+    Only tested campaigns have their amounts gathered, and the facts of hot ones do not even enter the join.
     """
-    small = moments.where(f"n BETWEEN 3 AND {LARGEST_TESTED_SAMPLE}").select("voucher_code")
+    if not 3 <= largest_tested <= LARGEST_TESTABLE_SAMPLE:
+        raise ValueError(f"largest_tested lies between 3 and {LARGEST_TESTABLE_SAMPLE}: {largest_tested}")
+    small = moments.where(f"n BETWEEN 3 AND {largest_tested}").select("voucher_code")
     others = facts.where(~F.col("voucher_code").isin(list(hot_keys(moments, "voucher_code", "n"))))
     samples = others.join(small, "voucher_code", "left_semi").groupBy("voucher_code")
-    tested = shapiro_wilk(samples.agg(F.expr("sort_array(collect_list(amount)) AS sample")), LARGEST_TESTED_SAMPLE)
+    tested = shapiro_wilk(samples.agg(F.expr("sort_array(collect_list(amount)) AS sample")), largest_tested)
     return (
         moments.join(tested, "voucher_code", "left")
         .selectExpr(
@@ -81,7 +83,7 @@ def normality(moments: DataFrame, facts: DataFrame) -> DataFrame:
             "if(n >= 3, sqrt(variance), NULL) AS std_amount",
             "shapiro_stat",
             "shapiro_p",
-            f"n > {LARGEST_TESTED_SAMPLE} OR shapiro_p >= {SIGNIFICANCE}d AS normal",
+            f"n > {largest_tested} OR shapiro_p >= {SIGNIFICANCE}d AS normal",
         )
         .withColumns(rounded_columns("std_amount", "shapiro_stat", "shapiro_p"))
     )

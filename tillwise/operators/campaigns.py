@@ -12,31 +12,52 @@ from tillwise.session import checkpoint
 # A campaign counts as mall-funded if any of its facts is.
 CAMPAIGN_SOURCE = "if(bool_or(campaign_source = 'mall'), 'mall', 'brand') AS campaign_source"
 
+# The grains at which spend is profiled, each the start of the one before.
+BY_VOUCHER = ("voucher_code", "campaign_source", "voucher_value")
+BY_CODE = ("voucher_code",)
+OVERALL = ()
 
-def overall_summary(facts: DataFrame) -> DataFrame:
-    """One row: mean and spread of spend, and the numbers of facts and campaigns."""
-    per_code_and_overall = facts.rollup("voucher_code").agg(
-        F.expr("grouping(voucher_code) = 1 AS overall"),
-        F.expr("avg(amount) AS mean"),
-        F.expr("stddev_samp(amount) AS deviation"),
+
+def spend_profile(facts: DataFrame, *grains: tuple[str, ...]) -> DataFrame:
+    """Counts and moments of spend at several grains, from one pass. A row's `grain` is the number of its keys.
+
+    Equal amounts give exact figures.
+    """
+    keys = max(grains, key=len)
+    return facts.groupingSets([list(grain) for grain in grains], *keys).agg(
+        F.expr(f"{len(keys)} - bit_count(grouping_id()) AS grain"),
         F.expr("count(*) AS n"),
+        F.expr("count(amount) AS n_amounts"),
+        F.expr("sum(amount) AS total"),
+        F.expr("if(min(amount) = max(amount), min(amount), avg(amount)) AS mean"),
+        F.expr("if(min(amount) = max(amount), 0d, var_pop(amount)) AS variance"),
         F.expr("bool_or(campaign_source = 'mall') AS mall"),
         F.expr("bool_or(campaign_source = 'brand') AS brand"),
     )
-    return per_code_and_overall.selectExpr(
-        "max(mean) FILTER (WHERE overall) AS overall_mean_revenue",
-        "max(deviation) FILTER (WHERE overall) AS overall_std_revenue",
+
+
+def overall_summary(profile: DataFrame) -> DataFrame:
+    """One row: mean and spread of spend, and the numbers of facts and campaigns. Needs `BY_CODE` and `OVERALL`."""
+    overall, by_code = f"grain = {len(OVERALL)}", f"grain = {len(BY_CODE)}"
+    return profile.selectExpr(
+        f"max(mean) FILTER (WHERE {overall}) AS overall_mean_revenue",
+        f"max(sqrt(try_divide(variance * n_amounts, n_amounts - 1))) FILTER (WHERE {overall}) AS overall_std_revenue",
         "coalesce(max(n), 0) AS n_receipts",
-        "count(voucher_code) AS n_campaigns",
-        "count(voucher_code) FILTER (WHERE mall) AS n_mall_campaigns",
-        "count(voucher_code) FILTER (WHERE brand) AS n_brand_campaigns",
+        f"count(voucher_code) FILTER (WHERE {by_code}) AS n_campaigns",
+        f"count(voucher_code) FILTER (WHERE {by_code} AND mall) AS n_mall_campaigns",
+        f"count(voucher_code) FILTER (WHERE {by_code} AND brand) AS n_brand_campaigns",
     )
 
 
 def voucher_totals(facts: DataFrame) -> DataFrame:
     """The number of facts and their amount per code, source and face value, checkpointed. Returns start here."""
-    vouchers = facts.where("voucher_code IS NOT NULL").groupBy("voucher_code", "campaign_source", "voucher_value")
-    return checkpoint(vouchers.agg(F.count("*").alias("n"), F.sum("amount").alias("amount")))
+    return checkpoint(totals_in(spend_profile(facts, BY_VOUCHER)))
+
+
+def totals_in(profile: DataFrame) -> DataFrame:
+    """The `voucher_totals` that a profile holds."""
+    vouchers = profile.where(f"grain = {len(BY_VOUCHER)} AND voucher_code IS NOT NULL")
+    return vouchers.selectExpr(*BY_VOUCHER, "n", "total AS amount")
 
 
 def campaign_roi(totals: DataFrame) -> DataFrame:
@@ -69,7 +90,7 @@ def revenue_summary(facts: DataFrame, coefficients: DataFrame) -> DataFrame:
         F.count_distinct("receipt_no").alias("n_receipts"),
     )
     flagged = revenue.withColumn("feature", F.expr("'camp_' || voucher_code"))
-    flagged = flagged.join(F.broadcast(coefficients.select("feature", "significant")), "feature", "left")
+    flagged = flagged.join(coefficients.select("feature", "significant"), "feature", "left")
     return flagged.drop("feature").fillna(False, ["significant"])
 
 

@@ -1,6 +1,6 @@
-"""Blanks, outliers and untidy columns."""
+"""Blanks and outliers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import quoted
 from tillwise.functions.numbers import finite, is_finite
-from tillwise.functions.text import WHITE_SPACE, trimmed
+from tillwise.functions.text import trimmed
 from tillwise.operators.quantiles import exact_quantiles
 
 Fences = dict[str, tuple[float, float]]
@@ -61,23 +61,6 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
     return df.where(" OR ".join(f"{quoted(column)} IS NOT NULL" for column in df.columns))
 
 
-def drop_blank_columns(df: DataFrame) -> DataFrame:
-    """Drop the columns that are null in every row."""
-    filled = df.agg(*(F.count(quoted(column)) for column in df.columns)).first()
-    return df.select(*(quoted(column) for column, n in zip(df.columns, filled) if n))
-
-
-def standardise_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
-    """Trim and rename headers, the leftmost of a name winning, and add the new names that are absent as null."""
-    columns: dict[str, Column] = {}
-    for column in df.columns:
-        header = column.strip(WHITE_SPACE)
-        columns.setdefault(renames.get(header, header), F.col(quoted(column)))
-    for name in renames.values():
-        columns.setdefault(name, F.lit(None).cast("string"))
-    return df.select(*(column.alias(name) for name, column in columns.items()))
-
-
 def fill_values(df: DataFrame, columns: Sequence[str], rule: str) -> dict[str, float | None]:
     """What stands in for each column's missing numbers: `zero`, or the `mean` or `median` of its finite ones."""
     if rule == "zero" or not columns:

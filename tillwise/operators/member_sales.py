@@ -18,7 +18,8 @@ LAST_PLACEHOLDER_YEAR = 2000
 
 def prepare_sales(reports: DataFrame) -> DataFrame:
     """The hand-typed sales reports whose shop, month and amount can all be read."""
-    typed = reports.select(
+    filled = reports.where("shop_name IS NOT NULL AND gto_reporting_month IS NOT NULL AND gto_amount IS NOT NULL")
+    typed = filled.select(
         "row_no",
         name_key("shop_name").alias("shop_name"),
         reporting_month("gto_reporting_month").alias("month_start"),

@@ -51,9 +51,10 @@ def number_copies(df: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> Data
     """Add `copy_no`, which tells identical rows apart, counting from 0, the same way on every run.
 
     Copies are counted and then written out again in blocks, so even a row with billions of copies is
-    spread over many tasks.
+    spread over many tasks. Only the blocks after the first are shuffled again.
     """
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     blocks = counted.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {copies_per_task}L))"))
     copy_no = F.expr(f"explode(sequence(_first, least(_first + {copies_per_task}, _copies) - 1))")
-    return blocks.repartition(*df.columns, "_first").select(*df.columns, copy_no.alias("copy_no"))
+    further = blocks.where(f"_copies > {copies_per_task} AND _first > 0").repartition(*df.columns, "_first")
+    return counted.selectExpr("*", "0L AS _first").union(further).select(*df.columns, copy_no.alias("copy_no"))

@@ -21,7 +21,7 @@ def activity_by(facts: DataFrame, *keys: Column | str, further: tuple[Column, ..
     """Points issued, spend and redemptions (distinct receipts) per key."""
     return facts.groupBy(*keys).agg(
         total("points_earned").alias("points_issued"),
-        F.sum("amount").alias("txn_revenue"),
+        total("amount").alias("txn_revenue"),
         F.count_distinct("receipt_no").alias("redemptions"),
         *further,
     )

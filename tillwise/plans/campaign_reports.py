@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.errors import MissingColumns
+from tillwise.functions.numbers import rounded
 from tillwise.operators import (
     campaign_model,
     campaign_tests,
@@ -16,10 +18,12 @@ from tillwise.operators import (
     spend,
     trend,
 )
+from tillwise.operators.campaign_model import MAX_CAMPAIGNS
+from tillwise.operators.campaign_tests import LARGEST_TESTED_SAMPLE
 from tillwise.operators.model_checks import MIN_OBSERVATIONS, held_out_errors
+from tillwise.operators.ordering import top, with_position
 from tillwise.operators.selection import Selection
 from tillwise.operators.series import MIN_MONTHS, SERIES
-from tillwise.plans.fact_load import stored_facts, stored_member_series
 from tillwise.session import checkpoint, stage
 from tillwise.sources.reports import Report, publish, shared
 from tillwise.sources.schemas import require_columns
@@ -48,7 +52,7 @@ def spend_report(facts: DataFrame, level: float = forecasts.LEVEL, horizon: int
         "autocorrelation": autocorrelation,
         "anomalies": lambda: decomposition.anomalies(series, SERIES, components()),
         "monthly_trends": lambda: spend.monthly_trends(monthly),
-        "month_effects": lambda: trend.month_effects(series, SERIES).drop(*SERIES),
+        "month_effects": lambda: top(trend.month_effects(series, SERIES).drop(*SERIES), 12, F.desc("coef"), "month_no"),
         "stationarity": lambda: diagnostics.stationarity(series, SERIES),
         "amount_by_source": lambda: spend.amount_by_source(monthly),
     }
@@ -57,13 +61,13 @@ def spend_report(facts: DataFrame, level: float = forecasts.LEVEL, horizon: int
     return Report(sections, too_few if n_months < MIN_MONTHS else None)
 
 
-def regression_report(facts: DataFrame) -> Report:
+def regression_report(facts: DataFrame, max_campaigns: int | None = MAX_CAMPAIGNS) -> Report:
     """The campaign regression with its fit, cross-validation and residuals, and revenue per campaign."""
     try:
         require_columns(facts, campaign_model.MODEL_COLUMNS, "the fact table")
     except MissingColumns as error:
         return Report(error=str(error))
-    model = campaign_model.CampaignModel(facts)
+    model = campaign_model.CampaignModel(facts, max_campaigns)
     coefficients, fit = shared(model.coefficients), shared(model.fit)
     errors = shared(lambda: held_out_errors(model.held_out_predictions(campaign_model.fold_facts(facts)), "amount"))
     sections = {
@@ -71,25 +75,30 @@ def regression_report(facts: DataFrame) -> Report:
         "fit": fit,
         "coefficients": coefficients,
         "residuals": model.residuals,
+        "pooling": model.pooling,
         "campaign_summary": lambda: campaigns.revenue_summary(facts, coefficients()),
         "model_summary": lambda: campaign_model.model_summary(fit(), errors(), coefficients()),
     }
     too_few = f"the model needs {MIN_OBSERVATIONS} facts with an amount"
-    return Report(sections, too_few if model.levels.isEmpty() else None)
+    return Report(sections, too_few if model.n_obs < MIN_OBSERVATIONS else None)
 
 
-def significance_report(facts: DataFrame) -> Report:
-    """Headline figures, and for each campaign its t-test, normality and return."""
-    moments = campaign_tests.campaign_moments(facts)
+def significance_report(facts: DataFrame, largest_tested: int = LARGEST_TESTED_SAMPLE) -> Report:
+    """Headline figures, and for each campaign its t-test, normality and return.
+
+    One aggregate feeds all of them. Only the amounts of small campaigns take a second pass over the facts.
+    """
+    profile = stage(campaigns.spend_profile(facts, campaigns.BY_VOUCHER, campaigns.BY_CODE, campaigns.OVERALL))
+    moments = campaign_tests.moments_in(profile)
     tests = shared(lambda: campaign_tests.t_tests(moments))
-    normality = shared(lambda: campaign_tests.normality(moments, facts))
-    returns = shared(lambda: campaigns.campaign_roi(campaigns.voucher_totals(facts)))
+    normality = shared(lambda: campaign_tests.normality(moments, facts, largest_tested))
+    returns = shared(lambda: campaigns.campaign_roi(campaigns.totals_in(profile)))
     return Report(
         {
             "t_tests": lambda: campaign_tests.ranked_report(tests(), normality(), returns()),
-            "normality": normality,
-            "roi": returns,
-            "summary": lambda: campaigns.overall_summary(facts),
+            "normality": lambda: with_position(normality(), F.desc("n"), "voucher_code"),
+            "roi": lambda: with_position(returns(), F.coalesce(rounded("roi"), F.lit(0.0)).desc(), "voucher_code"),
+            "summary": lambda: campaigns.overall_summary(profile),
             "verdicts": lambda: campaign_tests.verdict_counts(tests(), normality(), name_reliable=False),
         }
     )
@@ -104,20 +113,19 @@ def subset_report(facts: DataFrame, selection: Selection, analysis: Callable[[Da
     return report
 
 
-def publish_spend_report(spark: SparkSession, cleaned: str, combined: str) -> Tables:
-    report = spend_report(stored_facts(spark, cleaned))
-    member_series = stored_member_series(spark, cleaned)
+def publish_spend_report(facts: DataFrame, combined: str, member_series: DataFrame | None = None) -> Tables:
+    report = spend_report(facts)
     if member_series is not None:
         report.sections["member_sales"] = lambda: member_series
-    return publish(spark, report, f"{combined}/time_series")
+    return publish(facts.sparkSession, report, f"{combined}/time_series")
 
 
-def publish_regression_report(spark: SparkSession, cleaned: str, combined: str) -> Tables:
-    return publish(spark, regression_report(stored_facts(spark, cleaned)), f"{combined}/regression")
+def publish_regression_report(facts: DataFrame, combined: str, max_campaigns: int | None = MAX_CAMPAIGNS) -> Tables:
+    return publish(facts.sparkSession, regression_report(facts, max_campaigns), f"{combined}/regression")
 
 
-def publish_significance_report(spark: SparkSession, cleaned: str, combined: str) -> Tables:
-    tables = publish(spark, significance_report(stored_facts(spark, cleaned)), f"{combined}/tests")
+def publish_significance_report(facts: DataFrame, combined: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> Tables:
+    tables = publish(facts.sparkSession, significance_report(facts, largest_tested), f"{combined}/tests")
     counts = {row.verdict: row.n_campaigns for row in tables["verdicts"].collect()}
     log.info("campaigns significantly above mean spend: %(significant_above)d, below: %(significant_below)d", counts)
     return tables

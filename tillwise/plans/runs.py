@@ -1,8 +1,8 @@
-"""The two end-to-end runs. Each stage reads what earlier stages stored, so any of them can be run alone."""
+"""The end-to-end runs. Each stage reads what earlier stages stored, so any of them can be run alone."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, fields
 from functools import cached_property, reduce
 from typing import ClassVar
 
@@ -13,14 +13,16 @@ from tillwise.errors import MissingInput, StageFailed
 from tillwise.operators import resolution
 from tillwise.operators.cleaning import CleaningRules
 from tillwise.operators.tenants import prepare_rents
-from tillwise.plans import campaign_reports, export_load, fact_load, shop_mapping, tenant_reports
+from tillwise.plans import campaign_reports, export_facts, export_load, fact_load, shop_mapping, tenant_reports
 from tillwise.session import concurrently
 from tillwise.sources import schemas
 from tillwise.sources.datasets import CAMPAIGN_TABLE, ConformedExports
-from tillwise.sources.exports import ExportArchive
+from tillwise.sources.exports import DATE_ORDER_WITNESSES, ExportArchive
 from tillwise.sources.inbox import read_folder
+from tillwise.sources.outlet_lists import OutletLists
 from tillwise.sources.raw import RawTables
-from tillwise.sources.storage import is_complete, read_table, write_table
+from tillwise.sources.schema_maps import load_schema_maps
+from tillwise.sources.storage import is_complete, read_table, retire, write_table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +32,7 @@ Outputs = dict[str, DataFrame]
 
 @dataclass
 class Run:
-    """Stages are the methods named in `STAGES`. All of them overwrite their outputs, so a restart doubles nothing."""
+    """Stages are the methods named in `STAGES`. All replace their outputs whole, so a restart doubles nothing."""
 
     STAGES: ClassVar[tuple[str, ...]]
 
@@ -45,6 +47,9 @@ class Run:
                 raise MissingInput(f"no {location.name} location is given")
         self.tables = RawTables(self.spark, self.raw)
 
+    def facts(self) -> DataFrame:
+        return fact_load.stored_facts(self.spark, self.cleaned)
+
     def run(self, stages: Sequence[str] = ()) -> DataFrame:
         """Run the given stages, or all, in order, and count the rows of their outputs. Stops at the first failure."""
         if unknown := set(stages).difference(self.STAGES):
@@ -82,7 +87,8 @@ class CampaignRun(Run):
         return {"build_campaign_fact": facts, "member_sales_split": split, "member_sales_forecast": forecast}
 
     def time_series(self) -> Outputs:
-        tables = campaign_reports.publish_spend_report(self.spark, self.cleaned, self.combined)
+        member_series = fact_load.stored_member_series(self.spark, self.cleaned)
+        tables = campaign_reports.publish_spend_report(self.facts(), self.combined, member_series)
         return {
             "time_series_report": tables["monthly_trends"],
             "month_effects": tables["month_effects"],
@@ -91,7 +97,7 @@ class CampaignRun(Run):
         }
 
     def regression(self) -> Outputs:
-        tables = campaign_reports.publish_regression_report(self.spark, self.cleaned, self.combined)
+        tables = campaign_reports.publish_regression_report(self.facts(), self.combined)
         if not tables:
             raise MissingInput("the stored facts lack columns; the regression's result names them")
         return {
@@ -101,7 +107,7 @@ class CampaignRun(Run):
         }
 
     def tests(self) -> Outputs:
-        tables = campaign_reports.publish_significance_report(self.spark, self.cleaned, self.combined)
+        tables = campaign_reports.publish_significance_report(self.facts(), self.combined)
         return {
             "overall_summary": tables["summary"],
             "campaign_test_report": tables["t_tests"],
@@ -111,21 +117,86 @@ class CampaignRun(Run):
 
 
 @dataclass
-class TenantRun(Run):
-    """From the yearly exports and the tenant tables to the tenant report and the rent model.
+class _TenantStages(Run):
+    """The stages that follow a load of facts, rent statements and leases.
 
-    `schemas` is the folder that holds the `schema_maps` table, and `mapping` that of the stored shop mapping.
+    `schemas` is the schema workbook, or the folder that holds the `schema_maps` table.
     """
 
-    STAGES = ("convert", "load", "insights", "rent_model")
-
     schemas: str
-    mapping: str
+    _: KW_ONLY
     cleaning: CleaningRules = CleaningRules()
+    header_rows: Mapping[str, int] | None = None
+    date_witnesses: int | None = DATE_ORDER_WITNESSES
 
     @cached_property
     def archive(self) -> ExportArchive:
-        return export_load.open_archive(self.tables)
+        return export_load.open_archive(self.tables, self.header_rows, self.date_witnesses)
+
+    def stored_mapping(self) -> DataFrame | None:
+        """The mapping that gives the facts their shops, unless they carry them already."""
+        return None
+
+    def store_tenants(self, rents: DataFrame, leases: DataFrame | None) -> None:
+        write_table(rents, f"{self.cleaned}/rents")
+        if leases is None:
+            retire(self.spark, f"{self.cleaned}/leases")
+        else:
+            write_table(leases, f"{self.cleaned}/leases")
+
+    def insights(self) -> Outputs:
+        leases = f"{self.cleaned}/leases"
+        tables = tenant_reports.publish_tenant_report(
+            self.facts(),
+            read_table(self.spark, f"{self.cleaned}/rents"),
+            read_table(self.spark, leases) if is_complete(self.spark, leases) else None,
+            self.stored_mapping(),
+            self.combined,
+        )
+        return {name: tables[section] for name, section in tenant_reports.SECTION_OF_QUERY.items() if section in tables}
+
+    def rent_model(self) -> Outputs:
+        rents = read_table(self.spark, f"{self.cleaned}/rents")
+        return {"rent_lasso": tenant_reports.publish_rent_model(self.facts(), rents, self.combined)}
+
+
+@dataclass
+class ExportRun(_TenantStages):
+    """From the yearly exports and their schema maps alone to the tenant report and the rent model."""
+
+    STAGES = ("load", "insights", "rent_model")
+
+    def load(self) -> Outputs:
+        exports = ConformedExports(self.archive, load_schema_maps(self.spark, str(self.schemas)))
+        tables, outlet_codes = concurrently(
+            self.spark,
+            lambda: export_load.load_exports(exports, self.cleaned, self.cleaning),
+            lambda: export_facts.load_outlet_codes(OutletLists(self.archive.rows, None), self.cleaned),
+        )
+        for name, kind in ((CAMPAIGN_TABLE, "campaign"), ("gto_monthly_rent", "rent")):
+            if tables[name].isEmpty():
+                raise MissingInput(f"there are no {kind} exports in {self.raw}")
+        facts, _ = concurrently(
+            self.spark,
+            lambda: export_facts.load_export_facts(tables, outlet_codes, self.cleaned),
+            lambda: self.store_tenants(export_facts.rent_statements(tables), export_facts.leases(tables)),
+        )
+        return {"load_yearly_exports": tables[CAMPAIGN_TABLE], "export_campaign_fact": facts}
+
+    def facts(self) -> DataFrame:
+        return export_facts.for_analysis(read_table(self.spark, f"{self.cleaned}/{export_facts.EXPORT_FACTS}"))
+
+
+@dataclass
+class TenantRun(_TenantStages):
+    """From the yearly exports, the till tables and the tenant tables to the tenant report and the rent model.
+
+    `mapping` is the folder of the stored shop mapping.
+    """
+
+    STAGES = ("convert", "load", "insights", "rent_model")
+
+    mapping: str
 
     def convert(self) -> Outputs:
         return {"convert_campaign_exports": export_load.convert_exports(self.archive, self.cleaned)}
@@ -134,21 +205,20 @@ class TenantRun(Run):
         (campaigns, mapping), facts = concurrently(self.spark, self._load_exports, self._load_tables)
         attached = write_table(resolution.attach_shops(facts, mapping), f"{self.cleaned}/facts_with_shops")
         return {
-            "load_yearly_exports": campaigns.drop(*export_load.SHOP_COLUMNS),
+            "load_yearly_exports": campaigns.drop(*resolution.SHOP_COLUMNS),
             "resolve_export_outlets": campaigns,
             "resolve_shop_names": mapping,
             "attach_shop_names": attached,
         }
 
     def _load_tables(self) -> DataFrame:
-        write_table(prepare_rents(self.tables.required(schemas.GTO_RENTS)), f"{self.cleaned}/rents")
-        for leases in self.tables.present(schemas.TENANT_LEASES):
-            write_table(leases, f"{self.cleaned}/leases")
+        rents = prepare_rents(self.tables.required(schemas.GTO_RENTS))
+        self.store_tenants(rents, self.tables.optional(schemas.TENANT_LEASES))
         return fact_load.store_facts(fact_load.raw_facts(self.tables), self.cleaned)
 
     def _load_exports(self) -> list[DataFrame]:
         """Load the exports, then resolve their outlets and the redemptions' with one similarity join."""
-        schema_maps = RawTables(self.spark, self.schemas).required(schemas.SCHEMA_MAPS)
+        schema_maps = load_schema_maps(self.spark, str(self.schemas))
         exports = ConformedExports(self.archive, schema_maps, export_load.stored_conversion(self.spark, self.cleaned))
         campaigns = export_load.load_exports(exports, self.cleaned, self.cleaning)[CAMPAIGN_TABLE]
 
@@ -166,26 +236,9 @@ class TenantRun(Run):
             lambda: store.publish(mapping_for(redeeming)),
         )
 
-    def insights(self) -> Outputs:
-        leases = f"{self.cleaned}/leases"
-        tables = tenant_reports.publish_tenant_report(
-            fact_load.stored_facts(self.spark, self.cleaned),
-            read_table(self.spark, f"{self.cleaned}/rents"),
-            read_table(self.spark, leases) if is_complete(self.spark, leases) else None,
-            shop_mapping.MappingStore(self.spark, self.mapping).mapping.read(),
-            self.combined,
-        )
-        sections = {
-            "tenant_insights_report": "monthly_return",
-            "roi_summary": "return_summary",
-            "shop_roi": "shop_return",
-            "top_shops_by_points": "top_shops_by_points",
-            "gto_mom": "sales_changes",
-            "tenant_turnover": "tenant_turnover",
-            "stayed_vs_exited": "stayed_vs_exited",
-        }
-        return {name: tables[section] for name, section in sections.items() if section in tables}
+    def stored_mapping(self) -> DataFrame | None:
+        return shop_mapping.MappingStore(self.spark, self.mapping).mapping.read()
 
-    def rent_model(self) -> Outputs:
-        facts, rents = fact_load.stored_facts(self.spark, self.cleaned), read_table(self.spark, f"{self.cleaned}/rents")
-        return {"rent_lasso": tenant_reports.publish_rent_model(facts, rents, self.combined)}
+    def insights(self) -> Outputs:
+        # The report's funding table covers matched shops only, so it is not what the query of that name gives.
+        return {name: table for name, table in super().insights().items() if name != "funding_summary"}

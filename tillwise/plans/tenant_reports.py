@@ -16,6 +16,18 @@ log = logging.getLogger(__name__)
 
 RESOLVED_SHOP = "final_gto_name"
 
+# The report's main sections, under the names of the queries that compute the same figures.
+SECTION_OF_QUERY = {
+    "tenant_insights_report": "monthly_return",
+    "roi_summary": "return_summary",
+    "shop_roi": "shop_return",
+    "top_shops_by_points": "top_shops_by_points",
+    "funding_summary": "funding_summary",
+    "gto_mom": "sales_changes",
+    "tenant_turnover": "tenant_turnover",
+    "stayed_vs_exited": "stayed_vs_exited",
+}
+
 
 def tenant_report(kept: DataFrame, rents: DataFrame, leases: DataFrame | None) -> Report:
     """Returns, funding, loyalty, tenant turnover and short forecasts, from facts that carry their resolved shop."""
@@ -73,7 +85,7 @@ def publish_tenant_report(
     report.sections["fact_counts"] = lambda: kept.groupBy().count().select(
         F.col("count").alias("kept"), (n_facts - F.col("count")).alias("unmatched")
     )
-    tables = publish(spark, report, f"{combined}/insights")
+    tables = publish(spark, report, f"{combined}/insights", keep_empty=False)
     log.info("facts kept: %d, excluded as unmatched: %d", *tables["fact_counts"].first())
     return tables
 

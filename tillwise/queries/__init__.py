@@ -1,38 +1,61 @@
 """Every job and analysis as one call: `query(spark, data_dir)` reads the raw tables in `data_dir` and returns a table.
 
-A query that also writes takes `out_dir`. Without it, the outputs go to a new folder under `spark.checkpoint.dir`.
+Pass `Folders` as `data_dir` to analyse the facts and the shop mapping that a run has stored, without building them
+again. A query that also writes takes `out_dir`. Without it, outputs go to a new folder under `spark.checkpoint.dir`.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.tenants import prepare_rents
-from tillwise.plans.fact_load import raw_facts, store_facts
-from tillwise.plans.shop_mapping import resolve_outlets
-from tillwise.session import concurrently, fresh_folder, stage
+from tillwise.plans.fact_load import raw_facts, stored_facts
+from tillwise.plans.shop_mapping import MappingStore, resolve_outlets
+from tillwise.session import apply_defaults, concurrently, fresh_folder, stage
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import GTO_RENTS
 
 
+@dataclass(frozen=True)
+class Folders:
+    """The raw folder, for which this stands as text, and the folders of the stored facts and of the stored mapping."""
+
+    raw: str
+    cleaned: str | None = None
+    mapping: str | None = None
+
+    def __str__(self) -> str:
+        return str(self.raw)
+
+    @classmethod
+    def of(cls, data_dir: "str | Folders") -> "Folders":
+        return data_dir if isinstance(data_dir, cls) else cls(data_dir)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else fresh_folder(spark, "output")
 
 
-def facts_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_facts(RawTables(spark, data_dir))
+def facts_in(spark: SparkSession, data_dir: str | Folders) -> DataFrame:
+    cleaned = Folders.of(data_dir).cleaned
+    return stored_facts(apply_defaults(spark), cleaned) if cleaned else raw_facts(RawTables(spark, data_dir))
 
 
-def rents_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_rents(RawTables(spark, data_dir).required(GTO_RENTS))
+def reusable_facts(spark: SparkSession, data_dir: str | Folders, *columns: str) -> DataFrame:
+    """The given columns of the facts, for several passes: the receipt join runs once at most."""
+    facts = facts_in(spark, data_dir)
+    return facts.select(*columns) if Folders.of(data_dir).cleaned else stage(facts.select(*columns))
+
 
+def mapping_in(spark: SparkSession, data_dir: str | Folders) -> DataFrame:
+    stored = Folders.of(data_dir).mapping
+    return MappingStore(spark, stored).current() if stored else resolve_outlets(RawTables(spark, data_dir))
 
-def facts_and_mapping(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
-    """The given columns of the facts, staged while the shop mapping is being built, and that mapping."""
-    raw = RawTables(spark, data_dir)
-    return concurrently(spark, lambda: stage(raw_facts(raw).select(*columns)), lambda: resolve_outlets(raw))
+
+def rents_in(spark: SparkSession, data_dir: str | Folders) -> DataFrame:
+    return prepare_rents(RawTables(spark, data_dir).required(GTO_RENTS))
 
 
-def folder_with_facts(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    """The output folder, with the fact table stored in it for a report to read."""
-    folder = output_folder(spark, out_dir)
-    store_facts(facts_in(spark, data_dir), folder)
-    return folder
+def facts_and_mapping(spark: SparkSession, data_dir: str | Folders, *columns: str) -> list[DataFrame]:
+    """`reusable_facts` and the shop mapping, built side by side."""
+    return concurrently(spark, lambda: reusable_facts(spark, data_dir, *columns), lambda: mapping_in(spark, data_dir))

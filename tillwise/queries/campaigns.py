@@ -1,28 +1,34 @@
-"""Queries on what campaigns earn, and on whether their differences are more than chance."""
+"""Queries on what campaigns earn, and on whether their differences are more than chance.
+
+A campaign with more than `largest_tested` facts passes as normal without a test.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import campaign_tests, campaigns
+from tillwise.operators.campaign_tests import LARGEST_TESTED_SAMPLE
 from tillwise.plans.campaign_reports import publish_significance_report
-from tillwise.queries import facts_in, folder_with_facts, output_folder
-from tillwise.session import concurrently, stage
+from tillwise.queries import facts_in, output_folder, reusable_facts
+from tillwise.session import concurrently
 from tillwise.sources.formats import read_json, write_json
 
 RESULT_RECORD = """
     voucher_code string,
     ttest struct<n: bigint, campaign_mean: double, t_stat: double, p_value: double, significant: boolean>,
     roi struct<voucher_value: double, roi: double, roi_label: string>"""
+TESTED_COLUMNS = ("voucher_code", "campaign_source", "voucher_value", "amount")
 
 
-def _tests_and_normality(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    facts = stage(facts_in(spark, data_dir).select("voucher_code", "campaign_source", "amount"))
+def _tests_and_normality(spark: SparkSession, data_dir: str, largest_tested: int) -> tuple[DataFrame, DataFrame]:
+    facts = reusable_facts(spark, data_dir, "voucher_code", "campaign_source", "amount")
     moments = campaign_tests.campaign_moments(facts)
-    return campaign_tests.t_tests(moments), campaign_tests.normality(moments, facts)
+    return campaign_tests.t_tests(moments), campaign_tests.normality(moments, facts, largest_tested)
 
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: mean and spread of spend, and the numbers of facts and campaigns."""
-    return campaigns.overall_summary(facts_in(spark, data_dir))
+    profile = campaigns.spend_profile(facts_in(spark, data_dir), campaigns.BY_CODE, campaigns.OVERALL)
+    return campaigns.overall_summary(profile)
 
 
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,31 +41,33 @@ def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.top_campaigns(campaigns.voucher_totals(facts_in(spark, data_dir)))
 
 
-def campaign_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def campaign_test_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, largest_tested: int = LARGEST_TESTED_SAMPLE
+) -> DataFrame:
     """Publish each campaign's t-test against overall mean spend, with its normality and return."""
-    folder = folder_with_facts(spark, data_dir, out_dir)
-    return publish_significance_report(spark, folder, folder)["t_tests"]
+    facts = reusable_facts(spark, data_dir, *TESTED_COLUMNS)
+    return publish_significance_report(facts, output_folder(spark, out_dir), largest_tested)["t_tests"]
 
 
-def campaign_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_normality(spark: SparkSession, data_dir: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
     """Whether each campaign's spend may be treated as normally distributed."""
-    _, normality = _tests_and_normality(spark, data_dir)
+    _, normality = _tests_and_normality(spark, data_dir, largest_tested)
     return normality
 
 
-def reliable_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliable_campaigns(spark: SparkSession, data_dir: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
     """The campaigns whose difference from mean spend is significant and whose spend passes as normal."""
-    return campaign_tests.reliable_campaigns(*_tests_and_normality(spark, data_dir))
+    return campaign_tests.reliable_campaigns(*_tests_and_normality(spark, data_dir, largest_tested))
 
 
-def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdict_counts(spark: SparkSession, data_dir: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
     """The number of campaigns with each verdict, and the names of the reliable ones."""
-    return campaign_tests.verdict_counts(*_tests_and_normality(spark, data_dir))
+    return campaign_tests.verdict_counts(*_tests_and_normality(spark, data_dir, largest_tested))
 
 
 def results_json_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each campaign's test and return as a nested JSON record, and read them back as a dashboard would."""
-    facts = stage(facts_in(spark, data_dir).select("voucher_code", "campaign_source", "voucher_value", "amount"))
+    facts = reusable_facts(spark, data_dir, *TESTED_COLUMNS)
     tests, returns = concurrently(
         spark,
         lambda: campaign_tests.t_tests(campaign_tests.campaign_moments(facts)),

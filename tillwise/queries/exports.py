@@ -1,24 +1,52 @@
-"""Queries over the archive of yearly exports."""
+"""Queries over the archive of yearly exports.
+
+`header_rows` moves the header row, counted from 0, of the GTO datasets that it names. A column's date order is
+decided by its first `date_witnesses` values, or by all of them if that is None.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import CleaningRules
-from tillwise.plans import export_load
-from tillwise.queries import output_folder
+from tillwise.operators.resolution import SHOP_COLUMNS
+from tillwise.plans import export_facts, export_load
+from tillwise.plans.runs import ExportRun
+from tillwise.plans.shop_mapping import MappingStore, all_outlets
+from tillwise.queries import Folders, output_folder
+from tillwise.session import concurrently
 from tillwise.sources.datasets import CAMPAIGN_TABLE, ConformedExports
-from tillwise.sources.exports import ExportArchive, catalogue
+from tillwise.sources.exports import DATE_ORDER_WITNESSES, ExportArchive, catalogue
+from tillwise.sources.inbox import read_folder
+from tillwise.sources.outlet_lists import OutletLists
 from tillwise.sources.raw import RawTables
-from tillwise.sources.schemas import REDEMPTION_HEADERS, SCHEMA_MAPS
+from tillwise.sources.reports import figures_of
+from tillwise.sources.schema_maps import load_schema_maps
+from tillwise.sources.schemas import EXPORT_ROWS, REDEMPTION_HEADERS, WORKBOOK_FILES
 from tillwise.sources.storage import write_table
 
+HeaderRows = Mapping[str, int] | None
+
+# The sections whose figures `export_tenant_report` lists, each with the column that tells its rows apart.
+LISTED_SECTIONS = {
+    "tenant_insights_report": "month_start",
+    "roi_summary": None,
+    "shop_roi": "shop_name",
+    "funding_summary": "funding_type",
+    "gto_mom": "month_start",
+    "tenant_turnover": "trade_type",
+    "stayed_vs_exited": "tenant_group",
+}
 
-def _archive(spark: SparkSession, data_dir: str) -> ExportArchive:
-    return export_load.open_archive(RawTables(spark, data_dir))
 
+def _archive(spark: SparkSession, data_dir: str, *settings) -> ExportArchive:
+    return export_load.open_archive(RawTables(spark, data_dir), *settings)
 
-def _conformed(raw: RawTables) -> ConformedExports:
-    return ConformedExports(export_load.open_archive(raw), raw.required(SCHEMA_MAPS))
+
+def _conformed(archive: ExportArchive, data_dir: str) -> ConformedExports:
+    return ConformedExports(archive, load_schema_maps(archive.rows.sparkSession, str(data_dir)))
 
 
 def classify_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +54,24 @@ def classify_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue(_archive(spark, data_dir).rows)
 
 
-def detect_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_header_rows(spark: SparkSession, data_dir: str, header_rows: HeaderRows = None) -> DataFrame:
     """Each export's header row beneath its titles, and the size of the table there."""
-    return _archive(spark, data_dir).header_summary()
+    return _archive(spark, data_dir, header_rows).header_summary()
 
 
-def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_column_profile(spark: SparkSession, data_dir: str, header_rows: HeaderRows = None) -> DataFrame:
     """How each export's columns are renamed, dropped as empty or added as missing."""
-    return _archive(spark, data_dir).column_profile(RawTables(spark, data_dir).required(SCHEMA_MAPS))
+    return _archive(spark, data_dir, header_rows).column_profile(load_schema_maps(spark, str(data_dir)))
 
 
-def infer_export_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_export_dates(
+    spark: SparkSession,
+    data_dir: str,
+    header_rows: HeaderRows = None,
+    date_witnesses: int | None = DATE_ORDER_WITNESSES,
+) -> DataFrame:
     """Every date cell, read day-first or month-first as the start of its column suggests."""
-    return _archive(spark, data_dir).dates()
+    return _archive(spark, data_dir, header_rows, date_witnesses).dates()
 
 
 def convert_campaign_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,23 +80,84 @@ def convert_campaign_exports(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def load_yearly_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = CleaningRules()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: CleaningRules = CleaningRules(),
+    header_rows: HeaderRows = None,
+    date_witnesses: int | None = DATE_ORDER_WITNESSES,
 ) -> DataFrame:
     """Write one conformed and cleaned table per dataset, and return the campaign table."""
-    tables = export_load.load_exports(_conformed(RawTables(spark, data_dir)), output_folder(spark, out_dir), rules)
+    exports = _conformed(_archive(spark, data_dir, header_rows, date_witnesses), data_dir)
+    tables = export_load.load_exports(exports, output_folder(spark, out_dir), rules)
     *described, receipt = REDEMPTION_HEADERS
     return tables[CAMPAIGN_TABLE].select("file_path", "sheet_row", "campaign_source", *described, "month_year", receipt)
 
 
-def export_rent_statements(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+def export_rent_statements(
+    spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules(), header_rows: HeaderRows = None
+) -> DataFrame:
     """The rent statements of all yearly exports as one conformed and cleaned table."""
-    return _conformed(RawTables(spark, data_dir)).table("gto_monthly_rent", rules).drop("unmapped")
+    exports = _conformed(_archive(spark, data_dir, header_rows), data_dir)
+    return exports.table("gto_monthly_rent", rules).drop("unmapped", "month", "year")
 
 
 def resolve_export_outlets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the campaign table of the exports with each outlet's shop, owner and lease."""
     raw, folder = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    write_table(_conformed(raw).table(CAMPAIGN_TABLE), f"{folder}/{CAMPAIGN_TABLE}")
+    write_table(_conformed(_archive(spark, data_dir), data_dir).table(CAMPAIGN_TABLE), f"{folder}/{CAMPAIGN_TABLE}")
     campaigns = export_load.resolve_export_outlets(raw, folder)
-    added = (column for column in export_load.SHOP_COLUMNS if column in campaigns.columns)
+    added = (column for column in SHOP_COLUMNS if column in campaigns.columns)
     return campaigns.select("file_path", "sheet_row", F.lower("outlet_name").alias("campaign_name"), *added)
+
+
+def load_outlet_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the list that ties brands to shops, owners and leases, from the archive's and the inbox's own files."""
+    archive, inbox = RawTables(spark, data_dir).several(EXPORT_ROWS, WORKBOOK_FILES)
+    lists = OutletLists(archive, read_folder(spark, str(data_dir), "*.xlsx") if inbox is None else inbox)
+    return export_facts.load_outlet_codes(lists, output_folder(spark, out_dir)).drop("row_no")
+
+
+def export_campaign_fact(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    till_dir: str | None = None,
+    header_rows: HeaderRows = None,
+    date_witnesses: int | None = DATE_ORDER_WITNESSES,
+) -> DataFrame:
+    """Write the exported campaign rows with their exported transactions and their shops.
+
+    The outlet names of the till tables in `till_dir` count as known, and a stored mapping's confirmations hold.
+    """
+    archive, folder = _archive(spark, data_dir, header_rows, date_witnesses), output_folder(spark, out_dir)
+    tables, outlet_codes = concurrently(
+        spark,
+        lambda: export_load.load_exports(_conformed(archive, data_dir), folder),
+        lambda: export_facts.load_outlet_codes(OutletLists(archive.rows, None), folder),
+    )
+    mapping = Folders.of(data_dir).mapping
+    confirmed = MappingStore(spark, mapping).confirmations.read() if mapping else None
+    known = all_outlets(RawTables(spark, till_dir)) if till_dir else None
+    return export_facts.load_export_facts(tables, outlet_codes, folder, confirmed, known)
+
+
+def export_tenant_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schemas: str | None = None,
+    header_rows: HeaderRows = None,
+    date_witnesses: int | None = DATE_ORDER_WITNESSES,
+) -> DataFrame:
+    """Publish the tenant report and the rent model from the yearly exports alone, and list the main figures.
+
+    `schemas` names the schema workbook, or the folder of the schema maps, if they do not lie beside the exports.
+    """
+    folder = output_folder(spark, out_dir)
+    locations = data_dir, f"{folder}/cleaned", f"{folder}/combined", schemas or data_dir
+    run = ExportRun(spark, *locations, header_rows=header_rows, date_witnesses=date_witnesses)
+    run.load()
+    sections, _ = concurrently(spark, run.insights, run.rent_model)
+    listed = (figures_of(name, sections[name], key) for name, key in LISTED_SECTIONS.items() if name in sections)
+    return reduce(DataFrame.union, listed)

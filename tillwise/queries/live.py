@@ -38,6 +38,6 @@ def stream_member_split(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_workbook_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check and load each arriving workbook exactly once, and return the ledger of files."""
     raw = RawTables(spark, data_dir)
-    watched = None if raw.present(schemas.WORKBOOK_FILES) else data_dir
+    watched = None if raw.present(schemas.WORKBOOK_FILES) else raw.folder
     files = watch_folder(spark, watched) if watched else raw.stream(schemas.WORKBOOK_FILES)
     return InboxLedger(spark, f"{output_folder(spark, out_dir)}/inbox", watched).catch_up(files).drop("reason")

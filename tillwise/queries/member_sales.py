@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import member_sales
 from tillwise.plans import fact_load
-from tillwise.plans.shop_mapping import resolve_outlets
-from tillwise.queries import facts_in, output_folder
+from tillwise.queries import facts_in, mapping_in, output_folder
 from tillwise.session import checkpoint
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import GTO_SALES
@@ -24,8 +23,7 @@ def shop_month_member_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_sales_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish member and non-member sales per month. Without sales reports there are no months."""
-    raw = RawTables(spark, data_dir)
-    facts = fact_load.raw_facts(raw)
+    raw, facts = RawTables(spark, data_dir), facts_in(spark, data_dir)
     split = fact_load.write_member_split(facts, fact_load.raw_sales(raw), output_folder(spark, out_dir))
     if split is None:
         return member_sales.monthly_split(facts, member_sales.prepare_sales(spark.createDataFrame([], GTO_SALES.ddl)))
@@ -40,6 +38,5 @@ def member_sales_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def resolved_member_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly split with resolved shop names, to show how much member spend equal names alone miss."""
-    raw = RawTables(spark, data_dir)
-    sales = member_sales.prepare_sales(raw.required(GTO_SALES))
-    return member_sales.resolved_split(fact_load.raw_facts(raw), sales, resolve_outlets(raw))
+    sales = prepare_gto_sales(spark, data_dir)
+    return member_sales.resolved_split(facts_in(spark, data_dir), sales, mapping_in(spark, data_dir))

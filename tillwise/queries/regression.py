@@ -1,57 +1,64 @@
-"""Queries on the regression of spend on campaigns."""
+"""Queries on the regression of spend on campaigns.
+
+In all of them, the `max_campaigns` most used campaigns get an effect of their own, and the others share one. None
+gives every campaign its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import campaign_model, campaigns
-from tillwise.operators.campaign_model import MODEL_COLUMNS, CampaignModel
+from tillwise.operators.campaign_model import MAX_CAMPAIGNS, MODEL_COLUMNS, CampaignModel
 from tillwise.operators.model_checks import histogram
 from tillwise.plans.campaign_reports import publish_regression_report, regression_report
-from tillwise.queries import facts_in, folder_with_facts
-from tillwise.session import stage
+from tillwise.queries import facts_in, output_folder, reusable_facts
+
+Limit = int | None
 
 
-def _staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For queries that return to the facts after the fit, so that the receipt join runs only once."""
-    return stage(facts_in(spark, data_dir).select(*MODEL_COLUMNS))
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reusable_facts(spark, data_dir, *MODEL_COLUMNS)
 
 
-def campaign_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def campaign_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_campaigns: Limit = MAX_CAMPAIGNS
+) -> DataFrame:
     """Publish how each of the most used campaigns shifts spend per receipt, with the significance of that shift."""
-    folder = folder_with_facts(spark, data_dir, out_dir)
-    return publish_regression_report(spark, folder, folder)["coefficients"]
+    tables = publish_regression_report(_facts(spark, data_dir), output_folder(spark, out_dir), max_campaigns)
+    return tables["coefficients"]
 
 
-def campaign_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_regression_fit(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
     """How well campaigns explain spend, with information criteria and a check for autocorrelated residuals."""
-    return CampaignModel(_staged_facts(spark, data_dir)).fit()
+    return CampaignModel(_facts(spark, data_dir), max_campaigns).fit()
 
 
-def campaign_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_regression_cv(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
     """Every fact with its prediction from the two folds that it is not in, and the errors of those predictions."""
-    return campaign_model.cross_validate(facts_in(spark, data_dir))
+    return campaign_model.cross_validate(facts_in(spark, data_dir), max_campaigns)
 
 
-def campaign_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_model_summary(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
     """One row on the campaign regression: its fit, its held-out errors and a sentence on its significant predictors."""
-    return regression_report(_staged_facts(spark, data_dir))["model_summary"]
+    return regression_report(_facts(spark, data_dir), max_campaigns)["model_summary"]
 
 
-def campaign_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_residuals(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
     """Every fact with how far it departs from its campaign's usual spend."""
-    return CampaignModel(_staged_facts(spark, data_dir)).residuals()
+    return CampaignModel(_facts(spark, data_dir), max_campaigns).residuals()
 
 
-def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_histogram(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
     """The distribution of the standardised residuals in fifteen bins."""
-    return histogram(campaign_residuals(spark, data_dir), "std_resid").withColumnRenamed("n_rows", "n_facts")
+    residuals = campaign_residuals(spark, data_dir, max_campaigns)
+    return histogram(residuals, "std_resid").withColumnRenamed("n_rows", "n_facts")
 
 
-def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_coefficients(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
     """The twenty campaigns with the largest effects, among all and among the significant ones."""
-    return campaign_model.top_coefficients(CampaignModel(facts_in(spark, data_dir)).coefficients())
+    return campaign_model.top_coefficients(CampaignModel(facts_in(spark, data_dir), max_campaigns).coefficients())
 
 
-def campaign_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_revenue_summary(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
     """Revenue per campaign and funding source, flagged where the regression finds the campaign significant."""
-    model = CampaignModel(_staged_facts(spark, data_dir))
+    model = CampaignModel(_facts(spark, data_dir), max_campaigns)
     return campaigns.revenue_summary(model.facts, model.coefficients())

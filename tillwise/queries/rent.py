@@ -44,9 +44,17 @@ def rent_regression_by_trade(
     return least_squares.coefficients(models).select(*keys, *COEFFICIENT_COLUMNS, "n_obs")
 
 
-def rent_feature_vif(spark: SparkSession, data_dir: str, features: Sequence[str] = RENT_MODELS["full"]) -> DataFrame:
-    """Variance inflation factors, which show the predictors of rent that merely repeat the others."""
-    return least_squares.variance_inflation(rents_in(spark, data_dir), RENT, features)
+def rent_feature_vif(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = RENT_MODELS["full"],
+    max_features: int | None = least_squares.MAX_VIF_FEATURES,
+) -> DataFrame:
+    """Variance inflation factors, which show the predictors of rent that merely repeat the others.
+
+    With more than `max_features` features the result is empty and a warning says why. None allows any number.
+    """
+    return least_squares.variance_inflation(rents_in(spark, data_dir), RENT, features, max_features)
 
 
 def rent_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import resolution
-from tillwise.plans.shop_mapping import TILL_TABLES, MappingStore, all_outlets, resolve_outlets, tenant_shops
-from tillwise.queries import facts_and_mapping, output_folder
+from tillwise.plans.shop_mapping import TILL_TABLES, MappingStore, all_outlets, tenant_shops
+from tillwise.queries import facts_and_mapping, mapping_in, output_folder
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import MAPPING_EDITS, OUTLET_CODES
 from tillwise.sources.storage import write_table
@@ -22,7 +22,7 @@ def match_outlet_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlet_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `match_outlet_names`, but from a few lookups per name, at the price of a rare missed match."""
+    """Like `match_outlet_names`, but far cheaper: a best shop that scores under 0.8 may be missed."""
     raw = RawTables(spark, data_dir)
     return resolution.match_outlets(all_outlets(raw), tenant_shops(raw), exact=False)
 
@@ -56,14 +56,14 @@ def apply_mapping_edits(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def resolution_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the mapping's names per method, and write the list in which staff review them."""
-    mapping = resolve_outlets(RawTables(spark, data_dir))
+    mapping = mapping_in(spark, data_dir)
     write_table(resolution.review_list(mapping), f"{output_folder(spark, out_dir)}/review_list")
     return resolution.method_counts(mapping)
 
 
 def mapping_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlet names with their final match, in the order in which staff review them: unmatched first."""
-    return resolution.review_list(resolve_outlets(RawTables(spark, data_dir)))
+    return resolution.review_list(mapping_in(spark, data_dir))
 
 
 def attach_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from tillwise.functions.numbers import rounded
 from tillwise.operators import decomposition, diagnostics, forecasts, series, trend
 from tillwise.operators.forecasts import HAS_SEASONAL_DF, HORIZON, INSUFFICIENT, LEVEL, Policy
 from tillwise.operators.series import LONG_ENOUGH, SEASONAL
-from tillwise.operators.tenants import SHOP, shop_sales
-from tillwise.queries import output_folder, rents_in
+from tillwise.operators.tenants import SHOP, prepare_rents, shop_sales
+from tillwise.queries import output_folder
+from tillwise.sources.raw import RawTables
+from tillwise.sources.schemas import GTO_RENTS
 from tillwise.sources.storage import write_table
 
 STEP = ("shop_name", "step", "month_start")
@@ -16,7 +18,9 @@ BANDED = (*STEP, "forecast", "lower_bound", "upper_bound")
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shop_sales(rents_in(spark, data_dir))
+    statements = RawTables(spark, data_dir).required(GTO_RENTS)
+    filled = "shop_name IS NOT NULL AND gto_reporting_month IS NOT NULL AND gto_amount IS NOT NULL"
+    return shop_sales(prepare_rents(statements.where(filled)))
 
 
 def _models(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import decomposition, sketches, spend, trend
 from tillwise.operators.series import SERIES
 from tillwise.plans.campaign_reports import publish_spend_report, spend_report
-from tillwise.queries import facts_in, folder_with_facts, output_folder
+from tillwise.plans.fact_load import stored_member_series
+from tillwise.queries import Folders, facts_in, output_folder
 from tillwise.sources.storage import write_table
 
 
@@ -15,8 +16,9 @@ def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_series_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish trends, seasonality, forecasts, diagnostics and anomalies of monthly spend, and return the trends."""
-    folder = folder_with_facts(spark, data_dir, out_dir)
-    return publish_spend_report(spark, folder, folder)["monthly_trends"]
+    folder = output_folder(spark, out_dir)
+    member_series = stored_member_series(spark, Folders.of(data_dir).cleaned or folder)
+    return publish_spend_report(facts_in(spark, data_dir), folder, member_series)["monthly_trends"]
 
 
 def amount_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import selection
+from tillwise.operators.campaign_model import MAX_CAMPAIGNS
+from tillwise.operators.campaign_tests import LARGEST_TESTED_SAMPLE
 from tillwise.operators.forecasts import LEVEL
 from tillwise.operators.selection import Selection
 from tillwise.plans.campaign_reports import regression_report, significance_report, spend_report, subset_report
@@ -43,14 +45,24 @@ def filtered_time_series(
 
 
 def filtered_campaign_regression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: Selection = MALL_FUNDED_2024
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    chosen: Selection = MALL_FUNDED_2024,
+    max_campaigns: int | None = MAX_CAMPAIGNS,
 ) -> DataFrame:
     """The campaign regression refitted on the selected facts; returns its coefficients."""
-    return _published(spark, data_dir, out_dir, chosen, regression_report, "regression")["coefficients"]
+    analysis = partial(regression_report, max_campaigns=max_campaigns)
+    return _published(spark, data_dir, out_dir, chosen, analysis, "regression")["coefficients"]
 
 
 def filtered_campaign_tests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: Selection = BRAND_FUNDED_EARLY_2025
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    chosen: Selection = BRAND_FUNDED_EARLY_2025,
+    largest_tested: int = LARGEST_TESTED_SAMPLE,
 ) -> DataFrame:
     """Tests, normality and return per campaign on the selected facts; returns the ranked tests."""
-    return _published(spark, data_dir, out_dir, chosen, significance_report, "tests")["t_tests"]
+    analysis = partial(significance_report, largest_tested=largest_tested)
+    return _published(spark, data_dir, out_dir, chosen, analysis, "tests")["t_tests"]

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import loyalty, returns, tenants
+from tillwise.operators.facts import FACT_COLUMNS
 from tillwise.operators.resolution import matched_facts
-from tillwise.plans.fact_load import raw_facts, store_facts
-from tillwise.plans.shop_mapping import resolve_outlets
 from tillwise.plans.tenant_reports import publish_tenant_report
-from tillwise.queries import facts_and_mapping, facts_in, output_folder, rents_in
-from tillwise.session import concurrently, stage
+from tillwise.queries import facts_and_mapping, facts_in, output_folder, rents_in, reusable_facts
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schemas import TENANT_LEASES
 
@@ -26,7 +24,7 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_insights_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the tenant report on matched shops, and return its monthly return on campaign cost."""
     raw, folder, rents = RawTables(spark, data_dir), output_folder(spark, out_dir), rents_in(spark, data_dir)
-    facts, mapping = concurrently(spark, lambda: store_facts(raw_facts(raw), folder), lambda: resolve_outlets(raw))
+    facts, mapping = facts_and_mapping(spark, data_dir, *FACT_COLUMNS)
     return publish_tenant_report(facts, rents, raw.optional(TENANT_LEASES), mapping, folder)["monthly_return"]
 
 
@@ -58,7 +56,7 @@ def top_shops_by_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mall-funded against brand-funded campaigns: activity, point cost and tenant sales per unit of cost."""
-    facts = stage(facts_in(spark, data_dir).select(*ACTIVITY_COLUMNS))
+    facts = reusable_facts(spark, data_dir, *ACTIVITY_COLUMNS)
     return returns.funding_summary(facts, rents_in(spark, data_dir))
 
 

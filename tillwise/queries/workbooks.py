@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     table = RawTables(spark, data_dir).optional(WORKBOOK_FILES)
-    return inbox.read_folder(spark, data_dir) if table is None else table
+    return inbox.read_folder(spark, str(data_dir)) if table is None else table
 
 
 def discover_input_files(spark: SparkSession, data_dir: str, rules: InboxRules = InboxRules()) -> DataFrame:
