@@ -14,7 +14,7 @@ def smallest_connected(edges: DataFrame, work: Workspace) -> DataFrame:
     """From edges (`node`, `root`) with `root` < `node`: each node but the smallest of its component, and that one."""
     edges = work.store(edges.distinct())
     while not _are_stars(edges):
-        edges = work.store(_small_star(work.store(_large_star(edges))))
+        edges = work.store(_small_star(work.store(_large_star(edges, work)), work))
     return edges
 
 
@@ -24,13 +24,17 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _smallest_neighbours(edges: DataFrame, work: Workspace) -> DataFrame:
+    return work.store(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+
+
+def _large_star(edges: DataFrame, work: Workspace) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
+    smallest = _smallest_neighbours(edges, work).withColumnRenamed("node", "root")
     return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, work: Workspace) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+    joined = edges.join(_smallest_neighbours(edges, work), "node")
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()

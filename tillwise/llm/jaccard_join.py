@@ -52,20 +52,21 @@ def similarity_classes(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
     hasher, bar = MinHasher(width, threshold, tolerance), Fraction(threshold).limit_denominator(10_000)
-    keyed = docs.select("doc_id", order(), digest(whole_text()).alias("digest"), whole_text().cast("binary").alias("text"))
+    text = whole_text().cast("binary")
+    keyed = docs.select("doc_id", order(), digest(text).alias("digest"), text.alias("text"))
     with Workspace(docs.sparkSession) as work:
         rows = work.store(_signed(keyed, hasher))
         texts = work.store(_distinct_texts(rows))
-        candidates = _in_blocks(work.store(_with_shared_buckets(texts, hasher)), texts_per_block)
-        candidates = work.store(candidates)
+        candidates = work.store(_with_shared_buckets(texts, hasher, work))
+        candidates = work.store(_in_blocks(candidates, texts_per_block, work))
         partners = work.store(_partner_blocks(candidates, hasher, 4 * texts_per_block))
         links = work.store(_verified_links(partners, candidates, keyed, hasher, bar))
         roots = smallest_connected(links.where("root < digest").selectExpr("digest AS node", "root"), work)
-        return stage(_label_rows(rows, work.store(_label_texts(texts, links, roots))))
+        return stage(_label_rows(rows, work.store(_label_texts(texts, links, roots)), work))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of each of the `similarity_classes`, unchanged: that with the smallest id. Of repeated rows, one stays."""
+    """The row with the smallest id of each of the `similarity_classes`, unchanged. Of repeated rows, one stays."""
     firsts = similarity_classes(docs, **options).where("is_first").select(order(), "digest").distinct()
     rows = docs.select(whole_row(), order(), digest(whole_text()).alias("digest")).dropDuplicates(firsts.columns)
     return rows.join(firsts, firsts.columns, "left_semi").select("row.*")
@@ -88,20 +89,21 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return texts.withColumn("number", F.xxhash64("digest"))
 
 
-def _with_shared_buckets(texts: DataFrame, hasher: MinHasher) -> DataFrame:
+def _with_shared_buckets(texts: DataFrame, hasher: MinHasher, work: Workspace) -> DataFrame:
     """The texts that agree with another in some band, with those `buckets`, and the lowest number in them."""
     length = 2 * hasher.band_length
-    keys = (F.xxhash64(F.lit(band), F.substring("signature", band * length + 1, length)) for band in range(hasher.bands))
+    keys = (F.xxhash64(F.lit(n), F.substring("signature", n * length + 1, length)) for n in range(hasher.bands))
     entries = texts.select("number", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("number").alias("lowest")).where("size > 1")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("number").alias("lowest"))
+    shared = entries.join(work.store(sizes.where("size > 1")), "bucket")
     buckets = F.collect_list(F.struct("band", "bucket", "size")).alias("buckets")
-    return texts.join(entries.join(shared, "bucket").groupBy("number").agg(buckets, F.min("lowest").alias("family")), "number")
+    return texts.join(shared.groupBy("number").agg(buckets, F.min("lowest").alias("family")), "number")
 
 
-def _in_blocks(candidates: DataFrame, texts_per_block: int) -> DataFrame:
+def _in_blocks(candidates: DataFrame, texts_per_block: int, work: Workspace) -> DataFrame:
     """Deal each family into blocks of bounded size. Near copies share a family, so few pairs of blocks hold links."""
     blocks = F.ceil(F.greatest(F.count("*") / texts_per_block, F.sum("shingles") / SHINGLES_PER_BLOCK))
-    sized = candidates.join(candidates.groupBy("family").agg(blocks.alias("blocks")), "family")
+    sized = candidates.join(work.store(candidates.groupBy("family").agg(blocks.alias("blocks"))), "family")
     return sized.withColumn("block", F.xxhash64("family", F.pmod("number", "blocks")))
 
 
@@ -188,12 +190,13 @@ def _smallest_reachable(linked: np.ndarray, digests: list[bytes]) -> np.ndarray:
 def _label_texts(texts: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     counted = links.groupBy("digest").agg(F.sum("links").alias("links"))
     joined = texts.join(counted, "digest", "left").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    return joined.selectExpr("digest", "first", "coalesce(root, digest) AS root", "coalesce(links, 0) + copies - 1 AS links")
+    links = "coalesce(links, 0) + copies - 1 AS links"
+    return joined.selectExpr("digest", "first", "coalesce(root, digest) AS root", links)
 
 
-def _label_rows(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    classes = texts.drop("first").join(texts.groupBy("root").agg(F.min("first").alias("first")), "root")
-    return rows.join(classes, "digest").selectExpr(
+def _label_rows(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    firsts = work.store(texts.groupBy("root").agg(F.min("first").alias("first")))
+    return rows.join(texts.drop("first"), "digest").join(firsts, "root").selectExpr(
         "doc_id",
         "first.doc_id AS class_id",
         "links AS n_links",

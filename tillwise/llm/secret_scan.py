@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import let, whole_row, whole_text
+from tillwise.session import stage
 from tillwise.sources.storage import PartLog
 
 LEDGER_SCHEMA = "blob string, rule_versions array<string>, findings array<struct<rule: string, start: long, end: long>>"
@@ -39,7 +40,12 @@ class Rule:
 
 # Assignments to telling names, access key ids and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -72,7 +78,8 @@ class SecretLedger:
         self.record(versions)
         rows = versions.select(whole_row(), _blob())
         rows = rows.withColumn("row", F.col("row").withField("blob", F.col("blob")).dropFields("text"))
-        found = rows.join(self._findings(), "blob", "left")
+        # Against a stored table, Spark can split the rows of a much-copied blob over several tasks.
+        found = rows.join(stage(self._findings()), "blob", "left")
         row = F.col("row").withField("findings", F.coalesce("findings", F.array()))
         return found.select(row.alias("row")).select("row.*")
 
@@ -90,7 +97,8 @@ class SecretLedger:
         steps = matches.select("blob", "rule_versions", F.inline_outer("matches"))
         end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "rule").orderBy("number"))
         finding = F.when(F.col("counts"), F.struct("rule", (F.col("end") - F.col("length")).alias("start"), "end"))
-        return steps.withColumn("end", end).groupBy("blob", "rule_versions").agg(F.collect_list(finding).alias("findings"))
+        entries = steps.withColumn("end", end).groupBy("blob", "rule_versions")
+        return entries.agg(F.collect_list(finding).alias("findings"))
 
     def _findings(self) -> DataFrame:
         """What the current rules have found, by blob. Scans that ran side by side may have recorded it twice."""
