@@ -18,7 +18,8 @@ def odd_docs() -> list[tuple]:
     texts += ["茶 🌸\xa0é a\tb\r\nc\x0bd\x0ce\x1ff\x85g", "<|endoftext|> ΟΔΟΣ é ́ 12,5\x00", "z" * 9000]
     ids = chance.sample(range(-50, 5000), len(texts))
     docs = list(zip(ids, texts))
-    return [*docs, docs[3], docs[3], (None, f"{texts[5]}\n{prose(chance, 70)}"), (2**62, texts[6]), (-(2**63), texts[7])]
+    without_id = None, f"{texts[5]}\n{prose(chance, 70)}"
+    return [*docs, docs[3], docs[3], without_id, (2**62, texts[6]), (-(2**63), texts[7])]
 
 
 @pytest.fixture(scope="session")

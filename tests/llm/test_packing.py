@@ -21,7 +21,8 @@ def tokenizer_file(name):
 def encoded(docs, name=DEFAULT_TOKENIZER):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return {
-        doc_id: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4") for doc_id, text in docs
+        doc_id: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        for doc_id, text in docs
     }
 
 

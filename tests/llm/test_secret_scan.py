@@ -9,7 +9,7 @@ from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus,
 from tillwise.llm import queries
 from tillwise.llm.secret_scan import BASE_RULES, RULES, SecretLedger
 
-FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", "'", "\n", "🌸", "AKIA", "ABCDEFG", "0123abcd", "x"]
+FRAGMENTS = "token|PassWord|api_key|ſecret|=|:| |'|\n|🌸|AKIA|ABCDEFG|0123abcd|x".split("|")
 
 
 def test_base_spans_equal_their_definition(spark, odd_docs, sample_docs, tmp_path):

@@ -51,7 +51,8 @@ def test_odd_labels_add_a_lexicon(spark):
     chance = random.Random(13)
     docs = [(n, f"{prose(chance, 30)} {'grumbix' * (n % 4 == 0)}") for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(100)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    model = fit_toxicity(corpus(spark, [*docs, (4, "another text")]), spark.createDataFrame(labels, ["doc_id", "toxic"]))
+    labels = spark.createDataFrame(labels, ["doc_id", "toxic"])
+    model = fit_toxicity(corpus(spark, [*docs, (4, "another text")]), labels)
     toxic = model.score(corpus(spark, docs[100:])).where("score >= 0.7")
     assert sorted(row.doc_id for row in toxic.collect()) == list(range(100, 200, 4))
 

@@ -74,7 +74,8 @@ def fly(units: list[int], sizes: list[int], probabilities: list[float], generato
             continue
         a, b, c = (sizes[member] for member in moving)
         direction = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
-        faces = [(-probabilities[m] / slope, (1 - probabilities[m]) / slope) for m, slope in zip(moving, direction) if slope]
+        slopes = [(probabilities[member], slope) for member, slope in zip(moving, direction) if slope]
+        faces = [(-probability / slope, (1 - probability) / slope) for probability, slope in slopes]
         forwards, backwards = min(map(max, faces)), max(map(min, faces))
         step = forwards if generator.random() * (forwards - backwards) < -backwards else backwards
         for member, slope in zip(moving, direction):

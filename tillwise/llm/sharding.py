@@ -50,7 +50,8 @@ def shard_manifest(docs: DataFrame, shards: int) -> DataFrame:
     """
     records = docs.groupBy(*_slot_order()).count().withColumn("shard", shard_of(shards))
     placed = with_total_before(records, "count", ["no_id", "doc_id", "size", "text_crc32"], within=["shard"])
-    return repeat_rows(placed, "count").selectExpr("doc_id", "size", "text_crc32", "shard", "total_before + copy AS slot")
+    rows = repeat_rows(placed, "count")
+    return rows.selectExpr("doc_id", "size", "text_crc32", "shard", "total_before + copy AS slot")
 
 
 def moved_documents(docs: DataFrame, shards: int, new_shards: int) -> DataFrame:

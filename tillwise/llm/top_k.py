@@ -7,12 +7,11 @@ values at the current depth bound the score of all others, so it stops once that
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwise.session import spread, stage
@@ -51,17 +50,16 @@ def top_inner_products(
     with zeros. A repeated candidate is ranked each time. A repeated query is answered once, and different vectors
     under one query id get a ranking each.
     """
-    queries, candidates = stage(queries.select("vec_id", "vector").distinct()), stage(candidates.select("vec_id", "vector"))
+    queries = stage(queries.select("vec_id", "vector").distinct())
+    candidates = stage(candidates.select("vec_id", "vector"))
     query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
     # Copies of a row beyond the k-th cannot be ranked, so however many there are, they fit a block.
     counted = candidates.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
     candidate_blocks = max(1, math.ceil(candidates.count() / candidates_per_block))
     left = _dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     right = _dealt(counted, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    search = partial(_search_block, k)
-    found = left.cogroup(right).applyInArrow(
-        lambda asking, offered: search(asking, offered), "query_id long, query_key long, vec_id long, score long"
-    )
+    schema = "query_id long, query_key long, vec_id long, score long"
+    found = left.cogroup(right).applyInArrow(lambda asking, offered: _search_block(k, asking, offered), schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -102,9 +100,10 @@ class SortedLists:
         return rows[ranked], scores[ranked]
 
 
-def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
     """Put each row in one block of its own side, and send it to every block of the other."""
-    keyed = vectors.withColumn("key", F.xxhash64("vec_id", "vector")).withColumn(own, F.pmod("key", own_blocks).cast("int"))
+    keyed = vectors.withColumn("key", F.xxhash64("vec_id", "vector"))
+    keyed = keyed.withColumn(own, F.pmod("key", own_blocks).cast("int"))
     sent = keyed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
     return spread(sent, "query_block", "candidate_block").groupBy("query_block", "candidate_block")
 

@@ -101,7 +101,8 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, max_examples: int, w
     if labels is None:
         return rows.withColumn("toxic", F.lit(None).cast("double"))
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("double").alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     # A label says nothing about which text it means where an id has several.
     texts = rows.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
     clear = texts.agg((F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))).alias("clear")).where("clear")
@@ -161,7 +162,8 @@ def fit_logistic(holders: list[np.ndarray], counts: np.ndarray, positives: np.nd
         for feature, rows in enumerate(holders):
             lasso, ridge = (LASSO, RIDGE) if feature else (0.0, 1e-9)
             chances = sigmoid(log_odds[rows])
-            slope, curvature = (counts[rows] * chances - positives[rows]).sum(), counts[rows] @ (chances * (1 - chances))
+            slope = (counts[rows] * chances - positives[rows]).sum()
+            curvature = counts[rows] @ (chances * (1 - chances))
             pull = curvature * weights[feature] - slope
             best = np.sign(pull) * max(abs(pull) - lasso, 0.0) / (curvature + ridge)
             move = float(min(max(best - weights[feature], -1.0), 1.0))

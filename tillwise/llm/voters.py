@@ -46,7 +46,7 @@ SEED_VOTERS = (
     lexicon("german_abuse", "abschaum arschloch dummkopf mistkerl trottel vollidiot"),
     lexicon("french_abuse", "abruti connard crétin imbécile ordure salaud"),
     lexicon("spanish_abuse", "cabrón escoria estúpido gilipollas idiota imbécil"),
-    Voter("direct_insult", pattern=r"(?i)you(?: are|'re) (?:such |so )?(?:an? )?(?:idiot|moron|loser|stupid|worthless)"),
+    Voter("direct_insult", pattern=r"(?i)you( are|'re) (such |so )?(an? )?(idiot|moron|loser|stupid|worthless)"),
     Voter("threat", pattern=r"(?i)(?:kill|hurt|destroy) (?:you|yourself)|shut up|go to hell"),
     Voter("masked_profanity", pattern=r"(?i)f[*#@]{1,2}c?k|sh[*#!]t|b[*#!]tch|a[$*]{2}hole"),
 )
@@ -89,7 +89,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
     def occurrences(rows: DataFrame) -> DataFrame:
         return rows.select("example", "toxic", F.explode_outer(listed("text")).alias("term"))
 
-    counts = occurrences(examples).groupBy("term").agg(F.expr("count_if(toxic > 0.5) AS support"), F.expr("count(*) AS n"))
+    figures = F.expr("count_if(toxic > 0.5) AS support"), F.expr("count(*) AS n")
+    counts = occurrences(examples).groupBy("term").agg(*figures)
     strong = counts.where(f"support >= {MIN_SUPPORT} AND support >= {MIN_PRECISION} * n")
     offered = occurrences(examples.where("toxic > 0.5")).join(strong, "term")
     offered = offered.selectExpr("example", "term", "support - 2 * (n - support) AS merit")
