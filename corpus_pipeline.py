@@ -5,16 +5,17 @@ executor repeats the work of one stage at most. All stages but the last return t
 included. An empty table passes through as an empty table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import mixing
-from tillwise.llm.corpus import read_table
+from tillwise.llm.corpus import has_word, read_table
 from tillwise.llm.jaccard_join import drop_near_duplicates
 from tillwise.llm.line_dedup import remove_similar_lines
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import drop_low_quality
 from tillwise.llm.queries import SOURCE_WEIGHTS
+from tillwise.operators import filter_after
 from tillwise.session import stage
 
 
@@ -26,19 +27,20 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that nearly equal an earlier one, and update `n_chars`.
 
-    Every row stays, even with no line left. A null text stays null, and repeated rows get the same text.
+    A document goes if that leaves none of its words. A null or empty text stays, and repeated rows fare alike.
     """
     cleaned = remove_similar_lines(docs.select("doc_id", "text", _other_columns()))
+    cleaned = cleaned.withColumn("stays", has_word(F.col("text")) | (F.col("n_removed_lines") == 0))
     row = F.col("others").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return filter_after(cleaned, "stays").select(row.alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows.
 
-    A null id counts as the largest. Texts without words, such as those that lost all their lines, are one group.
+    A null id counts as the largest. Null and empty texts are one group.
     """
     return drop_near_duplicates(docs)
 
@@ -70,5 +72,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _other_columns():
+def _other_columns() -> Column:
+    """The whole row but for its text, in one column that the operator's own columns cannot replace."""
     return F.struct("*").withField("text", F.lit("")).alias("others")
