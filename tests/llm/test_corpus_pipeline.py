@@ -19,7 +19,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, odd_docs, sample_do
 
     assert 200 < len(filtered) < len(docs) and all(len(brute_force.words(text)) >= 20 for _, text in filtered)
     cleaned = brute_force.without_similar_lines(filtered, 0.8)
-    assert_same(trimmed, [(doc[0], cleaned[doc]) for doc in filtered])
+    assert_same(trimmed, [(doc[0], cleaned[doc]) for doc in filtered if brute_force.words(cleaned[doc])])
     assert all(row.n_chars == len(row.text) for row in results[1])
     firsts = {class_id for _, class_id, _ in brute_force.similarity_classes(trimmed)}
     assert_same(distinct, {doc for doc in trimmed if doc[0] in firsts})
