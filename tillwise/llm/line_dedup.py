@@ -23,12 +23,14 @@ WIDE_BITMAP_FROM = 64
 # Long lines fill any bitmap. So for every so many words, a prefix has one more, and lines must meet on one more.
 WORDS_PER_WITNESS = 100
 # These shape the shortcut through crowds of near copies. Whatever it leaves open goes through the full join.
-SMALLEST_CROWD = 8
+SMALLEST_CROWD = 32
 CROWD_PER_TASK = 50_000
 NEIGHBOURS_TRIED = 48
 
 # Two hashes that together stand for a line's text.
 _LINE = ["key", "tag"]
+# A token is a level of frequency, followed by this many bits of the word's hash.
+_HASH_BITS = 25
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> DataFrame:
@@ -94,7 +96,7 @@ def _sketched(lines: DataFrame, levels: Column, bar: Fraction) -> DataFrame:
     def token(word_hash: Column) -> Column:
         """A number that stands for the word and sorts rare words first."""
         level = F.ascii(F.substring(levels, _cell(word_hash), 1).cast("string"))
-        return F.shiftleft(level, 25).bitwiseOR(word_hash.bitwiseAND(2**25 - 1))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**_HASH_BITS - 1))
 
     size = F.col("size")
     split = lines.select(*_LINE, "first.*", F.array_distinct(words(F.col("first.line"))).alias("words"))
@@ -149,11 +151,14 @@ def _as_pairs(joined: DataFrame, *further: Column) -> DataFrame:
 def _pairs_in_crowds(lines: DataFrame, bar: Fraction, work: Workspace) -> DataFrame:
     """Pair each line of a crowd with the most promising of the lines just before it there.
 
-    A crowd is many lines with the same size and the same last word in their prefix, as near copies mostly have. One
-    earlier match settles a line, and the join that follows never compares these *followers* with each other.
+    The words that near copies share are about equally frequent, and follow each copy's own words in its prefix. So
+    a crowd is many lines that agree on the first word of their prefix's last level. One earlier match settles a line,
+    and the join that follows never compares these *followers* with each other.
     """
     sketch = F.struct("place", *_LINE, "size", "bits", "upper_bits")
-    everyone = lines.select(F.xxhash64("size", F.element_at("prefix", -1)).alias("crowd"), sketch.alias("a"))
+    last_level = f"shiftright(element_at(prefix, -1), {_HASH_BITS})"
+    crowd = F.expr(f"filter(prefix, token -> shiftright(token, {_HASH_BITS}) = {last_level})[0] AS crowd")
+    everyone = lines.select(crowd, sketch.alias("a"))
     crowds = work.store(everyone.groupBy("crowd").count().where(F.col("count") >= SMALLEST_CROWD))
     lane = Window.partitionBy("crowd", F.pmod("a.key", F.ceil(F.col("count") / CROWD_PER_TASK))).orderBy("a.place")
     before = F.collect_list("a").over(lane.rowsBetween(-NEIGHBOURS_TRIED, -1))
