@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import IDENTITY, has_word, identity, split_at_spaces, whole_row, whole_text, words
+from tillwise.llm.corpus import IDENTITY, has_word, identity, split_at_spaces, whole_row, whole_text
 from tillwise.llm.workspace import Workspace
 from tillwise.session import stage
 
-# Words are counted by hash in 2**RARITY_BITS cells, so that the table of counts, which every task gets, is 1 MB.
-RARITY_BITS = 20
+# Words are counted by hash in 2**RARITY_BITS cells, so the table of counts, which every task gets, has a fixed size.
+RARITY_BITS = 18
 # From this many distinct words on, a line's bitmap has 128 bits instead of 64.
 WIDE_BITMAP_FROM = 64
 # Long lines fill any bitmap. So for every so many words, a prefix has one more, and lines must meet on one more.
@@ -66,13 +66,16 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
     return lines.groupBy(F.xxhash64("line").alias("key"), F.hash("line").alias("tag")).agg(first)
 
 
+def _distinct_words(line: Column) -> Column:
+    return F.array_except(split_at_spaces(line), F.lit([""]))
+
+
 def _cell(word_hash: Column) -> Column:
-    """The word's place in the table of levels. As in any substring, places 0 and 1 are both the first."""
     return F.shiftrightunsigned(word_hash, 32 - RARITY_BITS)
 
 
 def _frequency_levels(docs: DataFrame) -> Column:
-    """For each cell, the logarithm of how often its words occur in the whole corpus, as one byte.
+    """For each cell, the logarithm of how often its words occur in the whole corpus, as a constant array.
 
     Words that share a cell seem commoner than they are. That costs comparisons but no match, since the filters
     hold for any order of words that all lines share.
@@ -83,26 +86,26 @@ def _frequency_levels(docs: DataFrame) -> Column:
     levels = bytearray(2**RARITY_BITS)
     for _, run in counts.groupBy(F.col("cell") % 1024).agg(entries).collect():
         for entry in run:
-            levels[max(entry // 64 - 1, 0)] = entry % 64
-    return F.lit(bytes(levels))
+            levels[entry // 64] = entry % 64
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
 
 
 def _sketched(lines: DataFrame, levels: Column, bar: Fraction) -> DataFrame:
-    """Add what the filters need: the number of distinct words, the prefix and the bitmap.
+    """Add what the filters need: the number of distinct words, the prefix, the bitmap and the crowd.
 
     Words with the same hash only make lines look more alike, so short hashes cost comparisons but no match.
     """
 
     def token(word_hash: Column) -> Column:
-        """A number that stands for the word and sorts rare words first."""
-        level = F.ascii(F.substring(levels, _cell(word_hash), 1).cast("string"))
+        """A number that stands for the word and sorts rare words first. Arrays that cannot hold null sort faster."""
+        level = F.coalesce(levels[_cell(word_hash)], F.lit(0))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**_HASH_BITS - 1))
 
     size = F.col("size")
-    split = lines.select(*_LINE, "first.*", F.array_distinct(words(F.col("first.line"))).alias("words"))
+    split = lines.select(*_LINE, "first.*", _distinct_words(F.col("first.line")).alias("words"))
     hashes = F.transform("words", lambda word: F.hash(word))
     hashed = split.withColumns({"hashes": hashes, "size": F.size("words").cast("long")})
-    return hashed.select(
+    sketches = hashed.select(
         *_LINE,
         "place",
         "line",
@@ -114,6 +117,9 @@ def _sketched(lines: DataFrame, levels: Column, bar: Fraction) -> DataFrame:
             F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits))"),
         ).alias("upper_bits"),
     )
+    last_level = f"element_at(prefix, -1) & {-(2**_HASH_BITS)}"
+    place = f"array_position(sort_array(prefix || array({last_level})), {last_level})"
+    return sketches.selectExpr("*", f"xxhash64(slice(prefix, {place}, 2)) AS crowd")
 
 
 def _prefix_length(size: Column, overlap: Fraction) -> Column:
@@ -137,8 +143,8 @@ def _may_match(bar: Fraction) -> Column:
     allowed = f"(a.size + b.size) * {whole - part}"
     folded, upper = "a.bits ^ b.bits", "a.upper_bits ^ b.upper_bits"
     return F.expr(
-        f"""least(a.size, b.size) * {whole} >= greatest(a.size, b.size) * {part}
-        AND bit_count({folded}) * {whole + part} <= {allowed}
+        f"""bit_count({folded}) * {whole + part} <= {allowed}
+        AND least(a.size, b.size) * {whole} >= greatest(a.size, b.size) * {part}
         AND coalesce(bit_count({upper}) + bit_count({folded} ^ {upper}), 0) * {whole + part} <= {allowed}"""
     )
 
@@ -152,13 +158,11 @@ def _pairs_in_crowds(lines: DataFrame, bar: Fraction, work: Workspace) -> DataFr
     """Pair each line of a crowd with the most promising of the lines just before it there.
 
     The words that near copies share are about equally frequent, and follow each copy's own words in its prefix. So
-    a crowd is many lines that agree on the first word of their prefix's last level. One earlier match settles a line,
-    and the join that follows never compares these *followers* with each other.
+    a crowd is many lines that agree on the first two words of their prefix's last level. One earlier match settles a
+    line, and the join that follows never compares these *followers* with each other.
     """
     sketch = F.struct("place", *_LINE, "size", "bits", "upper_bits")
-    last_level = f"shiftright(element_at(prefix, -1), {_HASH_BITS})"
-    crowd = F.expr(f"filter(prefix, token -> shiftright(token, {_HASH_BITS}) = {last_level})[0] AS crowd")
-    everyone = lines.select(crowd, sketch.alias("a"))
+    everyone = lines.select("crowd", sketch.alias("a"))
     crowds = work.store(everyone.groupBy("crowd").count().where(F.col("count") >= SMALLEST_CROWD))
     lane = Window.partitionBy("crowd", F.pmod("a.key", F.ceil(F.col("count") / CROWD_PER_TASK))).orderBy("a.place")
     before = F.collect_list("a").over(lane.rowsBetween(-NEIGHBOURS_TRIED, -1))
@@ -188,7 +192,7 @@ def _prefix_pairs(lines: DataFrame, followers: DataFrame, bar: Fraction, share:
     witnesses = _witnesses(F.least("a.size", "b.size"))
     most_shared = F.expr("least(a.size - a.position, b.size - b.position)") + witnesses - 1
     positional = most_shared * (bar.numerator + bar.denominator) >= F.expr("a.size + b.size") * bar.numerator
-    meet = F.expr("a.token = b.token") & once & _may_match(bar) & positional
+    meet = F.expr("a.token = b.token") & _may_match(bar) & positional & once
     needed = F.least(witnesses, F.floor(F.col("a.size") * float(bar))).alias("needed")
     return _as_pairs(probes.alias("a").join(index.alias("b"), meet), needed)
 
@@ -199,7 +203,8 @@ def _later_of_matches(pairs: DataFrame, lines: DataFrame, bar: Fraction) -> Data
     end = F.struct("place", *_LINE, "size", "line").alias("end")
     fetched = ends.hint("shuffle_hash").join(lines, _LINE).select("pair", end)
     both = fetched.groupBy("pair").agg(F.min("end").alias("earlier"), F.max("end").alias("later"))
-    shared = F.size(F.array_intersect(words(F.col("earlier.line")), words(F.col("later.line")))).cast("long")
+    common = F.array_intersect(split_at_spaces(F.col("earlier.line")), split_at_spaces(F.col("later.line")))
+    shared = F.size(F.array_remove(common, "")).cast("long")
     is_match = shared * (bar.numerator + bar.denominator) >= F.expr("earlier.size + later.size") * bar.numerator
     return both.where(is_match).select("later.key", "later.tag").distinct()
 
