@@ -13,15 +13,17 @@ def expected_rows(docs, threshold):
     return [(doc_id, cleaned[doc_id, text]) for doc_id, text in docs]
 
 
-def test_odd_documents(spark, odd_docs):
-    rows = remove_similar_lines(corpus(spark, odd_docs)).collect()
+@pytest.mark.parametrize("native", [True, False])
+def test_odd_documents(spark, odd_docs, native):
+    rows = remove_similar_lines(corpus(spark, odd_docs), native=native).collect()
     assert_same(((row.doc_id, row.text) for row in rows), expected_rows(odd_docs, 0.8))
     assert_other_columns_intact(rows)
     assert {(row.n_lines, row.n_removed_lines) for row in rows if row.text is None} == {(0, 0)}
 
 
+@pytest.mark.parametrize("native", [True, False])
 @pytest.mark.parametrize(("threshold", "passes"), [(0.5, 1), (0.8, 3), (1.0, 2)])
-def test_lines_on_both_sides_of_the_threshold(spark, threshold, passes):
+def test_lines_on_both_sides_of_the_threshold(spark, threshold, passes, native):
     chance = random.Random(3)
     lines = [" ".join(chance.sample(VOCABULARY[: 2 * size + 4], size)) for size in (*range(1, 14), 40, 63, 64, 70, 300)]
     for _ in range(1200):
@@ -29,7 +31,7 @@ def test_lines_on_both_sides_of_the_threshold(spark, threshold, passes):
         lines.append(edited(chance, line, chance.randint(0, 2 + len(line) // 12)))
     chance.shuffle(lines)
     docs = [(doc_id, "\n".join(lines[doc_id::150])) for doc_id in range(150)]
-    found = remove_similar_lines(corpus(spark, docs), threshold, passes).select("doc_id", "text")
+    found = remove_similar_lines(corpus(spark, docs), threshold, passes, native).select("doc_id", "text")
     assert_same(found.collect(), expected_rows(docs, threshold))
 
 

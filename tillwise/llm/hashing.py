@@ -1,14 +1,52 @@
 """Hashes of words and of runs of words, for use inside tasks."""
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+# Words of up to this many bytes are hashed by arithmetic on all of them at once, and longer ones one by one.
+_SHORT_WORD_BYTES = 32
+
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of every word of a UTF-8 text."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64).view(np.int64)
 
 
+def batch_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An unsigned 64-bit hash of every word of many texts, and each text's number of words."""
+    texts = texts.cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    data = texts.buffers()[2][bounds[0] : bounds[-1]].to_pybytes() + b" " * 8
+    in_word = ~is_space(np.frombuffer(data, np.uint8))
+    continues = np.append(False, in_word[1:] & in_word[:-1])
+    continues[bounds - bounds[0]] = False
+    starts, lasts = np.flatnonzero(in_word & ~continues), np.flatnonzero(in_word[:-1] & ~continues[1:])
+    lengths = lasts + 1 - starts
+
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    masks = np.array([256**count - 1 for count in range(9)], np.uint64)
+    hashes, unread = _scrambled(lengths.astype(np.uint64)), slice(None)
+    for read in range(0, _SHORT_WORD_BYTES, 8):
+        chunk = eight_bytes_at[starts[unread] + read] & masks[np.minimum(lengths[unread] - read, 8)]
+        hashes[unread] = _scrambled(hashes[unread] ^ chunk)
+        unread = np.flatnonzero(lengths > read + 8)
+    hashes[unread] = [xxhash.xxh3_64_intdigest(data[starts[word] : lasts[word] + 1]) for word in unread]
+    return hashes, np.diff(np.searchsorted(starts, bounds - bounds[0]))
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text lie between words."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    for multiplier in odd_numbers(2).view(np.uint64):
+        values *= multiplier
+        values ^= values >> 32
+    return values
+
+
 def odd_numbers(count: int, seed: int = 0) -> np.ndarray:
     """Pseudo-random odd 64-bit numbers that are the same on every machine."""
     numbers = [xxhash.xxh3_64_intdigest(str(index).encode(), seed) | 1 for index in range(count)]

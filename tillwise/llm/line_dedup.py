@@ -1,4 +1,4 @@
-"""Line deduplication by an exact set-similarity join, in built-in functions only.
+"""Line deduplication by an exact set-similarity join.
 
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008). With the words of every line ordered from rare to common, two
 similar lines must share a word among their first few, their *prefixes*. Lines meet only on those words, and a pair is
@@ -13,15 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import IDENTITY, has_word, identity, split_at_spaces, whole_row, whole_text
+from tillwise.llm.line_sketches import HASH_BITS, prefix_length, sketch_natively, sketch_with_numpy, witnesses
 from tillwise.llm.workspace import Workspace
 from tillwise.session import stage
 
-# Words are counted by hash in 2**RARITY_BITS cells, so the table of counts, which every task gets, has a fixed size.
-RARITY_BITS = 18
-# From this many distinct words on, a line's bitmap has 128 bits instead of 64.
-WIDE_BITMAP_FROM = 64
-# Long lines fill any bitmap. So for every so many words, a prefix has one more, and lines must meet on one more.
-WORDS_PER_WITNESS = 100
 # These shape the shortcut through crowds of near copies. Whatever it leaves open goes through the full join.
 SMALLEST_CROWD = 32
 CROWD_PER_TASK = 50_000
@@ -29,11 +24,9 @@ NEIGHBOURS_TRIED = 48
 
 # Two hashes that together stand for a line's text.
 _LINE = ["key", "tag"]
-# A token is a level of frequency, followed by this many bits of the word's hash.
-_HASH_BITS = 25
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2, native: bool = True) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of `threshold` or more with an earlier line's.
 
     Returns every row, with the remaining lines in `text`, and with `n_lines` and `n_removed_lines`. Lines end at line
@@ -43,12 +36,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
     hash. Rows equal in id and text are one document, and all get its result.
 
     The join takes the vocabulary in `passes` shares, one after the other. More passes need less disk.
+    Only built-in functions are used, unless `native` is false. NumPy then counts and orders the words, which is
+    faster and gives the same result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
     bar = Fraction(threshold).limit_denominator(10_000)
+    sketch = sketch_natively if native else sketch_with_numpy
     with Workspace(docs.sparkSession) as work:
-        lines = work.store_bucketed(_sketched(_first_occurrences(docs), _frequency_levels(docs), bar), *_LINE)
+        lines = work.store_bucketed(_with_crowd(sketch(docs, _first_occurrences(docs), bar)), *_LINE)
         followers = work.store(_later_of_matches(_pairs_in_crowds(lines, bar, work), lines, bar))
         shares = [work.store(_prefix_pairs(lines, followers, bar, share, passes)) for share in range(passes)]
         candidates = reduce(DataFrame.union, shares).groupBy(*shares[0].columns).count().where("count >= needed")
@@ -63,81 +59,24 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
     lines = docs.select(*identity(), "text").select(*IDENTITY, numbered).where(has_word(F.col("line")))
     first = F.min(F.struct(F.struct(*IDENTITY, "line_no").alias("place"), "line")).alias("first")
-    return lines.groupBy(F.xxhash64("line").alias("key"), F.hash("line").alias("tag")).agg(first)
+    copies = lines.groupBy(F.xxhash64("line").alias("key"), F.hash("line").alias("tag"))
+    return copies.agg(first).select(*_LINE, "first.*")
 
 
-def _distinct_words(line: Column) -> Column:
-    return F.array_except(split_at_spaces(line), F.lit([""]))
+def _with_crowd(sketches: DataFrame) -> DataFrame:
+    """Add a key that near copies mostly share: the first two words of their prefix's last level.
 
-
-def _cell(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 32 - RARITY_BITS)
-
-
-def _frequency_levels(docs: DataFrame) -> Column:
-    """For each cell, the logarithm of how often its words occur in the whole corpus, as a constant array.
-
-    Words that share a cell seem commoner than they are. That costs comparisons but no match, since the filters
-    hold for any order of words that all lines share.
-    """
-    occurrences = docs.select(F.explode(split_at_spaces(whole_text())).alias("word"))
-    counts = occurrences.groupBy(_cell(F.hash("word")).alias("cell")).count()
-    entries = F.expr("collect_list(cell * 64 + least(floor(1.5 * log2(count)), 63))")
-    levels = bytearray(2**RARITY_BITS)
-    for _, run in counts.groupBy(F.col("cell") % 1024).agg(entries).collect():
-        for entry in run:
-            levels[entry // 64] = entry % 64
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
-
-
-def _sketched(lines: DataFrame, levels: Column, bar: Fraction) -> DataFrame:
-    """Add what the filters need: the number of distinct words, the prefix, the bitmap and the crowd.
-
-    Words with the same hash only make lines look more alike, so short hashes cost comparisons but no match.
+    The words that such copies have in common are about equally frequent, and follow each copy's own words.
     """
-
-    def token(word_hash: Column) -> Column:
-        """A number that stands for the word and sorts rare words first. Arrays that cannot hold null sort faster."""
-        level = F.coalesce(levels[_cell(word_hash)], F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**_HASH_BITS - 1))
-
-    size = F.col("size")
-    split = lines.select(*_LINE, "first.*", _distinct_words(F.col("first.line")).alias("words"))
-    hashes = F.transform("words", lambda word: F.hash(word))
-    hashed = split.withColumns({"hashes": hashes, "size": F.size("words").cast("long")})
-    sketches = hashed.select(
-        *_LINE,
-        "place",
-        "line",
-        "size",
-        F.slice(F.sort_array(F.transform("hashes", token)), 1, _prefix_length(size, bar)).alias("prefix"),
-        F.expr("aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, h))").alias("bits"),
-        F.when(
-            size >= WIDE_BITMAP_FROM,
-            F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits))"),
-        ).alias("upper_bits"),
-    )
-    last_level = f"element_at(prefix, -1) & {-(2**_HASH_BITS)}"
+    last_level = f"element_at(prefix, -1) & {-(2**HASH_BITS)}"
     place = f"array_position(sort_array(prefix || array({last_level})), {last_level})"
     return sketches.selectExpr("*", f"xxhash64(slice(prefix, {place}, 2)) AS crowd")
 
 
-def _prefix_length(size: Column, overlap: Fraction) -> Column:
-    """A set that shares at least `overlap` of its words with another has `_witnesses` of them among this many first."""
-    unshared = F.floor(size * (overlap.denominator - overlap.numerator) / overlap.denominator)
-    return (unshared + _witnesses(size)).cast("int")
-
-
-def _witnesses(size: Column) -> Column:
-    """On how many words two lines of at least this size must meet."""
-    return 1 + F.floor(size / WORDS_PER_WITNESS)
-
-
 def _may_match(bar: Fraction) -> Column:
     """The length and bitmap filters on lines `a` and `b`.
 
-    Each word flips one bit, so two bitmaps differ in no more bits than the lines differ in words. `bits` is the
-    bitmap folded in half, and `upper_bits` is one of the halves.
+    Each word flips one bit, so two bitmaps differ in no more bits than the lines differ in words.
     """
     part, whole = bar.numerator, bar.denominator
     allowed = f"(a.size + b.size) * {whole - part}"
@@ -157,9 +96,7 @@ def _as_pairs(joined: DataFrame, *further: Column) -> DataFrame:
 def _pairs_in_crowds(lines: DataFrame, bar: Fraction, work: Workspace) -> DataFrame:
     """Pair each line of a crowd with the most promising of the lines just before it there.
 
-    The words that near copies share are about equally frequent, and follow each copy's own words in its prefix. So
-    a crowd is many lines that agree on the first two words of their prefix's last level. One earlier match settles a
-    line, and the join that follows never compares these *followers* with each other.
+    One earlier match settles a line, and the join that follows never compares these *followers* with each other.
     """
     sketch = F.struct("place", *_LINE, "size", "bits", "upper_bits")
     everyone = lines.select("crowd", sketch.alias("a"))
@@ -185,15 +122,15 @@ def _prefix_pairs(lines: DataFrame, followers: DataFrame, bar: Fraction, share:
         return listed.where(F.pmod("token", shares) == share)
 
     settled, prefix, order = F.col("settled"), F.col("prefix"), F.col("place.order")
-    short_prefix = F.slice(prefix, 1, _prefix_length(F.col("size"), 2 * bar / (1 + bar)))
+    short_prefix = F.slice(prefix, 1, prefix_length(F.col("size"), 2 * bar / (1 + bar)))
     probes = postings(flagged.where(settled.isNull()), prefix, order)
     index = postings(flagged, F.when(settled, prefix).otherwise(short_prefix), F.when(settled, order))
     once = F.expr("coalesce(b.order <= a.order, b.size < a.size OR b.size = a.size AND b.key < a.key)")
-    witnesses = _witnesses(F.least("a.size", "b.size"))
-    most_shared = F.expr("least(a.size - a.position, b.size - b.position)") + witnesses - 1
+    meetings = witnesses(F.least("a.size", "b.size"))
+    most_shared = F.expr("least(a.size - a.position, b.size - b.position)") + meetings - 1
     positional = most_shared * (bar.numerator + bar.denominator) >= F.expr("a.size + b.size") * bar.numerator
     meet = F.expr("a.token = b.token") & _may_match(bar) & positional & once
-    needed = F.least(witnesses, F.floor(F.col("a.size") * float(bar))).alias("needed")
+    needed = F.least(meetings, F.floor(F.col("a.size") * float(bar))).alias("needed")
     return _as_pairs(probes.alias("a").join(index.alias("b"), meet), needed)
 
 

@@ -29,7 +29,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that equal or nearly equal an earlier line of the corpus."""
-    cleaned = remove_similar_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = remove_similar_lines(read_table(spark, folder, "documents").select("doc_id", "text"), native=False)
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import IDENTITY, identity, whole_row, whole_text
-from tillwise.llm.hashing import odd_numbers, run_hashes, word_hashes
+from tillwise.llm.hashing import is_space, odd_numbers, run_hashes, word_hashes
 from tillwise.llm.workspace import Workspace
 from tillwise.session import stage
 
@@ -150,9 +150,8 @@ def _cut(text: bytes | None, masks: list[dict] | None, window: int) -> tuple[byt
     starts = _positions(masks)
     gaps = np.flatnonzero(np.diff(starts) > window)
     spans = list(zip(starts[np.r_[0, gaps + 1]].tolist(), (starts[np.r_[gaps, -1]] + window).tolist()))
-    data = np.frombuffer(b" " + text, np.uint8)
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    offsets = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+    spaces = is_space(np.frombuffer(b" " + text, np.uint8))
+    offsets = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
     edges = [0, *offsets[np.ravel(spans)], len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), len(offsets) - 1, spans
 
