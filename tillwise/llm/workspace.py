@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.session import apply_defaults, fresh_folder, locate
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _COMPACT_AND_QUICK = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
@@ -52,6 +54,8 @@ class Workspace:
         """Write an aggregate by `keys` so that later joins on them need not shuffle it again."""
         table = f"workspace_{uuid.uuid4().hex}"
         self._tables.append(table)
-        writer = df.write.format("parquet").options(path=f"{self._folder}/{table}", **_COMPACT_AND_QUICK)
-        writer.bucketBy(int(self._spark.conf.get("spark.sql.shuffle.partitions")), *keys).saveAsTable(table)
+        partitions, most = (int(self._spark.conf.get(key)) for key in (_SHUFFLE_PARTITIONS, _MOST_BUCKETS))
+        rows = df if partitions <= most else df.repartition(most, *keys)
+        writer = rows.write.format("parquet").options(path=f"{self._folder}/{table}", **_COMPACT_AND_QUICK)
+        writer.bucketBy(min(partitions, most), *keys).saveAsTable(table)
         return self._spark.table(table)
