@@ -19,8 +19,10 @@ def with_position(df: DataFrame, *order: Column | str) -> DataFrame:
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect())
-    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
+    sizes = ranged.groupBy("_range").agg(F.count("*"), F.min("_id"))
+    # A single range is numbered from 0, whatever its size.
+    ranges = sorted(sizes.collect()) if ranged.rdd.getNumPartitions() > 1 else []
+    shifts = [1] * (ranges[-1]["_range"] + 1 if ranges else 1)
     for (number, _, first_id), start in zip(ranges, accumulate((size for _, size, _ in ranges), initial=1)):
         shifts[number] = start - first_id
     position = F.expr(f"_id + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")

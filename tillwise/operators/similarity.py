@@ -5,7 +5,7 @@ Candidates are indexed by their grams (runs of 1, 2, 4 and 8 characters), and a
 candidates of a fitting length that share one of its rarest grams. The search has up to three steps:
 
 1. A name that is itself a candidate is done.
-2. Every other name looks up a few rare grams from its start, middle and end. That mostly finds its best candidate.
+2. Every other name looks up a rare gram from its start, middle and end. That mostly finds its best candidate.
 3. The score found becomes the name's bar. A candidate that reaches the bar can break only so many of the name's
    grams, so it must hold one of the rarest "so many plus one" (prefix filtering; Chaudhuri, Ganti and Kaushik,
    2006). Looking those up misses nothing. Under a low bar they are common letters, which would bring up a candidate
@@ -20,8 +20,6 @@ from tillwise.operators.skew import skew_join
 from tillwise.session import checkpoint, spread, stage
 
 GRAM_SIZES = (0, 1, 2, 4, 8)
-# The lookups of step 2 for each third of a name. They only set the bar, so they change the cost and not the result.
-OPENING_LOOKUPS = 3
 
 # The candidates that hold a gram are split by bands of length, and salted into blocks of this size.
 BLOCK_SIZE = 512
@@ -157,8 +155,8 @@ def _rank_grams(seekers: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def _opening_grams() -> str:
-    """Each third has its own lookups, so a rare tail such as a unit number cannot use them all up."""
-    rarest = f"slice(filter(grams, g -> g.holders > 0 AND g.size > 0 AND g.third = part), 1, {OPENING_LOOKUPS})"
+    """The rarest gram of each third that some candidate holds. A rare tail such as a unit number gets only one."""
+    rarest = "slice(filter(grams, g -> g.holders > 0 AND g.size > 0 AND g.third = part), 1, 1)"
     return f"flatten(transform(array(0, 1, 2), part -> {rarest}))"
 
 
