@@ -60,7 +60,8 @@ def pack_documents(
     spark = apply_defaults(docs.sparkSession)
     texts = docs.select(*identity(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     placed = _segments(texts, segment_bytes).join(texts.dropDuplicates(IDENTITY), IDENTITY)
-    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file or _default_tokenizer()).read_text("utf-8")})
+    definition = Path(tokenizer_file or _default_tokenizer()).read_text("utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def pack(segment: pa.Table) -> pa.Table:
         # A Python worker keeps a broadcast value between tasks, and with it the words that the encoder remembers.
@@ -120,9 +121,10 @@ def _segments(texts: DataFrame, segment_bytes: int) -> DataFrame:
 def _pack_segment(segment: pa.Table, encoder: Encoder, layout: Layout) -> pa.Table:
     segment = segment.sort_by([(name, "ascending") for name in ("copy", *IDENTITY)])
     ids, text_ends = encoder.encode(segment["text"].combine_chunks())
+    pa.default_memory_pool().release_unused()
     ids = np.insert(ids, text_ends, layout.end_id).astype("<u4", copy=False)
     documents = np.append(0, text_ends + np.arange(1, len(segment) + 1))
-    positions, penalties = _allowed_cuts(documents, np.flatnonzero(np.isin(ids, encoder.sentence_ends)) + 1, layout)
+    positions, penalties = _allowed_cuts(documents, np.isin(ids, encoder.sentence_ends), layout)
     cuts = np.array(choose_cuts(positions.tolist(), penalties.tolist(), layout.capacity))
 
     edges = np.union1d(cuts, documents)
@@ -142,9 +144,11 @@ def _pack_segment(segment: pa.Table, encoder: Encoder, layout: Layout) -> pa.Tab
     )
 
 
-def _allowed_cuts(documents: np.ndarray, sentences: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+def _allowed_cuts(documents: np.ndarray, ends_sentence: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """Every position at which a sequence may end, and its price."""
-    natural, step = np.union1d(documents, sentences), min(FORCED_CUT_EVERY, layout.capacity)
+    is_boundary = np.append(True, ends_sentence)
+    is_boundary[documents] = True
+    natural, step = np.flatnonzero(is_boundary), min(FORCED_CUT_EVERY, layout.capacity)
     counts = np.append(-(-np.diff(natural) // step), 1)
     steps_in = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     positions = np.repeat(natural, counts) + step * steps_in

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ class Encoder:
         self.sentence_ends = np.array([number for token, number in vocabulary.items() if _SENTENCE_END.search(token)])
         self._by_word = self._whole(_SPACING_PROBE) == sum(map(self._whole, _SPACING_PROBE.split()), [])
         self._simplifies = self._whole(_SPELLING_PROBES[0]) == self._whole(_SPELLING_PROBES[1])
+        self._model = self._tokenizer.model
+        self._passes_bare_words = self._by_word and self._by_model(ascii_lowercase) == self._whole(ascii_lowercase)
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -58,12 +61,21 @@ class Encoder:
         asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        is_bare = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        is_bare = is_bare & self._passes_bare_words
+        bare, others = (np.flatnonzero((places < 0) & kind) for kind in (is_bare, ~is_bare))
+        new = np.concatenate([bare, others])
+        places[new] = len(self._words) + np.arange(len(new))
+        calls = (words.take(others[at : at + _WORDS_PER_CALL]) for at in range(0, len(others), _WORDS_PER_CALL))
+        by_model = pa.array(map(self._by_model, words.take(bare).to_pylist()), self._ids.type, size=len(bare))
+        self._ids = pa.concat_arrays([self._ids, by_model, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(places)
 
+    def _by_model(self, word: str) -> list[int]:
+        """The ids of a word of small ASCII letters, which needs neither normalising nor splitting."""
+        return [token.id for token in self._model.tokenize(word)]
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
