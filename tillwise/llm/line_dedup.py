@@ -66,11 +66,12 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
 def _with_crowd(sketches: DataFrame) -> DataFrame:
     """Add a key that near copies mostly share: the first two words of their prefix's last level.
 
-    The words that such copies have in common are about equally frequent, and follow each copy's own words.
+    The words that such copies have in common are about equally frequent, and follow each copy's `own_words`.
     """
     last_level = f"element_at(prefix, -1) & {-(2**HASH_BITS)}"
     place = f"array_position(sort_array(prefix || array({last_level})), {last_level})"
-    return sketches.selectExpr("*", f"xxhash64(slice(prefix, {place}, 2)) AS crowd")
+    counted = sketches.selectExpr("*", f"{place} - 1 AS own_words")
+    return counted.selectExpr("*", "xxhash64(slice(prefix, own_words + 1, 2)) AS crowd")
 
 
 def _may_match(bar: Fraction) -> Column:
@@ -94,18 +95,20 @@ def _as_pairs(joined: DataFrame, *further: Column) -> DataFrame:
 
 
 def _pairs_in_crowds(lines: DataFrame, bar: Fraction, work: Workspace) -> DataFrame:
-    """Pair each line of a crowd with the most promising of the lines just before it there.
+    """Pair each line of a crowd with two earlier ones: the nearest of the last few, and the least edited of all.
 
     One earlier match settles a line, and the join that follows never compares these *followers* with each other.
     """
     sketch = F.struct("place", *_LINE, "size", "bits", "upper_bits")
-    everyone = lines.select("crowd", sketch.alias("a"))
+    everyone = lines.select("crowd", "own_words", sketch.alias("a"))
     crowds = work.store(everyone.groupBy("crowd").count().where(F.col("count") >= SMALLEST_CROWD))
     lane = Window.partitionBy("crowd", F.pmod("a.key", F.ceil(F.col("count") / CROWD_PER_TASK))).orderBy("a.place")
     before = F.collect_list("a").over(lane.rowsBetween(-NEIGHBOURS_TRIED, -1))
-    members = everyone.join(crowds, "crowd").select("a", before.alias("before"))
-    nearest = "inline(array(array_min(transform(before, b -> (bit_count(a.bits ^ b.bits) AS distance, b AS b)))))"
-    return _as_pairs(members.selectExpr("a", nearest).where(_may_match(bar)))
+    central = F.min(F.struct("own_words", "a.size", "a")).over(lane.rowsBetween(Window.unboundedPreceding, -1))
+    members = everyone.join(crowds, "crowd").select("a", before.alias("before"), central.alias("central"))
+    nearest = "array_min(transform(before, b -> (bit_count(a.bits ^ b.bits) AS distance, b AS b))).b"
+    tried = members.selectExpr("a", f"explode(array_distinct(array({nearest}, central.a))) AS b")
+    return _as_pairs(tried.where(_may_match(bar)))
 
 
 def _prefix_pairs(lines: DataFrame, followers: DataFrame, bar: Fraction, share: int, shares: int) -> DataFrame:
