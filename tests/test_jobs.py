@@ -18,7 +18,7 @@ from tillwise.plans import campaign_reports, export_load, fact_load
 from tillwise.plans.runs import CampaignRun
 from tillwise.plans.shop_mapping import MappingStore
 from tillwise.queries import Folders, exports, facts_in, live, loading, member_sales, shop_names, subsets, tenants
-from tillwise.sources import schemas
+from tillwise.sources import schemas, storage
 from tillwise.sources.formats import read_csv, read_json, write_csv, write_json
 from tillwise.sources.raw import RawTables
 from tillwise.sources.reports import read_section
@@ -109,6 +109,19 @@ def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
     assert read_table(spark, f"{tmp_path}/table").count() == 3 and len(list(tmp_path.iterdir())) == 1
 
 
+def test_the_last_table_is_put_back_if_its_successor_cannot_take_its_place(spark, tmp_path, monkeypatch):
+    def refusing_drafts(file_system, source, target, move=storage._move):
+        if ".draft-" in source.getName():
+            raise OSError("refused for the test")
+        move(file_system, source, target)
+
+    write_table(spark.range(3), f"{tmp_path}/table")
+    monkeypatch.setattr(storage, "_move", refusing_drafts)
+    with pytest.raises(OSError, match="refused for the test"):
+        write_table(spark.range(5), f"{tmp_path}/table")
+    assert read_table(spark, f"{tmp_path}/table").count() == 3
+
+
 def test_the_campaign_run_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     stopped_in = stop_while_publishing(monkeypatch, lambda: loading.run_campaign_stages(spark, odd_dir, tmp_path))
     assert stopped_in == "time_series"

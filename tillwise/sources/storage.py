@@ -38,19 +38,24 @@ def _move(file_system, source, target) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def retire(spark: SparkSession, path: str) -> None:
-    """Take an earlier output, if there is one, out of readers' sight. Nothing is deleted."""
+def retire(spark: SparkSession, path: str) -> str | None:
+    """Take an earlier output, if there is one, out of readers' sight, and return where it went. Nothing is deleted."""
     file_system, location = locate(spark, path)
-    if file_system.exists(location):
-        stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        _, kept = locate(spark, f"{location.getParent().toString() or '.'}/{SUPERSEDED}/{location.getName()}-{stamp}")
-        file_system.mkdirs(kept.getParent())
-        _move(file_system, location, kept)
+    if not file_system.exists(location):
+        return None
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    _, kept = locate(spark, f"{location.getParent().toString() or '.'}/{SUPERSEDED}/{location.getName()}-{stamp}")
+    file_system.mkdirs(kept.getParent())
+    _move(file_system, location, kept)
+    return kept.toString()
 
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a new folder to write to. It takes the place of `path` if the block succeeds; else `path` is untouched."""
+    """Yield a new folder to write to. It takes the place of `path` if the block succeeds; else `path` is untouched.
+
+    If the file system refuses to move the new folder into place, the earlier output is put back.
+    """
     draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
     file_system, created = locate(spark, draft)
     try:
@@ -58,8 +63,13 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     except Exception:
         file_system.delete(created, True)
         raise
-    retire(spark, path)
-    _move(file_system, created, locate(spark, path)[1])
+    earlier, (_, target) = retire(spark, path), locate(spark, path)
+    try:
+        _move(file_system, created, target)
+    except Exception:
+        if earlier and not file_system.exists(target):
+            _move(file_system, locate(spark, earlier)[1], target)
+        raise
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
