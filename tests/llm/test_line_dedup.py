@@ -1,10 +1,14 @@
 import random
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import VOCABULARY, assert_other_columns_intact, assert_same, corpus, edited
-from tillwise.llm import line_dedup, queries
+from tests.support import settings
+from tillwise.llm import line_dedup, line_sketches, queries
 from tillwise.llm.line_dedup import remove_similar_lines
 
 
@@ -35,6 +39,28 @@ def test_lines_on_both_sides_of_the_threshold(spark, threshold, passes, native):
     assert_same(found.collect(), expected_rows(docs, threshold))
 
 
+@pytest.mark.parametrize("batch_rows", [2, 100, 8191, 8192, 10_000])
+def test_a_sketch_does_not_depend_on_the_size_of_its_batch(batch_rows):
+    levels = np.random.default_rng(5).integers(2**line_sketches.LEVEL_BITS, size=2**line_sketches.CELL_BITS)
+    line = " ".join(VOCABULARY[: line_sketches.WIDE_BITMAP_FROM])
+
+    def sketch(rows):
+        return line_sketches._sketch_batch(pa.array(["x"] * (rows - 1) + [line]), levels, Fraction(4, 5))[-1].as_py()
+
+    assert sketch(batch_rows) == sketch(1)
+
+
+@pytest.mark.parametrize("copies", [2, 100], ids=["pairs", "crowds"])
+def test_near_copies_meet_across_batches_of_different_sizes(spark, copies):
+    # 600 made-up lines, in groups that differ by one word. One task takes them in batches of 400 and 200.
+    chance = random.Random(5)
+    originals = [chance.sample(VOCABULARY, (20, 40, 90)[number % 3]) for number in range(600 // copies)]
+    docs = [(number, " ".join([*original, f"own{number}"])) for number, original in enumerate(originals * copies)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
+        found = remove_similar_lines(corpus(spark, docs), native=False).select("doc_id", "text").collect()
+    assert_same(found, expected_rows(docs, 0.8))
+
+
 def test_the_sample(spark, sample_dir, sample_docs):
     rows = queries.line_dedup(spark, sample_dir).collect()
     assert_same(((row.doc_id, row.text) for row in rows), expected_rows(sample_docs, 0.8))

@@ -114,15 +114,16 @@ def _sketch_batch(lines: pa.Array, levels: np.ndarray, bar: Fraction) -> pa.Arra
     keys = keys[np.append(True, keys[1:] != keys[:-1])]
     firsts = np.searchsorted(keys, line_keys)
     sizes = np.diff(firsts, append=len(keys))
+    # A key holds more of the hash in a smaller batch. Only its token is the same in every batch.
+    tokens = (keys >> (hash_bits - HASH_BITS)) & (2 ** (LEVEL_BITS + HASH_BITS) - 1)
 
     unshared = sizes * (bar.denominator - bar.numerator) // bar.denominator
     lengths = np.minimum(unshared + 1 + sizes // WORDS_PER_WITNESS, sizes)
     offsets = np.append(0, np.cumsum(lengths))
-    leading = keys[np.repeat(firsts - offsets[:-1], lengths) + np.arange(offsets[-1])]
-    tokens = (leading >> (hash_bits - HASH_BITS)) & (2 ** (LEVEL_BITS + HASH_BITS) - 1)
+    leading = tokens[np.repeat(firsts - offsets[:-1], lengths) + np.arange(offsets[-1])]
 
-    flips = 1 << (keys & 63)
-    bits, upper = (np.bitwise_xor.reduceat(part, firsts).view(np.int64) for part in (flips, flips * (keys >> 6 & 1)))
-    prefixes = pa.ListArray.from_arrays(offsets, tokens.astype(np.int32))
+    flips = 1 << (tokens & 63)
+    bits, upper = (np.bitwise_xor.reduceat(part, firsts).view(np.int64) for part in (flips, flips * (tokens >> 6 & 1)))
+    prefixes = pa.ListArray.from_arrays(offsets, leading.astype(np.int32))
     columns = [sizes, prefixes, bits, pa.array(upper, mask=sizes < WIDE_BITMAP_FROM)]
     return pa.StructArray.from_arrays(columns, ["size", "prefix", "bits", "upper_bits"])
