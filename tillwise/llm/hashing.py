@@ -26,10 +26,10 @@ def batch_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     masks = np.array([256**count - 1 for count in range(9)], np.uint64)
-    hashes, unread = _scrambled(lengths.astype(np.uint64)), slice(None)
+    hashes, unread = scrambled(lengths.astype(np.uint64)), slice(None)
     for read in range(0, _SHORT_WORD_BYTES, 8):
         chunk = eight_bytes_at[starts[unread] + read] & masks[np.minimum(lengths[unread] - read, 8)]
-        hashes[unread] = _scrambled(hashes[unread] ^ chunk)
+        hashes[unread] = scrambled(hashes[unread] ^ chunk)
         unread = np.flatnonzero(lengths > read + 8)
     hashes[unread] = [xxhash.xxh3_64_intdigest(data[starts[word] : lasts[word] + 1]) for word in unread]
     return hashes, np.diff(np.searchsorted(starts, bounds - bounds[0]))
@@ -40,7 +40,8 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit numbers, in place."""
     for multiplier in odd_numbers(2).view(np.uint64):
         values *= multiplier
         values ^= values >> 32
