@@ -1,4 +1,4 @@
-"""Preparing text for training language models: filtering, deduplication, mixing, packing and sharding.
+"""Preparing text for training language models: filtering, scoring, deduplication, mixing, packing and sharding.
 
 The operators take a *corpus*: a DataFrame with an integer `doc_id` and a string `text`. They share these rules:
 

@@ -3,24 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import mixing, quality, secret_scan, sharding, top_k
+from tillwise.llm import mixing, quality, secret_scan, sharding, top_k, whitening
 from tillwise.llm.corpus import read_table, whole_text, words
 from tillwise.llm.jaccard_join import similarity_classes
+from tillwise.llm.language_model import fit_language_model
 from tillwise.llm.line_dedup import remove_similar_lines
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.substring_dedup import remove_repeated_passages
+from tillwise.llm.token_alignment import CorpusLinks, align_documents
 from tillwise.llm.toxicity import fit_toxicity
-from tillwise.session import fresh_folder
+from tillwise.session import fresh_folder, stage
 
 TOXIC_FROM = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_EVERY = 50
 SHARDS = 40
+GRID_OFFSET = 100_000
+WHITENED_COMPONENTS = 8
+
+
+def _held_out(one_in: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in).eqNullSafe(1)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. The labels of a third of the ids are held out, to measure the classifier on."""
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    held_out = _held_out(3)
     docs = read_table(spark, folder, "documents")
     scored = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
@@ -103,3 +111,37 @@ def jump_sharding(spark: SparkSession, folder: str) -> DataFrame:
     manifest = sharding.shard_manifest(read_table(spark, folder, "documents"), SHARDS)
     grown = sharding.shard_of(SHARDS + 1).alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinate on each of the eight strongest components, and how white the result is."""
+    vectors = whitening.on_grid(read_table(spark, folder, "embeddings"), offset=GRID_OFFSET)
+    fitted = whitening.fit_whitening(vectors, padding=GRID_OFFSET)
+    rows = stage(fitted.apply(vectors, WHITENED_COMPONENTS))
+    explained = F.lit(fitted.explained()[:WHITENED_COMPONENTS].tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(rows)).cast("double").alias("identity_error"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a trigram model. A fifth of the ids are held out, to measure it on."""
+    docs, held_out = read_table(spark, folder, "documents"), _held_out(5)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are in the corpus."""
+    figures = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    documents = CorpusLinks(align_documents(read_table(spark, folder, "documents"))).documents()
+    return documents.select("doc_id", *figures, F.col("fingerprint").alias("groups_sha256"))
