@@ -13,6 +13,7 @@ import pytest
 from tests.brute_force import grouped
 from tests.support import assert_rows, key_of, read_rows, stated
 from tillwise.operators import similarity
+from tillwise.operators.name_tree import NameTree
 from tillwise.operators.resolution import METHODS, match_outlets, matched_facts
 from tillwise.operators.similarity import best_matches, updated_search
 from tillwise.plans.shop_mapping import tenant_shops
@@ -153,18 +154,28 @@ def test_unit_numbers_do_not_hide_a_shop_from_the_approximate_search(spark):
     assert_rows(match_outlets(*tables, exact=False), [(name, "fuzzy", *nearest(name, shops, 0.8)) for name in outlets])
 
 
-def counted_calls(monkeypatch, step: str) -> list:
+def counted_calls(monkeypatch, step: str, owner=similarity) -> list:
     """The tables that a step of the similarity join returns from now on."""
-    tables, original = [], getattr(similarity, step)
-    monkeypatch.setattr(similarity, step, lambda *arguments: tables.append(original(*arguments)) or tables[-1])
+    tables, original = [], getattr(owner, step)
+    monkeypatch.setattr(owner, step, lambda *arguments: tables.append(original(*arguments)) or tables[-1])
     return tables
 
 
+def joined_rows(monkeypatch, search) -> int:
+    """The rows of all joins of a search, with grams and with groups, before any filter."""
+    with monkeypatch.context() as patch:
+        joins = counted_calls(patch, "_meetings"), counted_calls(patch, "_meetings", NameTree)
+        search()
+    return sum(table.count() for tables in joins for table in tables)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_complete_search_joins_far_fewer_rows_than_there_are_pairs(spark, sample_dir, monkeypatch, scale):
     folder, meetings = str(Path(sample_dir).with_name(scale)), counted_calls(monkeypatch, "_meetings")
+    descents = counted_calls(monkeypatch, "_meetings", NameTree)
     sought = shop_names.match_outlet_names(spark, folder).where("method != 'exact'").count()
-    assert meetings[-1].count() < 0.5 * sought * tenant_shops(RawTables(spark, folder)).count()
+    joined = sum(table.count() for table in (meetings[-1], *descents))
+    assert joined < 0.5 * sought * tenant_shops(RawTables(spark, folder)).count()
 
 
 def test_a_later_search_compares_only_what_has_changed(spark, monkeypatch):

@@ -8,28 +8,35 @@ candidates of a fitting length that share one of its rarest grams. The search ha
 2. Every other name looks up a rare gram from its start, middle and end. That mostly finds its best candidate.
 3. The score found becomes the name's bar. A candidate that reaches the bar can break only so many of the name's
    grams, so it must hold one of the rarest "so many plus one" (prefix filtering; Chaudhuri, Ganti and Kaushik,
-   2006). Looking those up misses nothing. Under a low bar they are common letters, which would bring up a candidate
-   many times. The name then looks up the empty gram instead, which each candidate of a fitting length holds once.
+   2006). Looking those up misses nothing. Under a low bar they are common letters, which most candidates hold. The
+   name then descends the `NameTree` instead, which rules out whole groups of candidates and misses nothing either.
+
+Through grams, a name thus never meets more than a multiple of the square root of the number of candidates.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.kernels.name_scores import best_in_batches
+from tillwise.operators.name_tree import MASKS, NameTree, counts_allow, needed, with_masks
 from tillwise.operators.skew import skew_join
-from tillwise.session import checkpoint, spread, stage
+from tillwise.session import checkpoint, concurrently, spread, stage
 
-GRAM_SIZES = (0, 1, 2, 4, 8)
+GRAM_SIZES = (1, 2, 4, 8)
 
 # The candidates that hold a gram are split by bands of length, and salted into blocks of this size.
 BLOCK_SIZE = 512
 
-# Bit masks say which characters a name holds at least once, twice, and so on up to this.
-MASK_DEPTH = 4
+# A gram is rare if no more candidates hold it than the square root of their number, or than this.
+ALWAYS_RARE = 32
+# The tree costs a name about as much as looking up this many rare grams.
+TREE_COST = 4
 
 NAME = ["pool", "name"]
 LOOKUP = ["gram", "band", "salt"]
-MASKS = [f"mask{depth}" for depth in range(MASK_DEPTH)]
 SEARCH_SCHEMA = "pool string, name string, is_candidate boolean, cutoff double, candidate string, score double"
 
 
@@ -43,17 +50,23 @@ def best_matches(names: DataFrame, certain_from: float = 0.0, block_size: int =
     A best candidate that scores under `certain_from` may be missed, which spares the costliest lookups.
     """
     candidates, sought = names.where("is_candidate").select(*NAME), names.where("cutoff > 0")
-    holders = stage(_held_grams(candidates).groupBy("gram").agg(F.count("*").alias("holders")))
-    index = _index(candidates, holders, block_size)
-    seekers = checkpoint(_rank_grams(sought.where("NOT is_candidate").select(*NAME, "cutoff"), holders))
-
-    opening = _within_reach(seekers, "cutoff").selectExpr("*", f"inline({_opening_grams()})")
-    likely = _best_of(_score(_pairs(_by_band(opening), index, block_size)))
-    scores = seekers.join(likely.drop("candidate"), NAME, "left")
-    raised = _within_reach(scores, f"greatest(score, cutoff, {certain_from}d)")
-    scored = _score(_pairs(_by_band(raised).selectExpr("*", f"inline({_sufficient_grams()})"), index, block_size))
+
+    def by_grams() -> tuple[DataFrame, DataFrame]:
+        holders = stage(_held_grams(candidates).groupBy("gram").agg(F.count("*").alias("holders")))
+        index, rare = _index(candidates, holders, block_size), max(math.isqrt(candidates.count()), ALWAYS_RARE)
+        seekers = checkpoint(_rank_grams(sought.where("NOT is_candidate").select(*NAME, "cutoff"), holders))
+        opening = _by_band(_opening_lookups(_within_reach(seekers, "cutoff"), rare))
+        likely = _best_of(_score(_pairs(_sharing_grams(opening, index, block_size))))
+        raised = _within_reach(seekers.join(likely, NAME, "left"), f"greatest(score, cutoff, {certain_from}d)")
+        routes = _by_band(raised).withColumn("grams", F.expr(_sufficient_grams(TREE_COST * rare)))
+        return index, checkpoint(routes.drop("by_size"))
+
+    (index, routes), tree = concurrently(names.sparkSession, by_grams, lambda: NameTree(candidates))
+    lookups = routes.drop("candidate").selectExpr("*", "inline(grams)")
+    descending = routes.where("grams IS NULL")
+    scored = _score(_pairs(_sharing_grams(lookups, index, block_size), tree.within_reach(descending)))
     if certain_from:
-        scored = scored.unionByName(likely)
+        scored = scored.union(routes.select(*scored.columns))
     unaided = sought.selectExpr(*NAME, "if(is_candidate, name, NULL)", "if(is_candidate, 1d, NULL)")
     return _best_of(scored.union(unaided))
 
@@ -92,9 +105,7 @@ def _grams(names: DataFrame) -> DataFrame:
     """One row per gram of the padded name. A character's second occurrence counts as another, rarer gram."""
     sized = names.selectExpr("*", f"explode(array{GRAM_SIZES}) AS size")
     padded = sized.selectExpr(
-        "*",
-        "concat(space(size - 1), name, space(size - 1)) AS padded",
-        "if(size = 0, 1, length(name) + size - 1) AS places",
+        "*", "concat(space(size - 1), name, space(size - 1)) AS padded", "length(name) + size - 1 AS places"
     )
     placed = padded.selectExpr("*", "explode(sequence(1, places)) AS place")
     occurrence = "if(size = 1, place - length(replace(left(padded, place), run)), 1)"
@@ -103,7 +114,7 @@ def _grams(names: DataFrame) -> DataFrame:
         "size",
         "3 * (place - 1) DIV places AS third",
         f"xxhash64(pool, run, {occurrence}) AS gram",
-        "size <= 1 OR NOT contains(left(padded, place + size - 2), run) AS is_first",
+        "size = 1 OR NOT contains(left(padded, place + size - 2), run) AS is_first",
     )
 
 
@@ -111,31 +122,14 @@ def _held_grams(candidates: DataFrame) -> DataFrame:
     return _grams(candidates).where("is_first")
 
 
-def _with_masks(names: DataFrame) -> DataFrame:
-    """Add `length` and `MASKS`. Digits and punctuation take the low bits of a mask, letters the high ones."""
-    add_bit = "(set, code) -> set | shiftleft(1L, if(code < 64, code - 32, code))"
-    # A mask that cannot be null gives the optimiser no reason to compute it again in a null check.
-    masks = (
-        f"coalesce(aggregate(filter(codes, (code, i) -> code = get(codes, i + {depth})), 0L, {add_bit}), 0L) AS {mask}"
-        for depth, mask in enumerate(MASKS)
-    )
-    coded = names.selectExpr("*", "sort_array(transform(split(name, ''), letter -> ascii(letter))) AS codes")
-    return coded.selectExpr(*names.columns, "length(name) AS length", *masks)
-
-
 def _band(length: str) -> str:
     """Band b holds the lengths from b^2 / 9 up to, but without, (b + 1)^2 / 9."""
     return f"floor(sqrt(9d * {length}))"
 
 
-def _needed(candidate_length: str) -> str:
-    """How many characters must match for a candidate of this length to reach the bar."""
-    return f"ceil(bar * (length + {candidate_length}) / 2 - 1e-9)"
-
-
 def _index(candidates: DataFrame, holders: DataFrame, block_size: int) -> DataFrame:
     common = holders.where(f"holders > {block_size}")
-    entries = skew_join(_with_masks(candidates), common, "gram", "left", prepare_left=_held_grams).selectExpr(
+    entries = skew_join(with_masks(candidates), common, "gram", "left", prepare_left=_held_grams).selectExpr(
         "gram",
         f"{_band('length')} AS band",
         f"if(holders IS NULL, 0, pmod(xxhash64(name), ceil(holders / {block_size}))) AS salt",
@@ -151,13 +145,18 @@ def _rank_grams(seekers: DataFrame, holders: DataFrame) -> DataFrame:
     gram = "(coalesce(holders, 0) AS holders, gram, size, third)"
     ranked = counted.agg(F.expr(f"sort_array(collect_list({gram})) AS grams"))
     by_size = ", ".join(f"filter(grams, g -> g.size = {size})" for size in GRAM_SIZES)
-    return _with_masks(ranked.selectExpr("*", f"array({by_size}) AS by_size"))
+    return with_masks(ranked.selectExpr("*", f"array({by_size}) AS by_size"))
 
 
-def _opening_grams() -> str:
-    """The rarest gram of each third that some candidate holds. A rare tail such as a unit number gets only one."""
-    rarest = "slice(filter(grams, g -> g.holders > 0 AND g.size > 0 AND g.third = part), 1, 1)"
-    return f"flatten(transform(array(0, 1, 2), part -> {rarest}))"
+def _opening_lookups(seekers: DataFrame, rare: int) -> DataFrame:
+    """The rarest gram of each third that some candidate holds. A rare tail such as a unit number gets only one.
+
+    These only raise the bar. So of the grams that are not rare, only the rarest of all is tried, in a few blocks.
+    """
+    of_third = f"slice(filter(grams, g -> g.holders > 0 AND g.holders <= {rare} AND g.third = part), 1, 1)"
+    of_all = "slice(filter(grams, g -> g.holders > 0), 1, 1)"
+    chosen = f"array_union(flatten(transform(array(0, 1, 2), part -> {of_third})), {of_all})"
+    return seekers.selectExpr("*", f"inline({chosen})").withColumn("holders", F.expr(f"least(holders, {rare})"))
 
 
 def _within_reach(seekers: DataFrame, bar: str) -> DataFrame:
@@ -180,16 +179,17 @@ def _by_band(seekers: DataFrame) -> DataFrame:
     return bands.withColumns({name: F.expr(limit) for name, limit in limits.items()})
 
 
-def _sufficient_grams() -> str:
+def _sufficient_grams(most_holders: int) -> str:
     """The cheapest set of grams of which any candidate in the range must hold one to reach the bar.
 
     Each unmatched character of the name breaks at most `size` grams, and each of the candidate `size - 1`.
-    The empty gram always survives, so there always is such a set.
+    It is null if there is no such set with at most `most_holders`.
     """
-    unmatched, inserted = f"length - {_needed('shortest')}", f"longest - {_needed('longest')}"
-    breakable = f"int(list[0].size * ({unmatched}) + greatest(list[0].size - 1, 0) * ({inserted}))"
+    unmatched, inserted = f"length - {needed('shortest')}", f"longest - {needed('longest')}"
+    breakable = f"int(list[0].size * ({unmatched}) + (list[0].size - 1) * ({inserted}))"
     sets = f"transform(filter(by_size, list -> {breakable} < size(list)), list -> slice(list, 1, {breakable} + 1))"
-    return f"array_min(transform({sets}, set -> (aggregate(set.holders, 0L, (sum, n) -> sum + n), set AS set))).set"
+    priced = f"transform({sets}, set -> (aggregate(set.holders, 0L, (sum, n) -> sum + n) AS cost, set AS set))"
+    return f"array_min(filter({priced}, offer -> offer.cost <= {most_holders})).set"
 
 
 def _meetings(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
@@ -199,19 +199,15 @@ def _meetings(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFram
     return spread(keyed, *LOOKUP).join(index.hint("merge"), LOOKUP)
 
 
-def _pairs(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
-    """The pairs that meet and share enough characters to reach the bar, each once, with that bar as their `score`."""
+def _sharing_grams(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
+    """The meetings in which lengths and counts of characters leave room to reach the bar."""
+    fitting = _meetings(lookups, index, block_size).where("candidate_length BETWEEN shortest AND longest")
+    return fitting.where(counts_allow("candidate_", "candidate_"))
 
-    def can_match(one: str, other: str) -> str:
-        lacking = " + ".join(f"bit_count({one}{mask} & ~{other}{mask})" for mask in MASKS)
-        return f"{one}length - ({lacking}) >= {_needed('candidate_length')}"
 
-    pairs = (
-        _meetings(lookups, index, block_size)
-        .where("candidate_length BETWEEN shortest AND longest")
-        .where(f"{can_match('', 'candidate_')} AND {can_match('candidate_', '')}")
-        .selectExpr(*NAME, "candidate", "bar AS score")
-    )
+def _pairs(*hopeful: DataFrame) -> DataFrame:
+    """The pairs of a name and a candidate, each once, with the bar to reach as their `score`."""
+    pairs = reduce(DataFrame.union, (found.selectExpr(*NAME, "candidate", "bar AS score") for found in hopeful))
     return spread(pairs, *NAME).distinct()
 
 
