@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import rounded
-from tillwise.operators import decomposition, diagnostics, forecasts, series, trend
+from tillwise.operators import decomposition, diagnostics, forecasts, gaps, series, trend
 from tillwise.operators.forecasts import HAS_SEASONAL_DF, HORIZON, INSUFFICIENT, LEVEL, Policy
 from tillwise.operators.series import LONG_ENOUGH, SEASONAL
 from tillwise.operators.tenants import SHOP, prepare_rents, shop_sales
@@ -38,6 +38,11 @@ def shop_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.on_full_calendar(_sales(spark, data_dir).withColumns(changes), SHOP)
 
 
+def shop_filled_series(spark: SparkSession, data_dir: str, fill: str = "linear") -> DataFrame:
+    """Every shop's sales with the missing months filled and marked: `linear`, as the `previous` month, or by `zero`."""
+    return gaps.fill_gaps(_sales(spark, data_dir), SHOP, fill)
+
+
 def shop_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction, strength and significance of every shop's sales trend."""
     return trend.linear_trend(_sales(spark, data_dir), SHOP)
@@ -130,6 +135,13 @@ def shop_auto_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZO
     )
 
 
+def shop_filled_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, level: float = LEVEL, fill: str = "linear"
+) -> DataFrame:
+    """Every shop's sales with its gaps filled, so that it too gets a seasonal decomposition and two forecasts."""
+    return gaps.filled_outlook(_sales(spark, data_dir), SHOP, horizon, level, fill)
+
+
 def rescale_forecast_bands(spark: SparkSession, data_dir: str, levels: tuple[float, ...] = (0.90, 0.95)) -> DataFrame:
     """The 80% bands of the seasonal forecasts widened to other levels without refitting."""
     rescaled = forecasts.rescale_bands(shop_seasonal_forecast(spark, data_dir), levels)
