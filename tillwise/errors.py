@@ -23,3 +23,7 @@ class StageFailed(TillwiseError):
     def __init__(self, stage: str, cause: Exception):
         super().__init__(f"stage {stage} failed: {cause}")
         self.stage = stage
+
+
+class CommitConflict(TillwiseError):
+    """Another run has committed to the same folder in the meantime, so this one's outputs were not made current."""

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -128,9 +129,9 @@ def scanned_bytes(df: DataFrame) -> int:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run independent Spark actions side by side, under the caller's job group, and return their results."""
+    """Run independent Spark actions side by side, in the caller's job group and context, and return their results."""
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

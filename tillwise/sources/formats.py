@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 from tillwise.functions import quoted
+from tillwise.sources.manifests import current
 from tillwise.sources.schemas import Table
 from tillwise.sources.storage import replacing
 
@@ -34,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, table: Table, splittable: bool = Fa
 
     Declare the files `splittable` if no value holds a line break. Several tasks can then share one large file.
     """
-    return typed_csv(spark.read.options(**CSV_DIALECT, multiLine=not splittable).csv(path), table)
+    return typed_csv(spark.read.options(**CSV_DIALECT, multiLine=not splittable).csv(current(spark, path)), table)
 
 
 def typed_csv(text: DataFrame, table: Table) -> DataFrame:
@@ -74,4 +75,4 @@ def write_json(df: DataFrame, path: str, decimals: int | None = None) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read records that must be strict JSON of the declared schema."""
-    return spark.read.schema(schema).options(mode="FAILFAST", allowNonNumericNumbers=False).json(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", allowNonNumericNumbers=False).json(current(spark, path))

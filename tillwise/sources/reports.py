@@ -8,10 +8,11 @@ from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from tillwise.session import checkpoint, concurrently, locate
 from tillwise.sources.formats import EXPLICIT_NULLS, strict_record
+from tillwise.sources.manifests import current
 from tillwise.sources.storage import exists, replacing, write_table
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def publish(spark: SparkSession, report: Report, folder: str, keep_empty: bool =
             documents["error"] = spark.range(1, numPartitions=1).select(F.lit(report.error).alias("message"))
         lines = (_json_lines(name, table) for name, table in documents.items())
         reduce(DataFrame.union, lines).write.text(f"{draft}/{RESULT}")
-    return _read_sections(spark, schemas, folder)
+    return _read_sections(spark, schemas, current(spark, folder))
 
 
 def _write_section(build: Callable[[], DataFrame], path: str, keep_empty: bool) -> StructType:
@@ -93,8 +94,9 @@ def _json_lines(section: str, table: DataFrame) -> DataFrame:
 
 
 def figures_of(section: str, table: DataFrame, key: str | None) -> DataFrame:
-    """A section in long form: one row per `row_key`, which is its `key` as text, and numeric column."""
-    measures = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    """A section in long form: one row per `row_key`, which is its `key` as text, and figure. True is 1."""
+    figures = (column for column in table.schema if isinstance(column.dataType, NumericType | BooleanType))
+    measures = [column.name for column in figures if column.name != key]
     row_key = F.col(key).cast("string") if key else F.lit("")
     values = (F.col(name).cast("double") for name in measures)
     wide = table.select(F.lit(section).alias("section"), row_key.alias("row_key"), *values)
@@ -103,6 +105,6 @@ def figures_of(section: str, table: DataFrame, key: str | None) -> DataFrame:
 
 def read_section(spark: SparkSession, folder: str, section: str, schema: str) -> DataFrame:
     """One section of a published JSON result, in the declared schema."""
-    lines = spark.read.schema("section string, record string").json(f"{folder}/{RESULT}")
+    lines = spark.read.schema("section string, record string").json(f"{current(spark, folder)}/{RESULT}")
     records = lines.where(F.col("section") == section).select(F.from_json("record", schema).alias("record"))
     return records.select("record.*")

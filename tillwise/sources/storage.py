@@ -1,13 +1,17 @@
 """Stored Parquet tables, on any file system that Spark can reach.
 
 A folder counts as a table only once Spark has put its `_SUCCESS` marker there, so a reader never sees the remains of
-a write that was stopped. An output is replaced only when its successor is complete. It then moves to `_superseded`
-beside it, where it stays until the folder's owner expires it.
+a write that was stopped. An output is replaced only when its successor is complete, in one of two ways:
+
+- In a folder that `committing` has put under a manifest, the manifest names the successor. Nothing is renamed.
+- Elsewhere the successor is renamed to the output's path, and the old one moves to `_superseded` beside it.
+
+Either way, old versions stay until the folder's owner expires them.
 """
 
 import math
 import re
-import time
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -20,9 +24,13 @@ from pyspark.sql.types import StructType
 
 from tillwise.errors import MissingInput
 from tillwise.session import locate
+from tillwise.sources import manifests
+from tillwise.sources.manifests import current
 
 SUPERSEDED = "_superseded"
 
+_recording = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
@@ -30,7 +38,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path}/_SUCCESS")
+    return exists(spark, f"{current(spark, path)}/_SUCCESS")
 
 
 def _move(file_system, source, target) -> None:
@@ -38,12 +46,12 @@ def _move(file_system, source, target) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def retire(spark: SparkSession, path: str) -> str | None:
-    """Take an earlier output, if there is one, out of readers' sight, and return where it went. Nothing is deleted."""
+def _set_aside(spark: SparkSession, path: str) -> str | None:
+    """Move what lies at a path, if anything, to `_superseded`, and return where it went."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
-    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    stamp = manifests.unique_stamp()
     _, kept = locate(spark, f"{location.getParent().toString() or '.'}/{SUPERSEDED}/{location.getName()}-{stamp}")
     file_system.mkdirs(kept.getParent())
     _move(file_system, location, kept)
@@ -51,19 +59,56 @@ def retire(spark: SparkSession, path: str) -> str | None:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a new folder to write to. It takes the place of `path` if the block succeeds; else `path` is untouched.
+def committing(spark: SparkSession, *folders: str) -> Iterator[None]:
+    """Make all that the block writes into the folders current at once when it ends, or nothing if it fails.
 
-    If the file system refuses to move the new folder into place, the earlier output is put back.
+    The block reads the folders as they were when it began, with its own changes. So a block that writes nothing reads
+    several tables of one and the same run. An output that still lay at its plain path is set aside after the commit.
     """
-    draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
-    file_system, created = locate(spark, draft)
+    with manifests.transaction(spark, *folders) as snapshots:
+        yield
+    for snapshot in snapshots:
+        for name in snapshot.changed:
+            _set_aside(spark, f"{snapshot.root}/{name}")
+
+
+def _record(spark: SparkSession, folder: str, name: str, place: str) -> None:
+    """Give an output its place in the open commit, or else in one of its own on top of the folder's latest."""
+    with _recording, committing(spark, folder):
+        manifests.snapshot_of(spark, folder).put(name, place)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Take an earlier output, if there is one, out of readers' sight. Nothing is deleted."""
+    folder, name = manifests.split(spark, path)
+    if manifests.snapshot_of(spark, folder):
+        _record(spark, folder, name, manifests.WITHDRAWN)
+    else:
+        _set_aside(spark, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder to write to. It takes the place of `path` if the block succeeds; else `path` is untouched."""
+    folder, name = manifests.split(spark, path)
+    snapshot = manifests.snapshot_of(spark, folder)
+    place = snapshot.new_place(name) if snapshot else f"{name}.draft-{uuid.uuid4().hex}"
+    file_system, created = locate(spark, draft := f"{folder}/{place}")
     try:
         yield draft
     except Exception:
         file_system.delete(created, True)
         raise
-    earlier, (_, target) = retire(spark, path), locate(spark, path)
+    if snapshot:
+        _record(spark, folder, name, place)
+    else:
+        _rename_into_place(spark, draft, path)
+
+
+def _rename_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """If the file system refuses to move the draft, the earlier output is put back."""
+    file_system, created = locate(spark, draft)
+    earlier, (_, target) = _set_aside(spark, path), locate(spark, path)
     try:
         _move(file_system, created, target)
     except Exception:
@@ -81,14 +126,16 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
         if partition_by and not file_system.globStatus(partitions):
             # Without rows there is no partition, and so no file to hold the schema.
             df.limit(0).write.mode("append").parquet(draft)
-    stored = spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(current(spark, path))
     return stored.select(*df.columns) if partition_by else stored
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    if not is_complete(spark, path):
+    """The current version of a table, or of a report's section."""
+    location = current(spark, path)
+    if not exists(spark, f"{location}/_SUCCESS"):
         raise MissingInput(f"there is no complete table at {path}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(location)
 
 
 def _batches_in(part: str) -> range:
@@ -135,11 +182,11 @@ class PartLog:
 
     def retire(self, parts: Iterable[str | int]) -> None:
         for part in parts:
-            retire(self.spark, self._folder(part))
+            _set_aside(self.spark, self._folder(part))
 
     def append(self, part: str | int, df: DataFrame) -> DataFrame:
         """Store a part unless it is there already, and return it as stored."""
-        if not is_complete(self.spark, self._folder(part)):
+        if not exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
             self.overwrite(part, df)
         return self.read([part])
 
