@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.facts import PAYMENT_COLUMNS, eligible_payments, eligible_redemptions, pair_up
-from tillwise.operators.skew import ROW_ID, narrowed_to, with_row_id
+from tillwise.operators.skew import ROW_ID, with_row_id
+from tillwise.session import stage
+from tillwise.sources.indexed_log import IndexedLog
 from tillwise.sources.schemas import CAMPAIGN_FACT
-from tillwise.sources.storage import PartLog, exists
+from tillwise.sources.storage import exists
 
 MONTH_KEY = "coalesce(date_format(month_start, 'yyyy-MM'), 'undated')"
 
@@ -26,20 +28,25 @@ def _payments(rows: DataFrame) -> DataFrame:
     return rows.where("side = 'payment'").select("receipt_no", *PAYMENT_COLUMNS, ROW_ID)
 
 
+def _partner_keys(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("if(side = 'payment', 'redemption ', 'payment ') || receipt_no AS partner")
+
+
 class DeliveryLog:
     """All rows delivered so far. No lateness rules out a partner, so they are kept as a table, not as join state."""
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = (f"{name} {kind}" for name, kind in CAMPAIGN_FACT.columns.items() if name != "month_year")
-        self._log = PartLog(spark, folder, f"{', '.join(columns)}, side string")
+        keys = {"receipt": "side || ' ' || receipt_no", "month": f"side || ' ' || {MONTH_KEY}"}
+        self._log = IndexedLog(spark, folder, f"{', '.join(columns)}, side string", keys)
 
     def receive(self, delivery: str | int, rows: DataFrame) -> DataFrame:
         """Store `delivered_rows` once under the delivery's name, and return the facts that they take part in.
 
-        Earlier rows are narrowed to the delivery's receipts as they are scanned, so the history is not shuffled.
+        Of the earlier deliveries, only the files that hold a partner of one of its rows are read.
         """
         new = with_row_id(self._log.append(delivery, rows))
-        earlier = narrowed_to(with_row_id(self._log.read_except(delivery)), new, "receipt_no", new.count())
+        earlier = self._log.matching("receipt", _partner_keys(new), without_part=delivery)
         with_new_redemptions = pair_up(_redemptions(new), _payments(earlier.union(new)))
         return with_new_redemptions.union(pair_up(_redemptions(earlier), _payments(new)))
 
@@ -47,9 +54,11 @@ class DeliveryLog:
         self._log.compact(batch_id)
 
     def facts_in(self, month_keys: list[str]) -> DataFrame:
-        rows = with_row_id(self._log.read())
-        redemptions = _redemptions(rows).where(F.expr(MONTH_KEY).isin(month_keys))
-        return pair_up(redemptions, narrowed_to(_payments(rows), redemptions, "receipt_no", redemptions.count()))
+        """All facts of some months, from the files that hold their redemptions and those that hold their payments."""
+        months = F.explode(F.lit([f"redemption {key}" for key in month_keys]).cast("array<string>"))
+        found = self._log.matching("month", self._log.spark.range(1, numPartitions=1).select(months))
+        redeemed = stage(found.where("side = 'redemption'").where(F.expr(MONTH_KEY).isin(month_keys)))
+        return pair_up(_redemptions(redeemed), _payments(self._log.matching("receipt", _partner_keys(redeemed))))
 
 
 class MonthlyFactTable:

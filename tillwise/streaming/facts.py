@@ -7,11 +7,13 @@ from tillwise.operators import dated
 from tillwise.operators.facts import eligible_payments, eligible_redemptions
 from tillwise.operators.skew import narrowed_to, skew_join
 from tillwise.plans.deliveries import DeliveryLog, delivered_rows
+from tillwise.sources.indexed_log import IndexedLog
 from tillwise.sources.schemas import CAMPAIGN_FACT
 from tillwise.sources.storage import PartLog, UpsertTable
 from tillwise.streaming.base import MaintainedTable
 
 SOURCE_MONTH = ("campaign_source", "month_start")
+_COUNTED_RECEIPT = "concat_ws(' ', campaign_source, month_start, receipt_no)"
 
 
 class LiveFacts(MaintainedTable):
@@ -43,7 +45,8 @@ class LiveMonthlySpend(MaintainedTable):
         source_month = "campaign_source string, month_start date"
         totals = f"{source_month}, n_facts bigint, total_amount double"
         self._arrivals = PartLog(spark, f"{folder}/arrivals", f"{source_month}, receipt_no string")
-        self._receipts = PartLog(spark, f"{folder}/receipts", f"{totals}, receipt_no string")
+        receipts, keys = f"{totals}, receipt_no string", {"receipt": _COUNTED_RECEIPT}
+        self._receipts = IndexedLog(spark, f"{folder}/receipts", receipts, keys)
         self._months = UpsertTable(spark, f"{folder}/months", f"{totals}, txn_count bigint", SOURCE_MONTH)
 
     def prepare(self, redemptions: DataFrame) -> DataFrame:
@@ -54,15 +57,13 @@ class LiveMonthlySpend(MaintainedTable):
         self._receipts.compact(batch_id)
         self._arrivals.compact(batch_id)
         batch = self._arrivals.append(batch_id, batch.select(*key))
-        batch_rows = batch.count()
-        payments = narrowed_to(self._payments, batch, "receipt_no", batch_rows)
+        payments = narrowed_to(self._payments, batch, "receipt_no", batch.count())
         facts = skew_join(batch, payments, "receipt_no").groupBy(*key)
         receipts = self._receipts.append(
             batch_id, facts.agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount"))
         )
-        touched = [month for (month,) in receipts.select("month_start").distinct().collect()]
-        seen = self._receipts.read_except(batch_id).where(F.col("month_start").isin(touched))
-        first_seen = receipts.join(narrowed_to(seen, batch, "receipt_no", batch_rows), key, "left_anti")
+        seen = self._receipts.matching("receipt", receipts.selectExpr(f"{_COUNTED_RECEIPT} AS receipt"), batch_id)
+        first_seen = receipts.join(seen, key, "left_anti")
         contributions = (
             self._months.read(before=batch_id)
             .selectExpr("*", "false AS changed")
