@@ -54,6 +54,15 @@ def test_late_batches_and_a_replay(spark, odd_dir, tmp_path, monkeypatch, query,
     assert_rows(query(spark, raw, tmp_path / "out"), stated(odd_dir, query.__name__))
 
 
+def test_the_member_split_follows_facts_that_are_reloaded(spark, odd_dir, tmp_path):
+    raw = link_tables(odd_dir, tmp_path / "raw", MALL_REDEMPTIONS, MEMBER_TRANSACTIONS, GTO_SALES)
+    before = live.stream_member_split(spark, raw, tmp_path / "out").collect()
+    link_tables(odd_dir, tmp_path / "raw", BRAND_REDEMPTIONS)
+    after = live.stream_member_split(spark, raw, tmp_path / "out").collect()
+    assert_rows(after, stated(odd_dir, "stream_member_split"))
+    assert sorted(before) != sorted(after)
+
+
 def test_streams_of_csv_tables_give_the_batch_results(spark, odd_dir, tmp_path):
     for table in TABLES:
         write_csv(RawTables(spark, odd_dir).required(table), f"{tmp_path}/{table.name}.csv")

@@ -3,27 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.member_sales import SHOP_MONTH, member_spend, prepare_sales, reported_sales, split_by_shop
-from tillwise.session import stage
 from tillwise.sources.storage import UpsertTable
 from tillwise.streaming.base import MaintainedTable
 
 
 class LiveMemberSplit(MaintainedTable):
-    """Follows raw sales reports against stored facts. The stream's state is one running total per shop and month."""
+    """Follows raw sales reports against stored facts. The stream's state is one running total per shop and month.
+
+    Only these totals are stored. Member spend is joined on reading, so the split also follows facts that are reloaded.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, facts: DataFrame):
         super().__init__(spark, folder)
-        self._spend = stage(member_spend(facts))
-        schema = "shop_name string, month_start date, gto_amount double, member_sales double, non_member_sales double"
-        self._split = UpsertTable(spark, f"{folder}/split", schema, tuple(SHOP_MONTH))
+        self._facts = facts
+        schema = "shop_name string, month_start date, gto_amount double"
+        self._reported = UpsertTable(spark, f"{folder}/split", schema, tuple(SHOP_MONTH))
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         return reported_sales(prepare_sales(reports))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._split.upsert(split_by_shop(batch, self._spend), batch_id)
+        self._reported.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._split.read()
+        return split_by_shop(self._reported.read(), member_spend(self._facts))
