@@ -1,4 +1,4 @@
-"""The tenant report on matched shops, and the model of rent."""
+"""The tenant report on matched shops, and the models of rent."""
 
 import logging
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import decomposition, loyalty, returns, tenants
+from tillwise.operators.model_checks import MIN_OBSERVATIONS
 from tillwise.operators.rent_lasso import fit_rent_lasso
+from tillwise.operators.rent_regression import fit_rent_regression
 from tillwise.operators.resolution import matched_facts
 from tillwise.operators.series import SERIES, moving_average
 from tillwise.operators.trend import linear_trend
+from tillwise.session import checkpoint
 from tillwise.sources.reports import Report, publish, shared, write_tables
 
 log = logging.getLogger(__name__)
@@ -101,3 +104,11 @@ def publish_rent_model(facts: DataFrame, rents: DataFrame, combined: str) -> Dat
 
     report = Report({"coefficients": model, "fit": fit})
     return publish(facts.sparkSession, report, f"{combined}/rent_model")["coefficients"]
+
+
+def publish_rent_regression(facts: DataFrame, rents: DataFrame, combined: str) -> DataFrame:
+    """Fit rent on all campaigns by least squares, and write the coefficients, or why there are none."""
+    model = checkpoint(fit_rent_regression(rents, facts))
+    too_few = f"the model needs {MIN_OBSERVATIONS} dated rent statements"
+    report = Report({"coefficients": lambda: model}, too_few if model.isEmpty() else None)
+    return publish(facts.sparkSession, report, f"{combined}/rent_regression")["coefficients"]

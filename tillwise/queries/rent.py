@@ -8,7 +8,7 @@ from tillwise.operators import least_squares
 from tillwise.operators.model_checks import COEFFICIENT_COLUMNS
 from tillwise.operators.rent_lasso import active_months
 from tillwise.operators.tenants import with_trade
-from tillwise.plans.tenant_reports import publish_rent_model
+from tillwise.plans.tenant_reports import publish_rent_model, publish_rent_regression
 from tillwise.queries import facts_in, output_folder, rents_in
 from tillwise.session import checkpoint, stage
 from tillwise.sources.raw import RawTables
@@ -30,6 +30,11 @@ def rent_lasso(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return publish_rent_model(facts_in(spark, data_dir), rents_in(spark, data_dir), output_folder(spark, out_dir))
 
 
+def rent_campaign_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every campaign's effect on rent and its significance. Campaigns that ran together share their effect."""
+    return publish_rent_regression(facts_in(spark, data_dir), rents_in(spark, data_dir), output_folder(spark, out_dir))
+
+
 def rent_regression_by_trade(
     spark: SparkSession,
     data_dir: str,
@@ -37,9 +42,14 @@ def rent_regression_by_trade(
     target: str = RENT,
     features: Sequence[str] = TRAFFIC_AND_AREA,
     keys: Sequence[str] = BY_TRADE,
+    allow_collinear: bool = False,
 ) -> DataFrame:
-    """One standardised regression of rent per trade. Groups that are too small or collinear are listed apart."""
-    models = checkpoint(least_squares.fit(_rents_with_trade(spark, data_dir), target, features, keys))
+    """One standardised regression of rent per trade. Groups that are too small or collinear are listed apart.
+
+    With `allow_collinear`, collinear features share their effect instead.
+    """
+    statements = _rents_with_trade(spark, data_dir)
+    models = checkpoint(least_squares.fit(statements, target, features, keys, allow_collinear=allow_collinear))
     write_table(least_squares.unfitted_groups(models, keys), f"{output_folder(spark, out_dir)}/unfitted_groups")
     return least_squares.coefficients(models).select(*keys, *COEFFICIENT_COLUMNS, "n_obs")
 
