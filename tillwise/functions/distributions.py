@@ -55,6 +55,11 @@ def normal_cdf(z: str) -> Column:
     return F.expr(f"CASE WHEN ({z}) IS NOT NULL THEN {_special('Erf.erfc', f'-({z}) / sqrt(2)')} / 2 END")
 
 
+def normal_quantile(p: str) -> Column:
+    """The value below which the share `p` of a standard normal distribution lies."""
+    return F.expr(f"CASE WHEN ({p}) IS NOT NULL THEN sqrt(2) * {_special('Erf.erfInv', f'2 * ({p}) - 1')} END")
+
+
 def z_critical(level: float) -> float:
     """How many standard deviations either side of the mean hold `level` of a normal distribution."""
     if not 0 < level < 1:

@@ -7,14 +7,14 @@ from tillwise.functions.distributions import SIGNIFICANCE, t_two_sided
 from tillwise.functions.numbers import rounded, rounded_columns
 from tillwise.operators.campaigns import BY_CODE, OVERALL, spend_profile
 from tillwise.operators.ordering import with_position
-from tillwise.operators.shapiro import shapiro_wilk
-from tillwise.operators.skew import hot_keys
+from tillwise.operators.shapiro import shapiro_wilk, shapiro_wilk_by_ranks
+from tillwise.operators.skew import hot_keys, skew_join
 from tillwise.session import stage
 
 # The mean of more facts than this is taken to be normal without a test.
 LARGEST_TESTED_SAMPLE = 30
-# A tested sample is gathered in one row, and the plan holds the weights of every size up to the largest.
-LARGEST_TESTABLE_SAMPLE = 200
+# A sample of up to this size is tested within one row. Larger ones are ranked across tasks.
+LARGEST_GATHERED_SAMPLE = 30
 
 VERDICTS = {
     "significant_above": "significant AND direction = 'above'",
@@ -62,17 +62,22 @@ def t_tests(moments: DataFrame) -> DataFrame:
     ).withColumns(rounded_columns("t_stat", "p_value"))
 
 
-def normality(moments: DataFrame, facts: DataFrame, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
+def normality(moments: DataFrame, facts: DataFrame, largest_tested: int | None = LARGEST_TESTED_SAMPLE) -> DataFrame:
     """Whether each campaign's spend passes as normal. One of more than `largest_tested` facts passes untested.
 
-    Only tested campaigns have their amounts gathered, and the facts of hot ones do not even enter the join.
+    None tests every campaign. Only small ones have their amounts gathered.
     """
-    if not 3 <= largest_tested <= LARGEST_TESTABLE_SAMPLE:
-        raise ValueError(f"largest_tested lies between 3 and {LARGEST_TESTABLE_SAMPLE}: {largest_tested}")
-    small = moments.where(f"n BETWEEN 3 AND {largest_tested}").select("voucher_code")
+    if largest_tested is not None and largest_tested < 3:
+        raise ValueError(f"a test needs three facts, so largest_tested cannot be {largest_tested}")
+    is_tested = f"n <= {largest_tested}" if largest_tested else "true"
+    gathered = min(largest_tested or LARGEST_GATHERED_SAMPLE, LARGEST_GATHERED_SAMPLE)
+    small = moments.where(f"n BETWEEN 3 AND {gathered}").select("voucher_code")
     others = facts.where(~F.col("voucher_code").isin(list(hot_keys(moments, "voucher_code", "n"))))
     samples = others.join(small, "voucher_code", "left_semi").groupBy("voucher_code")
-    tested = shapiro_wilk(samples.agg(F.expr("sort_array(collect_list(amount)) AS sample")), largest_tested)
+    tested = shapiro_wilk(samples.agg(F.expr("sort_array(collect_list(amount)) AS sample")), gathered)
+    if gathered != largest_tested:
+        large = moments.where(f"n > {gathered} AND {is_tested}").select("voucher_code")
+        tested = tested.union(shapiro_wilk_by_ranks(skew_join(facts, large, "voucher_code"), "voucher_code", "amount"))
     return (
         moments.join(tested, "voucher_code", "left")
         .selectExpr(
@@ -83,7 +88,7 @@ def normality(moments: DataFrame, facts: DataFrame, largest_tested: int = LARGES
             "if(n >= 3, sqrt(variance), NULL) AS std_amount",
             "shapiro_stat",
             "shapiro_p",
-            f"n > {largest_tested} OR shapiro_p >= {SIGNIFICANCE}d AS normal",
+            f"NOT ({is_tested}) OR shapiro_p >= {SIGNIFICANCE}d AS normal",
         )
         .withColumns(rounded_columns("std_amount", "shapiro_stat", "shapiro_p"))
     )

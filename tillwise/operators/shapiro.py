@@ -1,4 +1,8 @@
-"""The Shapiro-Wilk test for small samples, by Royston's approximation (1995, algorithm AS R94)."""
+"""The Shapiro-Wilk test by Royston's approximation (1995, algorithm AS R94).
+
+A small sample is tested within its row. A large one is never gathered: its values are ranked by a distributed sort,
+and W follows from sums of their normal scores.
+"""
 
 import math
 from statistics import NormalDist
@@ -6,7 +10,10 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.distributions import normal_cdf
+from tillwise.functions.distributions import normal_cdf, normal_quantile
+from tillwise.operators.ordering import number_copies, with_position
+from tillwise.operators.skew import ROW_ID, skew_join
+from tillwise.session import stage
 
 # Royston's published polynomials, constant term first: corrections to the two outermost weights, and the
 # limit, mean and log deviation that normalise W for 4 to 11 values (in n) and for more (in log n).
@@ -19,6 +26,8 @@ SMALL_MEAN = (0.544, -0.39978, 0.025054, -0.0006714)
 SMALL_LOG_DEVIATION = (1.3822, -0.77857, 0.062767, -0.0020322)
 LARGE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 LARGE_LOG_DEVIATION = (-0.4803, -0.082676, 0.0030302)
+# Royston fitted them to samples of up to this many values.
+LARGEST_CALIBRATED = 5000
 
 
 def order_weights(n: int) -> list[float]:
@@ -53,6 +62,54 @@ def shapiro_wilk(samples: DataFrame, largest: int) -> DataFrame:
            - pow(aggregate(sample, 0d, (sum, x) -> sum + x), 2) / n AS squares""",
     )
     statistic = sums.selectExpr("*", "if(squares > 0, least(weighted * weighted / squares, 1d), 1d) AS w")
+    return _with_p_value(statistic).select(*keys, "shapiro_stat", "shapiro_p")
+
+
+def shapiro_wilk_by_ranks(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """`shapiro_stat` and `shapiro_p` for each non-null key with six values or more, however many or equal they are.
+
+    W always comes from all values. Beyond `LARGEST_CALIBRATED` its distribution is not known, so the p-value is that of
+    the Jarque-Bera test (1987) on skewness and kurtosis, whose chi-square limit holds at such sizes.
+    """
+    values = number_copies(rows.select(key, F.col(value).alias("x")).dropna())
+    ranked = with_position(values, key, "x", "copy_no").withColumn(ROW_ID, F.col("position"))
+    shapes = ranked.groupBy(key).agg(
+        F.expr("count(*) AS n"),
+        F.expr("min(position) AS first"),
+        F.expr("avg(x) AS mean"),
+        F.expr("if(min(x) < max(x), count(*) * var_pop(x), 0d) AS squares"),
+        F.expr("count(*) * (pow(skewness(x), 2) / 6 + pow(kurtosis(x), 2) / 24) AS jarque_bera"),
+    )
+    shapes = stage(shapes.where("n >= 6"))
+    # The weights are antisymmetric, so a value's depth from the nearer end gives its score, and its half the sign.
+    folded = skew_join(ranked, shapes, key).selectExpr(
+        key,
+        "n",
+        "least(position - first + 1, first + n - position) AS depth",
+        "sign(2 * (position - first) + 1 - n) * (x - mean) AS y",
+    )
+    scored = folded.withColumn("score", -normal_quantile("(depth - 0.375d) / (n + 0.25d)"))
+    sums = scored.groupBy(key).agg(
+        F.expr("sum(if(depth > 2, score * score, 0d)) AS inner_squares"),
+        F.expr("sum(if(depth > 2, score * y, 0d)) AS inner_sum"),
+        *(F.expr(f"max(if(depth = {depth}, score, 0d)) AS score{depth}") for depth in (1, 2)),
+        *(F.expr(f"sum(if(depth = {depth}, y, 0d)) AS range{depth}") for depth in (1, 2)),
+    )
+    norm = "sqrt(inner_squares + 2 * score1 * score1 + 2 * score2 * score2)"
+    outer = (
+        f"score{depth} / {norm} + {_polynomial(correction, '1 / sqrt(n)')} AS weight{depth}"
+        for depth, correction in enumerate(OUTER_WEIGHT_CORRECTIONS, start=1)
+    )
+    rescale = "sqrt((1 - 2 * weight1 * weight1 - 2 * weight2 * weight2) / inner_squares)"
+    weighted = f"weight1 * range1 + weight2 * range2 + {rescale} * inner_sum"
+    weighed = sums.join(shapes, key).selectExpr("*", *outer)
+    statistic = weighed.selectExpr("*", f"if(squares > 0, least(pow({weighted}, 2) / squares, 1d), 1d) AS w")
+    p_value = f"if(n > {LARGEST_CALIBRATED} AND squares > 0, exp(-jarque_bera / 2), shapiro_p) AS shapiro_p"
+    return _with_p_value(statistic).selectExpr(key, "shapiro_stat", p_value)
+
+
+def _with_p_value(statistic: DataFrame) -> DataFrame:
+    """To `n` and `w`, add `shapiro_stat` and `shapiro_p`."""
     small = f"(-ln({_polynomial(SMALL_LIMIT, 'n')} - ln(1 - w)) - {_polynomial(SMALL_MEAN, 'n')})"
     large = f"(ln(1 - w) - {_polynomial(LARGE_MEAN, 'ln(n)')})"
     normalised = statistic.selectExpr(
@@ -65,4 +122,4 @@ def shapiro_wilk(samples: DataFrame, largest: int) -> DataFrame:
         .when(F.expr("n = 3"), F.expr("greatest(6 / pi() * (asin(sqrt(w)) - pi() / 3), 0d)"))
         .otherwise(F.coalesce(normal_cdf("-z"), F.lit(0.0)))
     )
-    return normalised.select(*keys, F.col("w").alias("shapiro_stat"), p_value.alias("shapiro_p"))
+    return normalised.withColumns({"shapiro_stat": F.col("w"), "shapiro_p": p_value})

@@ -83,7 +83,7 @@ def regression_report(facts: DataFrame, max_campaigns: int | None = MAX_CAMPAIGN
     return Report(sections, too_few if model.n_obs < MIN_OBSERVATIONS else None)
 
 
-def significance_report(facts: DataFrame, largest_tested: int = LARGEST_TESTED_SAMPLE) -> Report:
+def significance_report(facts: DataFrame, largest_tested: int | None = LARGEST_TESTED_SAMPLE) -> Report:
     """Headline figures, and for each campaign its t-test, normality and return.
 
     One aggregate feeds all of them. Only the amounts of small campaigns take a second pass over the facts.
@@ -124,7 +124,9 @@ def publish_regression_report(facts: DataFrame, combined: str, max_campaigns: in
     return publish(facts.sparkSession, regression_report(facts, max_campaigns), f"{combined}/regression")
 
 
-def publish_significance_report(facts: DataFrame, combined: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> Tables:
+def publish_significance_report(
+    facts: DataFrame, combined: str, largest_tested: int | None = LARGEST_TESTED_SAMPLE
+) -> Tables:
     tables = publish(facts.sparkSession, significance_report(facts, largest_tested), f"{combined}/tests")
     counts = {row.verdict: row.n_campaigns for row in tables["verdicts"].collect()}
     log.info("campaigns significantly above mean spend: %(significant_above)d, below: %(significant_below)d", counts)

@@ -1,17 +1,20 @@
 """Queries on what campaigns earn, and on whether their differences are more than chance.
 
-A campaign with more than `largest_tested` facts passes as normal without a test.
+A campaign with more than `largest_tested` facts passes as normal without a test. None tests them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import campaign_tests, campaigns
 from tillwise.operators.campaign_tests import LARGEST_TESTED_SAMPLE
+from tillwise.operators.shapiro import LARGEST_CALIBRATED
 from tillwise.plans.campaign_reports import publish_significance_report
 from tillwise.queries import facts_in, output_folder, reusable_facts
 from tillwise.session import concurrently
 from tillwise.sources.formats import read_json, write_json
 
+Limit = int | None
+
 RESULT_RECORD = """
     voucher_code string,
     ttest struct<n: bigint, campaign_mean: double, t_stat: double, p_value: double, significant: boolean>,
@@ -19,7 +22,7 @@ RESULT_RECORD = """
 TESTED_COLUMNS = ("voucher_code", "campaign_source", "voucher_value", "amount")
 
 
-def _tests_and_normality(spark: SparkSession, data_dir: str, largest_tested: int) -> tuple[DataFrame, DataFrame]:
+def _tests_and_normality(spark: SparkSession, data_dir: str, largest_tested: Limit) -> tuple[DataFrame, DataFrame]:
     facts = reusable_facts(spark, data_dir, "voucher_code", "campaign_source", "amount")
     moments = campaign_tests.campaign_moments(facts)
     return campaign_tests.t_tests(moments), campaign_tests.normality(moments, facts, largest_tested)
@@ -42,25 +45,31 @@ def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_test_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, largest_tested: int = LARGEST_TESTED_SAMPLE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, largest_tested: Limit = LARGEST_TESTED_SAMPLE
 ) -> DataFrame:
     """Publish each campaign's t-test against overall mean spend, with its normality and return."""
     facts = reusable_facts(spark, data_dir, *TESTED_COLUMNS)
     return publish_significance_report(facts, output_folder(spark, out_dir), largest_tested)["t_tests"]
 
 
-def campaign_normality(spark: SparkSession, data_dir: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
+def campaign_normality(spark: SparkSession, data_dir: str, largest_tested: Limit = LARGEST_TESTED_SAMPLE) -> DataFrame:
     """Whether each campaign's spend may be treated as normally distributed."""
     _, normality = _tests_and_normality(spark, data_dir, largest_tested)
     return normality
 
 
-def reliable_campaigns(spark: SparkSession, data_dir: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
+def campaign_normality_at_any_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each campaign's spend is normal, with none taken on trust. `p_from` names the test behind its p-value."""
+    test = f"CASE WHEN n > {LARGEST_CALIBRATED} THEN 'jarque_bera' WHEN n >= 3 THEN 'shapiro_wilk' END AS p_from"
+    return campaign_normality(spark, data_dir, largest_tested=None).selectExpr("*", test)
+
+
+def reliable_campaigns(spark: SparkSession, data_dir: str, largest_tested: Limit = LARGEST_TESTED_SAMPLE) -> DataFrame:
     """The campaigns whose difference from mean spend is significant and whose spend passes as normal."""
     return campaign_tests.reliable_campaigns(*_tests_and_normality(spark, data_dir, largest_tested))
 
 
-def verdict_counts(spark: SparkSession, data_dir: str, largest_tested: int = LARGEST_TESTED_SAMPLE) -> DataFrame:
+def verdict_counts(spark: SparkSession, data_dir: str, largest_tested: Limit = LARGEST_TESTED_SAMPLE) -> DataFrame:
     """The number of campaigns with each verdict, and the names of the reliable ones."""
     return campaign_tests.verdict_counts(*_tests_and_normality(spark, data_dir, largest_tested))
 
