@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import rounded
 from tillwise.functions.text import trimmed
+from tillwise.operators.containment import containment_join
 from tillwise.operators.ordering import top
 from tillwise.operators.quantiles import grouped_median
 from tillwise.session import checkpoint
@@ -82,13 +83,33 @@ def _by_tidy_code(df: DataFrame):
     return tidy.groupBy("voucher_code", "campaign_source")
 
 
-def revenue_summary(facts: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """Revenue per trimmed code and source, flagged if the regression finds exactly that code significant."""
+def related_campaigns(facts: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """Each trimmed code with the regression's significant levels that, ignoring case, contain it or lie within it."""
+    spellings = facts.select("voucher_code").distinct()
+    codes = checkpoint(spellings.select(trimmed("voucher_code").alias("voucher_code")).distinct())
+    codes = codes.where("voucher_code != ''")
+    levels = coefficients.where("significant AND feature != 'const'").selectExpr("substr(feature, 6) AS level")
+    matches = containment_join(codes, levels).groupBy("voucher_code").agg(F.collect_list("level").alias("levels"))
+    return codes.join(matches, "voucher_code", "left").selectExpr(
+        "voucher_code", "levels IS NOT NULL AS flagged", "sort_array(coalesce(levels, array())) AS matched_levels"
+    )
+
+
+def revenue_summary(facts: DataFrame, coefficients: DataFrame, match: str = "equal") -> DataFrame:
+    """Revenue per trimmed code and source, flagged if the regression finds that code significant.
+
+    With `match="substring"`, all `related_campaigns` of a significant code are flagged too.
+    """
+    if match not in ("equal", "substring"):
+        raise ValueError(f"codes match as equal or as substring, not as {match!r}")
     revenue = _by_tidy_code(facts).agg(
         F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("avg_amount"),
         F.count_distinct("receipt_no").alias("n_receipts"),
     )
+    if match == "substring":
+        related = related_campaigns(facts, coefficients).selectExpr("voucher_code", "flagged AS significant")
+        return revenue.join(related, "voucher_code")
     flagged = revenue.withColumn("feature", F.expr("'camp_' || voucher_code"))
     flagged = flagged.join(coefficients.select("feature", "significant"), "feature", "left")
     return flagged.drop("feature").fillna(False, ["significant"])

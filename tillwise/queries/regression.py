@@ -58,7 +58,18 @@ def top_coefficients(spark: SparkSession, data_dir: str, max_campaigns: Limit =
     return campaign_model.top_coefficients(CampaignModel(facts_in(spark, data_dir), max_campaigns).coefficients())
 
 
-def campaign_revenue_summary(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
-    """Revenue per campaign and funding source, flagged where the regression finds the campaign significant."""
+def campaign_revenue_summary(
+    spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS, match: str = "equal"
+) -> DataFrame:
+    """Revenue per campaign and funding source, flagged where the regression finds the campaign significant.
+
+    `match="substring"` also flags the codes that contain a significant one or lie within it.
+    """
     model = CampaignModel(_facts(spark, data_dir), max_campaigns)
-    return campaigns.revenue_summary(model.facts, model.coefficients())
+    return campaigns.revenue_summary(model.facts, model.coefficients(), match)
+
+
+def flag_related_campaigns(spark: SparkSession, data_dir: str, max_campaigns: Limit = MAX_CAMPAIGNS) -> DataFrame:
+    """Every campaign with the significant codes that contain its code or lie within it, as editions of one do."""
+    facts = reusable_facts(spark, data_dir, "voucher_code", "amount")
+    return campaigns.related_campaigns(facts, CampaignModel(facts, max_campaigns).coefficients())
