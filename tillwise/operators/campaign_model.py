@@ -149,8 +149,9 @@ def _levels(codes: DataFrame, pooled: Row) -> tuple[DataFrame, int]:
         "min_by(mean, level) AS base_mean",
     )
     figures = totals.first()
-    shared = codes.sparkSession.range(int(pooled.n > 0), numPartitions=1).select(F.lit(POOLED_LEVEL), size, mean)
-    levels = merged.where(~is_pooled).select("level", "n", "mean").union(shared)
+    levels = merged.where(~is_pooled).select("level", "n", "mean")
+    if pooled.n:
+        levels = levels.union(codes.sparkSession.range(1, numPartitions=1).select(F.lit(POOLED_LEVEL), size, mean))
     levels = levels.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in totals.dtypes})
     return levels.where(f"n_obs >= {MIN_OBSERVATIONS}"), figures.n_obs
 
