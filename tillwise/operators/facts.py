@@ -16,6 +16,8 @@ from tillwise.sources.schemas import CAMPAIGN_FACT, REDEMPTION_COLUMNS
 SOURCES = ("mall", "brand")
 FACT_COLUMNS = tuple(CAMPAIGN_FACT.columns)
 PAYMENT_COLUMNS = ("amount", "transaction_type", "points_earned")
+# What the load does with a redemption and its transaction: the first rule that removes it, or else `fact`.
+OUTCOMES = ("blank", "excluded", "no_amount", "fact")
 
 _HAS_AMOUNT = "amount != 0 AND abs(amount) < double('inf')"
 _IS_BLANK = " AND ".join(f"{column} IS NULL" for column in REDEMPTION_COLUMNS)
@@ -79,12 +81,34 @@ def campaign_facts(
     receipt that is hot is salted. Without transactions, every non-empty redemption is kept with a null amount.
     """
     if transactions is None:
-        unpaid = {name: F.lit(None).cast(CAMPAIGN_FACT.columns[name]) for name in PAYMENT_COLUMNS}
-        return _as_facts(type_redemptions(redemptions.where(f"NOT ({_IS_BLANK})").drop(ROW_ID)).withColumns(unpaid))
+        return judged_pairs(redemptions, None).where("outcome = 'fact'").drop("outcome")
     eligible = partial(eligible_redemptions, exclusions=exclusions)
     return _as_facts(skew_join(redemptions, transactions, "receipt_no", "inner", eligible, eligible_payments))
 
 
+def judged_pairs(
+    redemptions: DataFrame, transactions: DataFrame | None, exclusions: Exclusions = EXCLUDED_VOUCHERS
+) -> DataFrame:
+    """Every redemption with each transaction on its receipt, or once without any, and its `outcome`.
+
+    The rows whose outcome is `fact` are the `campaign_facts`, so one join gives these and the count of all others.
+    """
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return type_redemptions(rows.selectExpr("*", f"if({_IS_BLANK}, 'blank', 'fact') AS outcome"))
+
+    if transactions is None:
+        unpaid = {name: F.lit(None).cast(CAMPAIGN_FACT.columns[name]) for name in PAYMENT_COLUMNS}
+        return _as_facts(typed(redemptions.drop(ROW_ID)).withColumns(unpaid))
+    outcome = (
+        F.when(F.expr("outcome = 'blank'"), "blank")
+        .when(is_excluded("voucher_code", "voucher_value", exclusions), "excluded")
+        .otherwise(F.expr(f"if({_HAS_AMOUNT}, 'fact', 'no_amount')"))
+    )
+    paired = skew_join(redemptions, transactions, "receipt_no", "left", typed, _payments)
+    return _as_facts(paired.withColumn("outcome", outcome))
+
+
 def load_outcomes(
     redemptions: DataFrame, transactions: DataFrame | None, *keys: str, exclusions: Exclusions = EXCLUDED_VOUCHERS
 ) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.errors import MissingInput
 from tillwise.functions.dates import month_label, with_month_and_year
 from tillwise.operators import member_sales, spend
-from tillwise.operators.facts import SOURCES, campaign_facts, load_outcomes, stack_sources
+from tillwise.operators.facts import OUTCOMES, SOURCES, campaign_facts, judged_pairs, stack_sources
 from tillwise.operators.skew import with_row_id
 from tillwise.session import checkpoint, concurrently
 from tillwise.sources.formats import write_csv
@@ -89,8 +90,11 @@ def workbook_sales(files: DataFrame, cleaned: str, header_row: int = LAYOUTS["gt
 
 def store_facts(facts: DataFrame, cleaned: str) -> DataFrame:
     """Replace the fact table. It has a folder for each month, so a selection of months reads only those."""
-    by_month = with_month_and_year(facts, "month_start").hint("rebalance", "month_year")
-    return write_table(by_month, f"{cleaned}/{FACTS}", partition_by="month_year").select(*facts.columns)
+    return write_table(_by_month(facts), f"{cleaned}/{FACTS}", partition_by="month_year").select(*facts.columns)
+
+
+def _by_month(facts: DataFrame) -> DataFrame:
+    return with_month_and_year(facts, "month_start").hint("rebalance", "month_year")
 
 
 def stored_facts(spark: SparkSession, cleaned: str) -> DataFrame:
@@ -99,18 +103,27 @@ def stored_facts(spark: SparkSession, cleaned: str) -> DataFrame:
 
 
 def load_facts(redemptions: DataFrame, transactions: DataFrame | None, cleaned: str) -> DataFrame:
-    """Write the fact table, its CSV export, and a report of the rows that each rule removed."""
-
-    def write_facts() -> DataFrame:
-        facts = store_facts(campaign_facts(redemptions, transactions), cleaned)
-        write_csv(with_month_and_year(facts, "month_start"), f"{cleaned}/{FACTS}.csv")
-        return facts
-
-    def write_report() -> None:
-        report = write_table(load_outcomes(redemptions, transactions), f"{cleaned}/load_report")
-        log.info("fact load: %s", report.first().asDict())
+    """Write the fact table, its CSV export, and a report of the rows that each rule removed, from one join.
 
-    return concurrently(redemptions.sparkSession, write_facts, write_report)[0]
+    Rows are counted and removed in the stage that writes the facts. Spark takes that stage's figures once per
+    partition, whereas an earlier stage would count twice if a lost executor made it run again.
+    """
+    spark, outcomes, pairs = redemptions.sparkSession, Observation(), judged_pairs(redemptions, transactions)
+    counted = _by_month(pairs).observe(outcomes, *(F.expr(f"count_if(outcome = '{o}') AS {o}") for o in OUTCOMES))
+    kept = counted.where("outcome = 'fact'").drop("outcome")
+    stored, rows_read = concurrently(
+        spark, lambda: write_table(kept, f"{cleaned}/{FACTS}", partition_by="month_year"), redemptions.count
+    )
+    joined = {f"{outcome}_rows": n_rows for outcome, n_rows in outcomes.get.items()}
+    report = {"rows_read": rows_read, "blank_rows": joined.pop("blank_rows"), "joined_rows": sum(joined.values())}
+    log.info("fact load: %s", report := report | joined)
+    report_row = spark.range(1, numPartitions=1).selectExpr(*(f"{n}L AS {name}" for name, n in report.items()))
+    concurrently(
+        spark,
+        lambda: write_csv(stored, f"{cleaned}/{FACTS}.csv"),
+        lambda: write_table(report_row, f"{cleaned}/load_report"),
+    )
+    return stored.select(*pairs.drop("outcome").columns)
 
 
 def write_member_split(facts: DataFrame, sales: DataFrame | None, cleaned: str) -> DataFrame | None:
