@@ -1,5 +1,6 @@
 """The inbox of files that sites send, and each file's role in the load."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import MissingInput
 from tillwise.functions.text import contains_all, file_name
+from tillwise.sources.listing import FileTree
 from tillwise.sources.storage import exists
 
+log = logging.getLogger(__name__)
+
 # The words that a file's lower-cased name must all contain for each role. The first role that fits wins.
 ROLE_KEYWORDS = {
     "mall": ("combined_mall_campaign",),
@@ -40,12 +44,6 @@ class InboxRules:
         return role.otherwise("skipped")
 
 
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    if not exists(spark, folder):
-        raise MissingInput(f"there is no folder {folder}")
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-
-
 def _empty_in(scan: DataFrame) -> DataFrame:
     """Spark gives no row for a file of zero bytes, but its listing has it. The listing never leaves the JVM."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
@@ -57,14 +55,19 @@ def _empty_in(scan: DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files below a folder. Their bytes are read only if `content` is used."""
-    scan = _scan(spark, folder, pattern)
+    """The files below a folder, empty ones included, listed by tasks. Bytes are read only if `content` is used."""
+    if not exists(spark, folder):
+        raise MissingInput(f"there is no folder {folder}")
+    if tree := FileTree.open(spark, folder):
+        return tree.files(pattern)
+    log.warning("tasks cannot open %s themselves, so Spark's driver holds its listing", folder)
+    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
     return scan.selectExpr(*_FILE_COLUMNS).union(_empty_in(scan))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes below a folder, which `watch_folder` does not deliver."""
-    return _empty_in(_scan(spark, folder, "*"))
+    return read_folder(spark, folder).where("size_bytes = 0").withColumn("content", F.lit(b""))
 
 
 def arrival_options(files_per_batch: int | None) -> dict:

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from tillwise.errors import MissingInput
 from tillwise.session import apply_defaults, concurrently
 from tillwise.sources.formats import CSV_DIALECT, read_csv, typed_csv
-from tillwise.sources.inbox import arrival_options
-from tillwise.sources.schemas import Table
+from tillwise.sources.inbox import arrival_options, read_folder
+from tillwise.sources.schemas import WORKBOOK_FILES, Table
 from tillwise.sources.storage import exists
 
 # The session setting that declares that no value in the raw CSV tables holds a line break.
@@ -62,6 +62,11 @@ class RawTables:
             raise MissingInput(f"there is none of {', '.join(table.name for table in tables)} in {self.folder}")
         return found
 
+    def inbox(self, pattern: str = "*.xlsx") -> DataFrame:
+        """The `workbook_files` table, or, if there is none, the files below the folder whose names fit the pattern."""
+        table = self.optional(WORKBOOK_FILES)
+        return read_folder(self.spark, self.folder, pattern) if table is None else table
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, read as they arrive.
 

@@ -81,7 +81,8 @@ def sheet_rows(files: DataFrame, preferred_sheet: str | None = None) -> DataFram
     """
     schema = from_arrow_schema(pa.schema(_SHEET_ROW), prefer_timestamp_ntz=True)
     decode = partial(_decode_files, preferred_sheet=preferred_sheet)
-    contents = spread(files.select("file_path", "content"), "file_path", size_bytes=scanned_bytes(files))
+    size = files.agg(F.sum("size_bytes")).first()[0] if "size_bytes" in files.columns else scanned_bytes(files)
+    contents = spread(files.select("file_path", "content"), "file_path", size_bytes=size or 0)
     return contents.mapInArrow(decode, schema)
 
 
