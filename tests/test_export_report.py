@@ -21,6 +21,7 @@ from tillwise.errors import MissingInput
 from tillwise.plans.runs import ExportRun
 from tillwise.queries import exports
 from tillwise.sources.schema_maps import load_schema_maps
+from tillwise.sources.storage import is_complete, read_table
 
 MONTHS = range(1, 8)
 RENT_HEADER_ROW = {"gto_monthly_rent": 2}
@@ -77,7 +78,7 @@ def published(spark, tmp_path_factory):
 
 
 def section(spark, published, name, *columns):
-    return spark.read.parquet(f"{published[0]}/combined/insights/{name}").select(*columns or "*")
+    return read_table(spark, f"{published[0]}/combined/insights/{name}").select(*columns or "*")
 
 
 def test_the_listed_figures(published):
@@ -133,17 +134,19 @@ def test_the_other_sections(spark, published):
     assert_section("outlet_month_sales", reported, "outlet_name", "month_start", "gto_amount")
 
     # Seven months on a straight line have neither a season nor an anomaly, and an empty section gets no table.
-    written = {path.name for path in (published[0] / "combined/insights").iterdir()}
-    assert written.isdisjoint({"decomposition", "anomalies"})
-    model = spark.read.parquet(f"{published[0]}/combined/rent_model/coefficients").where("kind = 'campaign'")
+    written = {path.name for path in published[0].glob("combined/_runs/*/insights/*")}
+    assert "forecast" in written and written.isdisjoint({"decomposition", "anomalies"})
+    model = read_table(spark, f"{published[0]}/combined/rent_model/coefficients").where("kind = 'campaign'")
     assert_rows(model.select("feature", "coef"), [("camp_M", 0.0), ("camp_B", 0.0)])
 
 
 def test_a_rerun_without_leases_shows_none_of_the_earlier_ones(spark, published):
     folder = published[0]
     run = ExportRun(spark, *(f"{folder}/{name}" for name in ("raw", "cleaned", "combined", "raw")))
-    run.store_tenants(spark.read.parquet(f"{folder}/cleaned/rents"), None)
-    assert "tenant_turnover" not in run.insights() and not (folder / "combined/insights/tenant_turnover").exists()
+    turnover = f"{folder}/combined/insights/tenant_turnover"
+    assert is_complete(spark, turnover)
+    run.store_tenants(read_table(spark, f"{folder}/cleaned/rents"), None)
+    assert "tenant_turnover" not in run.insights() and not is_complete(spark, turnover)
 
 
 def test_with_campaign_exports_only(spark, tmp_path, caplog):

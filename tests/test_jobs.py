@@ -14,15 +14,17 @@ from tillwise.cli import main
 from tillwise.errors import MissingColumns, MissingInput, StageFailed
 from tillwise.operators.cleaning import CleaningRules, OutlierRule
 from tillwise.operators.selection import Selection
+from tillwise.operators.skew import skew_join
 from tillwise.plans import campaign_reports, export_load, fact_load
 from tillwise.plans.runs import CampaignRun
 from tillwise.plans.shop_mapping import MappingStore
 from tillwise.queries import Folders, exports, facts_in, live, loading, member_sales, shop_names, subsets, tenants
 from tillwise.sources import schemas, storage
 from tillwise.sources.formats import read_csv, read_json, write_csv, write_json
+from tillwise.sources.manifests import current
 from tillwise.sources.raw import RawTables
 from tillwise.sources.reports import read_section
-from tillwise.sources.storage import read_table, write_table
+from tillwise.sources.storage import is_complete, read_table, write_table
 
 TILLS = (schemas.MALL_REDEMPTIONS, schemas.BRAND_REDEMPTIONS, schemas.MEMBER_TRANSACTIONS)
 
@@ -49,6 +51,18 @@ def test_the_fact_load_reports_what_each_rule_removed(spark, odd_dir, tmp_path):
     )
 
 
+@pytest.mark.parametrize("redemptions", [[], [{}, {"receipt_no": "1"}, {"receipt_no": "2"}]])
+def test_one_join_gives_the_facts_and_their_report(spark, tmp_path, monkeypatch, redemptions):
+    joins = []
+    monkeypatch.setattr("tillwise.operators.facts.skew_join", lambda *sides: joins.append(sides) or skew_join(*sides))
+    write_rows(tmp_path, schemas.MALL_REDEMPTIONS, redemptions)
+    write_rows(tmp_path, schemas.MEMBER_TRANSACTIONS, [{"receipt_no": "1", "amount": x} for x in (5.0, 7.0, 0.0)])
+    facts = loading.build_campaign_fact(spark, tmp_path, tmp_path / "out")
+    report = read_table(spark, f"{tmp_path}/out/load_report").first()
+    assert report == ((3, 1, 4, 0, 2, 2) if redemptions else (0,) * 6)
+    assert len(joins) == 1 and facts.count() == report.fact_rows
+
+
 def test_the_fact_load_with_missing_inputs(spark, odd_dir, tmp_path):
     facts = loading.build_campaign_fact(spark, link_tables(odd_dir, tmp_path / "mall", schemas.MALL_REDEMPTIONS))
     audit = next(row for row in stated(odd_dir, "fact_load_audit") if row.campaign_source == "mall")
@@ -124,12 +138,12 @@ def test_the_last_table_is_put_back_if_its_successor_cannot_take_its_place(spark
 
 def test_the_campaign_run_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     stopped_in = stop_while_publishing(monkeypatch, lambda: loading.run_campaign_stages(spark, odd_dir, tmp_path))
-    assert stopped_in == "time_series"
+    assert stopped_in == "time_series" and not is_complete(spark, f"{tmp_path}/cleaned/campaign_fact")
     counts = {row.output: row.row_count for row in loading.run_campaign_stages(spark, odd_dir, tmp_path).collect()}
     assert len(counts) == 14 and counts["spend_forecast"] == 72
     assert_counts_match_statements(counts, odd_dir, ["build_campaign_fact", "member_sales_split", "campaign_roi"])
     for report in ("time_series", "regression", "tests"):
-        folder = tmp_path / "combined" / report
+        folder = Path(current(spark, f"{tmp_path}/combined/{report}").removeprefix("file:"))
         sections = [line["section"] for line in strict_json(folder / "result.json")]
         tables = {
             path.name: spark.read.parquet(str(path)).count() for path in folder.iterdir() if path.suffix != ".json"
@@ -142,21 +156,23 @@ def test_the_campaign_run_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     assert forecast.dropna().count() == 24
 
     for table, figure in (("tests/normality", "n"), ("tests/roi", "roi"), ("time_series/month_effects", "coef")):
-        rows = spark.read.parquet(f"{tmp_path}/combined/{table}").orderBy("position").collect()
+        rows = read_table(spark, f"{tmp_path}/combined/{table}").orderBy("position").collect()
         figures = [round(row[figure] or 0, 4) for row in rows]
         assert figures == sorted(figures, reverse=True) and rows[-1].position == len(rows)
-    months = spark.read.parquet(f"{tmp_path}/cleaned/campaign_fact").dropna(subset="month_start")
+    months = read_table(spark, f"{tmp_path}/cleaned/campaign_fact").dropna(subset="month_start")
     assert all(f"{row.month}-{row.year}" == row.month_year for row in months.collect())
 
+    member_outputs = [f"{tmp_path}/cleaned/{path.name}" for path in (tmp_path / "cleaned").rglob("*member*")]
+    assert len(member_outputs) == 6 and all(is_complete(spark, path) for path in member_outputs)
     member_sales.member_sales_split(spark, link_tables(odd_dir, tmp_path / "raw", *TILLS), tmp_path / "cleaned")
-    assert not list((tmp_path / "cleaned").glob("*member*"))
+    assert not any(is_complete(spark, path) for path in member_outputs)
 
 
 def test_the_campaign_run_on_a_few_workbooks_records_that_they_are_too_few(spark, tmp_path):
     write_files(tmp_path / "raw", {path: content for path, content in inbox_files().items() if "GTO" not in path})
     assert main(["campaigns", *(f"--{name}={tmp_path}/{name}" for name in ("raw", "cleaned", "combined"))]) == 0
     assert fact_load.stored_facts(spark, f"{tmp_path}/cleaned").count() == 3
-    assert not list((tmp_path / "cleaned").glob("*member*"))
+    assert not list((tmp_path / "cleaned").rglob("*member*"))
     for report, words in (("time_series", "only 1 months"), ("regression", "needs 10 facts")):
         assert words in read_section(spark, f"{tmp_path}/combined/{report}", "error", "message string").first().message
 
@@ -229,12 +245,12 @@ def test_the_tenant_run_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     assert len(counts) == 13 and counts["attach_shop_names"] == len(stated(odd_dir, "build_campaign_fact"))
     assert_counts_match_statements(counts, odd_dir, ["convert_campaign_exports", "load_yearly_exports", "gto_mom"])
     expected = stated(odd_dir, "load_yearly_exports")
-    campaigns = spark.read.parquet(f"{tmp_path}/cleaned/campaigns")
+    campaigns = read_table(spark, f"{tmp_path}/cleaned/campaigns")
     assert_rows(campaigns.select(*expected[0].__fields__), expected)
     assert [row.unmapped for row in campaigns.collect() if row.unmapped.get("Note")] == [{"Note": "kept"}]
     mapping = MappingStore(spark, f"{tmp_path}/mapping").mapping.read()
     assert_rows(mapping.drop("confirmed_gto_name"), shop_names.resolve_shop_names(spark, odd_dir).collect())
-    sales = spark.read.parquet(f"{tmp_path}/cleaned/gto_monthly_sales")
+    sales = read_table(spark, f"{tmp_path}/cleaned/gto_monthly_sales")
     assert_rows(sales.select("shop_name", "gto_reporting_month", "gto_amount"), [("Alpha Cafe", date(2024, 3, 1), 0.0)])
 
 

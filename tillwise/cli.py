@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 from tillwise.errors import TillwiseError
 from tillwise.operators import cleaning, forecasts
+from tillwise.operators.campaign_model import MAX_CAMPAIGNS
+from tillwise.operators.campaign_tests import LARGEST_TESTED_SAMPLE
 from tillwise.operators.selection import Selection
 from tillwise.plans import campaign_reports
 from tillwise.plans.fact_load import stored_facts
-from tillwise.plans.runs import CampaignRun, ExportRun, TenantRun
+from tillwise.plans.runs import CampaignRun, CorrectedExportRun, ExportRun, TenantRun
 from tillwise.plans.shop_mapping import MappingStore
 from tillwise.queries import Folders
 from tillwise.queries.catalogue import all_queries
@@ -41,12 +43,16 @@ WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}
 
 def run_campaigns(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the facts, then analyse spend over time, the campaign regression, and tests with returns."""
-    CampaignRun(spark, options.raw, options.cleaned, options.combined).run(options.stage).show(truncate=False)
+    locations = options.raw, options.cleaned, options.combined
+    chosen = ("atomic", "workbooks_only", "max_campaigns", "largest_tested")
+    run = CampaignRun(spark, *locations, **{name: getattr(options, name) for name in chosen})
+    run.run(options.stage).show(truncate=False)
 
 
 def _export_settings(options: argparse.Namespace) -> dict:
     outliers = options.outliers and cleaning.OutlierRule(options.outliers, options.threshold, options.outlier_action)
     return {
+        "atomic": options.atomic,
         "cleaning": cleaning.CleaningRules(options.blank_numbers, options.blank_text, outliers),
         "header_rows": dict(options.header_row),
         "date_witnesses": options.date_witnesses,
@@ -60,9 +66,10 @@ def run_tenants(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_exports(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the tenant report and the rent model from the yearly exports alone."""
+    """Publish the tenant report and the rent model from the yearly exports. With a mapping, staff's matches count."""
     locations = options.raw, options.cleaned, options.combined, options.schemas
-    ExportRun(spark, *locations, **_export_settings(options)).run(options.stage).show(truncate=False)
+    run = partial(CorrectedExportRun, mapping=options.mapping) if options.mapping else ExportRun
+    run(spark, *locations, **_export_settings(options)).run(options.stage).show(truncate=False)
 
 
 def apply_edits(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,6 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     exports = command("exports", run_exports, "raw", "cleaned", "combined", "schemas")
     for added, run in ((campaigns, CampaignRun), (tenants, TenantRun), (exports, ExportRun)):
         added.add_argument("--stage", action="append", default=[], choices=run.STAGES, help="run only this stage")
+        plain = "rename each output to its plain path instead of committing all of them by a manifest"
+        added.add_argument("--plain-folders", dest="atomic", action="store_false", help=plain)
+    campaigns.add_argument("--workbooks-only", action="store_true", help="ignore raw tables beside the workbooks")
+    campaigns.add_argument("--max-campaigns", type=json.loads, default=MAX_CAMPAIGNS, help="null for all")
+    campaigns.add_argument("--largest-tested", type=json.loads, default=LARGEST_TESTED_SAMPLE, help="null for all")
+    exports.add_argument("--mapping", help=LOCATIONS["mapping"])
     for added in (tenants, exports):
         added.add_argument("--blank-numbers", choices=cleaning.NUMBER_RULES, default="zero")
         added.add_argument("--blank-text", choices=cleaning.TEXT_RULES, default="empty")

@@ -1,16 +1,19 @@
 """Facts, rent statements and leases from the cleaned yearly exports alone."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import total
+from tillwise.functions.text import name_key
 from tillwise.operators import resolution
 from tillwise.operators.ordering import with_position
 from tillwise.operators.skew import skew_join
 from tillwise.operators.tenants import prepare_rents
 from tillwise.session import concurrently, stage
+from tillwise.sources.combined_outlets import CombinedOutlets
 from tillwise.sources.datasets import CAMPAIGN_TABLE, REPORTING_MONTH
 from tillwise.sources.exports import FILE_YEAR, FIXED_HEADER_ROWS
 from tillwise.sources.outlet_lists import OutletLists
@@ -41,6 +44,19 @@ def load_outlet_codes(lists: OutletLists, cleaned: str) -> DataFrame:
     return stored
 
 
+def load_combined_outlets(files: DataFrame, cleaned: str) -> DataFrame:
+    """Write the outlet names of the combined workbooks among the files, with a report on each workbook."""
+    outlets = CombinedOutlets(files)
+    tables = {"combined_outlets": outlets.names, "combined_outlet_report": outlets.file_report}
+    stored, report = write_tables(files.sparkSession, tables, cleaned).values()
+    n_files, n_failed = report.agg(F.count("*"), F.count("reason")).first()
+    if not n_files:
+        log.warning("there is no combined workbook, so no outlet name counts as known")
+    elif n_failed:
+        log.warning("%d combined workbooks give no names; %s/combined_outlet_report says why", n_failed, cleaned)
+    return stored
+
+
 def with_transactions(campaigns: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each campaign row with every transaction on its receipt, or once without any."""
     payments = _columns(transactions, {"receipt_no": ""} | PAYMENT).where("receipt_no != ''")
@@ -53,11 +69,12 @@ def load_export_facts(
     cleaned: str,
     confirmed: DataFrame | None = None,
     known_outlets: DataFrame | None = None,
+    revise: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Write the facts with their shops, the mapping that was used, and how many facts found a shop.
 
     No voucher, amount or outlet is excluded. `confirmed` holds stored manual matches, and `known_outlets` the
-    outlet names of the combined till data.
+    outlet names of the combined till data. `revise` may correct the resolved mapping before it is used.
     """
     campaigns, transactions = tables[CAMPAIGN_TABLE], tables["mall_member"]
     if transactions.isEmpty():
@@ -69,6 +86,7 @@ def load_export_facts(
         lambda: stage(with_transactions(campaigns.select(*REDEMPTION, "month_year", "receipt_no"), transactions)),
         lambda: resolution.shop_mapping(outlets, shops, confirmed, outlet_codes),
     )
+    mapping = revise(mapping) if revise else mapping
     month = F.trunc("redeem_date", "month").alias("month_start")
     attached = resolution.attach_shops(paired, write_table(mapping, f"{cleaned}/export_mapping"))
     facts = attached.select(*REDEMPTION, month, "month_year", "receipt_no", *PAYMENT, *resolution.SHOP_COLUMNS)
@@ -79,6 +97,27 @@ def load_export_facts(
     return facts
 
 
+def match_changes(resolved: DataFrame, facts: DataFrame, shop_returns: DataFrame) -> DataFrame:
+    """Each outlet name with its shop as `resolved` and as the `facts` now have it, their totals, and that shop's."""
+    totals = facts.groupBy(name_key("outlet_name").alias("campaign_name"), "final_gto_name").agg(
+        F.count("*").alias("n_facts"), total("amount").alias("amount")
+    )
+    names = resolved.where("method != 'gto_only'").join(totals, "campaign_name")
+    return names.join(shop_returns, F.col("final_gto_name") == F.col("shop_name"), "left").selectExpr(
+        "campaign_name",
+        "method",
+        "customer_group",
+        "lease_no",
+        "nullif(gto_name, '') AS previous_gto_name",
+        "final_gto_name",
+        "nullif(gto_name, '') IS DISTINCT FROM final_gto_name AS changed",
+        "n_facts",
+        "amount",
+        "redemptions AS shop_redemptions",
+        "gto_revenue AS shop_gto_revenue",
+    )
+
+
 def for_analysis(facts: DataFrame) -> DataFrame:
     """Export facts in which an empty receipt or voucher code is missing, so that it is not counted as one."""
     return facts.replace("", None, ["receipt_no", "voucher_code"])

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import KW_ONLY, dataclass, fields
 from functools import cached_property, reduce
 from typing import ClassVar
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import MissingInput, StageFailed
 from tillwise.operators import resolution
+from tillwise.operators.campaign_model import MAX_CAMPAIGNS
+from tillwise.operators.campaign_tests import LARGEST_TESTED_SAMPLE
 from tillwise.operators.cleaning import CleaningRules
 from tillwise.operators.tenants import prepare_rents
 from tillwise.plans import campaign_reports, export_facts, export_load, fact_load, shop_mapping, tenant_reports
@@ -18,11 +21,10 @@ from tillwise.session import concurrently
 from tillwise.sources import schemas
 from tillwise.sources.datasets import CAMPAIGN_TABLE, ConformedExports
 from tillwise.sources.exports import DATE_ORDER_WITNESSES, ExportArchive
-from tillwise.sources.inbox import read_folder
 from tillwise.sources.outlet_lists import OutletLists
 from tillwise.sources.raw import RawTables
 from tillwise.sources.schema_maps import load_schema_maps
-from tillwise.sources.storage import is_complete, read_table, retire, write_table
+from tillwise.sources.storage import committing, is_complete, read_table, retire, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +34,11 @@ Outputs = dict[str, DataFrame]
 
 @dataclass
 class Run:
-    """Stages are the methods named in `STAGES`. All replace their outputs whole, so a restart doubles nothing."""
+    """Stages are the methods named in `STAGES`. All replace their outputs whole, so a restart doubles nothing.
+
+    The outputs in both folders become current together, by one manifest, when the last stage has succeeded. Without
+    `atomic`, each is instead renamed to its plain path as soon as it is complete.
+    """
 
     STAGES: ClassVar[tuple[str, ...]]
 
@@ -40,6 +46,8 @@ class Run:
     raw: str
     cleaned: str
     combined: str
+    _: KW_ONLY
+    atomic: bool = True
 
     def __post_init__(self):
         for location in fields(self):
@@ -50,20 +58,29 @@ class Run:
     def facts(self) -> DataFrame:
         return fact_load.stored_facts(self.spark, self.cleaned)
 
-    def run(self, stages: Sequence[str] = ()) -> DataFrame:
-        """Run the given stages, or all, in order, and count the rows of their outputs. Stops at the first failure."""
+    def committing(self) -> AbstractContextManager:
+        """A block whose stages are committed together."""
+        return committing(self.spark, self.cleaned, self.combined) if self.atomic else nullcontext()
+
+    def publish(self, stages: Sequence[str] = ()) -> dict[str, Outputs]:
+        """Run the given stages, or all, in order, and return each one's outputs. Stops at the first failure."""
         if unknown := set(stages).difference(self.STAGES):
             raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
+        published = {}
+        with self.committing():
+            for stage in (stage for stage in self.STAGES if stage in (stages or self.STAGES)):
+                log.info("stage %d: %s", self.STAGES.index(stage) + 1, stage)
+                try:
+                    published[stage] = getattr(self, stage)()
+                except Exception as error:
+                    raise StageFailed(stage, error) from error
+        return published
+
+    def run(self, stages: Sequence[str] = ()) -> DataFrame:
+        """`publish` the stages, and count the rows of their outputs."""
         counts = []
-        for number, stage in enumerate(self.STAGES, start=1):
-            if stages and stage not in stages:
-                continue
-            log.info("stage %d: %s", number, stage)
-            try:
-                outputs = getattr(self, stage)()
-            except Exception as error:
-                raise StageFailed(stage, error) from error
-            labels = (f"{number} AS stage_no", f"'{stage}' AS stage", "count(*) AS row_count")
+        for stage, outputs in self.publish(stages).items():
+            labels = (f"{self.STAGES.index(stage) + 1} AS stage_no", f"'{stage}' AS stage", "count(*) AS row_count")
             counts += [table.selectExpr(f"'{name}' AS output", *labels) for name, table in outputs.items()]
         return reduce(DataFrame.union, counts)
 
@@ -74,11 +91,16 @@ class CampaignRun(Run):
 
     STAGES = ("load", "time_series", "regression", "tests")
 
+    _: KW_ONLY
+    workbooks_only: bool = False
+    max_campaigns: int | None = MAX_CAMPAIGNS
+    largest_tested: int | None = LARGEST_TESTED_SAMPLE
+
     def load(self) -> Outputs:
-        if self.tables.present(*shop_mapping.REDEMPTION_TABLES):
-            inputs = fact_load.table_inputs(self.tables)
+        if self.workbooks_only or not self.tables.present(*shop_mapping.REDEMPTION_TABLES):
+            inputs = fact_load.workbook_inputs(self.tables.inbox(), self.cleaned)
         else:
-            inputs = fact_load.workbook_inputs(read_folder(self.spark, self.tables.folder, "*.xlsx"), self.cleaned)
+            inputs = fact_load.table_inputs(self.tables)
         facts = fact_load.load_facts(inputs.redemptions, inputs.transactions, self.cleaned)
         split = fact_load.write_member_split(facts, inputs.sales, self.cleaned)
         if split is None:
@@ -97,7 +119,7 @@ class CampaignRun(Run):
         }
 
     def regression(self) -> Outputs:
-        tables = campaign_reports.publish_regression_report(self.facts(), self.combined)
+        tables = campaign_reports.publish_regression_report(self.facts(), self.combined, self.max_campaigns)
         if not tables:
             raise MissingInput("the stored facts lack columns; the regression's result names them")
         return {
@@ -107,7 +129,7 @@ class CampaignRun(Run):
         }
 
     def tests(self) -> Outputs:
-        tables = campaign_reports.publish_significance_report(self.facts(), self.combined)
+        tables = campaign_reports.publish_significance_report(self.facts(), self.combined, self.largest_tested)
         return {
             "overall_summary": tables["summary"],
             "campaign_test_report": tables["t_tests"],
@@ -171,22 +193,64 @@ class ExportRun(_TenantStages):
         tables, outlet_codes = concurrently(
             self.spark,
             lambda: export_load.load_exports(exports, self.cleaned, self.cleaning),
-            lambda: export_facts.load_outlet_codes(OutletLists(self.archive.rows, None), self.cleaned),
+            lambda: export_facts.load_outlet_codes(self.outlet_lists(), self.cleaned),
         )
         for name, kind in ((CAMPAIGN_TABLE, "campaign"), ("gto_monthly_rent", "rent")):
             if tables[name].isEmpty():
                 raise MissingInput(f"there are no {kind} exports in {self.raw}")
         facts, _ = concurrently(
             self.spark,
-            lambda: export_facts.load_export_facts(tables, outlet_codes, self.cleaned),
+            lambda: self.load_facts(tables, outlet_codes),
             lambda: self.store_tenants(export_facts.rent_statements(tables), export_facts.leases(tables)),
         )
         return {"load_yearly_exports": tables[CAMPAIGN_TABLE], "export_campaign_fact": facts}
 
+    def outlet_lists(self) -> OutletLists:
+        return OutletLists(self.archive.rows, None)
+
+    def load_facts(self, tables: export_facts.Cleaned, outlet_codes: DataFrame) -> DataFrame:
+        return export_facts.load_export_facts(tables, outlet_codes, self.cleaned)
+
     def facts(self) -> DataFrame:
         return export_facts.for_analysis(read_table(self.spark, f"{self.cleaned}/{export_facts.EXPORT_FACTS}"))
 
 
+@dataclass
+class CorrectedExportRun(ExportRun):
+    """An `ExportRun` whose shops also rest on the raw folder's workbooks and on staff's matches, saved and pending.
+
+    `mapping` is the folder of the stored shop mapping. Its confirmations are kept even if the run then stops.
+    """
+
+    mapping: str
+
+    @cached_property
+    def inbox(self) -> DataFrame:
+        return self.tables.inbox()
+
+    def outlet_lists(self) -> OutletLists:
+        return OutletLists(self.tables.optional(schemas.EXPORT_ROWS), self.inbox)
+
+    def load_facts(self, tables: export_facts.Cleaned, outlet_codes: DataFrame) -> DataFrame:
+        store, edits = shop_mapping.MappingStore(self.spark, self.mapping), self.tables.optional(schemas.MAPPING_EDITS)
+
+        def correct(resolved: DataFrame) -> DataFrame:
+            resolved = write_table(resolved, f"{self.cleaned}/uncorrected_mapping")
+            return store.publish(resolved if edits is None else store.corrected(resolved, edits))
+
+        known, confirmed = concurrently(
+            self.spark,
+            lambda: export_facts.load_combined_outlets(self.inbox, self.cleaned),
+            lambda: store.confirmed(edits),
+        )
+        return export_facts.load_export_facts(tables, outlet_codes, self.cleaned, confirmed, known, correct)
+
+    def changes(self, shop_returns: DataFrame) -> DataFrame:
+        """What the last load's corrections did to each outlet name."""
+        resolved = read_table(self.spark, f"{self.cleaned}/uncorrected_mapping")
+        return export_facts.match_changes(resolved, self.facts(), shop_returns)
+
+
 @dataclass
 class TenantRun(_TenantStages):
     """From the yearly exports, the till tables and the tenant tables to the tenant report and the rent model.

@@ -92,15 +92,24 @@ class MappingStore:
         write_tables(self._spark, reports, self._folder)
         return stored
 
-    def apply_edits(self, edits: DataFrame) -> tuple[DataFrame, int]:
-        """Merge pending edits into the stored mapping. Returns it as read back, and how many shop-only rows went."""
-        before = self.current()
-        edited = resolution.apply_edits(before, edits)
+    def confirmed(self, edits: DataFrame | None) -> DataFrame | None:
+        """All confirmations so far. Those that are saved in the edit log are remembered from now on."""
+        remembered = self.confirmations.read()
+        return remembered if edits is None else self.confirmations.replace(resolution.confirmations(edits, remembered))
+
+    def corrected(self, mapping: DataFrame, edits: DataFrame) -> DataFrame:
+        """A mapping with the pending edits merged in. Its confirmations are remembered before it is returned."""
+        edited = resolution.apply_edits(mapping, edits)
         confirmed, remembered = resolution.confirmations_in(edited, edits), self.confirmations.read()
         if remembered is not None:
             confirmed = confirmed.unionByName(remembered.join(confirmed, "campaign_name", "left_anti"))
         self.confirmations.replace(confirmed)
-        after = self.mapping.replace(edited)
+        return edited
+
+    def apply_edits(self, edits: DataFrame) -> tuple[DataFrame, int]:
+        """Merge pending edits into the stored mapping. Returns it as read back, and how many shop-only rows went."""
+        before = self.current()
+        after = self.mapping.replace(self.corrected(before, edits))
         shop_only = F.col("method") == "gto_only"
         removed = before.where(shop_only).count() - after.where(shop_only).count()
         log.info("shop-only rows removed from the mapping: %d", removed)

@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 from tillwise.operators.cleaning import CleaningRules
 from tillwise.operators.resolution import SHOP_COLUMNS
 from tillwise.plans import export_facts, export_load
-from tillwise.plans.runs import ExportRun
-from tillwise.plans.shop_mapping import MappingStore, all_outlets
+from tillwise.plans.runs import CorrectedExportRun, ExportRun
+from tillwise.plans.shop_mapping import TILL_TABLES, MappingStore, all_outlets
 from tillwise.queries import Folders, output_folder
 from tillwise.session import concurrently
 from tillwise.sources.datasets import CAMPAIGN_TABLE, ConformedExports
 from tillwise.sources.exports import DATE_ORDER_WITNESSES, ExportArchive, catalogue
-from tillwise.sources.inbox import read_folder
 from tillwise.sources.outlet_lists import OutletLists
 from tillwise.sources.raw import RawTables
 from tillwise.sources.reports import figures_of
 from tillwise.sources.schema_maps import load_schema_maps
-from tillwise.sources.schemas import EXPORT_ROWS, REDEMPTION_HEADERS, WORKBOOK_FILES
+from tillwise.sources.schemas import EXPORT_ROWS, REDEMPTION_HEADERS
 from tillwise.sources.storage import write_table
 
 HeaderRows = Mapping[str, int] | None
@@ -95,17 +94,24 @@ def load_yearly_exports(
 
 
 def export_rent_statements(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules(), header_rows: HeaderRows = None
+    spark: SparkSession,
+    data_dir: str,
+    rules: CleaningRules = CleaningRules(),
+    header_rows: HeaderRows = None,
+    date_witnesses: int | None = DATE_ORDER_WITNESSES,
 ) -> DataFrame:
     """The rent statements of all yearly exports as one conformed and cleaned table."""
-    exports = _conformed(_archive(spark, data_dir, header_rows), data_dir)
+    exports = _conformed(_archive(spark, data_dir, header_rows, date_witnesses), data_dir)
     return exports.table("gto_monthly_rent", rules).drop("unmapped", "month", "year")
 
 
-def resolve_export_outlets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resolve_export_outlets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_witnesses: int | None = DATE_ORDER_WITNESSES
+) -> DataFrame:
     """Rewrite the campaign table of the exports with each outlet's shop, owner and lease."""
     raw, folder = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    write_table(_conformed(_archive(spark, data_dir), data_dir).table(CAMPAIGN_TABLE), f"{folder}/{CAMPAIGN_TABLE}")
+    exports = _conformed(export_load.open_archive(raw, date_witnesses=date_witnesses), data_dir)
+    write_table(exports.table(CAMPAIGN_TABLE), f"{folder}/{CAMPAIGN_TABLE}")
     campaigns = export_load.resolve_export_outlets(raw, folder)
     added = (column for column in SHOP_COLUMNS if column in campaigns.columns)
     return campaigns.select("file_path", "sheet_row", F.lower("outlet_name").alias("campaign_name"), *added)
@@ -113,11 +119,22 @@ def resolve_export_outlets(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def load_outlet_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the list that ties brands to shops, owners and leases, from the archive's and the inbox's own files."""
-    archive, inbox = RawTables(spark, data_dir).several(EXPORT_ROWS, WORKBOOK_FILES)
-    lists = OutletLists(archive, read_folder(spark, str(data_dir), "*.xlsx") if inbox is None else inbox)
+    raw = RawTables(spark, data_dir)
+    lists = OutletLists(raw.optional(EXPORT_ROWS), raw.inbox())
     return export_facts.load_outlet_codes(lists, output_folder(spark, out_dir)).drop("row_no")
 
 
+def load_combined_outlets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the outlet names of the combined redemption and transaction workbooks, for shop resolution."""
+    return export_facts.load_combined_outlets(RawTables(spark, data_dir).inbox(), output_folder(spark, out_dir))
+
+
+def _known_outlets(tills: RawTables, cleaned: str) -> DataFrame:
+    if tills.present(*TILL_TABLES):
+        return all_outlets(tills)
+    return export_facts.load_combined_outlets(tills.inbox(), cleaned)
+
+
 def export_campaign_fact(
     spark: SparkSession,
     data_dir: str,
@@ -128,7 +145,8 @@ def export_campaign_fact(
 ) -> DataFrame:
     """Write the exported campaign rows with their exported transactions and their shops.
 
-    The outlet names of the till tables in `till_dir` count as known, and a stored mapping's confirmations hold.
+    The outlet names of the till tables in `till_dir`, or else of its combined workbooks, count as known. A stored
+    mapping's confirmations hold.
     """
     archive, folder = _archive(spark, data_dir, header_rows, date_witnesses), output_folder(spark, out_dir)
     tables, outlet_codes = concurrently(
@@ -138,7 +156,7 @@ def export_campaign_fact(
     )
     mapping = Folders.of(data_dir).mapping
     confirmed = MappingStore(spark, mapping).confirmations.read() if mapping else None
-    known = all_outlets(RawTables(spark, till_dir)) if till_dir else None
+    known = _known_outlets(RawTables(spark, till_dir), folder) if till_dir else None
     return export_facts.load_export_facts(tables, outlet_codes, folder, confirmed, known)
 
 
@@ -157,7 +175,30 @@ def export_tenant_report(
     folder = output_folder(spark, out_dir)
     locations = data_dir, f"{folder}/cleaned", f"{folder}/combined", schemas or data_dir
     run = ExportRun(spark, *locations, header_rows=header_rows, date_witnesses=date_witnesses)
-    run.load()
-    sections, _ = concurrently(spark, run.insights, run.rent_model)
+    with run.committing():
+        run.load()
+        sections, _ = concurrently(spark, run.insights, run.rent_model)
     listed = (figures_of(name, sections[name], key) for name, key in LISTED_SECTIONS.items() if name in sections)
     return reduce(DataFrame.union, listed)
+
+
+def correct_export_matches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schemas: str | None = None,
+    header_rows: HeaderRows = None,
+    date_witnesses: int | None = DATE_ORDER_WITNESSES,
+) -> DataFrame:
+    """Publish the exports' tenant report with staff's matches taken in, and list each outlet's shop before and after.
+
+    The corrected mapping is stored, so later runs on the same folders keep its confirmations.
+    """
+    folder = output_folder(spark, out_dir)
+    mapping = Folders.of(data_dir).mapping or f"{folder}/mapping"
+    locations = data_dir, f"{folder}/cleaned", f"{folder}/combined", schemas or data_dir, mapping
+    run = CorrectedExportRun(spark, *locations, header_rows=header_rows, date_witnesses=date_witnesses)
+    with run.committing():
+        run.load()
+        sections, _ = concurrently(spark, run.insights, run.rent_model)
+        return run.changes(sections["shop_roi"])

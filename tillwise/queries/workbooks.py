@@ -1,24 +1,40 @@
 """Queries over the inbox: a `workbook_files` table in `data_dir`, or else the files below that folder."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.campaign_model import MAX_CAMPAIGNS
+from tillwise.operators.campaign_tests import LARGEST_TESTED_SAMPLE
 from tillwise.operators.facts import SOURCES, campaign_facts
 from tillwise.plans import fact_load
+from tillwise.plans.runs import CampaignRun
 from tillwise.queries import output_folder
 from tillwise.sources import inbox, workbooks
 from tillwise.sources.inbox import InboxRules
 from tillwise.sources.raw import RawTables
-from tillwise.sources.schemas import WORKBOOK_FILES
+from tillwise.sources.reports import figures_of
 from tillwise.sources.storage import write_table
 
 log = logging.getLogger(__name__)
 
+# The sections whose figures `workbook_campaign_report` lists, each with the column that tells its rows apart.
+LISTED_SECTIONS = {
+    "member_sales_split": "month_start",
+    "time_series_report": "month_start",
+    "month_effects": "month_no",
+    "amount_by_source": "month_start",
+    "campaign_regression": "feature",
+    "overall_summary": None,
+    "campaign_test_report": "voucher_code",
+    "campaign_normality": "voucher_code",
+    "campaign_roi": "voucher_code",
+}
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = RawTables(spark, data_dir).optional(WORKBOOK_FILES)
-    return inbox.read_folder(spark, str(data_dir)) if table is None else table
+    return RawTables(spark, data_dir).inbox("*")
 
 
 def discover_input_files(spark: SparkSession, data_dir: str, rules: InboxRules = InboxRules()) -> DataFrame:
@@ -52,3 +68,24 @@ def load_gto_workbooks(
 ) -> DataFrame:
     """Shop, month and amount from tenants' sales workbooks, whose header lies below a title block."""
     return fact_load.workbook_sales(_files(spark, data_dir), output_folder(spark, out_dir), header_row)
+
+
+def workbook_campaign_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_campaigns: int | None = MAX_CAMPAIGNS,
+    largest_tested: int | None = LARGEST_TESTED_SAMPLE,
+) -> DataFrame:
+    """Publish the member split and the three campaign analyses from the workbooks alone, and list the main figures."""
+    folder = output_folder(spark, out_dir)
+    limits = {"max_campaigns": max_campaigns, "largest_tested": largest_tested}
+    run = CampaignRun(spark, data_dir, f"{folder}/cleaned", f"{folder}/combined", workbooks_only=True, **limits)
+    # Only the tests' ranking is a figure. The other sections are numbered just to be shown in order.
+    sections = {
+        name: table if name == "campaign_test_report" else table.drop("position")
+        for outputs in run.publish().values()
+        for name, table in outputs.items()
+    }
+    listed = (figures_of(name, sections[name], key) for name, key in LISTED_SECTIONS.items() if name in sections)
+    return reduce(DataFrame.union, listed)
