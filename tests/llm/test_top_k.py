@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same
@@ -25,13 +26,21 @@ def test_odd_vectors_with_many_ties_in_small_blocks(spark):
     values = [-0.5, -0.001, 0.0, 0.25, 0.5]
     usable = [(vec_id, chance.choices(values, k=chance.choice([0, 2, 3, 3, 3]))) for vec_id in range(-20, 200)]
     usable += [(300, [0.0] * 3), (301, [1e6, -1e6]), *[(302, [9.0] * 3)] * 8]
-    unusable = [(400, None), (401, [None, 1.0]), (402, [math.nan]), (403, [-math.inf]), (404, [1e30]), (None, [1.0])]
+    unusable = [(400, None), (401, [None, 1.0]), (402, [math.nan]), (403, [-math.inf]), (None, [1.0])]
     vectors = quantised(spark, usable + unusable)
     found = top_inner_products(vectors, vectors, candidates_per_block=60, queries_per_block=100)
     candidates = integer_vectors(usable)
     assert_same(found.collect(), brute_force.top_inner_products(dict(candidates).items(), candidates, 5))
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_may_not_overflow(spark):
+    candidates = quantised(spark, [(2, [2e7, 0.0]), (3, [1.0, 1e30]), (4, [-1e30, 0.0]), (5, [0.5, 0.0])])
+    found = top_inner_products(quantised(spark, [(1, [1.0, 0.0])]), candidates, k=2, candidates_per_block=1)
+    assert_same(found.collect(), [(1, 1, 2, 65536 * 20_000_000), (1, 2, 3, 65536)])
+    with pytest.raises(Exception, match="the score of 3 for query 1 does not fit 64 bits"):
+        top_inner_products(quantised(spark, [(1, [0.0, 1.0])]), candidates, k=2).collect()
+
+
 def test_fewer_candidates_than_wanted_and_none(spark):
     vectors = quantised(spark, [(1, [1.0]), (2, [-1.0])])
     assert_same(top_inner_products(vectors, vectors).collect(), [(1, 1, 2, -65536), (2, 1, 1, -65536)])

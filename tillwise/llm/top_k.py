@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import is_finite
 from tillwise.session import spread, stage
 
 CANDIDATES_PER_BLOCK = 16_384
@@ -21,19 +22,18 @@ QUERIES_PER_BLOCK = 512
 # The first round reads this many places of each list, and every further round doubles the depth.
 FIRST_DEPTH = 8
 
-_LARGEST_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
+_LARGEST_LONG = 2**63 - 1
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Turn `vec_id` and `embedding` into `vec_id` and an integer `vector` of floor(scale * x).
+    """Turn `vec_id` and `embedding` into `vec_id` and a `vector` of floor(scale * x), whole numbers held as doubles.
 
-    Rows take no part if the id, the embedding or a component is null, if a component is not finite, or if the vector
-    is so long that its product with itself would not fit 64 bits.
+    Rows take no part if the id, the embedding or a component is null, or if a component is not finite.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: is_finite(x)))
+    vector = F.transform(scaled, lambda x: F.rint(x) - (F.rint(x) > x).cast("double"))
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def top_inner_products(
@@ -48,7 +48,7 @@ def top_inner_products(
     Both tables are as `quantise` returns them. The result has `query_id`, `rank` from 1, `vec_id` and `score`. Ties
     go to the smaller id, and rows with the query's own id are no candidates for it. A shorter vector counts as padded
     with zeros. A repeated candidate is ranked each time. A repeated query is answered once, and different vectors
-    under one query id get a ranking each.
+    under one query id get a ranking each. Scores are exact; it is an error if a returned one does not fit 64 bits.
     """
     queries = stage(queries.select("vec_id", "vector").distinct())
     candidates = stage(candidates.select("vec_id", "vector"))
@@ -61,7 +61,10 @@ def top_inner_products(
     schema = "query_id long, query_key long, vec_id long, score long"
     found = left.cogroup(right).applyInArrow(lambda asking, offered: _search_block(k, asking, offered), schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    overflow = "raise_error(format_string('the score of %d for query %d does not fit 64 bits', vec_id, query_id))"
+    score = f"if(abs(score) < {_LARGEST_LONG}, score, {overflow}) AS score"
+    return best.selectExpr("query_id", "rank", "vec_id", score)
 
 
 class SortedLists:
@@ -114,15 +117,24 @@ def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates)))
         candidates = candidates.take(np.repeat(np.arange(len(candidates)), candidates["copies"].to_numpy()))
         ids = candidates["vec_id"].to_numpy()
-        lists = SortedLists(ids, _matrix(candidates["vector"], width))
-        asked = zip(queries["vec_id"].to_pylist(), queries["key"].to_pylist(), _matrix(queries["vector"], width))
-        for query_id, key, query in asked:
+        asking, offered = _as_integers(_matrix(queries["vector"], width), _matrix(candidates["vector"], width))
+        lists = SortedLists(ids, offered)
+        for query_id, key, query in zip(queries["vec_id"].to_pylist(), queries["key"].to_pylist(), asking):
             rows, scores, _ = lists.search(query, query_id, k)
+            scores = scores.clip(-_LARGEST_LONG, _LARGEST_LONG).astype(np.int64)
             found.append(np.stack([np.full(len(rows), query_id), np.full(len(rows), key), ids[rows], scores]))
     return pa.table(list(np.hstack(found)), names=["query_id", "query_key", "vec_id", "score"])
 
 
+def _as_integers(queries: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
+    """Both in 64 bits, or in Python's slower integers if a product of theirs might overflow."""
+    largest = math.prod(int(np.abs(matrix).max()) + 1 for matrix in (queries, candidates))
+    if queries.shape[1] * largest < _LARGEST_LONG:
+        return [matrix.astype(np.int64) for matrix in (queries, candidates)]
+    return [np.frompyfunc(int, 1, 1)(matrix) for matrix in (queries, candidates)]
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
