@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,6 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import corpus
 from tillwise.llm import queries
 from tillwise.llm.packing import DEFAULT_TOKENIZER, Layout, assemble_sequences, choose_cuts, pack_documents
+from tillwise.llm.tokens import Encoder
 
 
 def tokenizer_file(name):
@@ -61,6 +63,16 @@ def test_the_sample_is_packed_with_little_padding(spark, sample_dir, sample_docs
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length].tobytes()) for p in pieces)
 
 
+def test_remembered_words_give_the_tokenizer_s_own_ids():
+    chance, letters = random.Random(11), [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    texts = [f"{start}{letter}{mark}" for letter in letters for start in ("", "Ah") for mark in ("", ".", ",")]
+    texts += ["".join(chance.choices("aAsSİıßŉǰΣé\u0301.,' 1茶", k=chance.randint(1, 8))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER))
+    ids, ends = Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, ends[:-1]), strict=True):
+        assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_the_cuts_are_as_cheap_as_a_full_search_finds():
     chance = random.Random(9)
     for _ in range(300):

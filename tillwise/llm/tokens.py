@@ -17,6 +17,7 @@ _SENTENCE_END = re.compile(r"""[.!?。]["')\]]*(</w>)?$""")
 # Texts that show whether a tokenizer ignores white space, and whether it also ignores case and splits off stops.
 _SPACING_PROBE = "It's one,  two\tand\n\nthree . 4 5 "
 _SPELLING_PROBES = "One, TWO. Café, etc. I.", "one , two . café , etc . i ."
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 class Encoder:
@@ -35,6 +36,7 @@ class Encoder:
         self.sentence_ends = np.array([number for token, number in vocabulary.items() if _SENTENCE_END.search(token)])
         self._by_word = self._whole(_SPACING_PROBE) == sum(map(self._whole, _SPACING_PROBE.split()), [])
         self._simplifies = self._whole(_SPELLING_PROBES[0]) == self._whole(_SPELLING_PROBES[1])
+        self._closing_letters = pa.array(filter(self._closes_words, _LATIN_LETTERS), pa.large_string())
         self._model = self._tokenizer.model
         self._passes_bare_words = self._by_word and self._by_model(ascii_lowercase) == self._whole(ascii_lowercase)
         self._words = pa.array([], pa.large_string())
@@ -51,8 +53,14 @@ class Encoder:
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _closes_words(self, letter: str) -> bool:
+        """Whether simplifying keeps the ids of words that end in this letter. Lower-cased, `İ` ends in an accent."""
+        words = pa.array([f"a{letter}{mark}" for mark in ("", ".", ",")])
+        pairs = zip(words.to_pylist(), _simplified(words, pa.array([letter])).to_pylist())
+        return all(self._whole(word) == self._whole(simple) for word, simple in pairs)
+
     def _ids_of_spellings(self, words: pa.Array) -> pa.Array:
-        return _word_by_word(_simplified(words), self._ids_of)
+        return _word_by_word(_simplified(words, self._closing_letters), self._ids_of)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A full memory keeps its older half, where the common words are."""
@@ -90,11 +98,11 @@ def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa
     return pa.LargeListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 
-def _simplified(words: pa.Array) -> pa.Array:
-    """Lower-case the ASCII of plain words that end in a Latin letter, and set a closing stop or comma apart."""
+def _simplified(words: pa.Array, closing_letters: pa.Array) -> pa.Array:
+    """Lower-case the ASCII of plain words that end in one of the letters, and set a closing stop or comma apart."""
     stems = pc.ascii_rtrim(words, ".,")
-    ends_in_latin = pc.less(pc.utf8_slice_codeunits(stems, -1), "\u0250")
+    is_closed = pc.is_in(pc.utf8_slice_codeunits(stems, -1), closing_letters)
     one_mark_at_most = pc.less_equal(pc.subtract(pc.binary_length(words), pc.binary_length(stems)), 1)
-    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.and_(ends_in_latin, one_mark_at_most))
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.and_(is_closed, one_mark_at_most))
     apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
     return pc.if_else(is_plain, apart, words)
