@@ -57,6 +57,15 @@ def test_odd_labels_add_a_lexicon(spark):
     assert sorted(row.doc_id for row in toxic.collect()) == list(range(100, 200, 4))
 
 
+def test_texts_that_are_mostly_one_footer_keep_their_own_labels(spark):
+    chance = random.Random(14)
+    footer = prose(chance, 400)
+    docs = [(n, f"{prose(chance, 12)} {'grumbix' * (n % 10 == 0)}\n{footer}") for n in range(600)]
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n in range(400)], ["doc_id", "toxic"])
+    toxic = fit_toxicity(corpus(spark, docs), labels).score(corpus(spark, docs[400:])).where("score >= 0.7")
+    assert sorted(row.doc_id for row in toxic.collect()) == list(range(400, 600, 10))
+
+
 def test_the_label_model_recovers_accuracies_and_discounts_an_echo():
     generator = np.random.default_rng(2)
     truth = generator.random(100_000) < 0.2

@@ -64,7 +64,8 @@ def fit_toxicity(
     """Learn a classifier from the votes on `docs`, and from `labels` (`doc_id`, `toxic` 0 or 1) where given.
 
     The label model covers all documents. Lexicons and the classifier are fitted on a sample: at most `max_examples`
-    labelled documents, and about as many others, chosen by hash. Copies and most near copies are one example.
+    labelled documents, and about as many others, chosen by hash. Equal texts with equal labels are one example.
+    Near copies are all kept, but n of them with the same label together weigh only 1 + ln(n) examples.
 
     Labels with a null id or value, or whose id has no text or several, are ignored. Where the labels of an id
     disagree, toxic wins. Without any toxic label or vote, every score is near 0.
@@ -73,7 +74,7 @@ def fit_toxicity(
         raise ValueError(f"at most {MAX_VOTERS} voters can be given: {len(voters)}")
     with Workspace(docs.sparkSession) as work:
         rows = _with_labels(docs, labels, max_examples, work)
-        examples = work.store(_examples(rows, docs.count(), max_examples))
+        examples = work.store(_weighed(work.store(_examples(rows, docs.count(), max_examples))))
         voters = [*voters, *mined_voters(examples.where("toxic IS NOT NULL"))]
         votes = votes_of(F.col("text"), voters)
         patterns = rows.groupBy(votes.alias("votes"), "toxic").count().toArrow()
@@ -110,7 +111,7 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, max_examples: int, w
 
 
 def _examples(rows: DataFrame, row_count: int, max_examples: int) -> DataFrame:
-    """Of the sampled texts that share their smallest shingle hash, one is the example, a labelled one if possible."""
+    """The distinct sampled texts with their labels. Near copies with one label mostly share their `family`."""
     weights = odd_numbers(5)
 
     @F.arrow_udf("long")
@@ -119,9 +120,15 @@ def _examples(rows: DataFrame, row_count: int, max_examples: int) -> DataFrame:
 
     drawn = F.pmod(F.xxhash64("text"), max(row_count, 1)) < max_examples
     sample = rows.where(F.col("toxic").isNotNull() | drawn)
-    chosen = F.expr("max_by(struct(text, toxic), struct(toxic IS NOT NULL, xxhash64(text), toxic)) AS chosen")
-    grouped = sample.groupBy(smallest_shingle(F.col("text").cast("binary")).alias("example"))
-    return grouped.agg(chosen).select("example", "chosen.*")
+    family = F.xxhash64(smallest_shingle(F.col("text").cast("binary")), "toxic")
+    examples = sample.select("text", "toxic").distinct()
+    return examples.withColumns({"example": F.xxhash64("text", "toxic"), "family": family})
+
+
+def _weighed(examples: DataFrame) -> DataFrame:
+    """Add each example's `weight`, as a decimal, so that sums do not depend on their order."""
+    weight = F.expr("CAST((1 + ln(count(*))) / count(*) AS decimal(12, 9)) AS weight")
+    return examples.join(F.broadcast(examples.groupBy("family").agg(weight)), "family").drop("family")
 
 
 def _unpacked(bits: pa.Array, voters: int) -> np.ndarray:
@@ -129,7 +136,7 @@ def _unpacked(bits: pa.Array, voters: int) -> np.ndarray:
 
 
 def _fit_classifier(examples: DataFrame, vocabulary: list[str]) -> tuple[float, dict[str, float]]:
-    """Examples with the same terms are summed in Spark, and the regression is solved on those sums."""
+    """The weights of examples with the same terms are summed in Spark, and the regression is solved on those sums."""
     numbers = {term: number for number, term in enumerate(vocabulary)}
 
     @F.arrow_udf("array<int>")
@@ -137,8 +144,8 @@ def _fit_classifier(examples: DataFrame, vocabulary: list[str]) -> tuple[float,
         present = (terms_of(text.as_py()).intersection(numbers) for text in texts)
         return pa.array([sorted(map(numbers.get, terms)) for terms in present], pa.list_(pa.int32()))
 
-    toxic = F.sum(F.col("toxic").cast("decimal(12, 9)")).cast("double")
-    groups = sorted(examples.groupBy(features("text")).agg(F.count("*"), toxic).collect())
+    sums = F.expr("double(sum(weight))"), F.expr("double(sum(CAST(weight * toxic AS decimal(12, 9))))")
+    groups = sorted(examples.groupBy(features("text")).agg(*sums).collect())
     holders = [[] for _ in vocabulary]
     for group, (present, _, _) in enumerate(groups):
         for number in present:

@@ -76,7 +76,7 @@ def votes_of(text: Column, voters: Sequence[Voter]) -> Column:
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
-    """The terms that mark toxic `examples` (`example`, `text`, and `toxic` from 0 to 1), at most `MAX_MINED_TERMS`.
+    """The terms that mark toxic `examples` (`example`, `text`, `weight`, `toxic` from 0 to 1), up to a limit.
 
     Each toxic example names only its few best-supported terms of each kind. Otherwise every rare word of a
     much-quoted toxic text would seem toxic too, and so would words that occur in toxic texts by chance.
@@ -87,9 +87,9 @@ def telling_terms(examples: DataFrame) -> list[str]:
         return pa.concat_arrays([pa.array([list(terms_of(text.as_py()))], pa.list_(pa.string())) for text in texts])
 
     def occurrences(rows: DataFrame) -> DataFrame:
-        return rows.select("example", "toxic", F.explode_outer(listed("text")).alias("term"))
+        return rows.select("example", "toxic", "weight", F.explode_outer(listed("text")).alias("term"))
 
-    figures = F.expr("count_if(toxic > 0.5) AS support"), F.expr("count(*) AS n")
+    figures = F.expr("double(sum(if(toxic > 0.5, weight, 0))) AS support"), F.expr("double(sum(weight)) AS n")
     counts = occurrences(examples).groupBy("term").agg(*figures)
     strong = counts.where(f"support >= {MIN_SUPPORT} AND support >= {MIN_PRECISION} * n")
     offered = occurrences(examples.where("toxic > 0.5")).join(strong, "term")
