@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.hashing import odd_numbers, scrambled
-from tillwise.llm.ragged import lists, offsets_of, run_offsets, totals_by_key
+from tillwise.llm.ragged import lists, offsets_of, run_offsets, sort_with_order, totals_by_key
 from tillwise.llm.workspace import Workspace
 from tillwise.session import spread, stage
 
@@ -176,8 +176,10 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_distinct_key(levels_of_sorted: LevelsOf, keys: np.ndarray) -> np.ndarray:
-    distinct, places = np.unique(keys, return_inverse=True)
-    return levels_of_sorted(distinct)[places].reshape(keys.shape)
+    ordered, order = sort_with_order(keys.ravel())
+    offsets, levels = run_offsets(ordered), np.empty(keys.size, np.uint8)
+    levels[order] = np.repeat(levels_of_sorted(ordered[offsets[:-1]]), np.diff(offsets))
+    return levels.reshape(keys.shape)
 
 
 def _probe(slices: Mapping[int, np.ndarray], n_slices: int, sorted_keys: np.ndarray) -> np.ndarray:
@@ -201,12 +203,12 @@ def _count_share(
 
 def _build_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A common key arrives once from every batch of texts, so counts are merged whenever they pile up."""
-    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    pile = []
     for batch in batches:
-        keys, counts = np.append(keys, batch["keys"].flatten()), np.append(counts, batch["counts"].flatten())
-        if len(keys) > 2 * KEYS_PER_SLICE:
-            keys, counts = totals_by_key(keys, counts)
-    keys, counts = totals_by_key(keys, counts)
+        pile.append((batch["keys"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()))
+        if sum(len(keys) for keys, _ in pile) > 2 * KEYS_PER_SLICE:
+            pile = [totals_by_key(*map(np.concatenate, zip(*pile)))]
+    keys, counts = totals_by_key(*map(np.concatenate, zip(*pile)))
     words = fill_slice(keys.view(np.uint64), quantised(counts))
     yield pa.record_batch({"slice": [key[0].as_py()], "size_bytes": [words.nbytes], "words": [words.tobytes()]})
 

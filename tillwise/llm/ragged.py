@@ -25,9 +25,21 @@ def lists(offsets: np.ndarray, items: np.ndarray | pa.Array, missing: pa.Array |
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items, mask=missing)
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys in order, and where each came from.
+
+    Sorting is several times faster than `argsort`. So each key's place rides in its lowest bits through a sort, and a
+    stable sort then has only the few ties in the other bits to put right.
+    """
+    bits = len(keys).bit_length()
+    order = (np.sort(keys >> bits << bits | np.arange(len(keys), dtype=keys.dtype)) & (2**bits - 1)).view(np.int64)
+    keys = keys[order]
+    mended = np.argsort(keys, kind="stable")
+    return keys[mended], order[mended]
+
+
 def totals_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's amounts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = run_offsets(keys)[:-1]
-    return keys[firsts], np.add.reduceat(amounts[order], firsts, dtype=np.int64)
+    keys, order = sort_with_order(keys)
+    offsets = run_offsets(keys)
+    return keys[offsets[:-1]], np.diff(offsets_of(amounts[order])[offsets])
