@@ -125,7 +125,8 @@ def snapshot_of(spark: SparkSession, root: str) -> Snapshot | None:
 def split(spark: SparkSession, path: str) -> tuple[str | None, str]:
     """A path's folder, in the form that `snapshot_of` takes, and its name. The top of a file system has no folder."""
     file_system, location = locate(spark, path)
-    parent = file_system.makeQualified(location).getParent()
+    location = file_system.makeQualified(location)
+    parent = location.getParent()
     return parent and parent.toString().rstrip("/"), location.getName()
 
 
