@@ -25,8 +25,9 @@ LEAST_HOT_ROWS = 2000
 # The share of rows that is looked at to find hot keys. The join itself always has all rows.
 PROBED_SHARE = 0.01
 
-# Up to this many keys are broadcast, as eight bytes each, to narrow the other side of a join.
+# Up to this many keys, or words of a Bloom filter, are broadcast as eight bytes each to narrow a join's other side.
 MAX_BROADCAST_KEYS = 2_000_000
+MOST_BITS_PER_KEY = 4
 
 ROW_ID = "_row_id"
 
@@ -64,12 +65,18 @@ def with_row_id(df: DataFrame) -> DataFrame:
 def narrowed_to(large: DataFrame, small: DataFrame, key: str, small_rows: int) -> DataFrame:
     """`large` without most rows that have no partner in `small`, dropped before any shuffle.
 
-    If `small` has too many rows for its keys to be broadcast, `large` is returned as it is.
+    If `small` has too many rows for its keys to be broadcast, a Bloom filter of fixed size is broadcast in their
+    place. The fuller that gets, the more rows without a partner pass. A row with a partner always does.
     """
-    if small_rows > MAX_BROADCAST_KEYS:
-        return large
-    wanted = F.broadcast(small.select(F.xxhash64(key).alias("_wanted")))
-    return large.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    hashed = F.xxhash64(key)
+    if small_rows <= MAX_BROADCAST_KEYS:
+        return large.join(F.broadcast(small.select(hashed.alias("_wanted"))), hashed == F.col("_wanted"), "left_semi")
+    # A key sets all its bits in one word of 64, so that a single lookup tests them.
+    n_bits = min(max(round(64 * MAX_BROADCAST_KEYS / small_rows * math.log(2)), 1), MOST_BITS_PER_KEY)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`))" for seed in range(n_bits)))
+    word = F.pmod(hashed, MAX_BROADCAST_KEYS)
+    words = F.broadcast(small.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return large.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
 
 
 def _as_given(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import skew
@@ -41,7 +41,8 @@ class IndexedLog(PartLog):
         if not parts:
             return skew.with_row_id(self.read([]))
         indexes = concurrently(self.spark, *(partial(self._index, part) for part in parts))
-        hits = self._hits(indexes, wanted.select(F.xxhash64(F.lit(key), wanted[0]).alias("fingerprint")))
+        fingerprints = wanted.select(F.xxhash64(F.lit(key), wanted[0]).alias("fingerprint"))
+        hits = search_indexes(self.spark, indexes, fingerprints)
         files = dict(hits.groupBy("file").count().collect())
         rows = skew.with_row_id(self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{file}" for file in files)))
         keyed = rows.withColumn("fingerprint", F.expr(self._fingerprint(key)))
@@ -50,51 +51,62 @@ class IndexedLog(PartLog):
     def _fingerprint(self, key: str) -> str:
         return f"xxhash64('{key}', {self.keys[key]})"
 
-    def _index(self, part: str) -> tuple[str, int]:
-        """The folder of a part's index and its number of buckets. It lies inside the part and is retired with it."""
+    def _index(self, part: str) -> str:
+        """The folder of a part's index. It lies inside the part and is retired with it."""
         file_system, markers = locate(self.spark, f"{self._folder(part)}/_index/*/_SUCCESS")
         if complete := file_system.globStatus(markers):
-            folder = complete[0].getPath().getParent()
-            return folder.toString(), int(folder.getName().partition("-")[0])
+            return complete[0].getPath().getParent().toString()
         rows = self.read([part])
-        buckets = _buckets_for(rows.count())
-        path = f"{self._folder(part)}/_index/{buckets}-{uuid.uuid4().hex}"
         fingerprints = f"explode(array({', '.join(map(self._fingerprint, self.keys))})) AS fingerprint"
-        entries = rows.selectExpr(fingerprints, f"'part={part}/' || _metadata.file_name AS file").distinct()
-        with self._table_name() as table:
-            writer = entries.repartition(buckets, "fingerprint").write.bucketBy(buckets, "fingerprint")
-            writer.saveAsTable(table, format="parquet", path=path)
-        return path, buckets
-
-    def _hits(self, indexes: list[tuple[str, int]], wanted: DataFrame) -> DataFrame:
-        """The entries with a wanted fingerprint. An index that is smaller than a large batch is simply joined."""
-        n_wanted = wanted.count()
-        is_small = n_wanted <= skew.MAX_BROADCAST_KEYS
-        wanted = F.broadcast(wanted) if is_small else stage(wanted.distinct())
-        in_place = {path: buckets for path, buckets in indexes if not is_small and buckets >= _buckets_for(n_wanted)}
-        others = self.spark.read.schema(_ENTRY).parquet(*(path for path, _ in indexes if path not in in_place))
-        found = [others.join(wanted, "fingerprint", "left_semi")]
-        with ExitStack() as names:
-            for path, buckets in in_place.items():
-                entries = self._bucketed(names.enter_context(self._table_name()), path, buckets)
-                dealt = wanted.repartition(buckets, "fingerprint").hint("shuffle_hash")
-                found.append(entries.join(dealt, "fingerprint", "left_semi"))
-            return stage(reduce(DataFrame.union, found))
-
-    def _bucketed(self, table: str, path: str, buckets: int) -> DataFrame:
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        layout = f"USING parquet CLUSTERED BY (fingerprint) INTO {buckets} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {table} ({_ENTRY}) {layout} LOCATION '{location}'")
-        return self.spark.table(table)
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalogue. The tables are external, so dropping one leaves its files."""
-        table = f"key_index_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        entries = rows.selectExpr(fingerprints, f"'part={part}/' || _metadata.file_name AS file")
+        return write_index(entries, f"{self._folder(part)}/_index", rows.count())
+
+
+def write_index(entries: DataFrame, folder: str, n_keys: int) -> str:
+    """Store the distinct `fingerprint` and `file` in a new sub-folder, named for its number of buckets; return it."""
+    buckets = _buckets_for(n_keys)
+    path = f"{folder}/{buckets}-{uuid.uuid4().hex}"
+    with _table_name(entries.sparkSession) as table:
+        writer = entries.distinct().repartition(buckets, "fingerprint").write.bucketBy(buckets, "fingerprint")
+        writer.saveAsTable(table, format="parquet", path=path)
+    return path
+
+
+def search_indexes(spark: SparkSession, indexes: list[str], wanted: DataFrame) -> DataFrame:
+    """The entries with a wanted `fingerprint`. An index that is smaller than a large batch is simply joined."""
+    n_wanted = wanted.count()
+    is_small = n_wanted <= skew.MAX_BROADCAST_KEYS
+    wanted = F.broadcast(wanted) if is_small else stage(wanted.distinct())
+    in_place = [path for path in indexes if not is_small and _buckets_in(path) >= _buckets_for(n_wanted)]
+    others = spark.read.schema(_ENTRY).parquet(*(path for path in indexes if path not in in_place))
+    found = [others.join(wanted, "fingerprint", "left_semi")]
+    with ExitStack() as names:
+        for path in in_place:
+            entries = _bucketed(spark, names.enter_context(_table_name(spark)), path)
+            dealt = wanted.repartition(_buckets_in(path), "fingerprint").hint("shuffle_hash")
+            found.append(entries.join(dealt, "fingerprint", "left_semi"))
+        return stage(reduce(DataFrame.union, found))
+
+
+def _bucketed(spark: SparkSession, table: str, path: str) -> DataFrame:
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"USING parquet CLUSTERED BY (fingerprint) INTO {_buckets_in(path)} BUCKETS"
+    spark.sql(f"CREATE TABLE {table} ({_ENTRY}) {layout} LOCATION '{location}'")
+    return spark.table(table)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalogue. The tables are external, so dropping one leaves its files."""
+    table = f"key_index_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _buckets_in(index: str) -> int:
+    return int(index.rpartition("/")[2].partition("-")[0])
 
 
 def _buckets_for(n_keys: int) -> int:

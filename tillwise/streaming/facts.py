@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.text import trimmed
 from tillwise.operators import dated
 from tillwise.operators.facts import eligible_payments, eligible_redemptions
-from tillwise.operators.skew import narrowed_to, skew_join
+from tillwise.operators.skew import skew_join
 from tillwise.plans.deliveries import DeliveryLog, delivered_rows
 from tillwise.sources.indexed_log import IndexedLog
+from tillwise.sources.indexed_table import IndexedTable
 from tillwise.sources.schemas import CAMPAIGN_FACT
 from tillwise.sources.storage import PartLog, UpsertTable
 from tillwise.streaming.base import MaintainedTable
@@ -37,11 +39,14 @@ class LiveFacts(MaintainedTable):
 
 
 class LiveMonthlySpend(MaintainedTable):
-    """Follows stacked redemptions against stored transactions. A log of receipts keeps their count exact."""
+    """Follows stacked redemptions against stored transactions. A log of receipts keeps their count exact.
+
+    The transactions' files are indexed by receipt once, and a batch reads only those that hold one of its receipts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, transactions: DataFrame):
         super().__init__(spark, folder)
-        self._payments = eligible_payments(transactions)
+        self._transactions = IndexedTable(transactions, trimmed("receipt_no"), f"{folder}/transaction_index")
         source_month = "campaign_source string, month_start date"
         totals = f"{source_month}, n_facts bigint, total_amount double"
         self._arrivals = PartLog(spark, f"{folder}/arrivals", f"{source_month}, receipt_no string")
@@ -57,7 +62,7 @@ class LiveMonthlySpend(MaintainedTable):
         self._receipts.compact(batch_id)
         self._arrivals.compact(batch_id)
         batch = self._arrivals.append(batch_id, batch.select(*key))
-        payments = narrowed_to(self._payments, batch, "receipt_no", batch.count())
+        payments = eligible_payments(self._transactions.matching(batch.select("receipt_no")))
         facts = skew_join(batch, payments, "receipt_no").groupBy(*key)
         receipts = self._receipts.append(
             batch_id, facts.agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount"))
