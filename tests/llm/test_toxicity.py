@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus, prose
-from tillwise.llm import queries
+from tillwise.llm import label_model, queries, toxicity
 from tillwise.llm.label_model import fit_label_model
 from tillwise.llm.toxicity import fit_toxicity
-from tillwise.llm.voters import terms_of
+from tillwise.llm.voters import MiningLimits, telling_terms, terms_of
 
 
 def is_held_out(doc_id):
@@ -79,3 +79,30 @@ def test_the_label_model_recovers_accuracies_and_discounts_an_echo():
     assert model.accuracies == pytest.approx([truth[fired == 1].mean() for fired in votes.T], abs=0.05)
     assert model.correlations[4, 5] > 0.9 and abs(model.correlations[0, 1]) < 0.1
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]]))[0] < 0.05
+
+
+def test_a_label_model_that_has_not_settled_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(label_model, "MAX_ROUNDS", 1)
+    fit_label_model(np.array([[0, 0], [0, 1], [1, 1]]), np.array([90, 6, 4]), np.full(3, np.nan))
+    assert "still moved after 1 rounds" in caplog.text
+
+
+def test_the_limits_on_mined_terms_are_reported_and_can_be_lifted(spark, caplog):
+    words = [f"z{letter}" for letter in "abcdef"]
+    examples = spark.range(5).selectExpr("id AS example", f"'{' '.join(words)}' AS text", "1 AS weight", "1d AS toxic")
+    assert telling_terms(examples, MiningLimits(None, None)) == words and "telling terms" not in caplog.text
+    assert telling_terms(examples, MiningLimits(max_terms=3)) == words[:3] and "3 of 4 telling terms" in caplog.text
+
+
+def test_the_classifier_meets_the_conditions_of_its_penalised_optimum(monkeypatch):
+    monkeypatch.setattr(toxicity, "CONVERGED_WITHIN", 1e-9)
+    generator = np.random.default_rng(3)
+    features, counts = generator.random((200, 6)) < 0.3, generator.integers(1, 4, 200).astype(float)
+    positives = counts / (1 + np.exp(1 - features @ [3, -2, 1, 0, 0, 0]))
+    intercept, *weights = toxicity.fit_logistic([np.flatnonzero(column) for column in features.T], counts, positives)
+
+    weights = np.array(weights)
+    errors = counts / (1 + np.exp(-intercept - features @ weights)) - positives
+    slopes, used = errors @ features + toxicity.RIDGE * weights, weights != 0
+    assert used[:3].all() and slopes[used] == pytest.approx(-toxicity.LASSO * np.sign(weights[used]), abs=1e-6)
+    assert (np.abs(slopes[~used]) <= toxicity.LASSO).all()

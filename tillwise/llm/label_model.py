@@ -6,10 +6,13 @@ as independent witnesses. Only a clear, positive correlation earns a link; with
 explained without the label. Expectation-maximisation fits the forest and the chances to the counts of vote patterns.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 MAX_ROUNDS = 500
 CONVERGED_WITHIN = 1e-7
 # Before seeing data, a voter is believed to fire on so many negatives and positives, with the weight of one document.
@@ -51,6 +54,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
         belief, before = np.where(known, labels, model.posterior(votes)), belief
         if np.abs(belief - before).max(initial=0) < CONVERGED_WITHIN:
             break
+    else:
+        log.warning("the label model's posteriors still moved after %d rounds", MAX_ROUNDS)
     return model
 
 

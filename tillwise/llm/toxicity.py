@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.corpus import whole_text
 from tillwise.llm.hashing import odd_numbers, shingle_hashes
 from tillwise.llm.label_model import LabelModel, fit_label_model, sigmoid
-from tillwise.llm.voters import SEED_VOTERS, Voter, mined_voters, telling_terms, terms_of, votes_of
+from tillwise.llm.voters import SEED_VOTERS, MiningLimits, Voter, mined_voters, telling_terms, terms_of, votes_of
 from tillwise.llm.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, which depends on the whole text and on nothing else.
 
-        A null or empty text gets the score of a text without any telling term.
+        A null or empty text gets the score of a text without any telling term, and repeated rows get equal scores.
+        An input column named `score` is replaced, all others are kept, and an empty table gives an empty one.
         """
         intercept, weights = self.intercept, self.weights
 
@@ -60,12 +61,14 @@ def fit_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = SEED_VOTERS,
     max_examples: int = MAX_EXAMPLES,
+    mining: MiningLimits = MiningLimits(),
 ) -> ToxicityModel:
     """Learn a classifier from the votes on `docs`, and from `labels` (`doc_id`, `toxic` 0 or 1) where given.
 
     The label model covers all documents. Lexicons and the classifier are fitted on a sample: at most `max_examples`
     labelled documents, and about as many others, chosen by hash. Equal texts with equal labels are one example.
     Near copies are all kept, but n of them with the same label together weigh only 1 + ln(n) examples.
+    `mining` limits the terms that the sample adds to the lexicons and to the classifier's vocabulary.
 
     Labels with a null id or value, or whose id has no text or several, are ignored. Where the labels of an id
     disagree, toxic wins. Without any toxic label or vote, every score is near 0.
@@ -75,7 +78,7 @@ def fit_toxicity(
     with Workspace(docs.sparkSession) as work:
         rows = _with_labels(docs, labels, max_examples, work)
         examples = work.store(_weighed(work.store(_examples(rows, docs.count(), max_examples))))
-        voters = [*voters, *mined_voters(examples.where("toxic IS NOT NULL"))]
+        voters = [*voters, *mined_voters(examples.where("toxic IS NOT NULL"), mining)]
         votes = votes_of(F.col("text"), voters)
         patterns = rows.groupBy(votes.alias("votes"), "toxic").count().toArrow()
         patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
@@ -88,7 +91,7 @@ def fit_toxicity(
             return pa.array(label_model.posterior(_unpacked(bits, len(voters))))
 
         examples = work.store(examples.withColumn("toxic", F.coalesce("toxic", posterior(votes))))
-        vocabulary = sorted(set(telling_terms(examples)).union(*(voter.terms for voter in voters)))
+        vocabulary = sorted(set(telling_terms(examples, mining)).union(*(voter.terms for voter in voters)))
         intercept, weights = _fit_classifier(examples, vocabulary)
     return ToxicityModel(intercept, weights, voters, label_model)
 

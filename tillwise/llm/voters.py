@@ -1,5 +1,6 @@
 """Lexicon and pattern voters for toxic text, and mining more lexicons from examples."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # A term is a lower-cased word, or its first letters followed by one star for the shortest stem and two for the next.
 STEM_LENGTHS = (4, 5)
 # A mined term occurs in at least this many toxic examples, which make at least this share of the examples with it.
@@ -33,6 +36,14 @@ class Voter:
     pattern: str | None = None
 
 
+@dataclass(frozen=True)
+class MiningLimits:
+    """How many terms of a kind one example may name, and how many are mined in all. `None` lifts a limit."""
+
+    terms_per_example: int | None = TERMS_PER_EXAMPLE
+    max_terms: int | None = MAX_MINED_TERMS
+
+
 def lexicon(name: str, words: str) -> Voter:
     return Voter(name, frozenset(words.split()))
 
@@ -75,11 +86,12 @@ def votes_of(text: Column, voters: Sequence[Voter]) -> Column:
     return vote(text)
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """The terms that mark toxic `examples` (`example`, `text`, `weight`, `toxic` from 0 to 1), up to a limit.
+def telling_terms(examples: DataFrame, limits: MiningLimits) -> list[str]:
+    """The terms that mark toxic `examples` (`example`, `text`, `weight`, `toxic` from 0 to 1), the most named first.
 
     Each toxic example names only its few best-supported terms of each kind. Otherwise every rare word of a
     much-quoted toxic text would seem toxic too, and so would words that occur in toxic texts by chance.
+    A warning says how many terms `limits.max_terms` leaves out.
     """
 
     @F.arrow_udf("array<string>")
@@ -97,14 +109,20 @@ def telling_terms(examples: DataFrame) -> list[str]:
     of_a_kind = Window.partitionBy("example", F.regexp_count("term", F.lit(r"\*")))
     by_merit = of_a_kind.orderBy(F.desc("merit"), "term")
     placed = offered.withColumns({"place": F.row_number().over(by_merit), "best": F.first("merit").over(by_merit)})
-    named = placed.where(f"place <= {TERMS_PER_EXAMPLE} AND merit >= {MIN_RELATIVE_MERIT} * best")
-    ranked = named.groupBy("term").count().orderBy(F.desc("count"), "term").limit(MAX_MINED_TERMS)
-    return [row["term"] for row in ranked.collect()]
+    named = placed.where(f"merit >= {MIN_RELATIVE_MERIT} * best")
+    if limits.terms_per_example is not None:
+        named = named.where(F.col("place") <= limits.terms_per_example)
+    ranked = named.groupBy("term").count().orderBy(F.desc("count"), "term")
+    found = ranked.collect() if limits.max_terms is None else ranked.take(limits.max_terms + 1)
+    terms = [row["term"] for row in found[: limits.max_terms]]
+    if len(terms) < len(found):
+        log.warning("only %d of %d telling terms are used; raise max_terms for more", len(terms), ranked.count())
+    return terms
 
 
-def mined_voters(examples: DataFrame) -> list[Voter]:
+def mined_voters(examples: DataFrame, limits: MiningLimits) -> list[Voter]:
     """A lexicon voter for each kind of term, and two that want several words, as one alone may be innocent."""
-    terms = telling_terms(examples)
+    terms = telling_terms(examples, limits)
     words, short_stems, long_stems = (frozenset(t for t in terms if t.count("*") == stars) for stars in range(3))
     return [
         Voter("mined_word", words),
