@@ -8,7 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import VOCABULARY, assert_other_columns_intact, assert_same, corpus, edited
 from tests.support import settings
-from tillwise.llm import line_dedup, line_sketches, queries
+from tillwise.llm import line_dedup, line_sketches, queries, token_grid
 from tillwise.llm.line_dedup import remove_similar_lines
 
 
@@ -78,3 +78,22 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     docs = [(number // 2, " ".join([*VOCABULARY[:40], f"own{number}"])) for number in range(2000)]
     assert [row.doc_id for row in remove_similar_lines(corpus(spark, docs)).where("text != ''").collect()] == [0]
     assert sum(verified) < 2 * len(docs)
+
+
+@pytest.mark.parametrize("n_lines", [600, 2400])
+def test_the_meetings_of_templated_lines_are_spread_over_many_keys(spark, monkeypatch, n_lines):
+    meetings = []
+
+    def counting(probes, index, bar, join=line_dedup._prefix_pairs):
+        meetings.extend(count for _, count in probes.join(index, "token").groupBy("token").count().collect())
+        return join(probes, index, bar)
+
+    monkeypatch.setattr(line_dedup, "_prefix_pairs", counting)
+    monkeypatch.setattr(token_grid, "LINES_PER_BAND", 50)
+    # Made-up log lines: six fixed words, and six fields of six values each.
+    chance = random.Random(8)
+    fields = (" ".join(f"f{field}={chance.randrange(6)}" for field in range(6)) for _ in range(n_lines))
+    docs = [(number, f"a request was served with status {values}") for number, values in enumerate(fields)]
+    found = remove_similar_lines(corpus(spark, docs), passes=1).select("doc_id", "text").collect()
+    assert_same(found, expected_rows(docs, 0.8))
+    assert max(meetings) < 2 * 50**2 < (n_lines / 6) ** 2 < sum(meetings)

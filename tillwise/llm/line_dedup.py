@@ -3,7 +3,8 @@
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008). With the words of every line ordered from rare to common, two
 similar lines must share a word among their first few, their *prefixes*. Lines meet only on those words, and a pair is
 verified only if its lengths, the word's positions and a bitmap of the words (Sandes, Teodoro and Melo, 2017) leave
-room for the overlap it needs. None of these filters can lose a match.
+room for the overlap it needs. None of these filters can lose a match. A word that very many prefixes hold is spread
+over many tasks by a `TokenGrid`.
 """
 
 from fractions import Fraction
@@ -12,8 +13,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm import token_grid
 from tillwise.llm.corpus import IDENTITY, has_word, identity, split_at_spaces, whole_row, whole_text
-from tillwise.llm.line_sketches import HASH_BITS, prefix_length, sketch_natively, sketch_with_numpy, witnesses
+from tillwise.llm.line_sketches import (
+    HASH_BITS,
+    first_token_of,
+    prefix_length,
+    sketch_natively,
+    sketch_with_numpy,
+    witnesses,
+)
+from tillwise.llm.token_grid import TokenGrid
 from tillwise.llm.workspace import Workspace
 from tillwise.session import stage
 
@@ -32,8 +42,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
     Returns every row, with the remaining lines in `text`, and with `n_lines` and `n_removed_lines`. Lines end at line
     feeds and are ordered by `doc_id`, then by position. Earlier lines count whether or not they stay themselves.
 
-    A line without words always stays, and a null text stays null. Different texts under one id are ordered by their
-    hash. Rows equal in id and text are one document, and all get its result.
+    A line without words always stays, and a null text stays null. A null id has the place of the largest possible id.
+    Different texts under one id are ordered by their hash. Rows equal in id and text are one document, and all get
+    its result. Lines of any length are compared whole. Input columns with the names of the two counts are replaced,
+    all others are kept, and an empty table gives an empty one.
 
     The join takes the vocabulary in `passes` shares, one after the other. More passes need less disk.
     Only built-in functions are used, unless `native` is false. NumPy then counts and orders the words, which is
@@ -46,7 +58,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
     with Workspace(docs.sparkSession) as work:
         lines = work.store_bucketed(_with_crowd(sketch(docs, _first_occurrences(docs), bar)), *_LINE)
         followers = work.store(_later_of_matches(_pairs_in_crowds(lines, bar, work), lines, bar))
-        shares = [work.store(_prefix_pairs(lines, followers, bar, share, passes)) for share in range(passes)]
+        flagged = lines.join(followers.withColumn("settled", F.lit(True)).hint("shuffle_hash"), _LINE, "left")
+        grid = _grid_for(flagged)
+        shares = [work.store(_prefix_pairs(*_postings(flagged, grid, bar, n, passes), bar)) for n in range(passes)]
         candidates = reduce(DataFrame.union, shares).groupBy(*shares[0].columns).count().where("count >= needed")
         later = followers.union(_later_of_matches(candidates.drop("count", "needed"), lines, bar))
         staying = lines.join(later, _LINE, "left_anti").select("place.*")
@@ -111,13 +125,18 @@ def _pairs_in_crowds(lines: DataFrame, bar: Fraction, work: Workspace) -> DataFr
     return _as_pairs(tried.where(_may_match(bar)))
 
 
-def _prefix_pairs(lines: DataFrame, followers: DataFrame, bar: Fraction, share: int, shares: int) -> DataFrame:
-    """The pairs that pass all filters, once for each word of one share of the vocabulary that they meet on.
+def _grid_for(flagged: DataFrame) -> TokenGrid:
+    """Only a word that is common in the corpus can be common in prefixes, so the others need not be counted."""
+    postings = flagged.select(F.col("settled").isNull().alias("probes"), F.explode("prefix").alias("token"))
+    return TokenGrid.fitted_to(postings.where(F.col("token") >= first_token_of(token_grid.LINES_PER_BAND)))
 
-    Of two unsettled lines the shorter one is `b`. More of its words must be shared, so a shorter prefix will do.
-    A follower is only ever `b`, and carries its `order` so that it meets only lines that may come after it.
+
+def _postings(flagged: DataFrame, grid: TokenGrid, bar: Fraction, share: int, shares: int) -> tuple[DataFrame, ...]:
+    """The probing and the indexed lines, once for each token of their prefixes in one share of the vocabulary.
+
+    Of two unsettled lines the shorter one is indexed. More of its words must be shared, so a shorter prefix will do.
+    A follower is only ever indexed, and carries its `order` so that it meets only lines that may come after it.
     """
-    flagged = lines.join(followers.withColumn("settled", F.lit(True)).hint("shuffle_hash"), _LINE, "left")
 
     def postings(rows: DataFrame, prefix: Column, order: Column) -> DataFrame:
         sketch = (*_LINE, order.alias("order"), "size", "bits", "upper_bits")
@@ -128,6 +147,11 @@ def _prefix_pairs(lines: DataFrame, followers: DataFrame, bar: Fraction, share:
     short_prefix = F.slice(prefix, 1, prefix_length(F.col("size"), 2 * bar / (1 + bar)))
     probes = postings(flagged.where(settled.isNull()), prefix, order)
     index = postings(flagged, F.when(settled, prefix).otherwise(short_prefix), F.when(settled, order))
+    return grid.probing(probes), grid.indexed(index)
+
+
+def _prefix_pairs(probes: DataFrame, index: DataFrame, bar: Fraction) -> DataFrame:
+    """The pairs of a probing line `a` and an indexed line `b` that pass all filters, once for each meeting."""
     once = F.expr("coalesce(b.order <= a.order, b.size < a.size OR b.size = a.size AND b.key < a.key)")
     meetings = witnesses(F.least("a.size", "b.size"))
     most_shared = F.expr("least(a.size - a.position, b.size - b.position)") + meetings - 1

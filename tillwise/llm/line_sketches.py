@@ -10,6 +10,7 @@ that share a token make lines look more alike. Both cost comparisons but no matc
 order of words that all lines share.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -24,6 +25,7 @@ from tillwise.llm.hashing import batch_word_hashes
 CELL_BITS = 18
 HASH_BITS = 25
 LEVEL_BITS = 6
+LEVELS_PER_DOUBLING = 1.5
 # Lines with fewer distinct words get no `upper_bits`.
 WIDE_BITMAP_FROM = 64
 # Long lines fill any bitmap. So for every so many words, a prefix has one more, and lines must meet on one more.
@@ -41,6 +43,11 @@ def prefix_length(size: Column, overlap: Fraction) -> Column:
     return (unshared + witnesses(size)).cast("int")
 
 
+def first_token_of(count: int) -> int:
+    """No word that occurs more than this often in the corpus has a smaller token."""
+    return math.floor(LEVELS_PER_DOUBLING * math.log2(count)) << HASH_BITS
+
+
 def sketch_natively(docs: DataFrame, lines: DataFrame, bar: Fraction) -> DataFrame:
     """Add the sketch of each `line`, without running Python on the executors."""
 
@@ -84,7 +91,7 @@ def sketch_with_numpy(docs: DataFrame, lines: DataFrame, bar: Fraction) -> DataF
 
 def _levels(counts: DataFrame) -> bytes:
     """The level of each cell, from the cells' counts."""
-    level = F.least(F.floor(1.5 * F.log2("count")), F.lit(2**LEVEL_BITS - 1))
+    level = F.least(F.floor(LEVELS_PER_DOUBLING * F.log2("count")), F.lit(2**LEVEL_BITS - 1))
     runs = counts.groupBy(F.col("cell") % 1024).agg(F.collect_list(F.col("cell") * 256 + level).alias("entries"))
     levels = bytearray(2**CELL_BITS)
     for run in runs.collect():
