@@ -6,8 +6,9 @@ from dataclasses import replace
 
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus, folder_with
-from tillwise.llm import queries
+from tillwise.llm import queries, secret_scan
 from tillwise.llm.secret_scan import BASE_RULES, RULES, SecretLedger
+from tillwise.sources.storage import PartLog
 
 FRAGMENTS = "token|PassWord|api_key|ſecret|=|:| |'|\n|🌸|AKIA|ABCDEFG|0123abcd|x".split("|")
 
@@ -64,3 +65,34 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     for current, kinds in ((stricter, ("assign", "hex")), (ledger, ("assign",))):
         found = [(row.path, row.commit, *(f.kind for f in row.findings)) for row in current.scan(versions()).collect()]
         assert_same(found, [("a.cfg", 1, *kinds), ("b.cfg", 1, *kinds), ("a.cfg", 2)])
+
+
+def test_spans_cover_whole_keys_and_passwords_of_any_length(spark, tmp_path):
+    begin, end = (f"-----{edge} MADE UP PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    secrets = [
+        ("private_key", "\n".join([begin, "Proc-Type: 4,MADE-UP", "", *["MadeUp+/" * 8] * 20_000, "zz==", end])),
+        ("private_key", "\\n".join([begin, "MadeUp+/" * 8, "MadeUp+/" * 8])),
+        ("url_password", f"://{'someone' * 20}:{'madeup' * 500}@"),
+    ]
+    docs = [(number, f"茶 {secret} and more") for number, (_, secret) in enumerate(secrets)]
+    rows = SecretLedger(spark, str(tmp_path)).scan(corpus(spark, docs)).orderBy("doc_id").collect()
+    assert [(kind, docs[row.doc_id][1][start:end]) for row in rows for kind, start, end in row.findings] == secrets
+
+
+def test_a_rescan_shuffles_only_new_texts_and_old_parts_are_merged(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def counting(texts, combine=secret_scan._one_text_per_blob):
+        shuffled.append(texts.count())
+        return combine(texts)
+
+    def versions(n_texts):
+        return spark.range(n_texts, numPartitions=2).selectExpr("id", "id || ' token = madeupmadeupmadeup' AS text")
+
+    monkeypatch.setattr(secret_scan, "_one_text_per_blob", counting)
+    monkeypatch.setattr(PartLog, "MERGED_AT_ONCE", 2)
+    ledger = SecretLedger(spark, str(tmp_path), BASE_RULES[:1])
+    for n_texts in (50, 50, 53, 54, 55, 56):
+        ledger.record(versions(n_texts))
+    assert [len(row.findings) for row in ledger.scan(versions(56)).collect()] == [1] * 56
+    assert shuffled == [50, 3, 1, 1, 1] and len(list(tmp_path.glob("part=*"))) == 2

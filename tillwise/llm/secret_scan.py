@@ -4,17 +4,22 @@ A text is known by its SHA-256, its *blob*, and a rule by a hash of its definiti
 which rule versions have scanned which blobs, and what they found. A scan runs only the pairs that the ledger lacks,
 so an unchanged file is never scanned again, and a new or edited rule is the only one to revisit old blobs. The ledger
 holds positions, never the secrets themselves.
+
+Hashes are compared with the ledger before any text is shuffled, so the cost of a rescan follows what has changed.
 """
 
 import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import let, whole_row, whole_text
+from tillwise.llm.workspace import Workspace
+from tillwise.operators.skew import narrowed_to
 from tillwise.session import stage
 from tillwise.sources.storage import PartLog
 
@@ -49,18 +54,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# An armoured key runs to its closing line. Of one that was cut short, the lines of Base64 that follow are taken.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BODY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}|(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{{16,}}+)*+"
 # Widely used formats of keys and tokens, and passwords inside addresses.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_BODY})"),
     Rule("service_token", r"(?:gh[pousr]_|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{4,128}@"),
+    Rule("url_password", r"://[^\s:/@]++:[^\s:/@]{4,}+@"),
 )
 
 
 class SecretLedger:
-    """The ledger in a folder. Each scan adds one part, which counts only once it is complete."""
+    """The ledger in a folder. A scan that meets something new adds one part, which counts only once it is complete."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = RULES):
         if not rules:
@@ -71,25 +79,59 @@ class SecretLedger:
     def scan(self, versions: DataFrame) -> DataFrame:
         """Bring the ledger up to date, and return every row without `text`, with its `blob` and its `findings`.
 
-        The rows may have any other columns, such as a path and a commit. A finding is the `kind`, `start` and `end` of
-        a whole match, in code points with the end excluded. Findings are ordered by start, then as the rules are.
-        A null text is the empty blob. Repeated rows and equal texts are scanned once and all get the findings.
+        A finding is the `kind`, `start` and `end` of a whole match, in code points with the end excluded. Findings are
+        ordered by start, then as the rules are. A null text is the empty blob, and texts of any length are scanned
+        whole. Repeated rows and equal texts are scanned once and all get the findings. Other columns, such as a path
+        and a commit, are kept, unless they are named `blob` or `findings`. An empty table gives an empty one.
         """
-        self.record(versions)
+        with Workspace(versions.sparkSession) as work:
+            blobs = work.store(self._blobs(versions))
+            self._record(versions, blobs)
+            # Against a stored table, Spark can split the rows of a much-copied blob over several tasks.
+            findings = stage(self._findings(blobs))
         rows = versions.select(whole_row(), _blob())
         rows = rows.withColumn("row", F.col("row").withField("blob", F.col("blob")).dropFields("text"))
-        # Against a stored table, Spark can split the rows of a much-copied blob over several tasks.
-        found = rows.join(stage(self._findings()), "blob", "left")
         row = F.col("row").withField("findings", F.coalesce("findings", F.array()))
-        return found.select(row.alias("row")).select("row.*")
+        return rows.join(findings, "blob", "left").select(row.alias("row")).select("row.*")
 
     def record(self, versions: DataFrame) -> DataFrame:
-        """Scan the pairs of blob and rule version that the ledger lacks, and return the entries that this adds."""
-        blobs = versions.groupBy(_blob()).agg(F.any_value(whole_text()).alias("text"))
+        """Scan the pairs of blob and rule version that the ledger lacks, and return the entries that this adds.
+
+        Read them before the next scan, which may merge their part into a larger one.
+        """
+        with Workspace(versions.sparkSession) as work:
+            return self._record(versions, work.store(self._blobs(versions)))
+
+    def _blobs(self, versions: DataFrame) -> DataFrame:
+        """Each distinct blob, with the `rule_versions` that are yet to scan it."""
         seen = self._log.read().groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
         unseen = F.array_except(F.lit([rule.version for rule in self._rules]), F.coalesce("seen", F.array()))
-        pending = blobs.join(seen, "blob", "left").select("blob", "text", unseen.alias("rule_versions"))
-        return self._log.append(uuid.uuid4().hex, self._entries(pending.where("size(rule_versions) > 0")))
+        blobs = versions.select(_blob()).distinct()
+        return blobs.join(seen, "blob", "left").select("blob", unseen.alias("rule_versions"))
+
+    def _record(self, versions: DataFrame, blobs: DataFrame) -> DataFrame:
+        is_due = F.size("rule_versions") > 0
+        n_blobs, n_due = blobs.agg(F.count("*"), F.count_if(is_due)).first()
+        if not n_due:
+            return self._log.read([])
+        self._merge_parts()
+        due, texts = blobs.where(is_due), versions.select(_blob(), whole_text().alias("text"))
+        if n_due < n_blobs:
+            texts = narrowed_to(texts, due, "blob", n_due)
+        pending = _one_text_per_blob(texts).join(due.hint("merge"), "blob")
+        return self._log.append(f"0-{uuid.uuid4().hex}", self._entries(pending))
+
+    def _merge_parts(self) -> None:
+        """Merge eight parts of a tier into one of the next, so that they grow with the logarithm of the scans.
+
+        A stop before the members are retired leaves their entries twice, which changes no result.
+        """
+        for tier in count():
+            members = [part for part in self._log.parts() if int(part.rpartition("-")[0] or 0) == tier]
+            if len(members) < self._log.MERGED_AT_ONCE:
+                return
+            self._log.append(f"{tier + 1}-{uuid.uuid4().hex}", self._log.read(members))
+            self._log.retire(members)
 
     def _entries(self, pending: DataFrame) -> DataFrame:
         """A match ends where the lengths of its rule's matches so far, and of the gaps before them, add up to."""
@@ -100,10 +142,11 @@ class SecretLedger:
         entries = steps.withColumn("end", end).groupBy("blob", "rule_versions")
         return entries.agg(F.collect_list(finding).alias("findings"))
 
-    def _findings(self) -> DataFrame:
-        """What the current rules have found, by blob. Scans that ran side by side may have recorded it twice."""
+    def _findings(self, blobs: DataFrame) -> DataFrame:
+        """What the current rules have found in these blobs. Scans that ran side by side may have recorded it twice."""
         number = F.array_position(F.lit([rule.version for rule in self._rules]), F.col("rule")).cast("int")
-        spans = self._log.read().select("blob", F.inline("findings")).withColumn("number", number).where("number > 0")
+        entries = self._log.read().where("size(findings) > 0").join(blobs.hint("merge"), "blob", "left_semi")
+        spans = entries.select("blob", F.inline("findings")).withColumn("number", number).where("number > 0")
         kinds = F.lit([rule.kind for rule in self._rules])
 
         def named(span: Column) -> Column:
@@ -118,6 +161,11 @@ def _blob() -> Column:
     return F.sha2(whole_text(), 256).alias("blob")
 
 
+def _one_text_per_blob(texts: DataFrame) -> DataFrame:
+    """The one shuffle of texts. Copies combine before it."""
+    return texts.groupBy("blob").agg(F.any_value("text").alias("text"))
+
+
 def _matches(rule: Rule) -> Column:
     """The rule's matches in `text` if it is yet to scan the blob: the length of each, and of the gap before it."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
