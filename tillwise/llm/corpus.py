@@ -55,7 +55,8 @@ def order() -> Column:
 
 
 def identity() -> list[Column]:
-    return [order(), F.xxhash64(whole_text()).alias("variant")]
+    """A null id shares its place with the largest possible id, so the variant tells these two apart as well."""
+    return [order(), F.xxhash64(whole_text(), F.when(F.col("doc_id").isNull(), True)).alias("variant")]
 
 
 def whole_row() -> Column:

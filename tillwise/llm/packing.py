@@ -54,6 +54,8 @@ def pack_documents(
 
     A null or empty text is the end id alone. Rows equal in id and text are all packed and are told apart by `copy`.
     Second copies follow all first ones, as another epoch would. Different texts under one id are ordered by hash.
+    A null id has the place of the largest possible id, and stays null. A text of any length is packed whole, in one
+    segment. Other input columns are ignored, and an empty table gives an empty one.
 
     `tokenizer_file` is a `tokenizers` file where the job is submitted. It defaults to one in `$TOKENIZER_DIR`.
     """

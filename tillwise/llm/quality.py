@@ -72,7 +72,8 @@ def with_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Col
     """Add the struct `quality`: the `measures` of the whole text, and the names of the `broken_rules`.
 
     Every row is judged by its text alone, so repeated rows get the same verdict and a null id makes no difference.
-    A null or empty text measures 0 throughout. A value exactly on a threshold passes.
+    A null or empty text measures 0 throughout. A value exactly on a threshold passes. Texts of any length are
+    measured whole. An input column named `quality` is replaced, and an empty table gives an empty one.
     """
     return docs.withColumn("quality", _verdict(rules, stop_words))
 

@@ -60,7 +60,10 @@ def moved_documents(docs: DataFrame, shards: int, new_shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
-    """Write the rows to a new folder, as Parquet under `shard=<n>`. A shard's files, by name, are in slot order."""
+    """Write the rows to a new folder, as Parquet under `shard=<n>`. A shard's files, by name, are in slot order.
+
+    Texts of any length are written whole. An input column named `shard` is replaced, and an empty table gives no shard.
+    """
     order = [F.col("shard"), *_slot_order()]
     ranged = docs.withColumn("shard", shard_of(shards)).repartitionByRange(*order)
     ranged.sortWithinPartitions(*order).write.partitionBy("shard").parquet(folder)

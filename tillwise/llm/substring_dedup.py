@@ -44,7 +44,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2)
     it along, and all other white space stays. Windows are compared by 96-bit hashes.
 
     A null text stays null. Repeats within a document stay, and so do those between rows with the same id, since
-    neither is the earlier. Repeated rows get the same result.
+    neither is the earlier. Repeated rows get the same result. A null id counts as the largest possible id. Texts of
+    any length are read whole. Input columns with the names of the three new ones are replaced, all others are kept,
+    and an empty table gives an empty one.
 
     Anchors and windows are grouped in `passes` shares, one after the other. More passes need less disk.
     """
