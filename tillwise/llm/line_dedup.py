@@ -21,6 +21,7 @@ from tillwise.llm.line_sketches import (
     prefix_length,
     sketch_natively,
     sketch_with_numpy,
+    with_word_hashes,
     witnesses,
 )
 from tillwise.llm.token_grid import TokenGrid
@@ -54,9 +55,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
     bar = Fraction(threshold).limit_denominator(10_000)
-    sketch = sketch_natively if native else sketch_with_numpy
     with Workspace(docs.sparkSession) as work:
-        lines = work.store_bucketed(_with_crowd(sketch(docs, _first_occurrences(docs), bar)), *_LINE)
+        lines = _sketched_lines(docs, bar, native, work)
         followers = work.store(_later_of_matches(_pairs_in_crowds(lines, bar, work), lines, bar))
         flagged = lines.join(followers.withColumn("settled", F.lit(True)).hint("shuffle_hash"), _LINE, "left")
         grid = _grid_for(flagged)
@@ -68,6 +68,17 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, passes: int =
     return _keep_lines(docs, kept)
 
 
+def _sketched_lines(docs: DataFrame, bar: Fraction, native: bool, work: Workspace) -> DataFrame:
+    """The distinct lines with their sketches, stored. The hashes of their words are kept only until then."""
+    lines = _first_occurrences(docs)
+    with Workspace(docs.sparkSession) as early:
+        if native:
+            sketches = sketch_natively(early.store_bucketed(with_word_hashes(lines), *_LINE), bar)
+        else:
+            sketches = sketch_with_numpy(docs, lines, bar)
+        return work.store_bucketed(_with_crowd(sketches), *_LINE)
+
+
 def _first_occurrences(docs: DataFrame) -> DataFrame:
     """Each distinct line with a word, and its first `place`. Copies combine before the shuffle."""
     numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")

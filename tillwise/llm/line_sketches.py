@@ -48,33 +48,42 @@ def first_token_of(count: int) -> int:
     return math.floor(LEVELS_PER_DOUBLING * math.log2(count)) << HASH_BITS
 
 
-def sketch_natively(docs: DataFrame, lines: DataFrame, bar: Fraction) -> DataFrame:
-    """Add the sketch of each `line`, without running Python on the executors."""
-
-    def cell(word_hash: Column) -> Column:
-        return F.shiftrightunsigned(word_hash, 32 - CELL_BITS)
-
-    occurrences = docs.select(F.explode(split_at_spaces(whole_text())).alias("word"))
-    table = _levels(occurrences.groupBy(cell(F.hash("word")).alias("cell")).count())
-    levels = F.split(F.lit(",".join(map(str, table))), ",").cast("array<int>")
-
-    def token(word_hash: Column) -> Column:
-        # An array that cannot hold null sorts faster.
-        level = F.coalesce(levels[cell(word_hash)], F.lit(0))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**HASH_BITS - 1))
+def with_word_hashes(lines: DataFrame) -> DataFrame:
+    """Add the `hashes` of each `line`'s distinct words, and all of its sketch that needs no counts.
 
+    Spark interprets functions on arrays node by node, but compiles a sort. So a sort parts the bitmap's two halves.
+    """
     distinct = F.array_except(split_at_spaces(F.col("line")), F.lit([""]))
     hashed = lines.withColumn("words", distinct).withColumns(
         {"hashes": F.transform("words", lambda word: F.hash(word)), "size": F.size("words").cast("long")}
     )
-    upper_bits = F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits))")
-    return hashed.select(
-        *lines.columns,
-        "size",
-        F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_length(F.col("size"), bar)).alias("prefix"),
-        F.expr("aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, h))").alias("bits"),
-        F.when(F.col("size") >= WIDE_BITMAP_FROM, upper_bits).alias("upper_bits"),
-    )
+    ordered = hashed.selectExpr("*", "sort_array(hashes || array(0)) AS ordered")
+    parted = ordered.selectExpr("*", "int(array_position(ordered, 0)) AS zero")
+    flips = "aggregate(slice(ordered, {}), 0L, (bits, h) -> bits ^ shiftleft(1L, h)) AS {}"
+    halves = parted.selectExpr("*", flips.format("1, zero - 1", "high"), flips.format("zero + 1, int(size)", "low"))
+    upper_bits = f"if(size >= {WIDE_BITMAP_FROM}, high, NULL) AS upper_bits"
+    return halves.selectExpr(*lines.columns, "size", "hashes", "high ^ low AS bits", upper_bits)
+
+
+def sketch_natively(hashed: DataFrame, bar: Fraction) -> DataFrame:
+    """Complete the sketches of the stored lines `with_word_hashes`, without running Python on the executors.
+
+    A word's count is that of the distinct lines that hold it, so no text has to be split a second time.
+    """
+
+    def cell(word_hash: Column) -> Column:
+        return F.shiftrightunsigned(word_hash, 32 - CELL_BITS)
+
+    occurrences = hashed.select(F.explode("hashes").alias("hash"))
+    levels = _levels(occurrences.groupBy(cell(F.col("hash")).alias("cell")).count())
+    # The hashes of a cell have the same top bits, so one exclusive or puts the level in their place.
+    top_bits = np.arange(2**CELL_BITS, dtype=np.int32) >> (HASH_BITS + CELL_BITS - 32)
+    table = (top_bits ^ np.frombuffer(levels, np.uint8)) << HASH_BITS
+    changes = F.split(F.lit(",".join(map(str, table.tolist()))), ",").cast("array<int>")
+    # An array that cannot hold null sorts faster.
+    tokens = F.transform("hashes", lambda word: F.coalesce(changes[cell(word)].bitwiseXOR(word), F.lit(0)))
+    prefix = F.slice(F.sort_array(tokens), 1, prefix_length(F.col("size"), bar))
+    return hashed.withColumn("prefix", prefix).drop("hashes")
 
 
 def sketch_with_numpy(docs: DataFrame, lines: DataFrame, bar: Fraction) -> DataFrame:
