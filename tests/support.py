@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise.functions.text import WHITE_SPACE
 from tillwise.queries import duckdb_sql
+from tillwise.session import shared_folder
 from tillwise.sources.schemas import Table
 
 ARROW_TYPES = {
@@ -68,6 +69,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def staged_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("staged-*"))
+
+
 def read_rows(folder: str, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 

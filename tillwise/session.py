@@ -5,9 +5,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,7 @@ MAX_CONCURRENT_JOBS = 8
 SPREAD_BYTES_PER_TASK = 16 * 2**20
 
 _folder_lock = threading.Lock()
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 
 
 def build_session(app_name: str = "tillwise", settings: dict[str, str] | None = None) -> SparkSession:
@@ -84,6 +86,11 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute an aggregate once, into the shared folder, so that several branches can read it."""
     shared_folder(df.sparkSession)
@@ -94,15 +101,41 @@ def stage(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet. Use it for a large table, and for one that is joined to a large table.
 
     Later passes can prune columns and push filters. And Spark sees the table's true size, so it broadcasts it
-    while that is small, and does not start to shuffle the other side. The folder goes when the application ends.
+    while that is small, and does not start to shuffle the other side. The folder goes at the end of the enclosing
+    `releasing_staged` block, or else when the application ends.
     """
     path = fresh_folder(df.sparkSession, "staged")
+    _staged_in_block.get([]).append(path)
     df.write.mode("errorifexists").parquet(path)
     file_system, created = locate(df.sparkSession, path)
     file_system.deleteOnExit(created)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block stages when it ends, also after an error. They cannot be read afterwards."""
+    paths: list[str] = []
+    token = _staged_in_block.set(paths)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for path in paths:
+            file_system, created = locate(spark, path)
+            file_system.delete(created, True)
+            file_system.cancelDeleteOnExit(created)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and then remove the tables that it staged on the way."""
+    with releasing_staged(spark):
+        result = stage(build())
+        path = _staged_in_block.get().pop()
+    _staged_in_block.get([]).append(path)
+    return result
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed: one per core, or the number that the session's owner has chosen."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)

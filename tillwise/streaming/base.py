@@ -5,12 +5,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.session import releasing_staged
+
 
 class MaintainedTable(ABC):
     """A table in `folder` that a stream keeps current, exactly once.
 
     Spark replays an unfinished batch with the same number and rows, and everything that a batch writes is
     stored under its number. There are no watermarks, because no row is ever too late to count.
+    A batch's working tables go when it ends, so a stream can run for any time without filling the shared folder.
     """
 
     output_mode = "append"
@@ -32,7 +35,7 @@ class MaintainedTable(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams at an interval such as `1 minute`, or else until what has arrived is consumed."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
@@ -40,3 +43,7 @@ class MaintainedTable(ABC):
         """Consume what has arrived since the last run, and return the table."""
         self.start(*streams).awaitTermination()
         return self.read()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with releasing_staged(self.spark):
+            self.apply_batch(batch, batch_id)
