@@ -88,3 +88,46 @@ def test_plain_outputs_move_under_a_manifest_and_can_be_rewritten_and_withdrawn(
     write_tables(spark, dict.fromkeys("abc", lambda: spark.range(1)), str(tmp_path))
     retire(spark, path)
     assert not is_complete(spark, path) and all(is_complete(spark, f"{tmp_path}/{name}") for name in "abc")
+
+
+def kill_after_renames(monkeypatch, renames: int, action) -> None:
+    allowed, move = iter(range(renames)), storage._move
+
+    def counted(*arguments):
+        if next(allowed, None) is None:
+            raise Killed
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(storage, "_move", counted)
+        action()
+
+
+@pytest.mark.parametrize(("renames", "expected"), [(0, 1), (1, 2)])
+def test_a_stop_while_a_plain_table_is_replaced(spark, tmp_path, monkeypatch, renames, expected):
+    path = f"{tmp_path}/table"
+
+    def increment():
+        write_table(read_table(spark, path).selectExpr("run + 1 AS run"), path)
+
+    write_table(spark.sql("SELECT 1 AS run"), path)
+    kill_after_renames(monkeypatch, renames, increment)
+    kill_after_renames(monkeypatch, 0, increment)
+    assert read_table(spark, path).first().run == expected
+    increment()
+    assert spark.read.parquet(path).first().run == expected + 1
+    retire(spark, path)
+    assert not is_complete(spark, path)
+
+
+def test_a_plain_report_is_whole_after_a_stop_between_its_renames_and_can_be_withdrawn(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/report"
+
+    def report(number: int):
+        publish(spark, Report({"only": lambda: spark.sql(f"SELECT {number} AS run")}), path)
+
+    report(1)
+    kill_after_renames(monkeypatch, 1, lambda: report(2))
+    assert read_table(spark, f"{path}/only").first() == read_section(spark, path, "only", "run int").first() == (2,)
+    retire(spark, path)
+    assert not is_complete(spark, f"{path}/only")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.facts import PAYMENT_COLUMNS, eligible_payments, eligible_redemptions, pair_up
 from tillwise.operators.skew import ROW_ID, with_row_id
-from tillwise.session import stage
+from tillwise.session import exists, stage
 from tillwise.sources.indexed_log import IndexedLog
 from tillwise.sources.schemas import CAMPAIGN_FACT
-from tillwise.sources.storage import exists
 
 MONTH_KEY = "coalesce(date_format(month_start, 'yyyy-MM'), 'undated')"
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import MissingInput
 from tillwise.functions.text import contains_all, file_name
+from tillwise.session import exists
 from tillwise.sources.listing import FileTree
-from tillwise.sources.storage import exists
 
 log = logging.getLogger(__name__)
 

@@ -6,6 +6,9 @@ so a run that stops at any point leaves all of the earlier outputs current, or a
 
 A run may span several folders. The manifests of the others are written first, and are valid only once the first
 folder's names the same run. That file is thus the single point at which all of them change.
+
+In other folders an output is replaced by two renames, between which its path is empty. A note written before them
+names the complete successor, and readers follow it for as long as the path stays empty.
 """
 
 import json
@@ -20,10 +23,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from tillwise.errors import CommitConflict
-from tillwise.session import locate
+from tillwise.session import exists, locate
 
 RUNS = "_runs"
 MANIFESTS = "_manifests"
+SUPERSEDED = "_superseded"
 # Where a manifest places an output that a run has withdrawn. Nothing is ever written there.
 WITHDRAWN = f"{RUNS}/withdrawn"
 
@@ -68,15 +72,10 @@ class Snapshot:
         self.changed.add(name)
 
     def write_manifest(self, decided_by: str | None = None) -> None:
-        file_system, location = locate(self.spark, self.next_manifest)
-        if file_system.exists(location):
+        if exists(self.spark, self.next_manifest):
             raise CommitConflict(f"another run has committed to {self.root} since this one began")
         manifest = {"run": self.run, "decided_by": decided_by, "outputs": self.outputs}
-        stream = file_system.create(location, False)
-        try:
-            stream.write(json.dumps(manifest, indent=2, sort_keys=True).encode())
-        finally:
-            stream.close()
+        _write_json(self.spark, self.next_manifest, manifest, overwrite=False)
         self.last_number += 1
 
     def discard(self) -> None:
@@ -131,7 +130,7 @@ def split(spark: SparkSession, path: str) -> tuple[str | None, str]:
 
 
 def current(spark: SparkSession, path: str) -> str:
-    """Where the current version of an output, or of a section of one, lies. A path that no manifest names is itself."""
+    """Where the current version of an output, or of a section of one, lies. A path that nothing redirects is itself."""
     root, inside = str(path), ""
     for _ in range(2):
         root, name = split(spark, f"{root}/")
@@ -139,10 +138,31 @@ def current(spark: SparkSession, path: str) -> str:
             break
         if (snapshot := snapshot_of(spark, root)) and name in snapshot.outputs:
             return f"{root}/{snapshot.outputs[name]}{inside}"
+        if successor := _stranded_successor(spark, root, name):
+            return f"{successor}{inside}"
         inside = f"/{name}"
     return str(path)
 
 
+def name_successor(spark: SparkSession, path: str, successor: str | None) -> None:
+    """Say which folder beside a plain output stands for it once its path is empty. A new output needs no note."""
+    root, name = split(spark, path)
+    if exists(spark, path) or (successor is None and _stranded_successor(spark, root, name)):
+        _write_json(spark, _note_path(root, name), {"successor": successor}, overwrite=True)
+
+
+def _stranded_successor(spark: SparkSession, root: str, name: str) -> str | None:
+    """The complete successor of an output that has been moved away, if it has not taken that one's place."""
+    if exists(spark, f"{root}/{name}"):
+        return None
+    successor = _read_json(spark, _note_path(root, name)).get("successor")
+    return f"{root}/{successor}" if successor and exists(spark, f"{root}/{successor}") else None
+
+
+def _note_path(root: str, name: str) -> str:
+    return f"{root}/{SUPERSEDED}/_{name}.json"
+
+
 def _commit(snapshots: list[Snapshot]) -> None:
     """The other folders end with a manifest that stands alone, so that each can later be moved or copied."""
     for other in snapshots[1:]:
@@ -160,6 +180,15 @@ def _manifest_path(root: str, number: int) -> str:
     return f"{root}/{MANIFESTS}/{number:08}.json"
 
 
+def _write_json(spark: SparkSession, path: str, content: dict, overwrite: bool) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, overwrite)
+    try:
+        stream.write(json.dumps(content, indent=2, sort_keys=True).encode())
+    finally:
+        stream.close()
+
+
 def _read_json(spark: SparkSession, path: str) -> dict:
     """The file's content; nothing if it is absent, or was cut short by a stop."""
     file_system, location = locate(spark, path)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.errors import MissingInput
-from tillwise.session import apply_defaults, concurrently
+from tillwise.session import apply_defaults, concurrently, exists
 from tillwise.sources.formats import CSV_DIALECT, read_csv, typed_csv
 from tillwise.sources.inbox import arrival_options, read_folder
 from tillwise.sources.schemas import WORKBOOK_FILES, Table
-from tillwise.sources.storage import exists
 
 # The session setting that declares that no value in the raw CSV tables holds a line break.
 SPLITTABLE_CSV = "spark.tillwise.csv.splittable"

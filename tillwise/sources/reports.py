@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from tillwise.session import checkpoint, concurrently, locate
+from tillwise.session import checkpoint, concurrently, exists, locate
 from tillwise.sources.formats import EXPLICIT_NULLS, strict_record
 from tillwise.sources.manifests import current
-from tillwise.sources.storage import exists, replacing, write_table
+from tillwise.sources.storage import replacing, write_table
 
 log = logging.getLogger(__name__)
 

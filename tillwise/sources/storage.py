@@ -5,6 +5,7 @@ a write that was stopped. An output is replaced only when its successor is compl
 
 - In a folder that `committing` has put under a manifest, the manifest names the successor. Nothing is renamed.
 - Elsewhere the successor is renamed to the output's path, and the old one moves to `_superseded` beside it.
+  After a stop between the two renames, readers find the successor where it was written.
 
 Either way, old versions stay until the folder's owner expires them.
 """
@@ -23,20 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.errors import MissingInput
-from tillwise.session import locate
+from tillwise.session import exists, locate
 from tillwise.sources import manifests
-from tillwise.sources.manifests import current
-
-SUPERSEDED = "_superseded"
+from tillwise.sources.manifests import SUPERSEDED, current
 
 _recording = threading.Lock()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{current(spark, path)}/_SUCCESS")
 
@@ -84,6 +78,7 @@ def retire(spark: SparkSession, path: str) -> None:
     if manifests.snapshot_of(spark, folder):
         _record(spark, folder, name, manifests.WITHDRAWN)
     else:
+        manifests.name_successor(spark, path, None)
         _set_aside(spark, path)
 
 
@@ -102,6 +97,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     if snapshot:
         _record(spark, folder, name, place)
     else:
+        manifests.name_successor(spark, path, place)
         _rename_into_place(spark, draft, path)
 
 
