@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before kept, and its result is stored as Parquet before the next begins, so a lost
-executor repeats the work of one stage at most. All stages but the last return the columns of their input, extra ones
-included. An empty table passes through as an empty table.
+executor repeats the work of one stage at most. A stage's files go as soon as the next result is stored. All stages but
+the last return the columns of their input, extra ones included. Texts of any length are processed whole, and an empty
+table passes through as an empty table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import drop_low_quality
 from tillwise.llm.queries import SOURCE_WEIGHTS
 from tillwise.operators import filter_after
-from tillwise.session import stage
+from tillwise.session import stage_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +67,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, apply = STAGES[n_stages - 1]
+        return stage_result(spark, lambda: apply(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _other_columns() -> Column:
