@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus, edited, prose
-from tillwise.llm import queries
+from tillwise.llm import jaccard_join, queries
 from tillwise.llm.components import smallest_connected
 from tillwise.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tillwise.llm.minhash import MinHasher, fewest_matches, signature_matrix
@@ -29,6 +29,31 @@ def test_a_crowd_and_a_chain_that_span_many_tiles(spark):
     assert_same(found.collect(), brute_force.similarity_classes(docs))
 
 
+@pytest.mark.parametrize("size", [150, 600])
+def test_the_rows_shipped_for_a_crowd_are_in_proportion_to_it(spark, monkeypatch, size):
+    shipped = []
+
+    def counting(tiles, *others, map_tiles=jaccard_join.map_tiles):
+        shipped.append(tiles.count())
+        return map_tiles(tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "map_tiles", counting)
+    chance = random.Random(7)
+    original = prose(chance, 150)
+    core = [f"{edited(chance, original, 1)} own{number}" for number in range(size)]
+    fringe = [edited(chance, original, edits) for edits in (3, 4, 4, 5, 6, 9)]
+    docs = list(enumerate(fringe + core + core[:9]))
+    found = similarity_classes(corpus(spark, docs), texts_per_block=8).select("doc_id", "class_id", "n_links")
+    assert_same(found.collect(), brute_force.similarity_classes(docs))
+    signatures, texts = shipped
+    assert signatures < 1.5 * MinHasher(5, 0.8, 1e-6).bands * size and texts < 2 * size
+
+
+def test_a_null_id_comes_after_the_largest_id(spark):
+    docs = [(None, "one text"), (2**63 - 1, "one text"), (None, "one  text"), (None, " one text")]
+    assert [row.doc_id for row in drop_near_duplicates(corpus(spark, docs)).collect()] == [2**63 - 1]
+
+
 def test_one_row_of_each_class_stays(spark, odd_docs):
     kept = drop_near_duplicates(corpus(spark, odd_docs)).collect()
     assert_same(((row.doc_id,) for row in kept), {row[1:2] for row in brute_force.similarity_classes(odd_docs)})

@@ -6,20 +6,24 @@
 3. Only texts with a surviving partner are fetched, and their shingle sets are intersected.
 
 Pairs exist only inside tiles. What leaves a tile is a count and one edge per text, so a crowd of near copies is
-spread over many tasks and is never written out pair by pair.
+spread over many tasks and is never written out pair by pair. The texts in a crowd's core are verified against its
+centre and never meet each other, so their cost is in proportion to their number.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import smallest_connected
 from tillwise.llm.corpus import digest, order, whole_row, whole_text
+from tillwise.llm.crowd_cores import find_cores, links_within
 from tillwise.llm.minhash import MinHasher, signature_matrix
 from tillwise.llm.tiles import map_tiles, meetings, tile_bounds, tile_columns
 from tillwise.llm.workspace import Workspace
@@ -27,6 +31,8 @@ from tillwise.session import stage
 
 TEXTS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 400_000
+# A family of this many blocks is a crowd. In a smaller one, comparing all blocks costs less than finding a core.
+CROWD_BLOCKS = 3
 
 _COLUMNS_AT_ONCE = 8192
 
@@ -47,31 +53,41 @@ def similarity_classes(
 
     A text of fewer than `width` words is one shingle, so texts without words, null included, are linked to each other
     and to nothing else. Repeated rows are linked to each other. `class_id` is null only where all ids of the class
-    are. Among different texts with one id, the first is that with the smallest digest.
+    are, since a null id comes after all others. Among different texts with one id, the first is that with the
+    smallest digest. Texts of any length are compared whole, other columns are not read, and an empty table gives an
+    empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
     hasher, bar = MinHasher(width, threshold, tolerance), Fraction(threshold).limit_denominator(10_000)
     text = whole_text().cast("binary")
-    keyed = docs.select("doc_id", order(), digest(text).alias("digest"), text.alias("text"))
+    keyed = docs.select("doc_id", digest(text).alias("digest"), text.alias("text"))
     with Workspace(docs.sparkSession) as work:
         rows = work.store(_signed(keyed, hasher))
         texts = work.store(_distinct_texts(rows))
         candidates = work.store(_with_shared_buckets(texts, hasher, work))
-        candidates = work.store(_in_blocks(candidates, texts_per_block, work))
-        partners = work.store(_partner_blocks(candidates, hasher, 4 * texts_per_block))
-        links = work.store(_verified_links(partners, candidates, keyed, hasher, bar))
+        contents = work.store(_contents(keyed, candidates))
+        crowds = _in_blocks(candidates, texts_per_block, work).where(F.col("blocks") >= CROWD_BLOCKS)
+        cores = work.store(find_cores(crowds.join(contents, "digest"), hasher, bar))
+        candidates = work.store(_in_blocks(_with_cores(candidates, cores), texts_per_block, work))
+        partners = work.store(_partner_blocks(candidates, hasher, 4 * texts_per_block, work))
+        verified = _verified_links(partners, candidates, contents, hasher, bar)
+        links = work.store(verified.union(links_within(cores, work)))
         roots = smallest_connected(links.where("root < digest").selectExpr("digest AS node", "root"), work)
         return stage(_label_rows(rows, work.store(_label_texts(texts, links, roots)), work))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The row with the smallest id of each of the `similarity_classes`, unchanged. Of repeated rows, one stays."""
-    firsts = similarity_classes(docs, **options).where("is_first").select(order(), "digest").distinct()
-    rows = docs.select(whole_row(), order(), digest(whole_text()).alias("digest")).dropDuplicates(firsts.columns)
+    firsts = similarity_classes(docs, **options).where("is_first").select(*_place(), "digest").distinct()
+    rows = docs.select(whole_row(), *_place(), digest(whole_text()).alias("digest")).dropDuplicates(firsts.columns)
     return rows.join(firsts, firsts.columns, "left_semi").select("row.*")
 
 
+def _place() -> list[Column]:
+    return [order(), F.col("doc_id").isNull().alias("no_id")]
+
+
 def _signed(keyed: DataFrame, hasher: MinHasher) -> DataFrame:
     @F.arrow_udf("shingles long, signature binary")
     def sign(texts: pa.Array) -> pa.Array:
@@ -79,11 +95,11 @@ def _signed(keyed: DataFrame, hasher: MinHasher) -> DataFrame:
         signed = [(len(shingles), hasher.signature(shingles)) for shingles in sets]
         return pa.array(signed, pa.struct({"shingles": pa.int64(), "signature": pa.binary()}))
 
-    return keyed.withColumn("signed", sign("text")).select("doc_id", "order", "digest", "signed.*")
+    return keyed.withColumn("signed", sign("text")).select("doc_id", "digest", "signed.*")
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct("order", "digest", "doc_id")).alias("first")
+    first = F.min(F.struct(*_place(), "digest", "doc_id")).alias("first")
     same = (F.any_value(name).alias(name) for name in ("shingles", "signature"))
     texts = rows.groupBy("digest").agg(F.count("*").alias("copies"), first, *same)
     return texts.withColumn("number", F.xxhash64("digest"))
@@ -100,28 +116,56 @@ def _with_shared_buckets(texts: DataFrame, hasher: MinHasher, work: Workspace) -
     return texts.join(shared.groupBy("number").agg(buckets, F.min("lowest").alias("family")), "number")
 
 
+def _contents(keyed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `text` of each candidate. Copies combine before the shuffle."""
+    return keyed.groupBy("digest").agg(F.any_value("text").alias("text")).join(candidates, "digest", "left_semi")
+
+
+def _with_cores(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add each text's `core`, if it has one. A core is a family of its own, so that other texts fill few blocks."""
+    marked = candidates.join(cores.select("digest", "core"), "digest", "left")
+    return marked.withColumn("family", F.coalesce("core", "family"))
+
+
 def _in_blocks(candidates: DataFrame, texts_per_block: int, work: Workspace) -> DataFrame:
     """Deal each family into blocks of bounded size. Near copies share a family, so few pairs of blocks hold links."""
     blocks = F.ceil(F.greatest(F.count("*") / texts_per_block, F.sum("shingles") / SHINGLES_PER_BLOCK))
     sized = candidates.join(work.store(candidates.groupBy("family").agg(blocks.alias("blocks"))), "family")
-    return sized.withColumn("block", F.xxhash64("family", F.pmod("number", "blocks")))
+    numbered = sized.withColumn("block_no", F.pmod("number", "blocks"))
+    return numbered.withColumn("block", F.xxhash64("family", "block_no"))
 
 
-def _partner_blocks(candidates: DataFrame, hasher: MinHasher, part_size: int) -> DataFrame:
-    """Prune on signatures alone. For each text, the blocks in which a partner of it survives."""
-    entries = candidates.select("digest", "number", "block", "signature", F.inline("buckets"))
-    parts = F.ceil(F.col("size") / part_size)
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = tile_columns(F.col("bucket"), F.pmod("number", parts), F.col("other"))
-    tiles = entries.select(*tile, "digest", "band", "block", "signature")
+def _partner_blocks(candidates: DataFrame, hasher: MinHasher, part_size: int, work: Workspace) -> DataFrame:
+    """Prune on signatures alone. For each text, the blocks in which a partner outside its core survives.
+
+    The largest core of a large bucket gets *inner* parts, which meet only the *outer* parts of the other texts.
+    """
+    entries = candidates.select("digest", "number", "block", "core", "signature", F.inline("buckets"))
+    held = entries.where(f"core IS NOT NULL AND size > {part_size}").groupBy("bucket", "core").count()
+    largest = work.store(held.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("largest")))
+    is_inner, n_inner = F.expr("core <=> largest.core AND core IS NOT NULL"), F.expr("coalesce(largest.count, 0)")
+    inner, outer = F.ceil(n_inner / part_size), F.ceil((F.col("size") - n_inner) / part_size)
+    own = F.when(is_inner, outer).otherwise(0) + F.pmod("number", F.when(is_inner, inner).otherwise(outer))
+    others = F.sequence(F.lit(0), outer + F.when(is_inner, 0).otherwise(inner) - 1)
+    meeting = entries.join(largest, "bucket", "left").where(outer > 0).withColumn("other", F.explode(others))
+    tile = tile_columns(F.col("bucket"), own, F.col("other"))
+    tiles = meeting.select(*tile, "digest", "band", "block", "core", "signature")
     return map_tiles(tiles, partial(_prune, hasher), "digest binary, partner_block long").distinct()
 
 
+def _open_meetings(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that meet, without those of one core. A text in no core counts as a core by itself."""
+    cores = pc.coalesce(tiles["core"], pa.array(np.arange(len(tiles)))).to_numpy()
+    for left, right in meetings(tiles):
+        is_open = cores[left] != cores[right]
+        yield left[is_open], right[is_open]
+
+
 def _prune(hasher: MinHasher, tiles: pa.Table) -> pa.Table:
     signatures, bands = signature_matrix(tiles["signature"].to_pylist()), tiles["band"].to_numpy()
     blocks, block_of = np.unique(tiles["block"].to_numpy(), return_inverse=True)
     found = []
-    for left, right in meetings(tiles):
+    for left, right in _open_meetings(tiles):
         new = hasher.first_shared_band(signatures, left, right) == bands[left]
         left, right = hasher.survivors(signatures, left[new], right[new])
         found.append(np.union1d(left * len(blocks) + block_of[right], right * len(blocks) + block_of[left]))
@@ -130,13 +174,12 @@ def _prune(hasher: MinHasher, tiles: pa.Table) -> pa.Table:
 
 
 def _verified_links(
-    partners: DataFrame, candidates: DataFrame, keyed: DataFrame, hasher: MinHasher, bar: Fraction
+    partners: DataFrame, candidates: DataFrame, contents: DataFrame, hasher: MinHasher, bar: Fraction
 ) -> DataFrame:
     """For each text and tile: how many rows it is linked to there, and the smallest digest it is connected to."""
-    contents = keyed.groupBy("digest").agg(F.any_value("text").alias("text"))
     wanted = partners.join(candidates, "digest").join(contents, "digest")
     tile = tile_columns(F.lit(0), F.col("block"), F.col("partner_block"))
-    tiles = wanted.select(*tile, "digest", "copies", "signature", "text")
+    tiles = wanted.select(*tile, "digest", "copies", "core", "signature", "text")
     return map_tiles(tiles, partial(_verify, hasher, bar), "digest binary, links long, root binary")
 
 
@@ -154,7 +197,7 @@ def _linked(hasher: MinHasher, bar: Fraction, tile: pa.Table) -> np.ndarray:
     """Which rows of a tile are linked. Finding its surviving pairs again is cheaper than shuffling them here."""
     signatures = signature_matrix(tile["signature"].to_pylist())
     survives = np.zeros((len(tile), len(tile)), bool)
-    for left, right in meetings(tile):
+    for left, right in _open_meetings(tile):
         survives[hasher.survivors(signatures, left, right)] = True
     sets = [hasher.shingles(text.as_py()) for text in tile["text"]]
     sizes, shared = np.array([len(shingles) for shingles in sets]), _overlaps(sets)
@@ -200,6 +243,6 @@ def _label_rows(rows: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame
         "doc_id",
         "first.doc_id AS class_id",
         "links AS n_links",
-        "first.order = order AND first.digest = digest AS is_first",
+        "first.doc_id <=> doc_id AND first.digest = digest AS is_first",
         "digest",
     )
