@@ -3,6 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus, folder_with
+from tests.support import staged_tables
 from tillwise.session import stage
 
 
@@ -36,5 +37,7 @@ def test_every_stage_takes_null_and_repeated_rows(spark):
     assert counts == {"quality_rules": 0, "line_dedup": 4, "jaccard_join": 2, "sequence_packing": 4}
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_last_result_stays(spark, tmp_path):
+    before = staged_tables(spark)
     assert corpus_pipeline.run(spark, folder_with(tmp_path, [])).collect() == []
+    assert len(staged_tables(spark) - before) == 1

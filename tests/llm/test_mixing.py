@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus, folder_with
 from tillwise.llm import mixing, queries
-from tillwise.llm.cube import fly
+from tillwise.llm.cube import COUNT_ERROR_COST, fly, land
 
 
 def shared_out(sizes, weights, budget, limit):
@@ -74,3 +75,20 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
         outcomes.append(probabilities)
     assert np.allclose(np.dot(outcomes, sizes), np.dot(start, sizes)) and np.allclose(np.sum(outcomes, 1), sum(start))
     assert np.allclose(np.mean(outcomes, axis=0), start, atol=0.03)
+
+
+def landing_cost(choice, sizes, probabilities):
+    errors = [chosen - probability for chosen, probability in zip(choice, probabilities)]
+    missed = abs(sum(error * size for error, size in zip(errors, sizes)))
+    return missed + COUNT_ERROR_COST * max(sum(sizes) / len(sizes), 1) * abs(sum(errors))
+
+
+def test_no_way_to_decide_the_last_units_beats_the_landing():
+    chance = random.Random(4)
+    for n_units in [*range(1, 9)] * 10:
+        sizes = chance.choices([0, 1, 7, 7, 90, 4000], k=n_units)
+        probabilities = [chance.random() for _ in sizes]
+        landed = list(probabilities)
+        land(list(range(n_units)), sizes, landed)
+        best = min(landing_cost(choice, sizes, probabilities) for choice in product((0, 1), repeat=n_units))
+        assert set(landed) <= {0, 1} and landing_cost(landed, sizes, probabilities) == pytest.approx(best)

@@ -10,8 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
-from tests.llm.corpora import corpus
-from tillwise.llm import queries
+from tests.llm.corpora import corpus, folder_with, prose
+from tillwise.llm import packing, queries
 from tillwise.llm.packing import DEFAULT_TOKENIZER, Layout, assemble_sequences, choose_cuts, pack_documents
 from tillwise.llm.tokens import Encoder
 
@@ -84,3 +84,24 @@ def test_the_cuts_are_as_cheap_as_a_full_search_finds():
         windows = list(pairwise(choose_cuts(positions, list(price.values()), 20)))
         assert all(0 < end - start <= 20 for start, end in windows) and windows[-1][1] == positions[-1]
         assert sum(20 - (end - start) + price[end] for start, end in windows) == best[positions[-1]]
+
+
+def test_the_query_s_cuts_are_as_cheap_as_a_full_search_finds(spark, tmp_path):
+    chance, layout = random.Random(12), Layout()
+    texts = [prose(chance, chance.choice([0, 30, 400, 1500])) for _ in range(20)]
+    docs = list(enumerate([*texts, prose(chance, 2500).replace(".", ""), None]))
+    stop = Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER)).token_to_id(".</w>")
+    price, position, boundary = {}, 0, 0
+    for ids in encoded(docs).values():
+        for number, token in enumerate(ids, start=1):
+            position += 1
+            if number == len(ids) or token == stop:
+                price[position], boundary = layout.sentence_penalty * (number < len(ids)), position
+            elif (position - boundary) % packing.FORCED_CUT_EVERY == 0:
+                price[position] = layout.forced_penalty
+    best = {0: 0}
+    for end in price:
+        best[end] = price[end] + min(cost + 2048 - (end - start) for start, cost in best.items() if end - start <= 2048)
+    sequences = queries.sequence_packing(spark, folder_with(tmp_path, docs)).groupBy("sequence_id").sum("length")
+    lengths = [length for _, length in sorted(sequences.collect())]
+    assert sum(2048 - length + price[end] for length, end in zip(lengths, np.cumsum(lengths))) == best[position]

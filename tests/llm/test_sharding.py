@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 
 from tests.llm.corpora import assert_same, corpus, folder_with
 from tillwise.llm import queries
@@ -17,6 +18,11 @@ def published_jump_hash(key, shards):
     return shard
 
 
+def key_of(doc_id):
+    """Spark hashes with the seed 42, and gives null the seed itself."""
+    return 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+
+
 def test_the_hash_is_the_published_one_and_is_even():
     keys = np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64)
     for shards in (1, 2, 41, 100_000):
@@ -34,6 +40,8 @@ def test_the_manifest(spark, odd_docs, sample_docs, tmp_path):
         slots[row.shard].append(row.slot)
     assert set(slots) == set(range(40)) and all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     assert len({(row.doc_id, row.shard) for row in rows}) == len({row.doc_id for row in rows})
+    for row in rows:
+        assert [row.shard, row.grown_shard] == [published_jump_hash(key_of(row.doc_id), shards) for shards in (40, 41)]
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {40}
 
 
