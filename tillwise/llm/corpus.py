@@ -59,6 +59,11 @@ def identity() -> list[Column]:
     return [order(), F.xxhash64(whole_text(), F.when(F.col("doc_id").isNull(), True)).alias("variant")]
 
 
+def is_held_out(one_in: int) -> Column:
+    """Whether the document is among the one in so many that a model does not learn from. A null id never is."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in).eqNullSafe(1)
+
+
 def whole_row() -> Column:
     """All input columns as the one column `row`, where their names cannot clash with working columns."""
     return F.struct("*").alias("row")

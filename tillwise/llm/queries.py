@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import mixing, quality, secret_scan, sharding, top_k, whitening
-from tillwise.llm.corpus import read_table, whole_text, words
+from tillwise.llm.corpus import is_held_out, read_table, whole_text, words
 from tillwise.llm.jaccard_join import similarity_classes
 from tillwise.llm.language_model import fit_language_model
 from tillwise.llm.line_dedup import remove_similar_lines
@@ -22,13 +22,9 @@ GRID_OFFSET = 100_000
 WHITENED_COMPONENTS = 8
 
 
-def _held_out(one_in: int) -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in).eqNullSafe(1)
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. The labels of a third of the ids are held out, to measure the classifier on."""
-    held_out = _held_out(3)
+    held_out = is_held_out(3)
     docs = read_table(spark, folder, "documents")
     scored = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
@@ -132,7 +128,7 @@ def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is under a trigram model. A fifth of the ids are held out, to measure it on."""
-    docs, held_out = read_table(spark, folder, "documents"), _held_out(5)
+    docs, held_out = read_table(spark, folder, "documents"), is_held_out(5)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
