@@ -50,3 +50,16 @@ def test_a_deep_tree_that_is_not_broadcast_finds_what_all_pairs_find(spark, monk
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = best_matches(stage(names)).collect()
     assert_rows(found, [("p", name, *nearest(name, shops, cutoff)) for name, cutoff in cutoffs.items()], 0)
+
+
+def test_the_groups_are_summarised_by_several_tasks(spark, monkeypatch):
+    tasks = []
+
+    def counting(names, add_masks=name_tree.with_masks):
+        tasks.extend(names.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+        return add_masks(names)
+
+    monkeypatch.setattr(name_tree, "with_masks", counting)
+    tree = name_tree.NameTree(stage(spark.range(4000).selectExpr("'p' AS pool", "'shop ' || id AS name")))
+    assert sum(count for _, count in tasks) == tree.size == 4000
+    assert max(count for _, count in tasks) < tree.size / 3
