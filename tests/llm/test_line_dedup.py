@@ -148,3 +148,62 @@ def test_lines_exactly_at_the_threshold_match_across_classes_of_lengths(spark):
     ]
     found = remove_similar_lines(corpus(spark, list(enumerate(lines))), passes=1).select("doc_id", "text").collect()
     assert_same(found, [(number, "" if number % 2 else line) for number, line in enumerate(lines)])
+
+
+def test_both_sides_of_the_prefix_join_come_from_one_shuffle(spark, monkeypatch):
+    plans = []
+
+    def recording(probes, index, bar, join=line_dedup._prefix_pairs):
+        pairs = join(probes, index, bar)
+        pairs.collect()
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_prefix_pairs", recording)
+    docs = [(1, "a b c d e\nf"), (2, "g\na b c d e f")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = remove_similar_lines(corpus(spark, docs), passes=1).select("doc_id", "text").collect()
+    assert_same(found, [(1, "a b c d e\nf"), (2, "g")])
+    assert any("ReusedExchange" in step and "token" in step for step in plans[0].splitlines())
+
+
+def test_lines_that_share_one_word_form_no_crowd(spark, monkeypatch):
+    crowds = []
+
+    def recording(lines, *others, pair=line_dedup._pairs_in_crowds):
+        crowds.extend(row.crowd for row in lines.select("crowd").collect())
+        return pair(lines, *others)
+
+    monkeypatch.setattr(line_dedup, "_pairs_in_crowds", recording)
+    docs = list(enumerate(f"row{row} column{column}" for row in range(40) for column in range(40)))
+    assert_same(remove_similar_lines(corpus(spark, docs), passes=1).select("doc_id", "text").collect(), docs)
+    assert len(set(crowds)) == len(docs)
+
+
+def test_a_line_is_fetched_once_for_each_batch_of_candidates_and_may_match_in_any(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "WORDS_PER_TRIAL", 16)
+    # Lines 7 to 13 are lines 0 to 6 with one more word. Each line is paired with the whole of the other half.
+    lines = [[f"{key % 7}/{word}" for word in range(5 + key // 7)] for key in range(14)]
+    rows = [(key, 0, key, " ".join(line)) for key, line in enumerate(lines)]
+    texts = spark.createDataFrame(rows, ["key", "tag", "place", "line"])
+    ends = [(key, 0, len(line)) for key, line in enumerate(lines)]
+    paired = [one + other for one in ends for other in ends if one[2] != other[2]]
+    pairs = spark.createDataFrame(paired, line_dedup.END + line_dedup.OTHER_END)
+    assert line_dedup._trials(pairs).count() == len(paired) + 3 * len(lines)
+    later = line_dedup._later_of_matches(pairs, texts, Fraction(4, 5)).collect()
+    assert sorted(row.key for row in later) == list(range(7, 14))
+
+
+def test_a_sketch_does_not_depend_on_how_its_words_fill_the_chunks(spark):
+    rows = [(size, 0, " ".join(f"word{number}" for number in range(size))) for size in range(1, 100)]
+    hashed = line_sketches.word_hashes(spark.createDataFrame(rows, ["key", "tag", "line"]))
+    before = spark.conf.getAll
+    sketches = line_sketches.sketch_natively(hashed, Fraction(1, 100)).join(hashed, ["key", "tag"]).collect()
+    assert spark.conf.getAll == before and len(sketches) == len(rows)
+    low_bits = 2**line_sketches.HASH_BITS - 1
+    for row in sketches:
+        hashes = np.array(row.hashes)
+        flips = 1 << (hashes & 63)
+        upper_bits = np.bitwise_xor.reduce(flips[hashes < 0]) if row.key >= line_sketches.WIDE_BITMAP_FROM else None
+        assert (row.size, row.bits, row.upper_bits) == (row.key, np.bitwise_xor.reduce(flips), upper_bits)
+        assert sorted(token & low_bits for token in row.prefix) == sorted(hashes & low_bits)

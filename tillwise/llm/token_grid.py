@@ -19,6 +19,13 @@ LINES_PER_BAND = 2000
 # The heaviest tokens are split, so many for each task. Any other token has less than this part of a task's work.
 SPLIT_TOKENS_PER_TASK = 16
 
+# The bits of a posting's `roles`, which say on which sides of the join it stands.
+PROBES, INDEXED = 1, 2
+
+
+def has_role(role: int) -> Column:
+    return F.col("roles").bitwiseAND(role) != 0
+
 
 @dataclass(frozen=True)
 class TokenGrid:
@@ -41,23 +48,25 @@ class TokenGrid:
 
         return cls(bands("probes"), bands("indexed"))
 
-    def probing(self, postings: DataFrame) -> DataFrame:
-        """Each probing line once for each band of indexed ones, with the pair of bands as part of its `token`."""
-        return self._tiled(postings, self.probe_bands, self.index_bands, "own_band, other_band")
-
-    def indexed(self, postings: DataFrame) -> DataFrame:
-        """Each indexed line once for each band of probing ones, with the pair of bands as part of its `token`."""
-        return self._tiled(postings, self.index_bands, self.probe_bands, "other_band, own_band")
+    def tiled(self, postings: DataFrame) -> DataFrame:
+        """Each posting once for each pair of bands in which it has `roles`, with that pair as part of its `token`.
 
-    @staticmethod
-    def _tiled(postings: DataFrame, own: Mapping[int, int], other: Mapping[int, int], tile: str) -> DataFrame:
-        """A line's band comes from its `key`, so a task that is run again deals it the same way."""
-        if not own:
+        A line probes along one row of the grid and is indexed along one column. It has both roles where they cross.
+        Its bands come from its `key`, so a task that is run again deals it the same way.
+        """
+        if not self.probe_bands:
             return postings
-        others = F.explode(F.sequence(F.lit(0), _bands_of(other) - 1))
-        dealt = postings.select("*", F.pmod("key", _bands_of(own)).alias("own_band"), others.alias("other_band"))
-        token = F.expr(f"if(own_band + other_band = 0, token, xxhash64(token, {tile}))")
-        return dealt.withColumn("token", token).select(*postings.columns)
+        banded = postings.withColumns({"rows": _bands_of(self.probe_bands), "columns": _bands_of(self.index_bands)})
+        first = F.when(has_role(INDEXED), 1 - F.col("rows")).otherwise(0)
+        last = F.when(has_role(PROBES), F.col("columns") - 1).otherwise(0)
+        steps = F.explode_outer(F.when(F.expr("rows * columns > 1"), F.sequence(first, last)))
+        row = "pmod(key % rows + least(step, 0), rows)"
+        column = "pmod(key % columns + greatest(step, 0), columns)"
+        tile = {
+            "token": F.expr(f"if(step IS NULL, token, hash(token, {row}, {column}))"),
+            "roles": F.expr(f"roles & ~CASE WHEN step < 0 THEN {PROBES} WHEN step > 0 THEN {INDEXED} ELSE 0 END"),
+        }
+        return banded.withColumn("step", steps).withColumns(tile).select(*postings.columns)
 
 
 def _bands_of(bands: Mapping[int, int]) -> Column:
