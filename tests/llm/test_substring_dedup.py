@@ -1,12 +1,16 @@
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_intact, assert_same, corpus
+from tests.support import settings
+from tests.test_plans import AS_IF_LARGE, shuffled_rows
 from tillwise.llm import queries
-from tillwise.llm.substring_dedup import COVERS, remove_repeated_passages
+from tillwise.llm.substring_dedup import COVERS, _with_holders, remove_repeated_passages
+from tillwise.llm.workspace import Workspace
 
 
 def assert_matches_the_definition(spark, docs, window):
@@ -48,6 +52,43 @@ def test_overlapping_matches_with_many_documents(spark):
     assert_matches_the_definition(spark, docs, 50)
 
 
+def test_an_anchor_or_a_window_is_shuffled_once(spark, monkeypatch):
+    shuffled, runs, store = [], [], Workspace.store
+
+    def counting_store(work, df):
+        shuffled.append(shuffled_rows(df))
+        stored = store(work, df)
+        runs.append(stored.count() if "position" in df.columns else 0)
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", counting_store)
+    docs = [(doc_id, " ".join(f"{doc_id % 99}-{n}" for n in range(500))) for doc_id in range(100)]
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_the_definition(spark, docs, 50)
+    assert sum(shuffled) < 1.2 * sum(runs)
+
+
+def test_a_very_common_run_is_spread_over_the_tasks(spark):
+    runs = spark.range(30_000).selectExpr("id AS order", "0 AS position", "if(id < 10000, 0, id) AS hash")
+    with settings(spark, AS_IF_LARGE), Workspace(spark) as work:
+        held = _with_holders(work.store(runs), ["hash"], work)
+        rows = held.selectExpr("first_holder", "last_holder", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in rows).values()) < 2000
+    assert_same((row[:2] for row in rows), [(0, 9999)] * 10_000 + [(n, n) for n in range(10_000, 30_000)])
+
+
+def test_very_common_runs_among_null_and_repeated_rows(spark):
+    refrain = " ".join(["la", "di"] * 200)
+    docs = [(doc_id, f"verse{doc_id} {refrain}") for doc_id in range(200)]
+    repeated = [docs[0], docs[7], (0, f"{refrain} again"), (202, "alone " * 30_000)]
+    blank = [(None, refrain), (None, None), (200, None), (201, "")]
+    assert_matches_the_definition(spark, docs + repeated + blank, 50)
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert remove_repeated_passages(corpus(spark, [(1, "a")]).limit(0)).collect() == []
+
+
 def test_white_space_outside_the_removed_span_stays(spark):
     cleaned = remove_repeated_passages(corpus(spark, [(1, "a b c"), (2, " x\n\na\tb  c\ny  z ")]), window=3)
     row = cleaned.where("doc_id = 2").first()

@@ -13,12 +13,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import IDENTITY, identity, whole_row, whole_text
 from tillwise.llm.hashing import is_space, odd_numbers, run_hashes, word_hashes
 from tillwise.llm.workspace import Workspace
+from tillwise.operators.skew import PROBED_SHARE, hot_keys
 from tillwise.session import stage
 
 # Perfect difference sets by period: each non-zero remainder is the difference of exactly one pair of members.
@@ -118,16 +119,32 @@ def _marked_positions(runs: DataFrame, content: list[str], marks: Column, work:
     `marks` may use `first_holder`, the smallest of those ids.
     """
     owner, shares = _owner(runs), []
+    shared = _with_holders(runs, content, work).where("first_holder < last_holder")
     for share in range(passes):
-        own = runs.where(F.pmod("hash", passes) == share)
-        holders = own.groupBy(*content).agg(F.min("order").alias("first_holder"), F.max("order").alias("last_holder"))
-        holders = work.store(holders.where("first_holder < last_holder").drop("last_holder"))
-        marked = own.join(holders, content).where(marks).groupBy(*owner, F.shiftright("position", 6).alias("index"))
+        own = shared.where(F.pmod("hash", passes) == share)
+        marked = own.where(marks).groupBy(*owner, F.shiftright("position", 6).alias("index"))
         shares.append(work.store(marked.agg(F.expr("bit_or(shiftleft(1L, position & 63)) AS bits"))))
     masks = reduce(DataFrame.union, shares).groupBy(*owner, "index").agg(F.bit_or("bits").alias("bits"))
     return masks.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("index", "bits"))).alias("masks"))
 
 
+def _with_holders(runs: DataFrame, content: list[str], work: Workspace) -> DataFrame:
+    """Add `first_holder` and `last_holder`, the smallest and the largest id under which each run occurs.
+
+    One shuffle brings equal runs together. Very common ones would crowd a task, so they are salted, and their holders
+    are found apart and broadcast. `hot_keys` bounds their number by the tasks, not by the rows.
+    """
+    hot = hot_keys(runs.sample(PROBED_SHARE, seed=0), "hash", str(round(1 / PROBED_SHARE)))
+    is_hot, holders = F.col("hash").isin(list(hot)), {"first_holder": F.min("order"), "last_holder": F.max("order")}
+    together = Window.partitionBy(*content, F.when(is_hot, F.xxhash64("order", "position")))
+    held = runs.withColumns({name: holder.over(together) for name, holder in holders.items()})
+    if not hot:
+        return held
+    common = runs.where(is_hot).groupBy(*content).agg(*(holders[name].alias(f"hot_{name}") for name in holders))
+    joined = held.join(F.broadcast(work.store(common)), content, "left")
+    return joined.select(*runs.columns, *(F.coalesce(f"hot_{name}", name).alias(name) for name in holders))
+
+
 def _positions(masks: list[dict]) -> np.ndarray:
     bits = np.unpackbits(np.array([mask["bits"] for mask in masks], "<i8").view(np.uint8), bitorder="little")
     mask_numbers, offsets = np.divmod(np.flatnonzero(bits), 64)
