@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, link_tables, read_rows, stated, write_rows
+from tests.support import assert_rows, link_tables, read_rows, staged_tables, stated, write_rows
 from tillwise.plans.deliveries import MonthlyFactTable
 from tillwise.plans.fact_load import raw_redemptions
 from tillwise.queries import live, loading, member_sales
@@ -126,3 +126,24 @@ def test_a_delivery_rewrites_only_its_months_and_may_be_merged_again(spark, odd_
     assert merges[0] == merges[1] and 0 < len(merges[0]) < 10
     assert Counter(path.parent.name for path in files() ^ before).keys() == {f"month_key={key}" for key in merges[0]}
     assert_rows(table.read().drop("month_key"), stated(odd_dir, "build_campaign_fact"))
+
+
+def test_a_first_delivery_is_written_without_searching_the_log(spark, odd_dir, tmp_path):
+    raw, table = RawTables(spark, odd_dir), MonthlyFactTable(spark, str(tmp_path))
+    delivery, staged = (raw_redemptions(raw), raw.required(MEMBER_TRANSACTIONS)), staged_tables(spark)
+    facts = stated(odd_dir, "build_campaign_fact")
+    months = table.merge("first", *delivery)
+    assert staged_tables(spark) == staged and not list(tmp_path.glob("deliveries/*/_index"))
+    assert_rows(table.read().drop("month_key"), facts)
+    assert "undated" in months and table.merge("first", *delivery) == months
+    assert_rows(table.read().drop("month_key"), facts)
+
+
+@pytest.mark.parametrize("has_transactions", [False, True])
+def test_a_first_delivery_without_facts_writes_no_month(spark, odd_dir, tmp_path, has_transactions):
+    raw, table = RawTables(spark, odd_dir), MonthlyFactTable(spark, str(tmp_path))
+    redemptions, transactions = raw_redemptions(raw), raw.required(MEMBER_TRANSACTIONS)
+    assert table.merge("first", redemptions.limit(0), transactions.where(f"{has_transactions}")) == []
+    assert table.read().isEmpty()
+    table.merge("late", redemptions, transactions.where(f"NOT {has_transactions}"))
+    assert_rows(table.read().drop("month_key"), stated(odd_dir, "build_campaign_fact"))

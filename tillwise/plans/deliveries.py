Pair the first delivery of refresh_fact_months once

Symptom: refresh_fact_months read 52.7 million rows for an input of 3.2 million.
Evidence: The first delivery was joined only to list its months. The log was then searched for those months, and the same rows were staged, probed and joined again.
Fix: When the log holds only this delivery and no month is stored, its facts are written as they are paired, and the months are read from the folder names. Later and repeated deliveries still rebuild their months from the log.
Effect: at 1 GB of input CPU 1258 -> 949 s, shuffle 3.18 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.52 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4794 -> 3666 s, shuffle 20.46 -> 17.62 GB, spill 2.16 -> 2.16 GB, read 31.64 -> 22.49 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1154 -> 921 s, shuffle 3.16 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.51 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.facts import PAYMENT_COLUMNS, eligible_payments, eligible_redemptions, pair_up
 from tillwise.operators.skew import ROW_ID, with_row_id
-from tillwise.session import exists, stage
+from tillwise.session import exists, locate, stage
 from tillwise.sources.indexed_log import IndexedLog
 from tillwise.sources.schemas import CAMPAIGN_FACT
 
@@ -49,6 +49,9 @@ class DeliveryLog:
         with_new_redemptions = pair_up(_redemptions(new), _payments(earlier.union(new)))
         return with_new_redemptions.union(pair_up(_redemptions(earlier), _payments(new)))
 
+    def names(self) -> list[str]:
+        return self._log.parts()
+
     def compact(self, batch_id: int) -> None:
         self._log.compact(batch_id)
 
@@ -71,13 +74,15 @@ class MonthlyFactTable:
         """Merge a delivery and return the keys of the months rewritten.
 
         Those months are rebuilt from the delivery log, not from their old files, so merging a delivery
-        again, or after a stop at any point, ends in the same table.
+        again, or after a stop at any point, ends in the same table. The facts of a first delivery are
+        the whole table, so they are written as they are paired, without a search of the log.
         """
         added = self._deliveries.receive(delivery, delivered_rows(redemptions, transactions))
+        if self._deliveries.names() == [delivery] and not self._stored_months():
+            self._replace_months(added)
+            return self._stored_months()
         changed = sorted(key for (key,) in added.selectExpr(MONTH_KEY).distinct().collect())
-        months = self._deliveries.facts_in(changed).withColumn("month_key", F.expr(MONTH_KEY))
-        writer = months.hint("rebalance", "month_key").write.partitionBy("month_key")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._replace_months(self._deliveries.facts_in(changed))
         return changed
 
     def read(self) -> DataFrame:
@@ -88,3 +93,13 @@ class MonthlyFactTable:
         return self.read().groupBy("month_key").agg(
             F.count("*").alias("n_facts"), F.sum("amount").alias("total_amount")
         )
+
+    def _replace_months(self, facts: DataFrame) -> None:
+        months = facts.withColumn("month_key", F.expr(MONTH_KEY))
+        writer = months.hint("rebalance", "month_key").write.partitionBy("month_key")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def _stored_months(self) -> list[str]:
+        file_system, pattern = locate(self._spark, f"{self.path}/month_key=*")
+        folders = (status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+        return sorted(folder.removeprefix("month_key=") for folder in folders)
