Shuffle only the reachable name index in resolved_member_split

Symptom: resolved_member_split shuffled 291 MB for 0.09 GB of input.
Evidence: Name matching shuffled its whole gram index four times, 112 MB in all. Each of the two lookup steps shuffled it to meet the few common grams and again to meet the lookups, which can never reach most entries of those grams.
Fix: The index is cut to what a step can reach before it is shuffled. The common grams that decide this are staged, so Spark sees their size and broadcasts them only while they are under its threshold.
Effect: at 1 GB of input CPU 934 -> 919 s, shuffle 2.68 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3827 -> 3466 s, shuffle 21.81 -> 15.09 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 4.49 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 943 -> 917 s, shuffle 2.58 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.75 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -12,6 +12,7 @@ candidates of a fitting length that share one of its rarest grams. The search ha
    name then descends the `NameTree` instead, which rules out whole groups of candidates and misses nothing either.
 
 Through grams, a name thus never meets more than a multiple of the square root of the number of candidates.
+Most entries of common grams lie beyond that, so steps 2 and 3 shuffle only the part of the index that they can reach.
 """
 
 import math
@@ -56,10 +57,12 @@ def best_matches(names: DataFrame, certain_from: float = 0.0, block_size: int =
         index, rare = _index(candidates, holders, block_size), max(math.isqrt(candidates.count()), ALWAYS_RARE)
         seekers = checkpoint(_rank_grams(sought.where("NOT is_candidate").select(*NAME, "cutoff"), holders))
         opening = _by_band(_opening_lookups(_within_reach(seekers, "cutoff"), rare))
-        likely = _best_of(_score(_pairs(_sharing_grams(opening, index, block_size))))
+        first_blocks = index.where(f"salt * {block_size} < {rare}")
+        likely = _best_of(_score(_pairs(_sharing_grams(opening, first_blocks, block_size))))
         raised = _within_reach(seekers.join(likely, NAME, "left"), f"greatest(score, cutoff, {certain_from}d)")
         routes = _by_band(raised).withColumn("grams", F.expr(_sufficient_grams(TREE_COST * rare)))
-        return index, checkpoint(routes.drop("by_size"))
+        affordable = index.where(f"holders IS NULL OR holders <= {TREE_COST * rare}")
+        return affordable, checkpoint(routes.drop("by_size"))
 
     (index, routes), tree = concurrently(names.sparkSession, by_grams, lambda: NameTree(candidates))
     lookups = routes.drop("candidate").selectExpr("*", "inline(grams)")
@@ -128,15 +131,19 @@ def _band(length: str) -> str:
 
 
 def _index(candidates: DataFrame, holders: DataFrame, block_size: int) -> DataFrame:
-    common = holders.where(f"holders > {block_size}")
-    entries = skew_join(with_masks(candidates), common, "gram", "left", prepare_left=_held_grams).selectExpr(
+    """A row per candidate and gram, with the gram's `holders` if they fill more than a block.
+
+    Those grams are staged so that Spark sees how few they are before it shuffles all rows to meet them.
+    """
+    common = stage(holders.where(f"holders > {block_size}"))
+    return skew_join(with_masks(candidates), common, "gram", "left", prepare_left=_held_grams).selectExpr(
         "gram",
+        "holders",
         f"{_band('length')} AS band",
         f"if(holders IS NULL, 0, pmod(xxhash64(name), ceil(holders / {block_size}))) AS salt",
         "name AS candidate",
         *(f"{column} AS candidate_{column}" for column in ("length", *MASKS)),
     )
-    return spread(entries, *LOOKUP)
 
 
 def _rank_grams(seekers: DataFrame, holders: DataFrame) -> DataFrame:
@@ -196,7 +203,7 @@ def _meetings(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFram
     """Each lookup with every candidate of its band that holds its gram."""
     salts = f"explode(sequence(0L, ceil(holders / {block_size}) - 1)) AS salt"
     keyed = lookups.where("holders > 0").selectExpr("*", salts)
-    return spread(keyed, *LOOKUP).join(index.hint("merge"), LOOKUP)
+    return spread(keyed, *LOOKUP).join(spread(index.drop("holders"), *LOOKUP).hint("merge"), LOOKUP)
 
 
 def _sharing_grams(lookups: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
